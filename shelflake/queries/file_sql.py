@@ -1,0 +1,103 @@
+"""Pieces of DuckDB SQL that restate how files are read, shared by the ``*_SQL`` constants."""
+
+from shelflake.schema import DERIVED_COLUMNS, MEASURES, MONTH_NUMBERS, SILVER_COLUMNS
+
+TOTALS = "sum(sales_units) AS total_sales_units, sum(sales_rub) AS total_sales_rub"
+SUMMARY = f"count(*) AS row_count, {TOTALS}"
+
+DELIVERIES = """
+deliveries AS (
+    SELECT *, ends_with(file_name, '.csv') AS is_csv, string_split(file_name[:-5], '_') AS tokens,
+        CASE WHEN is_csv AND len(tokens) = 3 AND NOT list_contains(tokens, '')
+            THEN array_to_string(list_reverse(tokens), '/') END AS delivery_key
+    FROM landing_files),
+winners AS (
+    SELECT delivery_key AS object_key, upload_id, content FROM deliveries WHERE delivery_key IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY delivery_key ORDER BY arrived_at DESC, upload_id DESC) = 1)"""
+
+LANDED = f"""{DELIVERIES},
+landed AS (
+    SELECT object_key, coalesce(w.content, b.content) AS content, b.content AS old_content, upload_id
+    FROM winners w FULL JOIN bronze_objects b USING (object_key))"""
+
+
+def key_year(key: str) -> str:
+    """The year in an object key."""
+    return f"list_filter(string_split({key}, '/'), lambda s: regexp_full_match(s, '[0-9]{{4}}'))[-1]::INT"
+
+
+def key_month(key: str) -> str:
+    """The month in an object key."""
+    names, numbers = list(MONTH_NUMBERS), list(MONTH_NUMBERS.values())
+    name = f"list_filter(string_split(lower({key}), '/'), lambda s: list_contains({names}, s))[-1]"
+    return f"{numbers}[list_position({names}, {name})]"
+
+
+def number(text: str) -> str:
+    """The number in a field, or null."""
+    return f"CASE WHEN regexp_full_match({text}, '[-+ .0-9eE]+') THEN TRY_CAST({text} AS DOUBLE) END"
+
+
+def date(text: str, pattern: str = "%Y-%m-%d") -> str:
+    """The date in a field that is written exactly in the pattern, or null."""
+    parsed = f"try_strptime({text}, '{pattern}')"
+    return f"CASE WHEN strftime({parsed}, '{pattern}') = {text} THEN {parsed}::DATE END"
+
+
+def parsed_csv(objects: str = "bronze_objects") -> str:
+    """Defines lines (``n`` is 1 for the header), headers, and cells with one row per data line and header."""
+    return f"""
+    lines AS (
+        SELECT object_key, n, line, list_transform(
+            regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1), lambda f: nullif(trim(f, '"'), '')) AS fields
+        FROM (
+            SELECT object_key, unnest(texts) AS line, generate_subscripts(texts, 1) AS n
+            FROM (
+                SELECT object_key, list_filter(
+                    regexp_split_to_array(regexp_replace(content, '^' || chr(65279), ''), '\\r?\\n'),
+                    lambda l: trim(l, ' ') != '') AS texts
+                FROM {objects}))),
+    headers AS (
+        SELECT object_key, (i - 1)::INT AS position, coalesce(field, '_c' || (i - 1)) AS header
+        FROM (SELECT object_key, unnest(fields) AS field, generate_subscripts(fields, 1) AS i FROM lines WHERE n = 1)),
+    cells AS (
+        SELECT object_key, n, position, header, fields[position + 1] AS value
+        FROM lines JOIN headers USING (object_key) WHERE n > 1)"""
+
+
+def typed_rows(lenient: bool = False) -> str:
+    """From headers and cells, defines mapped, rejected, texts (a line under silver names) and loaded."""
+    fold = "lower(trim({}, ' '))" if lenient else "{}"
+    inputs = [name for name in SILVER_COLUMNS if name not in DERIVED_COLUMNS]
+    repair = "replace(replace(replace({}, ' ', ''), chr(160), ''), ',', '.')" if lenient else "{}"
+    day = f"coalesce({date('period')}, {date('period', '%d.%m.%Y')})" if lenient else date("period")
+    typed = {name: number(repair.format(name)) for name in MEASURES} | {
+        "period": "day::VARCHAR",
+        "year": f"if(dated, year(day), {key_year('object_key')})::INT",
+        "month": f"if(dated, month(day), {key_month('object_key')})::INT",
+        "source_file": "object_key",
+    }
+    return f"""
+    mapped AS (
+        SELECT h.*, (
+            SELECT if(count(DISTINCT column_name) = 1, min(column_name), NULL) FROM header_aliases a
+            WHERE {fold.format("a.header")} = {fold.format("h.header")}) AS column_name
+        FROM headers h),
+    rejected AS (SELECT object_key FROM mapped GROUP BY ALL HAVING count(DISTINCT column_name) < count(*)),
+    texts AS (
+        SELECT object_key, n, bool_or(column_name = 'period') AS dated,
+            {", ".join(f"max(value) FILTER (column_name = '{name}') AS {name}" for name in inputs)}
+        FROM cells ANTI JOIN rejected USING (object_key) LEFT JOIN mapped USING (object_key, header)
+        GROUP BY object_key, n),
+    typed AS (
+        SELECT n, {", ".join(f"{typed.get(name, name)} AS {name}" for name in SILVER_COLUMNS)}
+        FROM (SELECT *, {day} AS day FROM texts)),
+    loaded AS (SELECT * EXCLUDE (n) FROM typed)"""
+
+
+def loaded_csv(objects: str = "bronze_objects", lenient: bool = False) -> str:
+    """Everything that ``parsed_csv`` and ``typed_rows`` define."""
+    return f"{parsed_csv(objects)}, {typed_rows(lenient)}"
+
+
+BAD_NUMBER = " OR ".join(f"(texts.{name} IS NOT NULL AND {number(f'texts.{name}')} IS NULL)" for name in MEASURES)
