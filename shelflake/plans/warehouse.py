@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.functions.sales import row_count
+from shelflake.functions.sales import sums
 from shelflake.functions.text import sql_literal
 from shelflake.operators import gold, marts, star
 from shelflake.schema import DEFAULT_CHAIN
@@ -76,22 +76,27 @@ def read_star(spark: SparkSession, namespace: str) -> DataFrame:
 def check_star(spark: SparkSession, namespace: str) -> DataFrame:
     """Raise unless dimension keys are unique and cover the fact; else return each table's rows and revenue.
 
-    A dimension's revenue is that of the fact rows matched to it. One scan of the fact serves all four.
+    A dimension's revenue is that of the fact rows matched to it. They are matched by grouping rather than
+    joining, so a hot key is summed up before the shuffle.
     """
     fact = spark.table(f"{namespace}.{FACT}")
-    keys = ", ".join(f"'{dimension.table}', {dimension.key}" for dimension in star.DIMENSIONS)
-    used = fact.selectExpr(f"stack({len(star.DIMENSIONS)}, {keys}) AS (table_name, key)", "0 AS members", "sales_rub")
-    defined = [
-        spark.table(f"{namespace}.{dimension.table}").selectExpr(f"'{dimension.table}'", dimension.key, "1", "NULL")
-        for dimension in star.DIMENSIONS
-    ]
-    report = materialize(
-        reduce(DataFrame.union, defined, used)
-        .groupBy("table_name", "key")
-        .agg(F.expr("sum(members) AS members"), F.expr("sum(sales_rub) AS rub"))
-        .groupBy("table_name")
-        .agg(row_count(), F.expr("sum(rub) AS total_sales_rub"), F.expr("count_if(members != 1) AS bad_keys"))
-    )
+
+    def check(dimension: star.Dimension) -> DataFrame:
+        members = spark.table(f"{namespace}.{dimension.table}").selectExpr(dimension.key, "1", "NULL")
+        return (
+            fact.selectExpr(dimension.key, "0 AS members", "sales_rub")
+            .union(members)
+            .groupBy(dimension.key)
+            .agg(*sums("members", "sales_rub"))
+            .selectExpr(
+                f"'{dimension.table}' AS table_name",
+                "count(*) AS row_count",
+                "sum(sales_rub) AS total_sales_rub",
+                "count_if(members != 1) AS bad_keys",
+            )
+        )
+
+    report = materialize(reduce(DataFrame.union, map(check, star.DIMENSIONS)))
     if broken := dict(report.where("bad_keys > 0").select("table_name", "bad_keys").collect()):
         raise BrokenStarError(f"Repeated or missing keys in {namespace}: {broken}")
     return table_totals({FACT: fact}, "sales_rub").union(report.drop("bad_keys"))

@@ -109,7 +109,7 @@ WITH lines AS (
 objects AS MATERIALIZED (FROM lines WHERE json_type(line) = 'OBJECT'),
 headers AS (SELECT DISTINCT object_key, unnest(json_keys(line)) AS header FROM objects),
 cells AS (
-    SELECT object_key, n, header, json_extract_string(line, '/' || header) AS value
+    SELECT object_key, n, header, nullif(json_extract_string(line, '/' || header), '') AS value
     FROM objects LEFT JOIN headers USING (object_key)),
 {typed_rows()}
 SELECT * FROM loaded"""
