@@ -53,3 +53,10 @@ def stable_key(*columns: str) -> Column:
     texts = [f"CAST({quote_name(column)} AS STRING)" for column in columns]
     parts = [f"coalesce(concat(octet_length({text}), ':', {text}), 'N')" for text in texts]
     return F.expr(f"md5(concat({', '.join(parts)}))")
+
+
+def row_digest(*columns: str) -> Column:
+    """128 bits that stand for a row within one job: much cheaper than ``stable_key``, but not for storing."""
+    # The hash skips nulls, so each value is paired with whether it is one.
+    parts = ", ".join(f"{name}, {name} IS NULL" for name in map(quote_name, columns))
+    return F.expr(f"struct(xxhash64(1, {parts}), xxhash64(2, {parts}))")

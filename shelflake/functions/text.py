@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 # Like Spark's CSV reader, treat a line of nothing but spaces and control characters as blank.
 _VISIBLE = r"[^\x00-\x20]"
 _FIRST_LINE = r"\A\x{FEFF}?+(?:[\x00-\x20]*[\r\n])?+([^\r\n]*)"
-_CSV_FIELD = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_CSV_FIELD = rf"\G({_QUOTED}|[^,]*+),"
 
 # Latin spellings of the Russian letters, as retailers write brands in product names.
 _ROMANIZED = {
@@ -67,6 +68,12 @@ def csv_fields(line: Column | str) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD)), unquote)
 
 
+def csv_field_count(line: str) -> Column:
+    """The number of fields in one CSV line, empty ones included."""
+    bare = F.regexp_replace(line, rf"(?<![^,]){_QUOTED}(?![^,])", "")
+    return F.array_size(F.split(bare, ","))
+
+
 def csv_headers(line: Column | str) -> Column:
     """The names in a header line. An empty one is called ``_c<position>``, as in Spark's CSV reader."""
     return F.transform(csv_fields(line), lambda name, position: F.coalesce(name, F.concat(F.lit("_c"), position)))

@@ -7,6 +7,7 @@ weigh more. All steps are equality joins on words or word forms; no name is comp
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflake.functions.parsing import once
 from shelflake.functions.sales import present, row_count
 from shelflake.functions.text import name_words
 from shelflake.joins import lookup
@@ -82,12 +83,13 @@ def unified_name_matching(sales: DataFrame, products: DataFrame, min_coverage: f
     )
     covered = "aggregate(terms, 0D, (sum, term) -> sum + term.weight * ifnull(try_element_at(credits, term.word), 0))"
     other_uses = "ifnull(uses, 0) - int(known_name <=> uni_product_name)"
-    ranking = f"struct(-round(covered, 6), -({other_uses}), round(total, 6), uni_product_name)"
+    ranking = f"struct(-rint(covered * 1e6), -({other_uses}), rint(total * 1e6), uni_product_name)"
     best = (
         understood.withColumn("word", F.expr("explode(map_keys(credits))"))
         .join(lookup(index), "word")
-        .withColumn("covered", F.expr(covered))
+        .withColumn("covered", once(F.expr(covered)))
+        .where(f"covered >= {min_coverage} * total")
         .groupBy("id")
-        .agg(F.expr(f"min(if(covered >= {min_coverage} * total, {ranking}, NULL)).uni_product_name AS suggested_name"))
+        .agg(F.expr(f"min({ranking}).uni_product_name AS suggested_name"))
     )
     return names.join(best, "id", "left").select("product_name", "known_name", "suggested_name")

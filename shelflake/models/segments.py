@@ -1,5 +1,7 @@
 """Segments of outlets that sell a similar mix of categories, by k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,7 +11,7 @@ from shelflake.functions.sales import present, totals
 from shelflake.functions.text import map_literal
 from shelflake.joins import join_groups, lookup
 from shelflake.schema import OUTLET
-from shelflake.session import materialize
+from shelflake.session import materialize, side_by_side
 
 # With more categories than this, they are hashed into as many dimensions for clustering. Distances stay exact.
 MAX_DIMENSIONS = 256
@@ -54,9 +56,10 @@ def _cluster(profiles: DataFrame, segments: int, seed: int, restarts: int) -> Da
     if count < 2:
         return profiles.withColumn("segment", F.lit(0))
     points = materialize(profiles.withColumn("features", _profile_vector(profiles)))
-    kmeans = KMeans(k=segments, predictionCol="segment", weightCol="outlets", maxIter=100, tol=1e-3)
-    models = (kmeans.setSeed(seed + restart).fit(points) for restart in range(restarts))
-    assigned = materialize(min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features"))
+    kmeans = partial(KMeans, k=segments, predictionCol="segment", weightCol="outlets", maxIter=100, tol=1e-3)
+    runs = [partial(kmeans(seed=seed + restart).fit, points) for restart in range(restarts)]
+    best = min(side_by_side(profiles.sparkSession, runs), key=lambda model: round(model.summary.trainingCost, 9))
+    assigned = materialize(best.transform(points).drop("features"))
     used = {segment for (segment,) in assigned.select("segment").distinct().collect()}
     for unused in sorted(set(range(segments)) - used)[: count - len(used)]:
         (farthest,) = _with_distances(assigned).selectExpr("max_by(profile, distance)").first()

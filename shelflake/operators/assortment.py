@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflake.functions.sales import ON_CALENDAR, PRICED, first_day, present
+from shelflake.functions.sales import ON_CALENDAR, PRICED, month_index, present
 from shelflake.joins import join_groups
 from shelflake.schema import OUTLET
 from shelflake.session import materialize, task_slots
@@ -87,19 +87,22 @@ def sales_gaps(sales: DataFrame, min_missed: int = 2) -> DataFrame:
     A month in which the outlet reported nothing at all is not a missed month.
     """
     usable = sales.where(present(*OUTLET)).where(ON_CALENDAR).where("sales_units > 0")
-    sold = usable.select(*OUTLET, "uni_product_name", first_day().alias("day"))
+    sold = usable.select(*OUTLET, "uni_product_name", month_index())
     trading = sold.drop("uni_product_name").distinct().groupBy(*OUTLET)
-    calendars = trading.agg(F.expr("sort_array(collect_list(day)) AS trading"))
-    product_months = Window.partitionBy(*OUTLET, "uni_product_name").orderBy("day")
+    calendars = trading.agg(F.expr("sort_array(collect_list(month_index)) AS trading"))
+    product_months = Window.partitionBy(*OUTLET, "uni_product_name").orderBy("month_index")
     pauses = (
         sold.where(present("uni_product_name"))
         .distinct()
-        .withColumn("last_sold", F.lag("day").over(product_months))
-        .where(F.months_between("day", "last_sold") > min_missed)
+        .withColumn("before", F.lag("month_index").over(product_months))
+        .where(F.expr("month_index - before") > min_missed)
     )
-    missed = "int(array_position(trading, day) - array_position(trading, last_sold) - 1) AS missed_months"
     gaps = join_groups(pauses, calendars, OUTLET).selectExpr(
-        *OUTLET, "uni_product_name", "last_sold", "day AS sold_again", missed
+        *OUTLET,
+        "uni_product_name",
+        "add_months(make_date(0, 1, 1), before) AS last_sold",
+        "add_months(make_date(0, 1, 1), month_index) AS sold_again",
+        "int(array_position(trading, month_index) - array_position(trading, before) - 1) AS missed_months",
     )
     return gaps.where(F.col("missed_months") >= min_missed)
 

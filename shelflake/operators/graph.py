@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelflake.functions.sales import present
 from shelflake.joins import join_groups
-from shelflake.session import materialize
+from shelflake.session import materialize, materialize_step
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize_step(_small_star(_large_star(edges)))
     return edges
 
 

@@ -8,6 +8,9 @@ from shelflake.schema import DEFAULT_CHAIN, PARTITION_COLUMNS
 
 PRODUCT_GRAIN = ("brand", "grammage", "flavor")
 STORE_GRAIN = ("branch", "region", "city", "address")
+MONTHLY_GRAIN = (*PARTITION_COLUMNS, *PRODUCT_GRAIN)
+# The figures of ``sales_summary``. They add up, so summaries can be summarised further.
+SUMMARY = ("row_count", "total_sales_units", "total_sales_rub")
 
 
 def filter_chain(sales: DataFrame, chain: str = DEFAULT_CHAIN) -> DataFrame:
@@ -48,4 +51,4 @@ def sales_summary(sales: DataFrame, *by: str) -> DataFrame:
 
 def monthly_product_mart(sales: DataFrame) -> DataFrame:
     """The product mart of every chain, month by month."""
-    return sales_summary(sales, *PARTITION_COLUMNS, *PRODUCT_GRAIN)
+    return sales_summary(sales, *MONTHLY_GRAIN)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelflake.functions.sales import ON_CALENDAR, first_day, present, row_count, sums
 from shelflake.joins import lookup
 from shelflake.operators.graph import linked_groups
-from shelflake.operators.marts import sales_summary
+from shelflake.operators.marts import SUMMARY, sales_summary
 from shelflake.operators.ranking import most_common, numbered
 from shelflake.schema import LOCATION, OUTLET
 from shelflake.session import materialize
@@ -95,7 +95,7 @@ def cross_catalog_sales(sales: DataFrame, products: DataFrame, stores: DataFrame
         sales_summary(categorised, "year", "listed_category", *OUTLET)
         .join(regions, list(OUTLET), "left")
         .groupBy("year", "listed_category", "listed_region")
-        .agg(*sums("row_count", "total_sales_units", "total_sales_rub"))
+        .agg(*sums(*SUMMARY))
     )
 
 

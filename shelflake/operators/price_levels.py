@@ -14,7 +14,7 @@ from shelflake.functions.text import map_literal
 from shelflake.joins import by_size, join_groups
 from shelflake.operators.graph import linked_groups
 from shelflake.schema import DEFAULT_CHAIN
-from shelflake.session import materialize
+from shelflake.session import materialize, materialize_step
 
 # Up to this many chains, the equations fit in a 2 MB matrix and are solved directly.
 DIRECT_CHAINS_LIMIT = 500
@@ -85,7 +85,7 @@ def _iterate(baskets: DataFrame, base: str, tolerance: float = 1e-10, max_steps:
     for _ in range(max_steps):
         priced = baskets.join(by_size(levels), "retail_chain")
         common = priced.groupBy("uni_product_name").agg(F.expr("sum(rub / price_level) / sum(units) AS price"))
-        updated = materialize(
+        updated = materialize_step(
             join_groups(priced, common, ["uni_product_name"])
             .groupBy("retail_chain", F.expr("price_level AS before"))
             .agg(F.expr("sum(rub) / sum(units * price) AS price_level"))

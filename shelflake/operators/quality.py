@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.keys import delivery_key, is_csv_name
-from shelflake.functions.parsing import once
 from shelflake.functions.sales import present, row_count
-from shelflake.functions.text import csv_fields
+from shelflake.functions.text import csv_field_count
 from shelflake.operators.normalize import (
     LINE_CONTEXT,
     STRICT,
@@ -24,7 +23,7 @@ from shelflake.operators.normalize import (
     type_columns,
 )
 from shelflake.schema import OUTLET
-from shelflake.sources.csv import CsvContents, CsvSource
+from shelflake.sources.csv import CsvContents, CsvSource, split_lines
 
 log = logging.getLogger(__name__)
 
@@ -142,11 +141,13 @@ def judge_lines(source: CsvSource, layouts: DataFrame, rules: LoadRules = STRICT
     """
     files = locate_columns(layouts, rules).withColumn("width", F.array_size("headers"))
     lines = source.lines(files, *LINE_CONTEXT, "accepted", "width")
-    text = name_fields(lines.withColumn("fields", once(csv_fields("line"))), rules)
-    flagged = text.withColumn("bad_number", reduce(or_, map(rules.is_lost, rules.number_columns)))
+    text = name_fields(split_lines(lines, len(rules.input_columns)), rules)
+    flagged = text.withColumns(
+        {"field_count": csv_field_count("line"), "bad_number": reduce(or_, map(rules.is_lost, rules.number_columns))}
+    )
     outcome = """CASE
         WHEN NOT accepted THEN 'bad_header'
-        WHEN array_size(fields) != width THEN 'field_count'
+        WHEN field_count != width THEN 'field_count'
         WHEN retail_chain IS NULL THEN 'no_chain'
         WHEN year IS NULL OR month IS NULL THEN 'no_month'
         WHEN bad_number THEN 'bad_number'

@@ -1,12 +1,18 @@
-"""A small sample that stands for the whole table."""
+"""A small sample that stands for the whole table.
+
+Every row draws a ticket, and the lowest tickets of each stratum win. A ticket is a hash of the seed, the row's
+values and which copy of those values it is, so the sample does not depend on partitioning or on task retries.
+Only rows under a threshold are shuffled and ranked (Meng, "Scalable Simple Random Sampling and Stratified
+Sampling", ICML 2013).
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.functions.keys import stable_key
-from shelflake.joins import by_size, join_groups
+from shelflake.functions.keys import row_digest
+from shelflake.joins import by_size, join_groups, lookup
 from shelflake.operators.ranking import numbered
 from shelflake.schema import PARTITION_COLUMNS
 from shelflake.session import materialize, task_slots
@@ -14,26 +20,36 @@ from shelflake.session import materialize, task_slots
 _COPIES_PER_BLOCK = 50_000
 
 
-def _tickets(df: DataFrame, seed: int) -> DataFrame:
-    """Give each row a ``_ticket`` in [0, 1) that depends on its values and the seed, not on partitioning.
+def _ticket(seed: int, copy: str) -> Column:
+    return F.expr(f"shiftrightunsigned(xxhash64({seed}L, _row, {copy}), 11) / pow(2, 53)")
 
-    Identical rows are numbered so that each copy draws its own. A row with very many copies is dealt
-    out to several tasks in blocks.
-    """
-    counted = df.groupBy(*df.columns).agg(F.expr("count(*) AS _copies"))
-    few = counted.where(f"_copies <= {_COPIES_PER_BLOCK}").selectExpr("*", "1L AS _first")
-    many = (
-        counted.where(f"_copies > {_COPIES_PER_BLOCK}")
-        .selectExpr("*", f"explode(sequence(1L, _copies, {_COPIES_PER_BLOCK}L)) AS _first")
-        .repartition(task_slots(df.sparkSession))
-    )
+
+def _further_tickets(rows: DataFrame, seed: int) -> DataFrame:
+    """The low tickets of second and later copies. A row with very many copies is dealt out in blocks."""
     return (
-        few.union(many)
-        .withColumn("_row", stable_key(*df.columns))
-        .selectExpr("*", f"explode(sequence(_first, least(_first + {_COPIES_PER_BLOCK - 1}, _copies))) AS _copy")
-        .withColumn("_ticket", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_row", "_copy"), 11) / 2.0**53)
-        .drop("_copies", "_first", "_copy")
+        rows.groupBy("_row", "_threshold")
+        .agg(F.expr("count(*) AS copies"))
+        .where("copies > 1")
+        .withColumn("first", F.expr(f"explode_outer(sequence(2L, copies, {_COPIES_PER_BLOCK}L))"))
+        .repartition(task_slots(rows.sparkSession))
+        .withColumn("copy", F.expr(f"explode(sequence(first, least(first + {_COPIES_PER_BLOCK - 1}, copies)))"))
+        .withColumn("_ticket", _ticket(seed, "copy"))
+        .where("_ticket < _threshold")
+        .select("_row", "_ticket")
+    )
+
+
+def _low_tickets(rows: DataFrame, seed: int) -> DataFrame:
+    """Each row once per ``_ticket`` of its copies that lies under its ``_threshold``."""
+    further = materialize(_further_tickets(rows, seed))
+    repeated = lookup(further.selectExpr("_row", "true AS _repeated").distinct())
+    holders = materialize(
+        rows.withColumn("_ticket", _ticket(seed, "1L"))
+        .join(repeated, "_row", "left")
+        .where("_ticket < _threshold OR _repeated")
+        .distinct()
     )
+    return holders.where("_ticket < _threshold").unionByName(further.join(by_size(holders.drop("_ticket")), "_row"))
 
 
 def stratified_sample(
@@ -43,19 +59,19 @@ def stratified_sample(
     seed: int = 0,
     margin: float = 6.0,
 ) -> DataFrame:
-    """Exactly one row in ``one_in`` from every stratum, and at least one, each with the ``weight`` it stands for.
+    """Exactly one row in ``one_in`` from every stratum, rounded up, each with the ``weight`` it stands for.
 
-    The rows with the lowest tickets are drawn. Only those under a threshold are ranked, which is set
-    ``margin`` standard deviations above the quota (Meng, "Scalable Simple Random Sampling and Stratified
-    Sampling", ICML 2013). Should a stratum fall short, the margin is widened, so it never affects the sample.
+    The threshold lies ``margin`` standard deviations above a stratum's quota. Should one fall short all the
+    same, the margin is widened, so it never affects which rows are drawn.
     """
     sizes = df.groupBy(*by).agg(F.expr("count(*) AS _size"))
     strata = materialize(sizes.selectExpr("*", f"(_size + {one_in - 1}) DIV {one_in} AS _quota"))
     wanted = strata.selectExpr("coalesce(sum(_quota), 0)").first()[0]
-    tickets = join_groups(_tickets(df, seed), by_size(strata), by)
+    rows = join_groups(df.withColumn("_row", row_digest(*df.columns)), by_size(strata), by)
     while True:
-        likely = tickets.where(f"_ticket * _size < _quota + {margin} * (sqrt(_quota) + {margin} / 2)")
-        drawn = numbered(materialize(likely), by, ["_ticket", "_row"]).where("position <= _quota")
+        threshold = F.expr(f"(_quota + {margin} * (sqrt(_quota) + {margin} / 2)) / _size")
+        likely = _low_tickets(rows.withColumn("_threshold", threshold), seed)
+        drawn = numbered(likely, by, ["_ticket", "_row"]).where("position <= _quota")
         if drawn.count() == wanted:
             return drawn.select(*df.columns, F.expr("_size / _quota AS weight"))
         margin = 2 * margin + 1

@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflake.functions.sales import sums
 from shelflake.joins import by_size, join_groups
-from shelflake.operators.marts import monthly_product_mart
+from shelflake.operators.marts import MONTHLY_GRAIN, SUMMARY, monthly_product_mart, sales_summary
 from shelflake.operators.normalize import STRICT, LoadRules, silver_rows
 from shelflake.plans.silver import check_headers, create_silver_table
 from shelflake.schema import PARTITION_COLUMNS
 from shelflake.session import materialize
-from shelflake.sources.catalog import table_scan
 from shelflake.sources.csv import CsvFolder
 from shelflake.sources.tables import (
     append_new,
@@ -110,12 +110,14 @@ def merge_into_mart(sales: DataFrame, correction: Correction, mart: str) -> None
     if not spark.catalog.tableExists(mart):
         build_monthly_mart(sales, mart)
     sales, files, placements = _as_partitioned(sales), by_size(correction.files), f"{mart}_placements"
+    added = materialize(sales_summary(correction.rows, "source_file", *MONTHLY_GRAIN))
     before = sales.select(*_PLACEMENT).distinct().join(files, "source_file")
-    append_new(before.unionByName(correction.rows.select(*_PLACEMENT)).distinct(), placements, _PLACEMENT)
+    append_new(before.unionByName(added.select(*_PLACEMENT)).distinct(), placements, _PLACEMENT)
 
-    touched = table_scan(spark, placements).join(files, "source_file").select(*PARTITION_COLUMNS)
+    touched = spark.table(placements).join(files, "source_file").select(*PARTITION_COLUMNS)
     others = in_partitions(sales, list_partitions(touched)).join(files, "source_file", "left_anti")
-    groups = materialize(monthly_product_mart(others.unionByName(correction.rows)))
+    parts = monthly_product_mart(others).unionByName(added.drop("source_file"))
+    groups = materialize(parts.groupBy(*MONTHLY_GRAIN).agg(*sums(*SUMMARY)))
     overwrite_partitions(groups, mart)
     emptied = join_groups(touched, groups.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti")
     drop_partitions(spark, mart, list_partitions(emptied))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.functions.keys import stable_key
+from shelflake.functions.keys import row_digest
 from shelflake.joins import by_size, join_groups
-from shelflake.session import materialize
+from shelflake.session import materialize, task_slots
 from shelflake.sources.catalog import is_transactional, partition_columns, whole_table
-from shelflake.sources.tables import FILE_NUMBER, in_partitions, list_partitions, read_for_update, rewrite
+from shelflake.sources.tables import WRITER, in_partitions, list_partitions, read_for_update, rewrite
 
 TARGET_FILE_BYTES = 128 << 20
 # A partition is worth rewriting once it has this many times the files that its size calls for.
@@ -22,7 +22,7 @@ def dedupe_silver(spark: SparkSession, table: str) -> DataFrame:
     """
     stored = read_for_update(spark, table)
     partition_by = partition_columns(spark, table)
-    digest = F.unhex(stable_key(*stored.columns)).alias("digest")
+    digest = row_digest(*stored.columns).alias("digest")
     repeats = materialize(stored.groupBy(*partition_by, digest).agg(F.expr("count(*) AS copies")).where("copies > 1"))
     if affected := list_partitions(repeats.select(*partition_by)):
         rewrite(in_partitions(stored, affected).distinct(), table)
@@ -50,14 +50,16 @@ def compact_silver(spark: SparkSession, table: str, target_bytes: int = TARGET_F
     before = after = materialize(partition_files(spark, table))
     while True:
         wanted = after.withColumn("wanted", F.expr(f"ceil(bytes / {target_bytes})"))
-        crowded = wanted.where(f"files > {_FILE_SURPLUS} * wanted").select(*partition_by, "wanted")
-        partitions = list_partitions(crowded.drop("wanted"))
+        crowded = wanted.where(f"files > {_FILE_SURPLUS} * wanted")
+        partitions = list_partitions(crowded.select(*partition_by))
         if not partitions:
             break
+        writers = max(task_slots(spark), crowded.selectExpr(f"ceil(sum(bytes) / {target_bytes})").first()[0])
         origin = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        rows = in_partitions(read_for_update(spark, table).withColumn(FILE_NUMBER, origin), partitions)
-        dealt = join_groups(rows, by_size(crowded), partition_by).withColumn(FILE_NUMBER, F.pmod(FILE_NUMBER, "wanted"))
-        rewrite(dealt.drop("wanted"), table)
+        rows = in_partitions(spark.table(table).withColumn(WRITER, origin), partitions)
+        writer = F.pmod(F.hash(*partition_by) + F.pmod(WRITER, "wanted"), F.lit(writers)).cast("int")
+        dealt = join_groups(rows, by_size(crowded.select(*partition_by, "wanted")), partition_by)
+        rewrite(dealt.withColumn(WRITER, writer).drop("wanted"), table)
         after = materialize(partition_files(spark, table))
     return join_groups(
         before.selectExpr(*partition_by, "files AS files_before"),

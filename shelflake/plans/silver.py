@@ -4,11 +4,13 @@ Each load checks every header before it writes a row, and lists the files it rej
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflake.operators.normalize import STRICT, LoadRules, Source, match_headers, rejected_headers, silver_rows
 from shelflake.operators.quality import judge_lines
 from shelflake.plans.reporting import report_rejections
 from shelflake.schema import PARTITION_COLUMNS
+from shelflake.session import COMPILABLE_CODE, materialize, settings
 from shelflake.sources.catalog import create_partitioned_table
 from shelflake.sources.csv import CsvFolder
 from shelflake.sources.jsonl import JsonFolder
@@ -60,6 +62,9 @@ def quarantine_load(
     """Rebuild the table from valid lines only, and keep every other line with its file and the reason."""
     source = _filled_bronze(spark, bronze_root)
     lines = judge_lines(source, check_headers(source, table, rules), rules)
+    # Both tables are cut from one reading, so a line ends up in exactly one even if its file changes meanwhile.
+    with settings(spark, COMPILABLE_CODE):
+        lines = materialize(lines.withColumn("line", F.expr("if(outcome = 'loaded', NULL, line)")))
     materialize_table(lines.where("outcome != 'loaded'").select("source_file", "line", "outcome"), quarantine_table)
     create_silver_table(spark, table, rules)
     overwrite_table(lines.where("outcome = 'loaded'"), table)

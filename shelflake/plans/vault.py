@@ -1,6 +1,7 @@
 """Loading the Data Vault. Its tables are only ever appended to, so every earlier state can be read back."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from shelflake.functions.keys import stable_key
 from shelflake.joins import join_groups
 from shelflake.operators import vault
-from shelflake.session import materialize
-from shelflake.sources.catalog import create_partitioned_table, table_scan
+from shelflake.session import materialize, side_by_side
+from shelflake.sources.catalog import create_namespace, create_partitioned_table
 from shelflake.sources.tables import append_new, partitioned_append, read_for_update
 
 
@@ -20,6 +21,11 @@ def current_state(satellite: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, "latest.*").where("NOT is_deleted")
 
 
+def _load_register(rows: DataFrame, table: str, key: str) -> None:
+    """Append the keys that a hub or link has not seen yet."""
+    append_new(rows.withColumn("loaded_at", F.current_timestamp()), table, [key])
+
+
 def _load_satellite(rows: DataFrame, table: str, keys: Sequence[str]) -> None:
     """Append the rows that differ from the stored state, and a deletion mark for keys that are gone."""
     spark = rows.sparkSession
@@ -49,8 +55,9 @@ def data_vault_load(sales: DataFrame, namespace: str) -> dict[str, DataFrame]:
         "sat_supplier": (vault.supplier_satellite(figures), [vault.SUPPLIER.key, "year", "month"]),
         "sat_sale": (vault.sale_satellite(figures), [vault.SALE.key, "year", "month", "record_source"]),
     }
-    for name, (rows, key) in registers.items():
-        append_new(rows.withColumn("loaded_at", F.current_timestamp()), f"{namespace}.{name}", [key])
-    for name, (rows, keys) in satellites.items():
-        _load_satellite(rows, f"{namespace}.{name}", keys)
-    return {name: table_scan(sales.sparkSession, f"{namespace}.{name}") for name in [*registers, *satellites]}
+    spark = sales.sparkSession
+    create_namespace(spark, namespace)
+    loads = [partial(_load_register, rows, f"{namespace}.{name}", key) for name, (rows, key) in registers.items()]
+    loads += [partial(_load_satellite, rows, f"{namespace}.{name}", keys) for name, (rows, keys) in satellites.items()]
+    side_by_side(spark, loads)
+    return {name: spark.table(f"{namespace}.{name}") for name in [*registers, *satellites]}

@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelflake.functions.sales import sums
 from shelflake.functions.text import sql_literal
@@ -16,7 +15,7 @@ from shelflake.schema import DEFAULT_CHAIN
 from shelflake.session import materialize
 from shelflake.sources.catalog import table_scan
 from shelflake.sources.jdbc import Database, jdbc_replace, jdbc_scan
-from shelflake.sources.tables import materialize_table
+from shelflake.sources.tables import materialize_table, materialize_tables
 
 STAGING, PRODUCT_MART, STORE_MART = "stg_sales", "mart_1", "mart_2"
 FACT = "fact_sales"
@@ -47,11 +46,8 @@ def refresh_marts(
     """Stage one chain, then build both marts from the stored extract so they agree. Returns the three tables."""
     extract = marts.stage_sales(table_scan(spark, source_table), chain, limit)
     staged = materialize_table(extract, f"{namespace}.{STAGING}")
-    return {
-        STAGING: staged,
-        PRODUCT_MART: materialize_table(marts.mart_product_sales(staged), f"{namespace}.{PRODUCT_MART}"),
-        STORE_MART: materialize_table(marts.mart_store_sales(staged), f"{namespace}.{STORE_MART}"),
-    }
+    built = {PRODUCT_MART: marts.mart_product_sales(staged), STORE_MART: marts.mart_store_sales(staged)}
+    return {STAGING: staged, **materialize_tables(spark, namespace, built)}
 
 
 def build_star_schema(spark: SparkSession, source_table: str, namespace: str) -> DataFrame:
@@ -62,9 +58,8 @@ def build_star_schema(spark: SparkSession, source_table: str, namespace: str) ->
 
 def store_star(sales: DataFrame, namespace: str) -> None:
     """Replace the four dimension tables and the fact table."""
-    for dimension, build in star.DIMENSIONS.items():
-        materialize_table(build(sales), f"{namespace}.{dimension.table}")
-    materialize_table(star.fact_sales(sales), f"{namespace}.{FACT}")
+    dimensions = {dimension.table: build(sales) for dimension, build in star.DIMENSIONS.items()}
+    materialize_tables(sales.sparkSession, namespace, {FACT: star.fact_sales(sales), **dimensions})
 
 
 def read_star(spark: SparkSession, namespace: str) -> DataFrame:
@@ -108,7 +103,7 @@ def publish_gold(spark: SparkSession, source_table: str, namespace: str, databas
     All three are computed first, so dashboards only wait for the short copy.
     """
     sales = table_scan(spark, source_table)
-    tables = {name: materialize_table(build(sales), f"{namespace}.{name}") for name, build in GOLD_TABLES.items()}
+    tables = materialize_tables(spark, namespace, {name: build(sales) for name, build in GOLD_TABLES.items()})
     for name, rows in tables.items():
         jdbc_replace(rows, database, name)
     return {name: jdbc_scan(spark, database, name) for name in tables}

@@ -2,27 +2,41 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-DEFAULT_SETTINGS = {
+T = TypeVar("T")
+
+# The JVM interprets any method longer than this, which the widest projections of a load would otherwise be.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression multiplies the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **COMPILABLE_CODE,
 }
 
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the settings the jobs are tuned for. Any other session works too."""
-    builder = SparkSession.builder.appName("shelflake").config(map={**DEFAULT_SETTINGS, **(overrides or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session tuned for the jobs, keeping the SQL settings that the cluster gives. Any other works too."""
+    builder = SparkSession.builder.appName("shelflake").config(map={**_STARTUP_SETTINGS, **(overrides or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager
@@ -41,6 +55,16 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions at once, so that one's last few tasks do not leave the cluster idle.
+
+    Settings belong to the whole session, so the actions must not change any.
+    """
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
     master = spark.sparkContext.master
@@ -48,8 +72,9 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks to divide work into. A cluster may not have started its executors yet, so it gets a floor."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -79,3 +104,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared scratch folder, where it outlives any executor."""
     scratch_root(df.sparkSession)
     return df.checkpoint()
+
+
+def materialize_step(df: DataFrame) -> DataFrame:
+    """``materialize`` for the state of a loop, as a written table.
+
+    A checkpoint inherits its plan's size estimate, which every join multiplies. After a dozen steps the
+    number has millions of digits and planning stalls. A table starts afresh from its real size.
+    """
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

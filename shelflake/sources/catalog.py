@@ -77,8 +77,9 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
 def whole_table(spark: SparkSession, name: str) -> DataFrame:
     """``table_scan`` for a reader of every partition: lists them now, in a few tasks instead of one each."""
     table = table_scan(spark, name)
-    with batched_listing(spark):
-        table.isEmpty()
+    if partition_columns(spark, name):
+        with batched_listing(spark):
+            table.isEmpty()
     return table
 
 

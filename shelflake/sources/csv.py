@@ -15,11 +15,37 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.functions.text import csv_fields, csv_headers, data_lines, first_line
+from shelflake.functions.parsing import once
+from shelflake.functions.text import csv_headers, data_lines, first_line
 from shelflake.session import materialize
 from shelflake.sources.files import for_each_file, list_files, scan_files
 from shelflake.sources.storage import open_folder
 
+_DIALECT = {"escape": '"'}
+
+
+def _field_names(width: int) -> list[str]:
+    return [f"_{position}" for position in range(width)]
+
+
+def _text_schema(width: int) -> str:
+    return ", ".join(f"{name} string" for name in _field_names(width))
+
+
+def _parse(lines: DataFrame, width: int) -> DataFrame:
+    record = once(F.from_csv("line", _text_schema(width), _DIALECT))
+    return lines.withColumn("record", record).select("*", "record.*").drop("record")
+
+
+def _gather(parsed: DataFrame, width: int) -> DataFrame:
+    names = ", ".join(_field_names(width))
+    return parsed.selectExpr(f"* EXCEPT ({names})", f"array({names}) AS fields")
+
+
+def split_lines(lines: DataFrame, width: int) -> DataFrame:
+    """Add ``fields``, the first ``width`` fields of ``line``."""
+    return _gather(_parse(lines, width), width)
+
 
 class CsvSource(ABC):
     """A set of CSV files. ``files`` has object_key and headers, which is null for a file with no lines.
@@ -35,40 +61,40 @@ class CsvSource(ABC):
         """object_key and the text (``line``) of every data line."""
 
     def records(self, files: DataFrame, width: int, *carry: str) -> DataFrame:
-        """object_key and ``fields``, an array with at least the first ``width`` fields of every data line."""
-        return self.lines(files, *carry).withColumn("fields", csv_fields("line")).drop("line")
+        """object_key and ``fields``, the first ``width`` fields of every data line."""
+        return split_lines(self.lines(files, *carry), width).drop("line")
 
 
 class CsvFolder(CsvSource):
-    """The CSV files under a folder, with or without an extension; or just the object keys in ``only``."""
+    """The CSV files under a folder, with or without an extension; or just the part ``only`` of its listing."""
 
     def __init__(self, spark: SparkSession, root: str, only: DataFrame | None = None):
         self.folder = folder = open_folder(spark, root)
         heads = for_each_file(
-            (list_files(spark, root) if only is None else only).select("object_key"),
-            lambda key: [(key, next(folder.lines(key), None))],
-            "object_key string, header_line string",
+            (list_files(spark, root) if only is None else only).select("object_key", "size_bytes"),
+            lambda key, size: [(key, size, folder.first_line(key))],
+            "object_key string, size_bytes long, line string",
         )
-        self.files = materialize(heads.select("object_key", csv_headers("header_line").alias("headers")))
+        self.files = materialize(heads.withColumn("headers", csv_headers("line")).drop("line"))
 
     def lines(self, files: DataFrame, *carry: str) -> DataFrame:
         # With nothing to split on, the CSV reader is a text reader that knows to skip the header.
         options = {"header": True, "sep": "\n", "quote": ""}
-        return scan_files(self.folder, files.select("object_key", *carry), "csv", "line string", options)
+        wanted = files.select("object_key", "size_bytes", *carry)
+        return scan_files(self.folder, wanted, "csv", "line string", options).select("object_key", *carry, "line")
 
     def records(self, files: DataFrame, width: int, *carry: str) -> DataFrame:
-        # The spare column is never selected. That makes the parser pick fields by position instead of
+        # One more column is declared than used. That makes the reader pick fields by position instead of
         # handling each shorter or longer line as a malformed record.
-        names = [f"_{position}" for position in range(width + 1)]
-
-        def from_lines(lines: DataFrame) -> DataFrame:
-            picks = [f"get(fields, {position}) AS {name}" for position, name in enumerate(names)]
-            return lines.withColumn("fields", csv_fields("line")).selectExpr("object_key", *picks)
-
-        schema = ", ".join(f"{name} string" for name in names)
-        options = {"header": True, "escape": '"'}
-        rows = scan_files(self.folder, files.select("object_key", *carry), "csv", schema, options, from_lines)
-        return rows.selectExpr("object_key", *carry, f"array({', '.join(names[:width])}) AS fields")
+        parsed = scan_files(
+            self.folder,
+            files.select("object_key", "size_bytes", *carry),
+            "csv",
+            _text_schema(width + 1),
+            {"header": True, **_DIALECT},
+            lambda lines: _parse(lines, width + 1).drop("line"),
+        )
+        return _gather(parsed, width).select("object_key", *carry, "fields")
 
 
 class CsvContents(CsvSource):

@@ -12,31 +12,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelflake.functions.text import not_blank
 from shelflake.joins import by_size
 from shelflake.session import materialize, settings, task_slots
 from shelflake.sources.storage import Folder, open_folder
 
-# Up to this many files are named to the reader one by one; beyond it, it scans the whole folder.
+# The most files that are handed to Spark's own reader, which keeps them all listed in one process.
 NAMED_FILES_LIMIT = 20_000
 FINGERPRINT_BLOCK_BYTES = 256 << 20
 
-_BATCH_ROWS = 10_000
 # Spark's readers skip names that start with "_" or ".", and Hadoop cannot open a name with a colon.
 _HIDDEN_FROM_SPARK = r"(?:^|/)[_.]|:"
 
+Visit = Callable[..., Iterable[tuple]]
 
-def for_each_file(files: DataFrame, visit: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+
+def for_each_file(files: DataFrame, visit: Visit, schema: str, batch_rows: int = 10_000) -> DataFrame:
     """Spread ``files`` over the cluster and gather the rows that ``visit(*row)`` yields for each."""
-    return _flat_map(files.repartition(task_slots(files.sparkSession)), visit, schema)
+    return _flat_map(files.repartition(task_slots(files.sparkSession)), visit, schema, batch_rows)
 
 
-def _flat_map(df: DataFrame, visit: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+def _flat_map(df: DataFrame, visit: Visit, schema: str, batch_rows: int = 10_000) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
         inputs = (row.values() for batch in batches for row in batch.to_pylist())
         outputs = (output for row in inputs for output in visit(*row))
-        while rows := list(islice(outputs, _BATCH_ROWS)):
+        while rows := list(islice(outputs, batch_rows)):
             yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
     return df.mapInArrow(run, schema)
@@ -89,34 +91,41 @@ def scan_files(
     options: dict[str, object],
     from_lines: Callable[[DataFrame], DataFrame] = lambda lines: lines,
 ) -> DataFrame:
-    """Read the files named by ``files.object_key``; each row also gets its file's other columns.
+    """Read ``files``, given by object_key and size_bytes; each row also gets its file's other columns.
 
-    This is one splittable scan, so a huge file is shared between tasks. The rare files that Spark's
-    readers cannot see are streamed line by line instead, and ``from_lines`` gives them ``schema``.
+    The largest files, which in most folders is all of them, go through one splittable scan, so a huge one
+    is shared between tasks. Any others are by then a tiny share of the data each, and are fetched by tasks
+    straight from the listing. That needs no join and no list of them anywhere, so their number has no
+    limit. ``from_lines`` gives their lines the ``schema``.
     """
     spark = files.sparkSession
     files = materialize(files)
-    keys = [key for (key,) in files.select("object_key").limit(NAMED_FILES_LIMIT + 1).collect()]
-    all_named = len(keys) <= NAMED_FILES_LIMIT
-    visible = [key for key in keys if not re.search(_HIDDEN_FROM_SPARK, key)]
-    paths = [f"{folder.uri}/{key}" for key in visible] if all_named else [folder.uri]
-    with batched_listing(spark):
-        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-        scan = spark.read.load(literal_paths, file_format, schema, recursiveFileLookup=True, **options)
+    hidden = F.col("object_key").rlike(_HIDDEN_FROM_SPARK)
+    place = F.struct(hidden, -F.col("size_bytes"), F.col("object_key").alias("col3"))
+    first = [row.place for row in files.select(place.alias("place")).orderBy("place").take(NAMED_FILES_LIMIT + 1)]
+    named = [(size, key) for is_hidden, size, key in first[:NAMED_FILES_LIMIT] if not is_hidden]
+    is_named = place <= F.struct(F.lit(False), *map(F.lit, named[-1])) if named else F.lit(False)
 
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder.uri}/{key}") for _, key in named]
+    with batched_listing(spark):
+        scan = spark.read.load(paths, file_format, schema, recursiveFileLookup=True, **options)
     key = f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {len(folder.uri) + 2})"
-    rows = scan.selectExpr(f"{key} AS object_key", "*")
-    if not all_named:
-        rows = rows.where(~F.col("object_key").rlike(_HIDDEN_FROM_SPARK))
-    if not all_named or len(visible) < len(keys):
-        skip = 1 if options.get("header") else 0
-        lines = for_each_file(
-            files.select("object_key").where(F.col("object_key").rlike(_HIDDEN_FROM_SPARK)),
-            lambda key: ((key, line) for line in islice(folder.lines(key), skip, None)),
-            "object_key string, line string",
-        )
-        rows = rows.unionByName(from_lines(lines))
-    return rows.join(by_size(files), "object_key")
+    rows = scan.selectExpr(f"{key} AS object_key", "*").join(by_size(files.where(is_named)), "object_key")
+    if len(named) == len(first):
+        return rows
+    return rows.unionByName(from_lines(_fetch_lines(folder, files.where(~is_named), bool(options.get("header")))))
+
+
+def _fetch_lines(folder: Folder, files: DataFrame, skip_header: bool) -> DataFrame:
+    """The non-blank lines of the files. Python only fetches blocks of text; Spark takes them apart."""
+    files = files.selectExpr("object_key", "* EXCEPT (object_key)")
+    blocks = for_each_file(
+        files,
+        lambda key, *others: ((key, *others, block) for block in folder.text_blocks(key, skip_header)),
+        f"{files.schema.toDDL()}, block string",
+        batch_rows=8,
+    )
+    return blocks.select(*files.columns, F.explode(F.split("block", "\n")).alias("line")).where(not_blank("line"))
 
 
 def checksums(folder: Folder, files: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from shelflake.session import materialize
 from shelflake.sources.files import list_files, scan_files
 from shelflake.sources.storage import open_folder
 
+_FILE = ("object_key", "size_bytes")
 # From the previous match: skip whole strings and punctuation, then capture one bare number.
 _BARE_NUMBER = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
@@ -20,11 +21,13 @@ def parse_objects(lines: DataFrame) -> DataFrame:
     """Add ``record``: the line's keys and values as text, or null unless it is exactly one JSON object.
 
     Numbers are quoted first, because the parser would rewrite ``70.50`` as ``70.5``. The parser also
-    ignores whatever follows an object, so the line is read as an array that must end in a marker.
+    ignores whatever follows an object, so the line is read as an array that must end in the line's hash.
     """
-    wrapped = F.concat(F.lit("["), F.regexp_replace("line", _BARE_NUMBER, '$1"$2"'), F.lit(",null]"))
+    mark = F.xxhash64("line").cast("string")
+    quoted = F.regexp_replace("line", _BARE_NUMBER, '$1"$2"')
+    wrapped = F.concat(F.lit("["), quoted, F.lit(',{"end":"'), mark, F.lit('"}]'))
     parsed = F.from_json(wrapped, "array<map<string, string>>", {"allowSingleQuotes": "false"})
-    record = F.expr("CASE WHEN array_size(parsed) = 2 AND get(parsed, 1) IS NULL THEN get(parsed, 0) END")
+    record = F.when(F.expr("try_element_at(get(parsed, 1), 'end')") == mark, F.get("parsed", 0))
     return lines.withColumn("parsed", once(parsed)).withColumn("record", record).drop("parsed")
 
 
@@ -37,16 +40,16 @@ class JsonFolder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.folder = open_folder(spark, root)
-        shapes = self._objects(list_files(spark, root).select("object_key")).selectExpr(
-            "object_key", "sort_array(map_keys(record)) AS keys", "if(record IS NULL, line, NULL) AS line"
+        shapes = self._objects(list_files(spark, root).select(*_FILE)).selectExpr(
+            *_FILE, "sort_array(map_keys(record)) AS keys", "if(record IS NULL, line, NULL) AS line"
         )
         # Each broken line gets a group of its own, so that repeated ones all reach the quarantine.
         occurrence = F.expr("if(line IS NULL, 0, monotonically_increasing_id())")
         shapes = materialize(shapes.withColumn("occurrence", occurrence).distinct())
         self.broken_lines = shapes.where("line IS NOT NULL").select("object_key", "line")
         self.files = materialize(
-            shapes.selectExpr("object_key", "explode_outer(keys) AS header")
-            .groupBy("object_key")
+            shapes.selectExpr(*_FILE, "explode_outer(keys) AS header")
+            .groupBy(*_FILE)
             .agg(F.expr("sort_array(collect_set(header)) AS headers"))
         )
 
@@ -55,6 +58,6 @@ class JsonFolder:
 
     def records(self, files: DataFrame, width: int, *carry: str) -> DataFrame:
         """object_key and ``fields`` for every good line, in the order of its file's first ``width`` headers."""
-        wanted = files.selectExpr("object_key", *carry, f"slice(headers, 1, {width}) AS keys")
+        wanted = files.selectExpr(*_FILE, *carry, f"slice(headers, 1, {width}) AS keys")
         fields = "transform(keys, key -> nullif(try_element_at(record, key), '')) AS fields"
         return self._objects(wanted).where("record IS NOT NULL").selectExpr("object_key", *carry, fields)

@@ -7,6 +7,7 @@ import sys
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import TextIO
 from urllib.parse import quote
 
 from pyarrow import NativeFile, fs
@@ -23,6 +24,10 @@ _UNFINISHED = "._COPYING_"
 _NOT_DATA = re.compile(r".*\._COPYING_|\..*\.crc", re.DOTALL)
 
 
+def _next_line(text: TextIO) -> str | None:
+    return next((line.removesuffix("\n") for line in text if line.strip(_BLANK)), None)
+
+
 class Folder:
     """A folder whose files are addressed by key, their path below it."""
 
@@ -55,11 +60,22 @@ class Folder:
             for offset in range(start, end, _CHUNK_BYTES):
                 yield file.read_at(min(_CHUNK_BYTES, end - offset), offset)
 
-    def lines(self, key: str) -> Iterator[str]:
-        """A file's non-blank lines, read only as far as they are consumed."""
+    def _open_text(self, key: str) -> TextIO:
         stream = self.filesystem.open_input_stream(self.locate(key), buffer_size=1 << 16)
-        with io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace") as text:
-            yield from (line.removesuffix("\n") for line in text if line.strip(_BLANK))
+        return io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace")
+
+    def first_line(self, key: str) -> str | None:
+        """A file's first non-blank line, read without the rest."""
+        with self._open_text(key) as text:
+            return _next_line(text)
+
+    def text_blocks(self, key: str, skip_first_line: bool) -> Iterator[str]:
+        """A file's text in blocks of a few megabytes of whole lines, with every line end turned into LF."""
+        with self._open_text(key) as text:
+            if skip_first_line:
+                _next_line(text)
+            while block := text.read(_CHUNK_BYTES):
+                yield block + text.readline()
 
     @contextmanager
     def create(self, key: str) -> Iterator[NativeFile]:

@@ -5,26 +5,27 @@ its own rows does, because overwriting plain Parquet is not atomic: see ``rewrit
 writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from shelflake.functions.keys import stable_key
 from shelflake.functions.text import quote_name, sql_literal
 from shelflake.joins import join_groups
-from shelflake.session import materialize, scratch_path, settings
+from shelflake.session import COMPILABLE_CODE, materialize, scratch_path, settings, side_by_side
 from shelflake.sources.catalog import (
+    create_namespace,
     create_partitioned_table,
     is_transactional,
     partition_columns,
     table_properties,
-    table_scan,
     whole_table,
 )
 from shelflake.sources.storage import open_folder
 
-# An optional column of the rows to write: those of a partition with the same value share a data file.
-FILE_NUMBER = "_file_number"
+# An optional column that names the task, from 0, to write each row. A task writes one file per partition.
+WRITER = "_writer"
 
 _PENDING_REWRITE = "shelflake.pending_rewrite"
 _PARTITIONS_PER_STATEMENT = 200
@@ -34,14 +35,19 @@ def _insert(rows: DataFrame, name: str, overwrite: str | None = None) -> None:
     """Write by column name. ``overwrite`` is "static" for the table or "dynamic" for the rows' partitions."""
     spark = rows.sparkSession
     partition_by = partition_columns(spark, name)
-    if FILE_NUMBER in rows.columns:
-        rows = rows.repartition(*partition_by, FILE_NUMBER)
+    if WRITER in rows.columns:
+        rows = rows.repartitionById(rows.selectExpr(f"max({WRITER}) + 1").first()[0], WRITER)
     elif partition_by:
         # One writer per small partition, several for a hot one.
         rows = rows.hint("rebalance", *partition_by)
-    rows = rows.selectExpr(*map(quote_name, spark.table(name).columns))
-    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": overwrite or "static"}):
-        rows.write.insertInto(name, overwrite=overwrite is not None)
+    partitioned = {
+        "spark.sql.sources.partitionOverwriteMode": overwrite or "static",
+        # Small partitions cost per file, not per byte, so they must not all be handed to one task.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        **COMPILABLE_CODE,
+    }
+    with settings(spark, partitioned if partition_by else {}):
+        rows.selectExpr(*map(quote_name, spark.table(name).columns)).write.insertInto(name, overwrite is not None)
 
 
 def partitioned_append(rows: DataFrame, name: str) -> None:
@@ -72,12 +78,20 @@ def materialize_table(rows: DataFrame, name: str, partition_by: Sequence[str] =
     """Make the table hold exactly ``rows``, whatever it held before, and return it as stored."""
     spark = rows.sparkSession
     if spark.catalog.tableExists(name):
+        finish_rewrite(spark, name)
         same_columns = dict(spark.table(name).dtypes) == dict(rows.dtypes)
         if not same_columns or partition_columns(spark, name) != list(partition_by):
             spark.sql(f"DROP TABLE {name}")
     create_partitioned_table(spark, name, rows.schema, partition_by)
-    overwrite_table(rows, name)
-    return table_scan(spark, name)
+    _insert(rows, name, "static")
+    return spark.table(name).selectExpr(*map(quote_name, rows.columns))
+
+
+def materialize_tables(spark: SparkSession, namespace: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """``materialize_table`` for several unpartitioned tables of a namespace, side by side."""
+    create_namespace(spark, namespace)
+    writes = [partial(materialize_table, rows, f"{namespace}.{name}") for name, rows in tables.items()]
+    return dict(zip(tables, side_by_side(spark, writes)))
 
 
 def read_for_update(spark: SparkSession, name: str) -> DataFrame:

@@ -105,11 +105,12 @@ def test_names_are_matched_to_the_product_list(spark, snapshot, given):
 
 
 def test_matching_reads_abbreviations_latin_and_typos_but_not_the_answer(spark):
-    listed = ["Щёлкин чипсы паприка 70 г", "Щёлкин чипсы паприка 140 г", "Щёлкин чипсы сметана 70 г", "Хрумка орехи соль 40 г"]
+    listed = ["Щёлкин чипсы паприка 70 г", "Щёлкин чипсы паприка 140 г", "Щёлкин чипсы сметана 70 г"]
+    listed += ["Хрумка орехи соль 40 г", "Бумка орехи соль 40 г"]
     expected = {
         "ЩЁЛКИН ЧИПС.СМЕТ 70Г": listed[2],
         "Schelkin паприка 140g": listed[1],
-        "x" * 5000 + " Хрумкв орехи": listed[3],
+        "x" * 5000 + " Хрумкв орехи соль": listed[3],
         "нечто иное": None,
     }
     sales = sales_frame(spark, [sale(product_name=name, uni_product_name=listed[0]) for name in expected])
