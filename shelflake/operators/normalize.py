@@ -4,6 +4,7 @@ Headers are matched once per file, giving the position of each silver column in
 then pick their values by those positions, so one projection serves every layout.
 """
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
@@ -49,6 +50,11 @@ class LoadRules:
         """The input columns that are read as numbers."""
         return [name for name in self.input_columns if self.schema[name].dataType == DoubleType()]
 
+    @property
+    def header_version(self) -> str:
+        """A label that changes whenever the set of accepted headers may have."""
+        return hashlib.sha256(repr((sorted(self.aliases.items()), self.lenient)).encode()).hexdigest()[:16]
+
     def parse(self, column: str) -> Column:
         """The typed value of ``period`` or a number column that still holds text."""
         return (parse_date if column == "period" else parse_number)(column, self.lenient)

@@ -1,8 +1,8 @@
 """Loading only what changed in bronze since the last run.
 
 The ledger ``<table>_ledger`` is an append-only record of file versions; a file's latest entry counts. A file
-is entered as "loading" before silver is touched and as "loaded" or "removed" afterwards, so whatever a stopped
-run left half done is done again.
+is entered as "loading" before silver is touched and as "loaded", "rejected" or "removed" afterwards, so
+whatever a stopped run left half done is done again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,23 +21,39 @@ from shelflake.sources.files import fingerprints, list_files
 from shelflake.sources.storage import open_folder
 from shelflake.sources.tables import append_new, partitioned_append
 
-_LEDGER = "object_key string, entry long, state string, last_run int, stamp string, fingerprint string"
+_LEDGER = "object_key string, entry long, state string, last_run int, stamp string, fingerprint string, rules string"
 
 
 def _known_files(spark: SparkSession, table: str) -> DataFrame:
-    latest = F.expr("max_by(struct(state, last_run, stamp, fingerprint), entry) AS known")
+    latest = F.expr("max_by(struct(state, last_run, stamp, fingerprint, rules), entry) AS known")
     return spark.table(f"{table}_ledger").groupBy("object_key").agg(latest).where("known.state != 'removed'")
 
 
-def _suspects(spark: SparkSession, bronze_root: str, table: str, verify: bool) -> DataFrame:
-    """The files that are new, gone, half loaded, or differ from the ledger in size or modification time."""
+def _suspects(spark: SparkSession, bronze_root: str, table: str, rules: LoadRules, verify: bool) -> DataFrame:
+    """The files that are new, gone, due for a ``retry``, or differ from the ledger in size or modification time."""
     listed = materialize(list_files(spark, bronze_root))
     known = _known_files(spark, table)
     if listed.isEmpty() and not known.isEmpty():
         raise NoInputError(f"There are no files under {bronze_root}.")
-    stamped = listed.selectExpr("object_key", "size_bytes", "concat(size_bytes, '@', modified_ns) AS stamp")
-    files = stamped.join(known, "object_key", "full")
-    return materialize(files if verify else files.where("stamp IS DISTINCT FROM known.stamp OR known.state = 'loading'"))
+    retry = f"known.state = 'loading' OR known.state = 'rejected' AND known.rules != '{rules.header_version}'"
+    files = (
+        listed.selectExpr("object_key", "size_bytes", "concat(size_bytes, '@', modified_ns) AS stamp")
+        .join(known, "object_key", "full")
+        .withColumn("retry", F.expr(retry))
+    )
+    return materialize(files if verify else files.where("retry OR stamp IS DISTINCT FROM known.stamp"))
+
+
+def _reload(changed: DataFrame, bronze_root: str, table: str, rules: LoadRules, run: int) -> DataFrame:
+    """Replace the rows of the changed files, and return the keys of those that were rejected."""
+    source = CsvFolder(changed.sparkSession, bronze_root, only=changed.where("stamp IS NOT NULL"))
+    layouts = match_headers(source.files, rules)
+    rejections = rejected_headers(layouts).withColumn("run", F.lit(run))
+    append_new(rejections, f"{table}_ledger_rejections", ["source_file", "run"])
+    log_rejections(rejections, f"{table}_ledger_rejections")
+    replaced = changed.selectExpr("object_key AS source_file")
+    apply_correction(Correction(replaced, silver_rows(source, layouts, rules)), table)
+    return layouts.where("NOT accepted").select("object_key")
 
 
 def incremental_load(
@@ -52,12 +68,13 @@ def incremental_load(
 
     Only files whose size or modification time moved are hashed, unless ``verify`` is set, and only those
     whose bytes differ are loaded. An empty, rejected or removed file loses its rows. Rejections are added
-    to ``<table>_ledger_rejections``. ``run`` labels the run in the ledger and defaults to the next number.
+    to ``<table>_ledger_rejections``, and are tried again when the aliases change. ``run`` labels the run in
+    the ledger and defaults to the next number.
     """
     ledger = f"{table}_ledger"
     create_silver_table(spark, table, rules)
     create_partitioned_table(spark, ledger, StructType.fromDDL(_LEDGER))
-    suspects = _suspects(spark, bronze_root, table, verify)
+    suspects = _suspects(spark, bronze_root, table, rules, verify)
     if suspects.isEmpty():
         return 0
 
@@ -66,22 +83,17 @@ def incremental_load(
     hashed = fingerprints(open_folder(spark, bronze_root), suspects.where("stamp IS NOT NULL"))
     files = materialize(
         suspects.join(hashed, "object_key", "left")
-        .withColumn("changed", F.expr("stamp IS NULL OR fingerprint IS DISTINCT FROM known.fingerprint"))
-        .withColumn("last_run", F.expr(f"if(changed, {run}, known.last_run)"))
+        .withColumn("changed", F.expr("retry OR fingerprint IS DISTINCT FROM known.fingerprint"))
+        .selectExpr("*", f"if(changed, {run}, known.last_run) AS last_run", f"'{rules.header_version}' AS rules")
     )
     changed = files.where("changed")
+    rejected = files.select("object_key").limit(0)
     if count := changed.count():
-        started = {"entry": F.lit(entry + 1), "state": F.lit("loading"), "fingerprint": F.lit(None)}
-        partitioned_append(changed.withColumns(started), ledger)
-        source = CsvFolder(spark, bronze_root, only=changed.where("stamp IS NOT NULL"))
-        layouts = match_headers(source.files, rules)
-        rejections = rejected_headers(layouts).withColumn("run", F.lit(run))
-        append_new(rejections, f"{ledger}_rejections", ["source_file", "run"])
-        log_rejections(rejections, f"{ledger}_rejections")
-        replaced = changed.selectExpr("object_key AS source_file")
-        apply_correction(Correction(replaced, silver_rows(source, layouts, rules)), table)
-    finished = {"entry": F.lit(entry + 2), "state": F.expr("if(stamp IS NULL, 'removed', 'loaded')")}
-    partitioned_append(files.withColumns(finished), ledger)
+        partitioned_append(changed.selectExpr("*", f"{entry + 1} AS entry", "'loading' AS state"), ledger)
+        rejected = _reload(changed, bronze_root, table, rules, run)
+    state = "CASE WHEN stamp IS NULL THEN 'removed' WHEN rejected THEN 'rejected' ELSE 'loaded' END AS state"
+    judged = files.join(rejected.withColumn("rejected", F.lit(True)), "object_key", "left")
+    partitioned_append(judged.selectExpr("*", f"{entry + 2} AS entry", state), ledger)
     return count
 
 

@@ -11,7 +11,7 @@ from shelflake.operators.quality import judge_lines
 from shelflake.plans.reporting import report_rejections
 from shelflake.schema import PARTITION_COLUMNS
 from shelflake.session import COMPILABLE_CODE, materialize, settings
-from shelflake.sources.catalog import create_partitioned_table
+from shelflake.sources.catalog import add_missing_columns, create_partitioned_table
 from shelflake.sources.csv import CsvFolder
 from shelflake.sources.jsonl import JsonFolder
 from shelflake.sources.tables import materialize_table, overwrite_table, partitioned_append
@@ -22,8 +22,9 @@ class NoInputError(RuntimeError):
 
 
 def create_silver_table(spark: SparkSession, table: str, rules: LoadRules = STRICT) -> None:
-    """Create the silver table, partitioned by chain, year and month, unless it exists."""
+    """Create the silver table, partitioned by chain, year and month, or add the columns that are new in ``rules``."""
     create_partitioned_table(spark, table, rules.schema, PARTITION_COLUMNS)
+    add_missing_columns(spark, table, rules.schema)
 
 
 def check_headers(source: Source, table: str, rules: LoadRules) -> DataFrame:
@@ -56,25 +57,24 @@ def append_silver(spark: SparkSession, bronze_root: str, table: str, rules: Load
     partitioned_append(silver_rows(source, layouts, rules), table)
 
 
-def quarantine_load(
-    spark: SparkSession, bronze_root: str, table: str, quarantine_table: str, rules: LoadRules = STRICT
-) -> None:
-    """Rebuild the table from valid lines only, and keep every other line with its file and the reason."""
+def quarantine_load(spark: SparkSession, bronze_root: str, table: str, rules: LoadRules = STRICT) -> None:
+    """Rebuild the table from valid lines only; ``<table>_quarantine`` gets the others, with file and reason."""
     source = _filled_bronze(spark, bronze_root)
     lines = judge_lines(source, check_headers(source, table, rules), rules)
     # Both tables are cut from one reading, so a line ends up in exactly one even if its file changes meanwhile.
     with settings(spark, COMPILABLE_CODE):
         lines = materialize(lines.withColumn("line", F.expr("if(outcome = 'loaded', NULL, line)")))
-    materialize_table(lines.where("outcome != 'loaded'").select("source_file", "line", "outcome"), quarantine_table)
+    invalid = lines.where("outcome != 'loaded'").select("source_file", "line", "outcome")
+    materialize_table(invalid.hint("rebalance"), f"{table}_quarantine")
     create_silver_table(spark, table, rules)
     overwrite_table(lines.where("outcome = 'loaded'"), table)
 
 
-def load_json(spark: SparkSession, folder: str, table: str, quarantine_table: str, rules: LoadRules = STRICT) -> None:
-    """Rebuild the table from JSON Lines exports. Lines that are not a JSON object go to quarantine."""
+def load_json(spark: SparkSession, folder: str, table: str, rules: LoadRules = STRICT) -> None:
+    """Rebuild the table from JSON Lines exports. Lines that are not a JSON object go to ``<table>_quarantine``."""
     source = JsonFolder(spark, folder)
     layouts = check_headers(source, table, rules)
     broken = source.broken_lines.selectExpr("object_key AS source_file", "line", "'bad_json' AS outcome")
-    materialize_table(broken, quarantine_table)
+    materialize_table(broken, f"{table}_quarantine")
     create_silver_table(spark, table, rules)
     overwrite_table(silver_rows(source, layouts, rules), table)

@@ -73,10 +73,9 @@ FROM (FROM silver_sales UNION ALL FROM loaded) GROUP BY ALL"""
 def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only valid lines and quarantine the rest; counts each file's lines by outcome."""
     snapshot = Snapshot(spark, data_dir)
-    tables = snapshot.name("sales"), snapshot.name("quarantine")
-    silver.quarantine_load(spark, snapshot.restore_files(), *tables, snapshot.rules())
+    silver.quarantine_load(spark, snapshot.restore_files(), snapshot.name("sales"), snapshot.rules())
     loaded = snapshot.stored("sales").selectExpr("source_file", "'loaded' AS outcome")
-    lines = loaded.union(snapshot.stored("quarantine").select("source_file", "outcome"))
+    lines = loaded.union(snapshot.stored("sales_quarantine").select("source_file", "outcome"))
     return lines.groupBy("source_file", "outcome").agg(F.expr("count(*) AS line_count"))
 
 
@@ -97,8 +96,7 @@ WHERE lines.n > 1 GROUP BY ALL"""
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the JSON Lines exports into a table with the silver schema, and return it as stored."""
     snapshot = Snapshot(spark, data_dir)
-    tables = snapshot.name("sales"), snapshot.name("quarantine")
-    silver.load_json(spark, snapshot.restore_files("json_exports"), *tables, snapshot.rules())
+    silver.load_json(spark, snapshot.restore_files("json_exports"), snapshot.name("sales"), snapshot.rules())
     return snapshot.stored("sales")
 
 

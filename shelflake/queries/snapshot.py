@@ -111,6 +111,11 @@ class Snapshot:
         write_files(self.read("landing_files").withColumn("object_key", delivery_path()), f"{self.folder}/landing")
         return f"{self.folder}/landing"
 
+    @property
+    def has_database(self) -> bool:
+        """Whether there is a serving database that every task can reach."""
+        return is_local(self.spark) or bool(self.spark.conf.get("spark.shelflake.serving.url", None))
+
     @cached_property
     def database(self) -> Database:
         """The database named by ``spark.shelflake.serving.url``, ``.user`` and ``.password``.
@@ -122,7 +127,7 @@ class Snapshot:
         )
         if url:
             return Database(url, user, password)
-        if not is_local(self.spark):
+        if not self.has_database:
             raise RuntimeError("Set spark.shelflake.serving.url to a database that every executor can reach.")
         # Derby keeps text as CLOB, which it cannot compare, so filters stay in Spark.
         return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", options={"pushDownPredicate": "false"})

@@ -1,6 +1,7 @@
 """Spark sessions, temporary settings and the shared scratch folder."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -28,6 +29,10 @@ _SQL_DEFAULTS = {
     **COMPILABLE_CODE,
 }
 
+_settings_lock = threading.Lock()
+# Per session and key: the original value, then that of each open block.
+_settings_in_force: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for the jobs, keeping the SQL settings that the cluster gives. Any other works too."""
@@ -41,24 +46,40 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings for the length of a block, then put back what was there."""
-    before = {key: spark.conf.get(key, None) for key in values}
+    """Apply session settings for the length of a block, then put back what was there.
+
+    Blocks may overlap in different threads; the last one to end restores the original value.
+    """
+    block = object()
     try:
-        for key, value in values.items():
-            spark.conf.set(key, str(value))
+        with _settings_lock:
+            for key, value in values.items():
+                _settings_in_force.setdefault((spark, key), {None: spark.conf.get(key, None)})[block] = str(value)
+                spark.conf.set(key, str(value))
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _settings_lock:
+            for key in values:
+                _withdraw(spark, key, block)
+
+
+def _withdraw(spark: SparkSession, key: str, block: object) -> None:
+    layers = _settings_in_force.get((spark, key), {})
+    if layers.pop(block, None) is None:
+        return
+    *_, value = layers.values()
+    if len(layers) == 1:
+        del _settings_in_force[spark, key]
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)
 
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that one's last few tasks do not leave the cluster idle.
 
-    Settings belong to the whole session, so the actions must not change any.
+    Settings belong to the whole session, so the actions must not need different values of one.
     """
     with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

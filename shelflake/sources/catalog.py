@@ -1,10 +1,10 @@
 """Creating, reading and inspecting catalog tables. Names may be qualified: ``catalog.namespace.table``."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from shelflake.functions.text import quote_name, sql_literal
 from shelflake.sources.files import batched_listing
@@ -14,6 +14,10 @@ _COLUMN_ORDER = "shelflake.column_order"
 _TRANSACTIONAL_PROVIDERS = ("iceberg", "delta")
 
 
+def _column_list(fields: Iterable[StructField]) -> str:
+    return ", ".join(f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in fields)
+
+
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a namespace unless it exists."""
     place = f" LOCATION {sql_literal(location)}" if location else ""
@@ -26,15 +30,21 @@ def create_partitioned_table(
     """Create a Parquet table and its namespace unless they exist. An existing table is never altered."""
     if "." in name:
         create_namespace(spark, name.rpartition(".")[0])
-    columns = ", ".join(f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in schema)
     partitions = f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})" if partition_by else ""
     order = sql_literal(json.dumps(schema.names))
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitions} "
+        f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(schema)}) USING parquet {partitions} "
         f"TBLPROPERTIES ('{_COLUMN_ORDER}' = {order})"
     )
 
 
+def add_missing_columns(spark: SparkSession, name: str, schema: StructType) -> None:
+    """Give a table those columns of ``schema`` that it lacks. They are null in its existing rows."""
+    stored = spark.table(name).columns
+    if missing := [field for field in schema if field.name not in stored]:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(missing)})")
+
+
 def register_parquet(spark: SparkSession, name: str, path: str) -> None:
     """Make existing Parquet files a table, in place. Dropping the table leaves the files."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {sql_literal(path)}")

@@ -1,10 +1,11 @@
 """Writing catalog tables so that a stopped job can simply be run again.
 
-Appends and overwrites whose input lies elsewhere need nothing special. A table that is rewritten from
-its own rows does, because overwriting plain Parquet is not atomic: see ``rewrite``. A table takes one
-writer at a time.
+Writing plain Parquet is not atomic. So before a step that could leave a table in between two states, a note
+is put into the table's properties, and every writer first acts on the notes it finds: see ``recover``. A
+table takes one writer at a time.
 """
 
+import secrets
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -28,9 +29,18 @@ from shelflake.sources.storage import open_folder
 WRITER = "_writer"
 
 _PENDING_REWRITE = "shelflake.pending_rewrite"
+_PENDING_APPEND = "shelflake.pending_append"
 _PARTITIONS_PER_STATEMENT = 200
 
 
+def _put_note(spark: SparkSession, name: str, note: str, value: str) -> None:
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{note}' = {sql_literal(value)})")
+
+
+def _clear_notes(spark: SparkSession, name: str) -> None:
+    spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ('{_PENDING_REWRITE}', '{_PENDING_APPEND}')")
+
+
 def _insert(rows: DataFrame, name: str, overwrite: str | None = None) -> None:
     """Write by column name. ``overwrite`` is "static" for the table or "dynamic" for the rows' partitions."""
     spark = rows.sparkSession
@@ -40,37 +50,58 @@ def _insert(rows: DataFrame, name: str, overwrite: str | None = None) -> None:
     elif partition_by:
         # One writer per small partition, several for a hot one.
         rows = rows.hint("rebalance", *partition_by)
-    partitioned = {
-        "spark.sql.sources.partitionOverwriteMode": overwrite or "static",
-        # Small partitions cost per file, not per byte, so they must not all be handed to one task.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        **COMPILABLE_CODE,
-    }
-    with settings(spark, partitioned if partition_by else {}):
+    # Under the usual attempt id, this write would also commit the task output that a killed job left behind.
+    values = {"mapreduce.job.application.attempt.id": secrets.randbits(30)}
+    if partition_by:
+        values |= {
+            "spark.sql.sources.partitionOverwriteMode": overwrite or "static",
+            # Small partitions cost per file, not per byte, so they must not all be handed to one task.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            **COMPILABLE_CODE,
+        }
+    with settings(spark, values):
         rows.selectExpr(*map(quote_name, spark.table(name).columns)).write.insertInto(name, overwrite is not None)
 
 
+def recover(spark: SparkSession, name: str) -> None:
+    """Complete a write to the table that was stopped halfway. Doing so twice is harmless.
+
+    A rewrite is published again from its staged rows. After an append, partitions that got files but never
+    reached the catalog are registered, so that a job which replaces those rows can find them.
+    """
+    notes = table_properties(spark, name)
+    if _PENDING_REWRITE in notes:
+        _insert(spark.read.parquet(notes[_PENDING_REWRITE]), name, "dynamic")
+    if _PENDING_APPEND in notes and partition_columns(spark, name) and not is_transactional(spark, name):
+        spark.catalog.recoverPartitions(name)
+    if _PENDING_REWRITE in notes or _PENDING_APPEND in notes:
+        _clear_notes(spark, name)
+
+
 def partitioned_append(rows: DataFrame, name: str) -> None:
     """Add rows to a table by column name, leaving its other rows as they are."""
-    finish_rewrite(rows.sparkSession, name)
+    spark = rows.sparkSession
+    recover(spark, name)
+    _put_note(spark, name, _PENDING_APPEND, "true")
     _insert(rows, name)
+    _clear_notes(spark, name)
 
 
 def overwrite_table(rows: DataFrame, name: str) -> None:
     """Replace all rows of an existing table."""
-    finish_rewrite(rows.sparkSession, name)
+    _clear_notes(rows.sparkSession, name)
     _insert(rows, name, "static")
 
 
 def overwrite_partitions(rows: DataFrame, name: str) -> None:
     """Replace the partitions that ``rows`` fall into, and no others."""
-    finish_rewrite(rows.sparkSession, name)
+    recover(rows.sparkSession, name)
     _insert(rows, name, "dynamic")
 
 
 def truncate_table(spark: SparkSession, name: str) -> None:
     """Remove every row and keep the table."""
-    finish_rewrite(spark, name)
+    recover(spark, name)
     spark.sql(f"TRUNCATE TABLE {name}")
 
 
@@ -78,7 +109,7 @@ def materialize_table(rows: DataFrame, name: str, partition_by: Sequence[str] =
     """Make the table hold exactly ``rows``, whatever it held before, and return it as stored."""
     spark = rows.sparkSession
     if spark.catalog.tableExists(name):
-        finish_rewrite(spark, name)
+        _clear_notes(spark, name)
         same_columns = dict(spark.table(name).dtypes) == dict(rows.dtypes)
         if not same_columns or partition_columns(spark, name) != list(partition_by):
             spark.sql(f"DROP TABLE {name}")
@@ -95,8 +126,8 @@ def materialize_tables(spark: SparkSession, namespace: str, tables: Mapping[str,
 
 
 def read_for_update(spark: SparkSession, name: str) -> DataFrame:
-    """The table's current rows, after completing a rewrite that was stopped halfway."""
-    finish_rewrite(spark, name)
+    """The table's current rows, after completing a write that was stopped halfway."""
+    recover(spark, name)
     spark.catalog.refreshTable(name)
     return whole_table(spark, name)
 
@@ -114,19 +145,11 @@ def rewrite(rows: DataFrame, name: str) -> None:
         return
     staged = open_folder(spark, scratch_path(spark, "rewrite"))
     rows.write.parquet(staged.uri)
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_PENDING_REWRITE}' = {sql_literal(staged.uri)})")
-    finish_rewrite(spark, name)
+    _put_note(spark, name, _PENDING_REWRITE, staged.uri)
+    recover(spark, name)
     staged.filesystem.delete_dir(staged.path)
 
 
-def finish_rewrite(spark: SparkSession, name: str) -> None:
-    """Publish the staged rows noted on the table, if there are any. Doing so twice is harmless."""
-    staged = table_properties(spark, name).get(_PENDING_REWRITE)
-    if staged:
-        _insert(spark.read.parquet(staged), name, "dynamic")
-        spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES ('{_PENDING_REWRITE}')")
-
-
 def append_new(rows: DataFrame, name: str, keys: Sequence[str]) -> None:
     """Append the rows whose keys the table lacks, creating it if need be. A repeat adds nothing."""
     spark = rows.sparkSession

@@ -5,17 +5,19 @@ from pathlib import Path
 from urllib.parse import unquote
 
 import pytest
+from pyspark.sql.types import StructType
 
 from shelflake.operators.marts import monthly_product_mart
-from shelflake.operators.normalize import match_headers, silver_rows
+from shelflake.operators.normalize import LoadRules, match_headers, silver_rows
 from shelflake.plans import corrections
 from shelflake.plans.corrections import build_monthly_mart, merge_corrected_files
 from shelflake.plans.incremental import incremental_load, load_status
 from shelflake.plans.maintenance import compact_silver, dedupe_silver, partition_files
 from shelflake.plans.master_data import product_catalog_upsert
 from shelflake.plans.silver import NoInputError, create_silver_table
-from shelflake.schema import PARTITION_COLUMNS
+from shelflake.schema import HEADER_ALIASES, PARTITION_COLUMNS, SILVER_SCHEMA
 from shelflake.session import settings
+from shelflake.sources import tables
 from shelflake.sources.catalog import table_scan
 from shelflake.sources.csv import CsvFolder
 from shelflake.sources.tables import materialize_table, partitioned_append
@@ -156,3 +158,32 @@ def test_an_upsert_survives_a_stop_and_inserts_nothing_twice(spark, table):
         product_catalog_upsert(sales, table)
     assert rows_of(product_catalog_upsert(sales, table).select("action")) == [("unchanged",)] * 2
     assert_rows(spark.table(table), [(7, "old", "kept", None, "y", None, None), (8, "new", *[None] * 5)])
+
+
+def test_task_output_left_by_a_killed_append_is_not_committed_by_the_next(spark, tmp_path, table):
+    materialize_table(spark.range(1, numPartitions=1), table)
+    (written,) = (tmp_path / "the lake" / "sales").glob("*.parquet")
+    put_files(written.parent, {"_temporary/0/task_1_0001_m_000000/part-left.parquet": written.read_bytes()})
+    partitioned_append(spark.range(1, 2), table)
+    assert_rows(spark.table(table), [(0,), (1,)])
+
+
+def test_files_that_a_killed_append_never_registered_are_not_doubled(spark, tmp_path, table):
+    def write_without_registering(rows, name, overwrite=None):
+        rows.write.parquet(str(tmp_path / "the lake" / "sales"), "append", list(PARTITION_COLUMNS))
+
+    create_silver_table(spark, table)
+    rows = sales_frame(spark, [sale()])
+    correction = corrections.Correction(rows.select("source_file"), rows)
+    with stopped_at(tables, "_insert", write_without_registering):
+        corrections.apply_correction(correction, table)
+    corrections.apply_correction(correction, table)
+    assert_rows(table_scan(spark, table), rows)
+
+
+def test_a_rejected_file_is_tried_again_once_the_rules_take_its_new_column(spark, tmp_path, table):
+    bronze = put_files(tmp_path / "bronze", {"old": "Retail\nA\n", "new": "Retail,Скидка\nA,5\n"})
+    assert incremental_load(spark, bronze, table) == 2
+    schema = StructType(list(SILVER_SCHEMA)).add("discount", "double")
+    assert incremental_load(spark, bronze, table, LoadRules({**HEADER_ALIASES, "Скидка": "discount"}, schema=schema)) == 1
+    assert_rows(spark.table(table).select("source_file", "discount"), [("old", None), ("new", 5.0)])

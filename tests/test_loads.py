@@ -103,7 +103,7 @@ def test_quarantine_keeps_the_raw_lines(spark, tmp_path, table):
     bad = {"2024-01-01,A": "field_count", "2024-01-01,,1": "no_chain", "x,A,y": "no_month", '2024-01-01,A,"1,5"': "bad_number"}
     bronze = put_files(tmp_path / "bronze", {"a": export("2024-01-01,A,", *bad), "b": "what\n ever \n"})
     for _ in range(2):
-        quarantine_load(spark, bronze, table, f"{table}_quarantine")
+        quarantine_load(spark, bronze, table)
     expected = [("a", line, outcome) for line, outcome in bad.items()] + [("b", " ever ", "bad_header")]
     assert_rows(spark.table(f"{table}_quarantine"), expected)
     assert spark.table(table).count() == 1
@@ -111,7 +111,7 @@ def test_quarantine_keeps_the_raw_lines(spark, tmp_path, table):
 
 def test_every_broken_json_line_is_quarantined(spark, tmp_path, table):
     folder = put_files(tmp_path / "json", {"a.json": '{"Retail": "A"}\n{"Ret\n\n{"Ret\n', "b.json": '{"x": 1}\n'})
-    load_json(spark, folder, table, f"{table}_quarantine")
+    load_json(spark, folder, table)
     assert_rows(spark.table(f"{table}_quarantine"), [("a.json", '{"Ret', "bad_json")] * 2)
     assert_rows(spark.table(f"{table}_rejections"), [("b.json", "x", "unknown_header")])
 
