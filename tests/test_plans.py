@@ -25,8 +25,8 @@ MINIATURE = {
 
 
 def final_plan(df) -> str:
-    df.collect()
     with settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
+        df.collect()
         return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
@@ -45,7 +45,7 @@ def test_all_layouts_load_in_one_scan_without_python_or_a_shuffle(spark, given):
 def test_a_mart_reads_one_chain_and_five_columns(spark, table):
     stored = materialize_table(sales_frame(spark, [sale(), sale(retail_chain="B")]), table, PARTITION_COLUMNS)
     plan = final_plan(marts.mart_product_sales(marts.filter_chain(stored, "A")))
-    assert "retail_chain=A" in plan and "retail_chain=B" not in plan
+    assert re.search(r"\(1 paths\).*PartitionFilters: \[.*retail_chain#\d+ = A", plan)
     assert "struct<brand:string,grammage:string,flavor:string,sales_units:double,sales_rub:double>" in plan
 
 
@@ -88,9 +88,9 @@ def test_a_hot_group_is_split_when_joined_to_its_own_aggregate(spark):
 
 def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, table):
     with settings(spark, MINIATURE):
-        materialize_table(skewed(spark).where("key < 2"), table, ["key"])
+        materialize_table(skewed(spark).where("key IN (0, 2)"), table, ["key"])
     files = data_files(spark, table)
-    assert sum("key=0" in path for path in files) > 1 == sum("key=1" in path for path in files)
+    assert sum("key=0" in path for path in files) > 1 == sum("key=2" in path for path in files)
 
 
 def test_jobs_leave_the_session_settings_as_they_were(spark, namespace):
