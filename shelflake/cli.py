@@ -31,7 +31,17 @@ from shelflake.operators import (
     trends,
 )
 from shelflake.operators.normalize import LoadRules
-from shelflake.plans import corrections, incremental, landing, maintenance, raw_parquet, silver, vault, warehouse, weekly
+from shelflake.plans import (
+    corrections,
+    incremental,
+    landing,
+    maintenance,
+    raw_parquet,
+    silver,
+    vault,
+    warehouse,
+    weekly,
+)
 from shelflake.plans.master_data import product_catalog_upsert, store_directory_upsert
 from shelflake.schema import DEFAULT_CHAIN, HEADER_ALIASES
 from shelflake.session import build_session

@@ -21,7 +21,8 @@ _IS_WORD = "length(word) <= 40 AND word NOT RLIKE '[0-9]'"
 # The word with no or one letter deleted. Two words one typo apart share such a form.
 _TYPO_FORMS = f"""if({_IS_WORD} AND length(word) >= 4,
     transform(sequence(0, length(word)), i -> '~' || left(word, i) || substr(word, i + 2)), array())"""
-_SHORT_FORMS = f"if({_IS_WORD} AND length(word) > 2, transform(sequence(2, length(word)), n -> left(word, n)), array(word))"
+_SHORT_FORMS = f"""if({_IS_WORD} AND length(word) > 2,
+    transform(sequence(2, length(word)), n -> left(word, n)), array(word))"""
 
 
 def _weighted_words(listed: DataFrame) -> DataFrame:

@@ -60,12 +60,12 @@ def assortment_recommendations(sales: DataFrame, count: int = 5) -> DataFrame:
     """
     products = materialize(outlet_products(sales))
     ranges = materialize(outlet_ranges(products))
-    order = [F.round("votes", 9).desc_nulls_last(), F.asc_nulls_last("chain_rank"), F.asc_nulls_last("any_rank"), "item"]
+    order = [F.round("votes", 9).desc_nulls_last(), F.asc_nulls_last("chain_rank"), F.asc_nulls_last("any_rank")]
     chosen = (
         union_layouts([_peer_votes(ranges), _best_sellers(ranges, count)])
         .groupBy(*OUTLET, "item")
         .agg(F.expr("sum(votes) AS votes"), *[F.min(rank).alias(rank) for rank in ("chain_rank", "any_rank")])
-        .withColumn("rank", F.row_number().over(Window.partitionBy(*OUTLET).orderBy(*order)))
+        .withColumn("rank", F.row_number().over(Window.partitionBy(*OUTLET).orderBy(*order, "item")))
         .where(F.col("rank") <= count)
     )
     names = products.select("uni_product_name").distinct().withColumn("item", F.xxhash64("uni_product_name"))

@@ -38,7 +38,8 @@ def _with_distances(assigned: DataFrame) -> DataFrame:
     parts = assigned.selectExpr("profile", "segment", "outlets", "inline(shares)")
     sizes = assigned.groupBy("segment").agg(F.expr("sum(outlets) AS size"))
     totals_by_category = parts.groupBy("segment", "category").agg(F.expr("sum(outlets * share) AS total"))
-    means = materialize(totals_by_category.join(sizes, "segment").selectExpr("segment", "category", "total / size AS mean"))
+    means = totals_by_category.join(sizes, "segment").selectExpr("segment", "category", "total / size AS mean")
+    means = materialize(means)
     norms = means.groupBy("segment").agg(F.expr("sum(mean * mean) AS norm"), F.expr("count(*) AS categories"))
     # A category that the profile lacks contributes its squared mean: the norm less the categories it has.
     lacking = "if(count(*) = categories, 0, greatest(norm - sum(mean * mean), 0))"

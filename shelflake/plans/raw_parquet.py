@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shelflake.functions.sales import row_count
 from shelflake.joins import by_size
 from shelflake.session import materialize, settings
 from shelflake.sources.catalog import create_partitioned_table, table_detail, table_scan
@@ -92,13 +93,13 @@ def describe_converted(spark: SparkSession, table: str) -> DataFrame:
     with settings(spark, {"spark.sql.parquet.fieldId.read.enabled": True}), batched_listing(spark):
         rows = spark.read.schema(schema.add("layout", StringType())).parquet(table_detail(spark, table, "Location"))
         figures = ", ".join(f"struct(count({name}), coalesce(sum(length({name})), 0))" for name in values)
-        files = rows.groupBy("object_key", "layout").agg(F.expr("count(*) AS n"), F.expr(f"array({figures}) AS figures"))
+        files = rows.groupBy("object_key", "layout").agg(row_count(), F.expr(f"array({figures}) AS figures"))
         files = materialize(files)
     return files.join(by_size(headers), "layout").selectExpr(
         "object_key",
         "position",
         "header",
-        "n AS row_count",
+        "row_count",
         "figures[position].col1 AS filled_count",
         "figures[position].col2 AS total_chars",
     )

@@ -72,7 +72,8 @@ WITH RECURSIVE carried AS (
 singles AS (
     SELECT brand, list(outlet) AS sellers, (SELECT max(outlet) FROM carried) AS everyone FROM carried GROUP BY brand),
 sets AS (
-    SELECT [brand] AS brands, sellers AS outlets, everyone FROM singles WHERE len(sellers) * 10 >= greatest(100, everyone)
+    SELECT [brand] AS brands, sellers AS outlets, everyone
+    FROM singles WHERE len(sellers) * 10 >= greatest(100, everyone)
     UNION ALL
     SELECT list_append(brands, brand), list_intersect(outlets, sellers), sets.everyone
     FROM sets JOIN singles ON brand > brands[-1] AND len(sellers) * 10 >= singles.everyone

@@ -112,7 +112,10 @@ UNION ALL SELECT 'relationship', 'uni_product_name', count(uni_product_name)
 FROM silver_sales ANTI JOIN product_catalog USING (uni_product_name)
 UNION ALL SELECT 'relationship', 'retail_chain,trade_point', count(retail_chain || trade_point)
 FROM silver_sales ANTI JOIN store_directory USING (retail_chain, trade_point)
-""" + "\n".join("UNION ALL SELECT '{}', '{}', count(*) FROM silver_sales WHERE {}".format(*row) for row in _FAILING_ROWS)
+""" + "\n".join(
+    f"UNION ALL SELECT '{rule}', '{column}', count(*) FROM silver_sales WHERE {fails}"
+    for rule, column, fails in _FAILING_ROWS
+)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,8 @@ WITH RECURSIVE seen AS (
     SELECT DISTINCT retail_chain, product_name, uni_product_name AS name FROM silver_sales WHERE name IS NOT NULL),
 links AS (SELECT DISTINCT a.name AS a, b.name AS b FROM seen a JOIN seen b USING (retail_chain, product_name)),
 reach AS (SELECT name, name AS other FROM seen UNION SELECT name, b FROM reach JOIN links ON other = a)
-SELECT name AS uni_product_name, min(other) AS group_name, count(DISTINCT other) AS group_size FROM reach GROUP BY ALL"""
+SELECT name AS uni_product_name, min(other) AS group_name, count(DISTINCT other) AS group_size
+FROM reach GROUP BY ALL"""
 
 
 def outlet_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,6 +110,7 @@ def _sales(pick) -> list[dict]:
         year, month = pick(_MONTHS)
         units = pick([1.0, 2.0, 2.5, 4.0, 8.0, 16.0] * 3 + [0.0, -1.0, None])
         product = pick(range(14))
+        other_names = [f"товар {product // 2 * 2}", "я" * 3000 + str(product), None]
         rows.append(
             {
                 "id": pick([str(number) for number in range(200)] + ["", None]),
@@ -119,7 +120,7 @@ def _sales(pick) -> list[dict]:
                 "category_2": pick(["Рис", "N", "1:N", None]),
                 "supplier": pick(["ООО  Ёж", "ооо еж ", "АО Б", "", " ", None]),
                 "brand": pick(["Альфа", "АЛЬФА", f"{NBSP}Альфа", "Бета", "\U0001f35f", "Ａ", "", None]),
-                "product_name": pick([f"товар {product}"] * 60 + [f"товар {product // 2 * 2}", "я" * 3000 + str(product), None]),
+                "product_name": pick([f"товар {product}"] * 60 + other_names),
                 "uni_product_name": pick([f"Товар {product} 70 г" if product else ""] * 9 + [None]),
                 "grammage": pick(_WEIGHTS),
                 "flavor": None if product == 3 else pick(["Сыр", "сыр", None]),
@@ -152,7 +153,7 @@ def tables() -> dict[str, list[dict]]:
     """The rows of each snapshot table."""
     pick = random.Random(7).choice
     names = [f"Товар {number} 70 г" for number in (1, 1, 2, 3, 4, 5, 99)] + [None, None]
-    outlets = [(DEFAULT_CHAIN, "T1"), (DEFAULT_CHAIN, "T1"), (DEFAULT_CHAIN, "T2"), ("", "T3"), (None, "T1"), ("Я", None)]
+    outlets = [(DEFAULT_CHAIN, code) for code in ("T1", "T1", "T2")] + [("", "T3"), (None, "T1"), ("Я", None)]
     return {
         "silver_sales": _sales(pick),
         "bronze_objects": _objects(_CSV_FILES),

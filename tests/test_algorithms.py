@@ -48,9 +48,11 @@ def test_totals_and_previous_rows_cross_slice_borders(spark, many_slices):
 
 def test_medians_are_exact(spark, many_slices):
     rng = random.Random(1)
-    groups = [[rng.uniform(10, 10.1) for _ in range(1000)], [1.0, 1000.0], [5.0], [2.0, 2.0, 2.0, 9.0], [1e-300, 1.0, 1e300]]
+    groups = [[1.0, 1000.0], [5.0], [2.0, 2.0, 2.0, 9.0], [1e-300, 1.0, 1e300]]
+    groups += [[rng.uniform(10, 10.1) for _ in range(1000)]]
     groups += [[rng.choice([1.0, 1.001, 2.0, 3.0]) for _ in range(size)] for size in range(1, 30)]
-    df = spark.createDataFrame([(key, value) for key, values in enumerate(groups) for value in values], "key int, x double")
+    rows = [(key, value) for key, values in enumerate(groups) for value in values]
+    df = spark.createDataFrame(rows, "key int, x double")
     expected = [(key, len(values), statistics.median(values)) for key, values in enumerate(groups)]
     assert sorted(rows_of(exact_median(df, ["key"], "x"))) == expected
 
@@ -62,7 +64,7 @@ def test_linked_groups_follow_long_chains_and_hot_links(spark):
     mentions += [(node, -1) for node in range(1000, 1400)] + [(1, None), (2, None)]
     assert_rows(
         linked_groups(spark.createDataFrame(mentions, "node long, link long"), ["link"]),
-        [(node, 100, 128) for node in chain] + [(node, 1000, 400) for node in range(1000, 1400)] + [(1, 1, 1), (2, 2, 1)],
+        [(node, min(group), len(group)) for group in (chain, range(1000, 1400), [1], [2]) for node in group],
     )
 
 
@@ -80,7 +82,8 @@ def check_similar_pairs(found, sold):
 def test_similar_outlets_in_a_snapshot(spark, snapshot):
     statement = """SELECT retail_chain, trade_point, uni_product_name FROM silver_sales
         WHERE retail_chain || trade_point || uni_product_name IS NOT NULL AND sales_units > 0"""
-    check_similar_pairs(rows_of(assortment.similar_outlets(spark, snapshot)), duckdb_over(snapshot).sql(statement).fetchall())
+    sold = duckdb_over(snapshot).sql(statement).fetchall()
+    check_similar_pairs(rows_of(assortment.similar_outlets(spark, snapshot)), sold)
 
 
 def test_tiling_crowds_of_look_alike_outlets_loses_no_pair(spark, monkeypatch):
@@ -100,7 +103,8 @@ def test_price_levels_meet_both_conditions(spark, snapshot):
     assert not set(sales.uni_product_name[inside]) & set(sales.uni_product_name[~inside])
     sales = sales[inside].assign(deflated=lambda df: df.sales_rub / df.retail_chain.map(result.price_level))
     products = sales.groupby("uni_product_name")
-    sales["at_common_prices"] = sales.sales_units * products.deflated.transform("sum") / products.sales_units.transform("sum")
+    common_price = products.deflated.transform("sum") / products.sales_units.transform("sum")
+    sales["at_common_prices"] = sales.sales_units * common_price
     chains = sales.groupby("retail_chain")
     assert dict(chains.sales_rub.sum() / chains.at_common_prices.sum()) == pytest.approx(dict(result.price_level))
     assert dict(chains.uni_product_name.nunique()) == dict(result.product_count)
@@ -128,7 +132,8 @@ def test_outlet_reach_is_close(spark, snapshot):
 
 def test_outlet_reach_counts_an_outlet_once_a_year(spark):
     constant = ["'b' AS brand", "'A' AS retail_chain", "2024 AS year", "1 AS sales_units"]
-    sales = spark.range(200_000).selectExpr(*constant, "string(id % 150000) AS trade_point", "id DIV 100000 + 1 AS month")
+    varying = ["string(id % 150000) AS trade_point", "id DIV 100000 + 1 AS month"]
+    sales = spark.range(200_000).selectExpr(*constant, *varying)
     estimates = dict(outlet_reach(outlet_sketches(sales)).select("month", "outlet_estimate").collect())
     assert estimates == pytest.approx({1: 100_000, 2: 100_000, None: 150_000}, rel=0.05)
 
@@ -150,7 +155,8 @@ def test_the_sample_takes_its_quota_from_every_stratum(spark, snapshot):
     everything = Counter(duckdb_over(snapshot).sql("FROM silver_sales").fetchall())
     sample = trends.stratified_sample(spark, snapshot)
     assert Counter(row[:-1] for row in rows_of(sample)) <= everything
-    statement = "SELECT retail_chain, year, month, (count(*) + 99) // 100, count(*)::DOUBLE FROM silver_sales GROUP BY ALL"
+    statement = """SELECT retail_chain, year, month, (count(*) + 99) // 100, count(*)::DOUBLE
+        FROM silver_sales GROUP BY ALL"""
     drawn = sample.groupBy("retail_chain", "year", "month").agg(F.count("*"), F.sum("weight"))
     assert_rows(drawn, duckdb_over(snapshot).sql(statement).fetchall())
 

@@ -60,7 +60,8 @@ def test_json_numbers_keep_their_written_form(spark):
 
 
 def test_fingerprints_cover_every_block_in_order(spark, tmp_path):
-    root = put_files(tmp_path, {"a": "aaaabbbbc", "copy": "aaaabbbbc", "tail": "aaaabbbbd", "swap": "bbbbaaaac", "e": ""})
+    contents = {"a": "aaaabbbbc", "copy": "aaaabbbbc", "tail": "aaaabbbbd", "swap": "bbbbaaaac", "empty": ""}
+    root = put_files(tmp_path, contents)
     found = dict(files.fingerprints(open_folder(spark, root), files.list_files(spark, root), block_bytes=4).collect())
     assert found["a"] == found["copy"]
     assert len(set(found.values())) == 4
@@ -76,7 +77,8 @@ def test_a_stopped_write_leaves_the_old_file(spark, tmp_path):
 
 def test_landing_keeps_bytes_and_reports_bad_names(spark, tmp_path, namespace):
     raw = b"\xff\xfe not UTF-8\r\n"
-    deliveries = {"a_may_2024.csv": raw, "1@5/a_may_2024.csv": "older", "a_2024.csv": "", "x_.._...csv": "", "n.txt": ""}
+    misnamed = dict.fromkeys(["a_2024.csv", "x_.._...csv", "notes.txt"], "")
+    deliveries = {"a_may_2024.csv": raw, "1@5/a_may_2024.csv": "older", **misnamed}
     landing, bronze = put_files(tmp_path / "in", deliveries), tmp_path / "store" / "bronze"
     report = f"{namespace}.rejections"
 

@@ -77,7 +77,8 @@ def test_incremental_load_equals_a_full_rebuild(spark, tmp_path, table):
     assert incremental_load(spark, bronze, table) == 4
 
     (root / "removed").unlink()
-    put_files(root, {"changed": export("2024-03-01,A,9"), "touched": files["touched"], "broken": "what\n1\n", "new": ""})
+    put_files(root, {"changed": export("2024-03-01,A,9"), "touched": files["touched"]})
+    put_files(root, {"broken": "what\n1\n", "new": ""})
     assert incremental_load(spark, bronze, table) == 4
     assert_rows(table_scan(spark, table), rebuilt(spark, bronze))
     assert_rows(
@@ -133,7 +134,7 @@ def test_compaction_merges_small_files_and_splits_a_large_partition(spark, table
         partitioned_append(sales_frame(spark, rows), table)
     single = {path for path in data_files(spark, table) if "single" in path}
 
-    report = {row.retail_chain: (row.files_before, row.files_after) for row in compact_silver(spark, table, 100_000).collect()}
+    report = {row.retail_chain: row[-2:] for row in compact_silver(spark, table, 100_000).collect()}
     assert report[None] == (3, 1) and report["single"] == (1, 1)
     assert report["large"][0] == 30 and 2 <= report["large"][1] <= 4
     assert_rows(table_scan(spark, table), sales_frame(spark, rows))
@@ -151,7 +152,8 @@ def test_compaction_merges_small_files_and_splits_a_large_partition(spark, table
 
 def test_an_upsert_survives_a_stop_and_inserts_nothing_twice(spark, table):
     columns = "product_id long, uni_product_name string, category string, category_2 string, brand string"
-    listed = spark.createDataFrame([(7, "old", "kept", None, "x", None, None)], f"{columns}, grammage string, flavor string")
+    columns += ", grammage string, flavor string"
+    listed = spark.createDataFrame([(7, "old", "kept", None, "x", None, None)], columns)
     materialize_table(listed, table)
     sales = sales_frame(spark, [sale(uni_product_name="old", brand="y"), sale(uni_product_name="new")])
     with stopped_while_swapping(table):
@@ -185,5 +187,6 @@ def test_a_rejected_file_is_tried_again_once_the_rules_take_its_new_column(spark
     bronze = put_files(tmp_path / "bronze", {"old": "Retail\nA\n", "new": "Retail,Скидка\nA,5\n"})
     assert incremental_load(spark, bronze, table) == 2
     schema = StructType(list(SILVER_SCHEMA)).add("discount", "double")
-    assert incremental_load(spark, bronze, table, LoadRules({**HEADER_ALIASES, "Скидка": "discount"}, schema=schema)) == 1
+    rules = LoadRules({**HEADER_ALIASES, "Скидка": "discount"}, schema=schema)
+    assert incremental_load(spark, bronze, table, rules) == 1
     assert_rows(spark.table(table).select("source_file", "discount"), [("old", None), ("new", 5.0)])

@@ -25,7 +25,8 @@ DELIVERIES = {
 0,Лавка,Alpha,Сыр,70,300,3,150
 1,,Beta,Лук,140,n/a,2,80
 """,
-    "north_december_2024.csv": """,Сеть,Филиал ,Регион,Город ,Адрес,РЦ,ТТ,Бренд,Граммовка,Вкус,"Продажи, шт","Продажи, руб"
+    "north_december_2024.csv": """\
+,Сеть,Филиал ,Регион,Город ,Адрес,РЦ,ТТ,Бренд,Граммовка,Вкус,"Продажи, шт","Продажи, руб"
 0,Пятёрочка,Центр,Тульская,Тула,"ул. Мира, 1",РЦ-1,T1,Alpha,70,Сыр,4,400
 1,Пятёрочка,Центр,Тульская,Тула,"ул. Мира, 1",РЦ-1,T2,Alpha,70.0,Сыр,-1,-100
 """,
@@ -58,10 +59,15 @@ def test_weekly_run_completes_after_stops(spark, tmp_path, namespace, table):
     assert marts["stg_sales"].count() == 5
     assert_rows(
         marts["mart_1"],
-        [("Alpha", "70", "Сыр", 19.0, 1900.0), ("Alpha", "70.0", "Сыр", -1.0, -100.0), ("Beta", "140", None, None, 200.0)],
+        [
+            ("Alpha", "70", "Сыр", 19.0, 1900.0),
+            ("Alpha", "70.0", "Сыр", -1.0, -100.0),
+            ("Beta", "140", None, None, 200.0),
+        ],
     )
     assert_rows(
-        marts["mart_2"], [(None, None, None, None, 15.0, 1700.0), ("Центр", "Тульская", "Тула", "ул. Мира, 1", 3.0, 300.0)]
+        marts["mart_2"],
+        [(None, None, None, None, 15.0, 1700.0), ("Центр", "Тульская", "Тула", "ул. Мира, 1", 3.0, 300.0)],
     )
 
 
@@ -100,7 +106,12 @@ def test_a_lenient_load_rejects_a_header_that_could_mean_two_columns(spark, tmp_
 
 
 def test_quarantine_keeps_the_raw_lines(spark, tmp_path, table):
-    bad = {"2024-01-01,A": "field_count", "2024-01-01,,1": "no_chain", "x,A,y": "no_month", '2024-01-01,A,"1,5"': "bad_number"}
+    bad = {
+        "2024-01-01,A": "field_count",
+        "2024-01-01,,1": "no_chain",
+        "x,A,y": "no_month",
+        '2024-01-01,A,"1,5"': "bad_number",
+    }
     bronze = put_files(tmp_path / "bronze", {"a": export("2024-01-01,A,", *bad), "b": "what\n ever \n"})
     for _ in range(2):
         quarantine_load(spark, bronze, table)

@@ -43,7 +43,8 @@ def test_forecast_beats_repeating_the_last_month(spark, snapshot, given):
 
 def test_forecast_ignores_later_months(spark, odd):
     sales = Snapshot(spark, odd).sales
-    forecasts = [demand_forecast(rows, 2025, 5).drop("actual_units") for rows in (sales, sales.where("year < 2025 OR month < 6"))]
+    earlier = sales.where("year < 2025 OR month < 6")
+    forecasts = [demand_forecast(rows, 2025, 5).drop("actual_units") for rows in (sales, earlier)]
     assert_rows(*forecasts)
 
 
@@ -55,7 +56,7 @@ def test_estimated_costs_beat_one_ratio_for_all(spark, snapshot, given):
     lines = result.toPandas()
     assert np.isfinite(lines.estimated_cost_rub).all() and (lines.estimated_cost_rub >= 0).all()
     if snapshot == given:
-        training = read_sales(snapshot).query("sales_units > 0 and sales_rub > 0 and year < 2025").dropna(subset="cost_rub")
+        training = read_sales(snapshot).query("sales_units > 0 and sales_rub > 0 and year < 2025 and cost_rub.notna()")
         flat = lines.sales_rub * training.cost_rub.sum() / training.sales_rub.sum()
         assert (lines.estimated_cost_rub - lines.cost_rub).abs().sum() < 0.3 * (flat - lines.cost_rub).abs().sum()
 
@@ -88,7 +89,8 @@ def test_categories_are_predicted_from_names(spark, snapshot, given):
 
 
 def test_a_names_own_category_does_not_sway_its_prediction(spark):
-    others = {"чипсы сыр": "Чипсы", "чипсы лук": "Чипсы", "чипсы краб": "Чипсы", "орехи соль": "Орехи", "ОРЕХ. мёд": "Орехи"}
+    others = dict.fromkeys(["чипсы сыр", "чипсы лук", "чипсы краб"], "Чипсы")
+    others |= dict.fromkeys(["орехи соль", "ОРЕХ. мёд"], "Орехи")
     for own in ("Чипсы", "Своя", None):
         names = {**others, "орехи редкие": own, "": own}
         sales = sales_frame(spark, [sale(product_name=name, category=category) for name, category in names.items()])
@@ -99,7 +101,8 @@ def test_names_are_matched_to_the_product_list(spark, snapshot, given):
     rows = rows_of(models.unified_name_matching(spark, snapshot))
     is_listed = "uni_product_name IN (SELECT uni_product_name FROM product_catalog)"
     assert_rows([row[:2] for row in rows], commonest(snapshot, "uni_product_name", is_listed))
-    assert {row[2] for row in rows} - {None} <= set(pd.read_parquet(snapshot / "product_catalog.parquet").uni_product_name)
+    listed = pd.read_parquet(snapshot / "product_catalog.parquet").uni_product_name
+    assert {row[2] for row in rows} - {None} <= set(listed)
     if snapshot == given:
         assert accuracy(rows) > 0.85
 
@@ -146,7 +149,8 @@ def test_recommendations_beat_best_sellers(spark, snapshot, given):
     picks = models.assortment_recommendations(spark, snapshot).toPandas().sort_values("rank").groupby(OUTLET)
     picked, ranks = dict(picks.uni_product_name.agg(set)), dict(picks["rank"].agg(list))
     sales = read_sales(snapshot).query("sales_units > 0").dropna(subset=[*OUTLET, "uni_product_name", "year"])
-    before, later = (dict(sales.query(years).groupby(OUTLET).uni_product_name.agg(set)) for years in ("year < 2025", "year >= 2025"))
+    before = dict(sales.query("year < 2025").groupby(OUTLET).uni_product_name.agg(set))
+    later = dict(sales.query("year >= 2025").groupby(OUTLET).uni_product_name.agg(set))
     reach = Counter(product for products in before.values() for product in products)
     chart = sorted(reach, key=lambda product: (-reach[product], product))
 

@@ -32,7 +32,8 @@ def final_plan(df) -> str:
 
 def skewed(spark):
     """Rows of which a third share one key."""
-    return spark.range(150_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "md5(string(id)) AS text")
+    numbers = spark.range(150_000, numPartitions=8)
+    return numbers.selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "md5(string(id)) AS text")
 
 
 def test_all_layouts_load_in_one_scan_without_python_or_a_shuffle(spark, given):
@@ -73,7 +74,8 @@ def test_reports_scan_once_and_never_funnel_into_one_task(spark, odd, report):
 
 def test_a_lookup_is_broadcast_only_while_it_fits_and_hot_keys_are_split_beyond(spark):
     def joined():
-        return skewed(spark).join(lookup(skewed(spark).groupBy("key").count()), "key").agg(F.max("text"), F.max("count"))
+        sizes = lookup(skewed(spark).groupBy("key").count())
+        return skewed(spark).join(sizes, "key").agg(F.max("text"), F.max("count"))
 
     assert "BroadcastHashJoin" in final_plan(joined())
     with settings(spark, MINIATURE):

@@ -10,7 +10,7 @@ from shelflake.plans.silver import NoInputError
 from shelflake.queries import loading
 from tests.compare import assert_matches_sql
 
-MODULES = [importlib.import_module(f"{queries.__name__}.{item.name}") for item in pkgutil.iter_modules(queries.__path__)]
+MODULES = [importlib.import_module(item.name) for item in pkgutil.iter_modules(queries.__path__, "shelflake.queries.")]
 STATED = [
     pytest.param(query, getattr(module, f"{name.upper()}_SQL"), id=name)
     for module in MODULES

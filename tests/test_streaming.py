@@ -96,7 +96,8 @@ def test_a_resend_is_dropped_however_late_it_comes(spark, tmp_path, table):
 
 def test_every_version_in_a_snapshot_is_passed_on_once(spark, snapshot):
     passed = rows_of(streams.stream_delivery_dedup(spark, snapshot))
-    statement = "SELECT file_name, sha256(content), strlen(content), upload_id FROM landing_files WHERE file_name LIKE '%.csv'"
+    statement = """SELECT file_name, sha256(content), strlen(content), upload_id
+        FROM landing_files WHERE ends_with(file_name, '.csv')"""
     deliveries = set(duckdb_over(snapshot).sql(statement).fetchall())
     assert set(passed) <= deliveries
     assert_rows([row[:2] for row in passed], {row[:2] for row in deliveries})

@@ -73,7 +73,8 @@ def test_a_database_does_not_print_its_password():
 def test_extracts_are_unchanged_rows(spark, snapshot):
     everything = Counter(duckdb_over(snapshot).sql("FROM silver_sales").fetchall())
     chain = Counter({row: count for row, count in everything.items() if row[2] == DEFAULT_CHAIN})
-    staged, shown = (Counter(rows_of(query(spark, snapshot))) for query in (mart_queries.stage_sales, mart_queries.preview))
+    staged = Counter(rows_of(mart_queries.stage_sales(spark, snapshot)))
+    shown = Counter(rows_of(mart_queries.preview(spark, snapshot)))
     assert staged <= chain and staged.total() == min(1000, chain.total())
     assert shown <= everything and shown.total() == 10
 
@@ -120,9 +121,10 @@ def test_the_vault_accounts_for_every_sale(spark, odd, namespace):
     joined = vault["sat_sale"].join(vault["link_sale"], "sale_key")
     for hub in ("product", "outlet", "supplier"):
         joined = joined.join(vault[f"hub_{hub}"], f"{hub}_key")
+    statement = "SELECT supplier, trade_point, count(*), sum(sales_rub) FROM silver_sales GROUP BY ALL"
     assert_rows(
         joined.groupBy("supplier", "trade_point").sum("row_count", "total_sales_rub"),
-        duckdb_over(odd).sql("SELECT supplier, trade_point, count(*), sum(sales_rub) FROM silver_sales GROUP BY ALL").fetchall(),
+        duckdb_over(odd).sql(statement).fetchall(),
     )
 
 
