@@ -105,6 +105,9 @@ def romanize(text: Column) -> Column:
 
 
 def name_words(name: str) -> Column:
-    """The distinct words and numbers of a product name, whatever its case, accents and alphabet."""
-    plain = romanize(F.regexp_replace(F.lower(name), r"\p{M}", ""))
+    """The distinct words and numbers of a product name, whatever its case, accents and alphabet.
+
+    The unit after a weight in grams is left out, since it says nothing and looks like an abbreviation.
+    """
+    plain = F.regexp_replace(romanize(F.regexp_replace(F.lower(name), r"\p{M}", "")), r"(?<=\d) ?gr?\b", " ")
     return F.array_distinct(F.regexp_extract_all(plain, F.lit(r"(\p{L}+|\d+)")))

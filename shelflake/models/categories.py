@@ -1,10 +1,13 @@
-"""The category of a product from the retailer's name for it, by naive Bayes over the name's words.
+"""The category of a product from the retailer's name for it, by letting the name's words vote.
+
+A word votes for each category by the share of the names with that word that belong to it, raised to a power.
+One word that gives the category away thus outweighs several that merely lean, such as a flavour.
 
 The model is a table of counts. Leaving one name out of training is therefore a subtraction, and every name
 is predicted by a model that has seen all the others but not its own label, at the price of a single fit.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake.functions.sales import present
@@ -13,7 +16,7 @@ from shelflake.joins import lookup
 from shelflake.operators.ranking import most_common
 from shelflake.session import materialize, task_slots
 
-_SMOOTHING = 0.01
+_SHARPNESS = 4
 # Retailers abbreviate words to about this many letters, so each word also counts in that form.
 _STEM_LETTERS = 4
 
@@ -30,29 +33,26 @@ def category_classifier(sales: DataFrame) -> DataFrame:
     features = f"array_distinct(words || transform(words, word -> left(word, {_STEM_LETTERS}) || '.') || array(''))"
     names = materialize(
         labelled.repartition(task_slots(sales.sparkSession))
-        .withColumn("words", name_words("product_name"))
+        .withColumn("words", F.filter(name_words("product_name"), lambda word: word.rlike(r"\D\D")))
         .selectExpr("md5(product_name) AS id", "product_name", "category AS known", f"{features} AS features")
     )
-    mentions = names.selectExpr("id", "known", "array_size(features) AS length", "explode(features) AS feature")
-    training = mentions.where(present("known")).withColumnRenamed("known", "category")
-    counts = training.groupBy("feature", "category").agg(F.expr("count(*) AS seen"))
-    classes = training.groupBy("category").agg(F.expr("count_if(feature = '') AS names"), F.expr("count(*) AS mass"))
-    vocabulary = mentions.select(F.countDistinct("feature")).scalar()
-
-    own = F.expr("int(category <=> known)")
-    evidence = F.sum(F.log1p((F.col("seen") - own) / _SMOOTHING))
-    prior = F.log(F.col("names") - own)
-    unseen = F.log(_SMOOTHING / (F.col("mass") - own * F.col("length") + _SMOOTHING * vocabulary))
+    mentions = names.selectExpr("id", "known", "explode(features) AS feature")
+    counts = (
+        mentions.where(present("known"))
+        .groupBy("feature", F.expr("known AS category"))
+        .agg(F.expr("count(*) AS in_category"))
+        .withColumn("in_all", F.sum("in_category").over(Window.partitionBy("feature")))
+    )
+    # The extra one in the divisor makes a word that was seen once count for less than one seen often.
+    share = "(in_category - int(category <=> known)) / (in_all - int(known IS NOT NULL) + 1)"
     best = (
         mentions.join(lookup(counts), "feature")
-        .groupBy("id", "known", "length", "category")
-        .agg(evidence.alias("evidence"))
-        .join(lookup(classes), "category")
-        .withColumn("score", F.round(prior + F.col("evidence") + F.col("length") * unseen, 9))
+        .groupBy("id", "category")
+        .agg(F.expr(f"rint(1e12 * sum(pow({share}, {_SHARPNESS}))) AS votes"))
         .groupBy("id")
-        .agg(F.expr("min(struct(score IS NULL, -score, category)).category AS predicted"))
+        .agg(F.expr("min(struct(-votes, category)).category AS predicted"))
     )
-    any_category = sales.select(F.min("category")).scalar()
+    any_category = sales.select("category").distinct().select(F.min("category")).scalar()
     return names.join(best, "id", "left").select(
         "product_name",
         F.col("known").alias("known_category"),

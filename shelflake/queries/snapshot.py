@@ -107,8 +107,9 @@ class Snapshot:
         return f"{self.folder}/{table}"
 
     def restore_landing(self) -> str:
-        """Lay out the deliveries as a landing folder, and return it."""
-        write_files(self.read("landing_files").withColumn("object_key", delivery_path()), f"{self.folder}/landing")
+        """Lay out the deliveries as a landing folder, and return it. Those without a name cannot be files."""
+        deliveries = self.read("landing_files").where("file_name NOT IN ('', '.', '..')")
+        write_files(deliveries.withColumn("object_key", delivery_path()), f"{self.folder}/landing")
         return f"{self.folder}/landing"
 
     @property

@@ -98,10 +98,14 @@ def task_slots(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether a scan is a single wave of tasks, so that its slowest one decides how long it takes."""
+    return scan.rdd.getNumPartitions() <= task_slots(scan.sparkSession)
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has too few splits to keep the cluster busy. A large one is left as it is."""
-    slots = task_slots(scan.sparkSession)
-    return scan.repartition(slots) if scan.rdd.getNumPartitions() < slots else scan
+    """Deal out the rows of a scan with few splits evenly. A large one is left as it is."""
+    return scan.repartition(task_slots(scan.sparkSession)) if has_few_splits(scan) else scan
 
 
 def scratch_root(spark: SparkSession) -> str:

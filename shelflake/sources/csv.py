@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from shelflake.functions.parsing import once
 from shelflake.functions.text import csv_headers, data_lines, first_line
-from shelflake.session import materialize
+from shelflake.session import has_few_splits, materialize, task_slots
 from shelflake.sources.files import for_each_file, list_files, scan_files
 from shelflake.sources.storage import open_folder
 
 _DIALECT = {"escape": '"'}
+_LINES_PER_RUN = 1000
 
 
 def _field_names(width: int) -> list[str]:
@@ -60,9 +61,9 @@ class CsvSource(ABC):
     def lines(self, files: DataFrame, *carry: str) -> DataFrame:
         """object_key and the text (``line``) of every data line."""
 
+    @abstractmethod
     def records(self, files: DataFrame, width: int, *carry: str) -> DataFrame:
         """object_key and ``fields``, the first ``width`` fields of every data line."""
-        return split_lines(self.lines(files, *carry), width).drop("line")
 
 
 class CsvFolder(CsvSource):
@@ -98,14 +99,26 @@ class CsvFolder(CsvSource):
 
 
 class CsvContents(CsvSource):
-    """CSV files held in a DataFrame, one per row: object_key and the whole file as ``content``."""
+    """CSV files held in a DataFrame, one per row: object_key and the whole file as ``content``.
+
+    A row is read by one task. Where the input is so small that one file can be much of it, the lines are
+    dealt out in runs before they are parsed. In a large input no row is, and nothing is shuffled.
+    """
 
     def __init__(self, objects: DataFrame):
         self.files = objects.withColumn("headers", csv_headers(first_line("content")))
+        self._deal_out = not objects.isStreaming and has_few_splits(objects)
 
     def lines(self, files: DataFrame, *carry: str) -> DataFrame:
         return files.select("object_key", *carry, F.explode(data_lines("content")).alias("line"))
 
+    def records(self, files: DataFrame, width: int, *carry: str) -> DataFrame:
+        lines = files.select("object_key", *carry, F.posexplode(data_lines("content")).alias("number", "line"))
+        if self._deal_out:
+            run = F.expr(f"number DIV {_LINES_PER_RUN}")
+            lines = lines.repartition(task_slots(files.sparkSession), "object_key", run)
+        return split_lines(lines, width).drop("number", "line")
+
 
 def widest_header(source: CsvSource) -> int:
     """The largest number of columns in any file, and at least one."""

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,15 +21,35 @@ STATED = [
 FULL_REBUILDS = (loading.refresh_silver, loading.lenient_load, loading.quarantine_load)
 
 
-@pytest.mark.parametrize(("query", "statement"), STATED)
-def test_result(spark, snapshot, query, statement):
-    assert_matches_sql(query(spark, str(snapshot)), statement, snapshot)
+def check(spark, query, statement, data_dir, is_empty):
+    session = spark.newSession()
+    if is_empty and query in FULL_REBUILDS:
+        with pytest.raises(NoInputError):
+            query(session, str(data_dir))
+    else:
+        assert_matches_sql(query(session, str(data_dir)), statement, data_dir)
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """Run the selected checks a few at a time, since one query on small tables leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.function is test_result]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["tables"]): pool.submit(
+            check,
+            spark,
+            case["query"],
+            case["statement"],
+            request.getfixturevalue(case["tables"]),
+            case["tables"] == "empty",
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("query", "statement"), STATED)
-def test_result_without_rows(spark, empty, query, statement):
-    if query in FULL_REBUILDS:
-        with pytest.raises(NoInputError):
-            query(spark, str(empty))
-    else:
-        assert_matches_sql(query(spark, str(empty)), statement, empty)
+@pytest.mark.parametrize("tables", ["given", "odd", "empty"])
+def test_result(checks, tables, query, statement):
+    checks[query, tables].result()
