@@ -49,8 +49,10 @@ from shelflake.sources.catalog import table_scan
 from shelflake.sources.csv import CsvFolder
 from shelflake.sources.jdbc import Database
 from shelflake.sources.tables import materialize_table
+from shelflake.streaming import monitoring
 from shelflake.streaming.ingest import ingest_on_arrival
 from shelflake.streaming.inputs import folder_deliveries
+from shelflake.streaming.marts import stream_product_mart
 
 
 def _by_name(*functions: Callable) -> dict[str, Callable]:
@@ -146,6 +148,22 @@ def run_ingest(
     ingest_on_arrival(folder_deliveries(spark, landing_dir), table, checkpoint, _rules(aliases))
 
 
+def run_monitor(
+    spark: SparkSession, landing_dir: str, namespace: str, checkpoint: str, *, aliases: str | None = None
+) -> DataFrame:
+    """Update the weekly volumes, file versions and alerts with the deliveries since the last call."""
+    deliveries = folder_deliveries(spark, landing_dir)
+    monitoring.stream_weekly_deliveries(deliveries, f"{namespace}.weekly_deliveries", f"{checkpoint}/weeks")
+    monitoring.stream_delivery_dedup(deliveries, f"{namespace}.file_versions", f"{checkpoint}/versions")
+    monitoring.stream_quality_alerts(deliveries, f"{namespace}.alerts", f"{checkpoint}/alerts", _rules(aliases))
+    return table_scan(spark, f"{namespace}.alerts").orderBy("arrived_at", ascending=False)
+
+
+def run_follow(spark: SparkSession, table: str, mart: str, checkpoint: str) -> None:
+    """Add the rows appended to a silver table since the last call to the product mart of every chain."""
+    stream_product_mart(spark.readStream.table(table), mart, checkpoint)
+
+
 def run_convert(spark: SparkSession, bronze: str, table: str) -> None:
     """Convert bronze CSV files to Parquet under their own headers."""
     raw_parquet.csv_to_parquet(spark, bronze, table)
@@ -239,6 +257,8 @@ COMMANDS = (
     run_land,
     run_load,
     run_ingest,
+    run_monitor,
+    run_follow,
     run_convert,
     run_marts,
     run_star,

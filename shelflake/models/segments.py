@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelflake.functions.parsing import once
 from shelflake.functions.sales import present, totals
 from shelflake.functions.text import map_literal
 from shelflake.joins import join_groups, lookup
@@ -17,8 +18,8 @@ from shelflake.session import materialize, side_by_side
 MAX_DIMENSIONS = 256
 
 
-def _profile_vector(profiles: DataFrame) -> Column:
-    """The ``shares`` of a profile as a dense vector."""
+def _with_features(profiles: DataFrame) -> DataFrame:
+    """Add ``features``, the profile's shares as a dense vector."""
     categories = profiles.selectExpr("explode(shares.category)").distinct().limit(MAX_DIMENSIONS + 1).collect()
     numbers = map_literal({name: i for i, (name,) in enumerate(sorted(categories))}, "int")
     size = min(len(categories), MAX_DIMENSIONS)
@@ -26,11 +27,12 @@ def _profile_vector(profiles: DataFrame) -> Column:
     def dimension(category: Column) -> Column:
         return F.try_element_at(numbers, category) if len(categories) == size else F.pmod(F.hash(category), F.lit(size))
 
-    def value(i: Column) -> Column:
-        own = F.filter("shares", lambda part: dimension(part.category) == i)
-        return F.aggregate(own, F.lit(0.0), lambda total, part: total + part.share)
-
-    return array_to_vector(F.transform(F.sequence(F.lit(0), F.lit(size - 1)), value))
+    value = "aggregate(filter(shares.share, (share, j) -> dimensions[j] = i), 0D, (total, share) -> total + share)"
+    return (
+        profiles.withColumn("dimensions", once(F.transform("shares.category", dimension)))
+        .withColumn("features", array_to_vector(F.expr(f"transform(sequence(0, {size - 1}), i -> {value})")))
+        .drop("dimensions")
+    )
 
 
 def _with_distances(assigned: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def _cluster(profiles: DataFrame, segments: int, seed: int, restarts: int) -> Da
     count = profiles.count()
     if count < 2:
         return profiles.withColumn("segment", F.lit(0))
-    points = materialize(profiles.withColumn("features", _profile_vector(profiles)))
+    points = materialize(_with_features(profiles))
     kmeans = partial(KMeans, k=segments, predictionCol="segment", weightCol="outlets", maxIter=100, tol=1e-3)
     runs = [partial(kmeans(seed=seed + restart).fit, points) for restart in range(restarts)]
     best = min(side_by_side(profiles.sparkSession, runs), key=lambda model: round(model.summary.trainingCost, 9))

@@ -1,8 +1,9 @@
 """Taking new and corrected files into tables that already hold earlier versions of them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.functions.sales import sums
@@ -11,13 +12,15 @@ from shelflake.operators.marts import MONTHLY_GRAIN, SUMMARY, monthly_product_ma
 from shelflake.operators.normalize import STRICT, LoadRules, silver_rows
 from shelflake.plans.silver import check_headers, create_silver_table
 from shelflake.schema import PARTITION_COLUMNS
-from shelflake.session import materialize
+from shelflake.session import COMPILABLE_CODE, materialize, settings
 from shelflake.sources.csv import CsvFolder
 from shelflake.sources.tables import (
     append_new,
     drop_partitions,
     in_partitions,
+    is_untouched,
     list_partitions,
+    mark_untouched,
     materialize_table,
     overwrite_partitions,
     partitioned_append,
@@ -44,13 +47,13 @@ def read_correction(spark: SparkSession, bronze_root: str, table: str, rules: Lo
     return Correction(files, silver_rows(source, layouts, rules))
 
 
-def delete_file_rows(files: DataFrame, table: str) -> None:
-    """Delete the rows of the given source files, in whatever partitions they are.
+def delete_file_rows(files: DataFrame, table: str, partitions: Sequence[Row] | None = None) -> None:
+    """Delete the rows of the given source files, looking in ``partitions`` or else everywhere.
 
     Finding them reads one column. A partition that holds nothing else is dropped without being read.
     """
     spark = files.sparkSession
-    stored = read_for_update(spark, table)
+    stored = read_for_update(spark, table, partitions)
     doomed = by_size(files.withColumn("doomed", F.lit(True)))
     touched = materialize(
         stored.select(*_PLACEMENT)
@@ -75,6 +78,30 @@ def apply_correction(correction: Correction, table: str) -> None:
     partitioned_append(correction.rows, table)
 
 
+def apply_indexed_correction(correction: Correction, table: str) -> None:
+    """``apply_correction`` for a table that is corrected again and again, at a cost that follows the change.
+
+    ``<table>_placements`` records which partitions each file has put rows into, so no other is even listed.
+    It is rebuilt from the table after a stop or a write by another job of this library. After adding rows by
+    any other means, drop it.
+    """
+    spark, index = correction.files.sparkSession, f"{table}_placements"
+    if not (is_untouched(spark, table) and spark.catalog.tableExists(index)):
+        stored = read_for_update(spark, table)
+        if stored.isEmpty():
+            partitioned_append(correction.rows, table)
+            return
+        materialize_table(stored.select(*_PLACEMENT).distinct(), index)
+    with settings(spark, COMPILABLE_CODE):
+        rows = materialize(correction.rows)
+    earlier = read_for_update(spark, index).join(correction.files, "source_file", "left_semi")
+    if holders := list_partitions(earlier.select(*PARTITION_COLUMNS)):
+        delete_file_rows(correction.files, table, holders)
+    partitioned_append(rows, table)
+    append_new(rows.select(*_PLACEMENT).distinct(), index, _PLACEMENT)
+    mark_untouched(spark, table)
+
+
 def merge_corrected_files(
     spark: SparkSession, bronze_root: str, table: str, rules: LoadRules = STRICT, mart: str | None = None
 ) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from shelflake.operators.marts import sales_summary
 from shelflake.operators.normalize import STRICT, LoadRules, match_headers, rejected_headers, silver_rows
-from shelflake.plans.corrections import Correction, apply_correction
+from shelflake.plans.corrections import Correction, apply_indexed_correction
 from shelflake.plans.reporting import log_rejections
 from shelflake.plans.silver import NoInputError, create_silver_table
 from shelflake.session import materialize
@@ -52,7 +52,7 @@ def _reload(changed: DataFrame, bronze_root: str, table: str, rules: LoadRules,
     append_new(rejections, f"{table}_ledger_rejections", ["source_file", "run"])
     log_rejections(rejections, f"{table}_ledger_rejections")
     replaced = changed.selectExpr("object_key AS source_file")
-    apply_correction(Correction(replaced, silver_rows(source, layouts, rules)), table)
+    apply_indexed_correction(Correction(replaced, silver_rows(source, layouts, rules)), table)
     return layouts.where("NOT accepted").select("object_key")
 
 

@@ -74,7 +74,7 @@ def load_json(spark: SparkSession, folder: str, table: str, rules: LoadRules = S
     """Rebuild the table from JSON Lines exports. Lines that are not a JSON object go to ``<table>_quarantine``."""
     source = JsonFolder(spark, folder)
     layouts = check_headers(source, table, rules)
-    broken = source.broken_lines.selectExpr("object_key AS source_file", "line", "'bad_json' AS outcome")
+    broken = source.broken_lines.selectExpr("object_key AS source_file", "line", "'bad_json' AS outcome", "copies")
     materialize_table(broken, f"{table}_quarantine")
     create_silver_table(spark, table, rules)
     overwrite_table(silver_rows(source, layouts, rules), table)

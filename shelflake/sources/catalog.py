@@ -84,13 +84,16 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name).selectExpr(*map(quote_name, declared_columns(spark, name)))
 
 
+def listed(scan: DataFrame) -> DataFrame:
+    """Have Spark list and remember the partitions of a table scan now, in a few tasks instead of one each."""
+    with batched_listing(scan.sparkSession):
+        scan.isEmpty()
+    return scan
+
+
 def whole_table(spark: SparkSession, name: str) -> DataFrame:
-    """``table_scan`` for a reader of every partition: lists them now, in a few tasks instead of one each."""
-    table = table_scan(spark, name)
-    if partition_columns(spark, name):
-        with batched_listing(spark):
-            table.isEmpty()
-    return table
+    """``table_scan`` for a reader of every partition."""
+    return listed(table_scan(spark, name)) if partition_columns(spark, name) else table_scan(spark, name)
 
 
 def show_tables(spark: SparkSession, namespace: str) -> DataFrame:

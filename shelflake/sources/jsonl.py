@@ -35,7 +35,7 @@ class JsonFolder:
     """The JSON Lines files under a folder, offered in the same shape as CSV files.
 
     ``files`` has object_key and headers, the keys of all good lines of the file. ``broken_lines`` has
-    object_key and line for every line that is not a JSON object. One pass finds both.
+    object_key, line and its number of copies for every line that is not a JSON object. One pass finds both.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -43,10 +43,8 @@ class JsonFolder:
         shapes = self._objects(list_files(spark, root).select(*_FILE)).selectExpr(
             *_FILE, "sort_array(map_keys(record)) AS keys", "if(record IS NULL, line, NULL) AS line"
         )
-        # Each broken line gets a group of its own, so that repeated ones all reach the quarantine.
-        occurrence = F.expr("if(line IS NULL, 0, monotonically_increasing_id())")
-        shapes = materialize(shapes.withColumn("occurrence", occurrence).distinct())
-        self.broken_lines = shapes.where("line IS NOT NULL").select("object_key", "line")
+        shapes = materialize(shapes.groupBy(shapes.columns).agg(F.expr("count(*) AS copies")))
+        self.broken_lines = shapes.where("line IS NOT NULL").select("object_key", "line", "copies")
         self.files = materialize(
             shapes.selectExpr(*_FILE, "explode_outer(keys) AS header")
             .groupBy(*_FILE)

@@ -19,8 +19,10 @@ from shelflake.sources.catalog import (
     create_namespace,
     create_partitioned_table,
     is_transactional,
+    listed,
     partition_columns,
     table_properties,
+    table_scan,
     whole_table,
 )
 from shelflake.sources.storage import open_folder
@@ -30,6 +32,7 @@ WRITER = "_writer"
 
 _PENDING_REWRITE = "shelflake.pending_rewrite"
 _PENDING_APPEND = "shelflake.pending_append"
+_UNTOUCHED = "shelflake.untouched"
 _PARTITIONS_PER_STATEMENT = 200
 
 
@@ -38,7 +41,19 @@ def _put_note(spark: SparkSession, name: str, note: str, value: str) -> None:
 
 
 def _clear_notes(spark: SparkSession, name: str) -> None:
-    spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ('{_PENDING_REWRITE}', '{_PENDING_APPEND}')")
+    notes = ", ".join(map(sql_literal, (_PENDING_REWRITE, _PENDING_APPEND, _UNTOUCHED)))
+    spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ({notes})")
+
+
+def mark_untouched(spark: SparkSession, name: str) -> None:
+    """Put a mark on the table that the next write through this module removes."""
+    _put_note(spark, name, _UNTOUCHED, "true")
+
+
+def is_untouched(spark: SparkSession, name: str) -> bool:
+    """Whether the table still has that mark, so that what was derived from it then is still true."""
+    recover(spark, name)
+    return _UNTOUCHED in table_properties(spark, name)
 
 
 def _insert(rows: DataFrame, name: str, overwrite: str | None = None) -> None:
@@ -96,12 +111,14 @@ def overwrite_table(rows: DataFrame, name: str) -> None:
 def overwrite_partitions(rows: DataFrame, name: str) -> None:
     """Replace the partitions that ``rows`` fall into, and no others."""
     recover(rows.sparkSession, name)
+    _clear_notes(rows.sparkSession, name)
     _insert(rows, name, "dynamic")
 
 
 def truncate_table(spark: SparkSession, name: str) -> None:
     """Remove every row and keep the table."""
     recover(spark, name)
+    _clear_notes(spark, name)
     spark.sql(f"TRUNCATE TABLE {name}")
 
 
@@ -125,11 +142,13 @@ def materialize_tables(spark: SparkSession, namespace: str, tables: Mapping[str,
     return dict(zip(tables, side_by_side(spark, writes)))
 
 
-def read_for_update(spark: SparkSession, name: str) -> DataFrame:
-    """The table's current rows, after completing a write that was stopped halfway."""
+def read_for_update(spark: SparkSession, name: str, partitions: Sequence[Row] | None = None) -> DataFrame:
+    """The current rows of a table or of some partitions, after completing a write that was stopped halfway."""
     recover(spark, name)
     spark.catalog.refreshTable(name)
-    return whole_table(spark, name)
+    if partitions is None:
+        return whole_table(spark, name)
+    return listed(in_partitions(table_scan(spark, name), partitions))
 
 
 def rewrite(rows: DataFrame, name: str) -> None:
@@ -141,7 +160,7 @@ def rewrite(rows: DataFrame, name: str) -> None:
     """
     spark = rows.sparkSession
     if is_transactional(spark, name):
-        _insert(rows, name, "dynamic")
+        overwrite_partitions(rows, name)
         return
     staged = open_folder(spark, scratch_path(spark, "rewrite"))
     rows.write.parquet(staged.uri)
@@ -154,16 +173,17 @@ def append_new(rows: DataFrame, name: str, keys: Sequence[str]) -> None:
     """Append the rows whose keys the table lacks, creating it if need be. A repeat adds nothing."""
     spark = rows.sparkSession
     create_partitioned_table(spark, name, rows.schema)
-    _insert(join_groups(rows, read_for_update(spark, name).select(*keys), keys, "left_anti"), name)
+    unseen = join_groups(rows, read_for_update(spark, name).select(*keys), keys, "left_anti")
+    _clear_notes(spark, name)
+    _insert(unseen, name)
 
 
 def upsert_rows(rows: DataFrame, name: str, keys: Sequence[str]) -> None:
     """Insert rows, replacing those with the same keys. A key must always fall into the same partition."""
     spark = rows.sparkSession
     rows = materialize(rows)
-    stored = read_for_update(spark, name)
-    if partition_by := partition_columns(spark, name):
-        stored = in_partitions(stored, list_partitions(rows.select(*partition_by)))
+    partition_by = partition_columns(spark, name)
+    stored = read_for_update(spark, name, list_partitions(rows.select(*partition_by)) if partition_by else None)
     rewrite(join_groups(stored, rows.select(*keys), keys, "left_anti").unionByName(rows), name)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from shelflake.operators.landing import ARRIVAL_ORDER, current_deliveries, rejected_names
 from shelflake.operators.normalize import STRICT, LoadRules, match_headers, silver_rows
-from shelflake.plans.corrections import Correction, apply_correction
+from shelflake.plans.corrections import Correction, apply_indexed_correction
 from shelflake.plans.reporting import log_rejections, name_rejections
 from shelflake.plans.silver import create_silver_table
 from shelflake.session import materialize
@@ -39,7 +39,7 @@ def load_deliveries(deliveries: DataFrame, table: str, rules: LoadRules = STRICT
 
     if not newer.isEmpty():
         replaced = materialize(newer.selectExpr("object_key AS source_file"))
-        apply_correction(Correction(replaced, silver_rows(source, layouts, rules)), table)
+        apply_indexed_correction(Correction(replaced, silver_rows(source, layouts, rules)), table)
         append_new(newer.select("object_key", *ARRIVAL_ORDER), versions, ["object_key", *ARRIVAL_ORDER])
 
 

@@ -1,12 +1,12 @@
 """The streams that the jobs read, and running a job until its input is used up."""
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelflake.session import settings
+from shelflake.sources.storage import open_folder
 
 DELIVERY_SCHEMA = "upload_id long, file_name string, arrived_at timestamp, content string"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -15,18 +15,19 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, con
 def parquet_stream(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The rows of a Parquet file, or of the files that appear in a folder."""
-    parent, _, name = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", str(path).rstrip("/")).rpartition("/")
-    # The file source takes a plain path for a folder; written as a pattern, it may also be one file.
-    pattern = f"{parent or '.'}/{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    """The rows of a Parquet file, or of the files that appear in a folder, which may be partitioned."""
+    parent, _, name = open_folder(spark, path).uri.rpartition("/")
+    # The file source insists on a folder unless the path is a pattern, so a single file is written as one.
+    source = f"{parent}/{name}" if open_folder(spark, parent).size(name) is None else f"{parent}/{{{name}}}"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def folder_deliveries(spark: SparkSession, landing_dir: str, files_per_batch: int = 10_000) -> DataFrame:
     """The files that appear in a landing folder, as deliveries.
 
     Spark reads each path once, so a name that is delivered again must come in a subfolder of its own, as
-    described in ``shelflake.plans.landing``. A file has to fit in a row; load larger ones from bronze.
+    described in ``shelflake.plans.landing``. Spark passes over files of zero bytes and names that start
+    with "_" or ".". A file has to fit in a row; load larger ones from bronze.
     """
     files = spark.readStream.load(
         str(landing_dir),

@@ -29,6 +29,8 @@ def stream_product_mart(sales: DataFrame, table: str, checkpoint: str, buckets:
 
     There is no watermark, because late and undated rows count; the state is one row per mart row. The
     table is partitioned by ``bucket``, a hash of the group, and only buckets with changes are rewritten.
+    A stream over silver sees rewritten files as new rows, so a table that gets corrected or compacted needs
+    ``merge_into_mart`` instead.
     """
     keys = ["retail_chain", *PRODUCT_GRAIN]
     groups = sales_summary(sales, *keys).withColumn("bucket", F.pmod(F.hash(*keys), F.lit(buckets)))

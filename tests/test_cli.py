@@ -7,7 +7,7 @@ import pytest
 
 from shelflake.cli import build_parser, execute
 from shelflake.queries.snapshot import Snapshot
-from tests.builders import put_files
+from tests.builders import export, put_files
 from tests.compare import assert_rows
 
 
@@ -39,6 +39,15 @@ def test_options_reach_their_jobs(spark, run, odd, namespace, capsys):
     assert "chain_comparison" in capsys.readouterr().out
 
 
+def test_streams_follow_a_landing_folder_into_the_mart(spark, run, tmp_path, namespace, table):
+    landing = put_files(tmp_path / "in", {"a_may_2024.csv": export(",A,1", ",A,2"), "misnamed.csv": export()})
+    run("ingest", landing, table, tmp_path / "ingest")
+    run("follow", table, f"{namespace}.mart", tmp_path / "follow")
+    run("monitor", landing, namespace, tmp_path / "monitor")
+    assert_rows(spark.table(f"{namespace}.mart").select("retail_chain", "total_sales_rub"), [("A", 3.0)])
+    assert_rows(spark.table(f"{namespace}.alerts").select("file_name", "alert"), [("misnamed.csv", "bad_name")])
+
+
 def test_an_unknown_report_is_refused(run):
     with pytest.raises(SystemExit):
         run("report", "no_such_report", "sales")

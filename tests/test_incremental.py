@@ -190,3 +190,23 @@ def test_a_rejected_file_is_tried_again_once_the_rules_take_its_new_column(spark
     rules = LoadRules({**HEADER_ALIASES, "Скидка": "discount"}, schema=schema)
     assert incremental_load(spark, bronze, table, rules) == 1
     assert_rows(spark.table(table).select("source_file", "discount"), [("old", None), ("new", 5.0)])
+
+
+def test_the_index_spares_other_partitions_and_notices_other_writers(spark, tmp_path, table):
+    def correct(**values):
+        rows = sales_frame(spark, [sale(**values)])
+        corrections.apply_indexed_correction(corrections.Correction(rows.select("source_file"), rows), table)
+
+    create_silver_table(spark, table)
+    correct(source_file="far", retail_chain="far")
+    correct(month=1)
+    # A deliberately corrupted data file: any look into that partition would fail.
+    (far,) = (tmp_path / "the lake" / "sales" / "retail_chain=far").rglob("*.parquet")
+    intact = far.read_bytes()
+    far.write_bytes(b"?" * len(intact))
+    correct(month=2)
+    far.write_bytes(intact)
+
+    partitioned_append(sales_frame(spark, [sale(month=9)]), table)
+    correct(month=3)
+    assert_rows(spark.table(table).select("retail_chain", "month"), [("far", 1), ("A", 3)])

@@ -123,7 +123,7 @@ def test_quarantine_keeps_the_raw_lines(spark, tmp_path, table):
 def test_every_broken_json_line_is_quarantined(spark, tmp_path, table):
     folder = put_files(tmp_path / "json", {"a.json": '{"Retail": "A"}\n{"Ret\n\n{"Ret\n', "b.json": '{"x": 1}\n'})
     load_json(spark, folder, table)
-    assert_rows(spark.table(f"{table}_quarantine"), [("a.json", '{"Ret', "bad_json")] * 2)
+    assert_rows(spark.table(f"{table}_quarantine"), [("a.json", '{"Ret', "bad_json", 2)])
     assert_rows(spark.table(f"{table}_rejections"), [("b.json", "x", "unknown_header")])
 
 

@@ -43,7 +43,7 @@ def test_the_latest_delivery_wins_across_batches_and_a_replay(spark, tmp_path, t
         (6, "c_may_2024.csv", 6, "what\n1\n"),
         (7, "misnamed.csv", 6, ""),
     )
-    with stopped_at(ingest, "apply_correction", ingest.apply_correction):
+    with stopped_at(ingest, "apply_indexed_correction", ingest.apply_indexed_correction):
         log.run(ingest.ingest_on_arrival, table)
     log.run(ingest.ingest_on_arrival, table)
     assert_rows(spark.table(table).select("source_file", "sales_rub"), [("2024/may/a", 1.0), ("2024/may/b", 3.0)])
@@ -65,9 +65,9 @@ def test_the_mart_counts_each_row_once(spark, tmp_path, table):
         stream = parquet_stream(spark, tmp_path / "rows", SILVER_SCHEMA)
         marts.stream_product_mart(stream, table, str(tmp_path / "checkpoint"), buckets=2)
 
-    write_table(tmp_path / "rows" / "0.parquet", "silver_sales", batches[0])
+    sales_frame(spark, batches[0]).write.parquet(str(tmp_path / "rows"), "append", ["brand"])
     run()
-    write_table(tmp_path / "rows" / "1.parquet", "silver_sales", batches[1])
+    sales_frame(spark, batches[1]).write.parquet(str(tmp_path / "rows"), "append", ["brand"])
     with stopped_while_swapping(table):
         run()
     run()
