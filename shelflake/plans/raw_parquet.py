@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelflake.functions.sales import row_count
 from shelflake.joins import by_size
-from shelflake.session import materialize, settings
+from shelflake.session import materialize, settings, tuned
 from shelflake.sources.catalog import create_partitioned_table, table_detail, table_scan
 from shelflake.sources.csv import CsvFolder, widest_header
 from shelflake.sources.files import batched_listing
@@ -71,7 +71,8 @@ def csv_to_parquet(spark: SparkSession, bronze_root: str, table: str) -> None:
     named = files.join(layouts.selectExpr("layout", f"to_json({_COLUMN_NAMES}) AS names"), "layout")
     records = source.records(named, widest_header(source), "layout", "names").sortWithinPartitions("layout")
     folder = open_folder(spark, table_detail(spark, table, "Location"))
-    records.mapInArrow(_layout_writer(folder), "written boolean").count()
+    with tuned(spark):
+        records.mapInArrow(_layout_writer(folder), "written boolean").count()
     with settings(spark, {"spark.sql.hive.gatherFastStats": False}):
         spark.catalog.recoverPartitions(table)
 

@@ -5,7 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,21 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# The JVM interprets any method longer than this, which the widest projections of a load would otherwise be.
-COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+_SQL_DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.sql.autoBroadcastJoinThreshold": "64m"}
+_TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
-    **COMPILABLE_CODE,
+    # The JVM interprets any method longer than this, which the widest projections of a load would otherwise be.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
+# Opening a local file is nearly free. At Spark's default cost, the largest files all end up in one task.
+_LOCAL_TUNING = {"spark.sql.files.openCostInBytes": "32k"}
 
 _settings_lock = threading.Lock()
 # Per session and key: the original value, then that of each open block.
@@ -38,12 +37,21 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Start a session tuned for the jobs, keeping the SQL settings that the cluster gives. Any other works too."""
     builder = SparkSession.builder.appName("shelflake").config(map={**_STARTUP_SETTINGS, **(overrides or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in _SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in _missing_tuning(spark, _SQL_DEFAULTS).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def _missing_tuning(spark: SparkSession, others: Mapping[str, str]) -> dict[str, str]:
+    wanted = {**_TUNING, **(_LOCAL_TUNING if is_local(spark) else {}), **others}
+    return {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+
+
+def tuned(spark: SparkSession) -> AbstractContextManager:
+    """Lend any session, for one action, the tuning of ``build_session`` where it has made no choice of its own."""
+    return settings(spark, _missing_tuning(spark, {}))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put back what was there.
@@ -128,7 +136,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared scratch folder, where it outlives any executor."""
     scratch_root(df.sparkSession)
-    return df.checkpoint()
+    with tuned(df.sparkSession):
+        return df.checkpoint()
 
 
 def materialize_step(df: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from shelflake.functions.keys import stable_key
 from shelflake.functions.text import quote_name, sql_literal
 from shelflake.joins import join_groups
-from shelflake.session import COMPILABLE_CODE, materialize, scratch_path, settings, side_by_side
+from shelflake.session import materialize, scratch_path, settings, side_by_side, tuned
 from shelflake.sources.catalog import (
     create_namespace,
     create_partitioned_table,
@@ -72,9 +72,8 @@ def _insert(rows: DataFrame, name: str, overwrite: str | None = None) -> None:
             "spark.sql.sources.partitionOverwriteMode": overwrite or "static",
             # Small partitions cost per file, not per byte, so they must not all be handed to one task.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-            **COMPILABLE_CODE,
         }
-    with settings(spark, values):
+    with tuned(spark), settings(spark, values):
         rows.selectExpr(*map(quote_name, spark.table(name).columns)).write.insertInto(name, overwrite is not None)
 
 

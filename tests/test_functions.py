@@ -74,7 +74,8 @@ def test_fields_survive_a_round_trip(spark, records):
 
 
 def test_name_words_ignore_case_and_alphabet(spark):
-    check(spark, name_words("text"), {"ЩЁЛК ЧИПС.70г": ["schelk", "chips", "70"], "Schelk, schelk 5 гр": ["schelk", "5"]})
+    words = {"ЩЁЛК ЧИПС.70г": ["schelk", "chips", "70"], "Schelk, schelk 5 гр": ["schelk", "5"]}
+    check(spark, name_words("text"), words)
 
 
 def test_stable_keys_tell_look_alikes_apart(spark):
