@@ -142,10 +142,16 @@ def run_load(
 
 
 def run_ingest(
-    spark: SparkSession, landing_dir: str, table: str, checkpoint: str, *, aliases: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    table: str,
+    checkpoint: str,
+    *,
+    aliases: str | None = None,
+    every: str | None = None,
 ) -> None:
-    """Load the deliveries that have arrived since the last call."""
-    ingest_on_arrival(folder_deliveries(spark, landing_dir), table, checkpoint, _rules(aliases))
+    """Load the deliveries that have arrived since the last call, or keep doing so, as with --every "20 seconds"."""
+    ingest_on_arrival(folder_deliveries(spark, landing_dir), table, checkpoint, _rules(aliases), every)
 
 
 def run_monitor(
@@ -159,9 +165,9 @@ def run_monitor(
     return table_scan(spark, f"{namespace}.alerts").orderBy("arrived_at", ascending=False)
 
 
-def run_follow(spark: SparkSession, table: str, mart: str, checkpoint: str) -> None:
+def run_follow(spark: SparkSession, table: str, mart: str, checkpoint: str, *, every: str | None = None) -> None:
     """Add the rows appended to a silver table since the last call to the product mart of every chain."""
-    stream_product_mart(spark.readStream.table(table), mart, checkpoint)
+    stream_product_mart(spark.readStream.table(table), mart, checkpoint, every=every)
 
 
 def run_convert(spark: SparkSession, bronze: str, table: str) -> None:

@@ -12,16 +12,19 @@ from shelflake.functions.sales import PRICED
 from shelflake.joins import lookup
 from shelflake.session import materialize
 
+# One infinite or absurd figure among the training lines would spoil every estimate.
+_PLAUSIBLE = "greatest(abs(cost_rub), sales_rub, sales_units) < 1e15 AND least(sales_rub, sales_units) > 1e-15"
+
 
 def cost_imputation(sales: DataFrame, holdout_year: int) -> DataFrame:
     """Estimate the cost of every priced line that has none, or that dates from ``holdout_year`` or later.
 
     Only earlier costs are learned from, so the later lines that do have one show how good the estimate is.
     """
-    lines = sales.where(PRICED).withColumn("age", F.expr(f"(year - {holdout_year}D) * 12 + ifnull(month, 6.5D)"))
-    training = lines.where(f"year < {holdout_year} AND greatest(abs(cost_rub), sales_rub, sales_units) < double('inf')")
+    age = F.expr(f"(year - {holdout_year}D) * 12 + if(month BETWEEN 1 AND 12, month, 6.5D)")
+    lines = sales.where(PRICED).withColumn("age", age)
     names = materialize(
-        training.where("cost_rub IS NOT NULL")
+        lines.where(f"year < {holdout_year} AND cost_rub IS NOT NULL AND {_PLAUSIBLE}")
         .withColumn("y", F.expr("ln(cost_rub / sales_units)"))
         .groupBy("uni_product_name", "product_name", "brand")
         .agg(

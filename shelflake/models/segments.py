@@ -76,8 +76,9 @@ def outlet_segments(sales: DataFrame, segments: int = 5, seed: int = 0, restarts
 
     An outlet's profile is each category's share of its revenue. Equal profiles are clustered once, with a weight.
     """
-    usable = sales.where(present(*OUTLET, "category")).where("sales_rub > 0 AND sales_rub < double('inf')")
-    shares = "transform(parts, p -> named_struct('category', p.category, 'share', round(p.rub / total_sales_rub, 12)))"
+    usable = sales.where(present(*OUTLET, "category")).where("sales_rub > 0")
+    share = "nanvl(round(part.rub / total_sales_rub, 12), 0)"
+    shares = f"transform(parts, part -> named_struct('category', part.category, 'share', {share}))"
     outlets = materialize(
         usable.groupBy(*OUTLET, "category")
         .agg(F.expr("sum(sales_rub) AS sales_rub"))

@@ -26,9 +26,11 @@ def misfiled_periods(sales: DataFrame) -> DataFrame:
     """Sales dated in another month than the file that delivered them; ``months_late`` is negative if early."""
     dated = sales.where(present("year", "month"))
     groups = dated.groupBy("source_file", "year", "month").agg(row_count(), *totals("sales_rub"))
-    late = "12 * (filed.year - year) + filed.month - month AS months_late"
-    report = _with_file_month(groups).selectExpr("source_file", "year", "month", late, "row_count", "total_sales_rub")
-    return report.where("months_late != 0")
+    late = "12 * (bigint(filed.year) - year) + filed.month - month"
+    misfiled = _with_file_month(groups).where(f"{late} != 0")
+    return misfiled.selectExpr(
+        "source_file", "year", "month", f"try_cast({late} AS int) AS months_late", "row_count", "total_sales_rub"
+    )
 
 
 def missing_deliveries(sales: DataFrame, objects: DataFrame) -> DataFrame:

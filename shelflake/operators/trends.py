@@ -73,7 +73,7 @@ def abc_classes(sales: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -
 def like_for_like_growth(sales: DataFrame) -> DataFrame:
     """Year-on-year revenue per chain and month, over the outlets that traded in both months."""
     usable = sales.where(present(*OUTLET, "year", "month")).where("sales_rub > 0")
-    year_before = Window.partitionBy(*OUTLET, "month").orderBy("year").rangeBetween(-1, -1)
+    year_before = Window.partitionBy(*OUTLET, "month").orderBy(F.expr("bigint(year)")).rangeBetween(-1, -1)
     return (
         usable.groupBy(*OUTLET, "year", "month")
         .agg(F.expr("sum(sales_rub) AS current_rub"))

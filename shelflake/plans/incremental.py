@@ -2,7 +2,7 @@
 
 The ledger ``<table>_ledger`` is an append-only record of file versions; a file's latest entry counts. A file
 is entered as "loading" before silver is touched and as "loaded", "rejected" or "removed" afterwards, so
-whatever a stopped run left half done is done again.
+whatever a stopped run left half done is done again. The ledger does not know of rows that other jobs remove.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -13,7 +13,7 @@ from shelflake.session import materialize
 from shelflake.sources.catalog import create_partitioned_table
 from shelflake.sources.csv import CsvContents
 from shelflake.sources.tables import append_new, read_for_update
-from shelflake.streaming.inputs import run_batches
+from shelflake.streaming.inputs import run_batches, stream_writer
 
 _VERSIONS = "object_key string, arrived_at timestamp, upload_id long"
 
@@ -43,7 +43,9 @@ def load_deliveries(deliveries: DataFrame, table: str, rules: LoadRules = STRICT
         append_new(newer.select("object_key", *ARRIVAL_ORDER), versions, ["object_key", *ARRIVAL_ORDER])
 
 
-def ingest_on_arrival(deliveries: DataFrame, table: str, checkpoint: str, rules: LoadRules = STRICT) -> None:
+def ingest_on_arrival(
+    deliveries: DataFrame, table: str, checkpoint: str, rules: LoadRules = STRICT, every: str | None = None
+) -> None:
     """Keep a silver table current from a stream of deliveries, a redelivered file replacing its earlier rows.
 
     If the latest delivery of a key is empty or has rejected headers, the key has no rows.
@@ -51,5 +53,5 @@ def ingest_on_arrival(deliveries: DataFrame, table: str, checkpoint: str, rules:
     spark = deliveries.sparkSession
     create_silver_table(spark, table, rules)
     create_partitioned_table(spark, f"{table}_deliveries", StructType.fromDDL(_VERSIONS))
-    run_batches(deliveries, lambda batch: load_deliveries(batch, table, rules), checkpoint)
+    run_batches(stream_writer(deliveries, checkpoint, every), lambda batch: load_deliveries(batch, table, rules))
     spark.catalog.refreshTable(table)

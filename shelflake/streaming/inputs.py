@@ -1,8 +1,13 @@
-"""The streams that the jobs read, and running a job until its input is used up."""
+"""The streams that the jobs read, and how a job is run.
+
+A job stops when nothing new is left, which suits a scheduler. Given ``every``, an interval such as "20 seconds",
+it keeps looking for more until it is stopped.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from shelflake.session import settings
@@ -46,13 +51,18 @@ def folder_deliveries(spark: SparkSession, landing_dir: str, files_per_batch: in
     )
 
 
-def run_batches(stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, mode: str = "append") -> None:
-    """Hand each micro-batch to ``handle`` until nothing new is left. After a stop, the last one comes again."""
+def stream_writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
+    """A writer that resumes from ``checkpoint``."""
+    writer = stream.writeStream.option("checkpointLocation", str(checkpoint))
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+
+def run_batches(writer: DataStreamWriter, handle: Callable[[DataFrame], None]) -> None:
+    """Hand each micro-batch to ``handle``. After a stop, the last one comes again."""
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         # A stream's session has adaptive execution off, but the work on one batch is ordinary batch work.
         with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": True}):
             handle(batch)
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", str(checkpoint))
-    writer.foreachBatch(on_batch).trigger(availableNow=True).start().awaitTermination()
+    writer.foreachBatch(on_batch).start().awaitTermination()

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from shelflake.operators.marts import PRODUCT_GRAIN, sales_summary
 from shelflake.sources.catalog import create_partitioned_table
 from shelflake.sources.tables import upsert_rows
-from shelflake.streaming.inputs import run_batches
+from shelflake.streaming.inputs import run_batches, stream_writer
 
 
 def maintain_aggregate(
-    groups: DataFrame, keys: Sequence[str], table: str, checkpoint: str, partition_by: Sequence[str] = ()
+    groups: DataFrame,
+    keys: Sequence[str],
+    table: str,
+    checkpoint: str,
+    every: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> None:
     """Upsert the groups of a streaming aggregate into a table whenever they change.
 
@@ -20,11 +25,14 @@ def maintain_aggregate(
     """
     spark = groups.sparkSession
     create_partitioned_table(spark, table, groups.schema, partition_by)
-    run_batches(groups, lambda changed: upsert_rows(changed, table, keys), checkpoint, mode="update")
+    writer = stream_writer(groups, checkpoint, every).outputMode("update")
+    run_batches(writer, lambda changed: upsert_rows(changed, table, keys))
     spark.catalog.refreshTable(table)
 
 
-def stream_product_mart(sales: DataFrame, table: str, checkpoint: str, buckets: int = 16) -> None:
+def stream_product_mart(
+    sales: DataFrame, table: str, checkpoint: str, buckets: int = 16, every: str | None = None
+) -> None:
     """Keep the product mart of every chain current from a stream of appended silver rows.
 
     There is no watermark, because late and undated rows count; the state is one row per mart row. The
@@ -34,4 +42,4 @@ def stream_product_mart(sales: DataFrame, table: str, checkpoint: str, buckets:
     """
     keys = ["retail_chain", *PRODUCT_GRAIN]
     groups = sales_summary(sales, *keys).withColumn("bucket", F.pmod(F.hash(*keys), F.lit(buckets)))
-    maintain_aggregate(groups, keys, table, checkpoint, ["bucket"])
+    maintain_aggregate(groups, keys, table, checkpoint, every, ["bucket"])

@@ -10,11 +10,11 @@ from shelflake.schema import LARGE_FILE_BYTES
 from shelflake.session import spread
 from shelflake.sources.catalog import create_partitioned_table
 from shelflake.sources.tables import append_new
-from shelflake.streaming.inputs import run_batches
+from shelflake.streaming.inputs import run_batches, stream_writer
 from shelflake.streaming.marts import maintain_aggregate
 
 
-def stream_weekly_deliveries(deliveries: DataFrame, table: str, checkpoint: str) -> None:
+def stream_weekly_deliveries(deliveries: DataFrame, table: str, checkpoint: str, every: str | None = None) -> None:
     """Keep the files and bytes received per week, from Monday 00:00 UTC whatever the session's time zone.
 
     No week is ever closed, so a delivery that is logged late still counts; the state is one row per week.
@@ -27,10 +27,10 @@ def stream_weekly_deliveries(deliveries: DataFrame, table: str, checkpoint: str)
         F.sum(size).alias("total_bytes"),
         F.count_if(size > LARGE_FILE_BYTES).alias("large_count"),
     )
-    maintain_aggregate(weeks, ["week_start"], table, checkpoint)
+    maintain_aggregate(weeks, ["week_start"], table, checkpoint, every)
 
 
-def stream_delivery_dedup(deliveries: DataFrame, table: str, checkpoint: str) -> None:
+def stream_delivery_dedup(deliveries: DataFrame, table: str, checkpoint: str, every: str | None = None) -> None:
     """Append each version of a ``.csv`` file once, dropping resends with the same name and bytes.
 
     A resend may come any time later, so the state keeps a name and a digest for every version, never content.
@@ -39,12 +39,13 @@ def stream_delivery_dedup(deliveries: DataFrame, table: str, checkpoint: str) ->
         "file_name", "sha2(content, 256) AS sha256", "bigint(octet_length(content)) AS size_bytes", "upload_id"
     )
     create_partitioned_table(deliveries.sparkSession, table, versions.schema)
-    writer = versions.dropDuplicates(["file_name", "sha256"]).writeStream.trigger(availableNow=True)
-    writer.toTable(table, checkpointLocation=str(checkpoint)).awaitTermination()
+    stream_writer(versions.dropDuplicates(["file_name", "sha256"]), checkpoint, every).toTable(table).awaitTermination()
     deliveries.sparkSession.catalog.refreshTable(table)
 
 
-def stream_quality_alerts(deliveries: DataFrame, table: str, checkpoint: str, rules: LoadRules = STRICT) -> None:
+def stream_quality_alerts(
+    deliveries: DataFrame, table: str, checkpoint: str, rules: LoadRules = STRICT, every: str | None = None
+) -> None:
     """Append one alert for each delivery that is misnamed, unreadable, empty or would lose many values."""
 
     def alert(batch: DataFrame) -> None:
@@ -52,5 +53,5 @@ def stream_quality_alerts(deliveries: DataFrame, table: str, checkpoint: str, ru
 
     spark = deliveries.sparkSession
     create_partitioned_table(spark, table, delivery_alerts(deliveries, rules).schema)
-    run_batches(deliveries, alert, checkpoint)
+    run_batches(stream_writer(deliveries, checkpoint, every), alert)
     spark.catalog.refreshTable(table)

@@ -51,7 +51,9 @@ def sales_frame(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> Da
 def write_table(path: Path, table: str, rows: Iterable[Mapping[str, object]]) -> None:
     """Write rows as one Parquet file with the schema of a snapshot table."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS[table]), path)
+    unfinished = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS[table]), unfinished)
+    unfinished.rename(path)
 
 
 def write_snapshot(folder: Path, **tables: Iterable[Mapping[str, object]]) -> Path:

@@ -1,11 +1,12 @@
 """A made-up snapshot, deliberately corrupted: the rows and files that are most likely to break a job."""
 
 import json
+import math
 import random
 import unicodedata
 from datetime import UTC, datetime, timedelta
 
-from shelflake.schema import DEFAULT_CHAIN
+from shelflake.schema import DEFAULT_CHAIN, MEASURES
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 NBSP = "\N{NO-BREAK SPACE}"
@@ -142,6 +143,19 @@ def _sales(pick) -> list[dict]:
     return [*rows, *rows[:60], *[rows[0]] * 200, {"source_file": ""}, {"source_file": ""}]
 
 
+def extreme_sales() -> list[dict]:
+    """Odd rows with numbers at the limits of their types, for which no result is fixed but no job may fail."""
+    pick = random.Random(8).choice
+    doubles = [math.nan, math.inf, -math.inf, 1e308, 5e-324, -0.0]
+    integers = [2**31 - 1, -(2**31), -5, 10_000]
+    extremes = {**dict.fromkeys(MEASURES, doubles), "year": integers, "month": integers}
+    extremes["grammage"] = ["9" * 400, "0x" + "9" * 400, "0." + "0" * 400 + "1"]
+    return [
+        {**row, **{name: pick(values) for name, values in extremes.items() if pick(range(12)) == 0}}
+        for row in _sales(pick)
+    ]
+
+
 def _objects(files: dict[str, str]) -> list[dict]:
     return [
         {"object_key": key, "modified_at": START + timedelta(days=len(key) % 2), "content": content}

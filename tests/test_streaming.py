@@ -1,6 +1,10 @@
 """Streams give the same tables whatever the batch boundaries, the order, and the stops in between."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
+from functools import partial
+from pathlib import Path
 
 from shelflake.operators.marts import PRODUCT_GRAIN, sales_summary
 from shelflake.queries import streams
@@ -33,6 +37,13 @@ class DeliveryLog:
         job(parquet_stream(self.spark, self.folder, DELIVERY_SCHEMA, files_per_batch=1), table, self.checkpoint)
 
 
+def wait_for(path):
+    deadline = time.monotonic() + 90
+    while not path.exists():
+        assert time.monotonic() < deadline, f"{path} did not appear"
+        time.sleep(0.1)
+
+
 def test_the_latest_delivery_wins_across_batches_and_a_replay(spark, tmp_path, table):
     log = DeliveryLog(spark, tmp_path)
     log.add(*[(n, f"{sender}_may_2024.csv", 5, export("2024-05-01,A,1")) for n, sender in enumerate("abc")])
@@ -94,6 +105,22 @@ def test_a_resend_is_dropped_however_late_it_comes(spark, tmp_path, table):
     assert_rows(spark.table(table).select("upload_id"), [(1,), (3,), (4,)])
 
 
+def test_a_job_with_an_interval_keeps_watching(spark, tmp_path, table):
+    log = DeliveryLog(spark, tmp_path)
+    log.add((1, "a.csv", 0, "x"))
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(log.run, partial(monitoring.stream_delivery_dedup, every="1 second"), table)
+        try:
+            wait_for(Path(log.checkpoint, "commits", "0"))
+            log.add((2, "a.csv", 1, "y"))
+            wait_for(Path(log.checkpoint, "commits", "1"))
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    job.result()
+    assert_rows(spark.table(table).select("upload_id"), [(1,), (2,)])
+
+
 def test_every_version_in_a_snapshot_is_passed_on_once(spark, snapshot):
     passed = rows_of(streams.stream_delivery_dedup(spark, snapshot))
     statement = """SELECT file_name, sha256(content), strlen(content), upload_id
