@@ -55,7 +55,7 @@ def assortment_changes(sales: DataFrame) -> DataFrame:
     by_last_sale = (
         usable.selectExpr(*OUTLET, "uni_product_name", "year", "month")
         .distinct()
-        .withColumn("sold", F.expr(f"year * {2**32}L + (month + {2**31}L)"))
+        .withColumn("sold", F.struct("year", "month"))
         .withColumn("last_sold", F.lag("sold").over(product_months))
         .groupBy(*OUTLET, "year", "month", "sold", "last_sold")
         .agg(F.expr("count(*) AS products"))

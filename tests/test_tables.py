@@ -16,7 +16,7 @@ from shelflake.queries import marts as mart_queries
 from shelflake.queries.snapshot import Snapshot
 from shelflake.schema import DEFAULT_CHAIN
 from shelflake.session import scratch_root, settings
-from shelflake.sources import catalog
+from shelflake.sources import catalog, tables
 from shelflake.sources.jdbc import Database, jdbc_replace, jdbc_scan
 from shelflake.sources.lakehouse import lakehouse_catalog
 from shelflake.sources.tables import materialize_table, partitioned_append, truncate_table
@@ -56,6 +56,22 @@ def test_a_lakehouse_catalog_is_listed_before_its_first_use(spark):
         assert_rows(catalog.show_catalogs(session).select("catalog"), [("lake",), ("spark_catalog",)])
 
 
+def test_a_transactional_table_is_changed_without_staging(spark, table, monkeypatch):
+    rows = sales_frame(spark, [sale(), sale(), sale(retail_chain=None), sale(retail_chain="it's")])
+    materialize_table(rows, table, ["retail_chain", "year"])
+    monkeypatch.setattr(tables, "is_transactional", lambda *_: True)
+    monkeypatch.setattr(tables, "scratch_path", None)
+    tables.rewrite(tables.read_for_update(spark, table).where("retail_chain = 'A'").distinct(), table)
+    assert spark.table(table).count() == 3
+
+    # Parquet cannot run the DELETE that such a table is sent, so its condition is applied as a filter.
+    session = mock.Mock()
+    others = rows.where("retail_chain IS DISTINCT FROM 'A'").select("retail_chain", "year")
+    tables.drop_partitions(session, table, tables.list_partitions(others))
+    condition = session.sql.call_args.args[0].removeprefix(f"DELETE FROM {table} WHERE ")
+    assert_rows(spark.table(table).where(condition).select("retail_chain"), [(None,), ("it's",)])
+
+
 @pytest.mark.parametrize("connections", [1, 3, 50])
 def test_a_parallel_database_read_loses_nothing(spark, connections):
     database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=connections)
