@@ -37,7 +37,7 @@ def pack_grams(grammage: str) -> Column:
 def once(value: Column) -> Column:
     """A costly value, computed a single time per row.
 
-    Spark pushes a filter below a projection by copying the expression into it, once per mention. It
-    does not do that to a generator, so the value is made the output of one.
+    Spark copies a projected expression into the filters and array lambdas that use it. It does not do
+    that to a generator, so the value is made the output of one.
     """
     return F.explode_outer(F.array(value))

@@ -106,7 +106,8 @@ class CsvContents(CsvSource):
     """
 
     def __init__(self, objects: DataFrame):
-        self.files = objects.withColumn("headers", csv_headers(first_line("content")))
+        heads = objects.withColumn("header_line", once(first_line("content")))
+        self.files = heads.withColumn("headers", csv_headers("header_line")).drop("header_line")
         self._deal_out = not objects.isStreaming and has_few_splits(objects)
 
     def lines(self, files: DataFrame, *carry: str) -> DataFrame:
@@ -128,4 +129,4 @@ def widest_header(source: CsvSource) -> int:
 def csv_scan(source: CsvSource) -> DataFrame:
     """Every data line as text: object_key, its file's ``headers``, and one of ``fields`` per header."""
     records = source.records(source.files, widest_header(source), "headers")
-    return records.withColumn("fields", F.expr("transform(headers, (header, i) -> get(fields, i))"))
+    return records.withColumn("fields", F.expr("slice(fields, 1, array_size(headers))"))

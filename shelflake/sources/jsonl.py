@@ -28,7 +28,7 @@ def parse_objects(lines: DataFrame) -> DataFrame:
     wrapped = F.concat(F.lit("["), quoted, F.lit(',{"end":"'), mark, F.lit('"}]'))
     parsed = F.from_json(wrapped, "array<map<string, string>>", {"allowSingleQuotes": "false"})
     record = F.when(F.expr("try_element_at(get(parsed, 1), 'end')") == mark, F.get("parsed", 0))
-    return lines.withColumn("parsed", once(parsed)).withColumn("record", record).drop("parsed")
+    return lines.withColumn("parsed", once(parsed)).withColumn("record", once(record)).drop("parsed")
 
 
 class JsonFolder:

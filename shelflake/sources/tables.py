@@ -162,7 +162,8 @@ def rewrite(rows: DataFrame, name: str) -> None:
         overwrite_partitions(rows, name)
         return
     staged = open_folder(spark, scratch_path(spark, "rewrite"))
-    rows.write.parquet(staged.uri)
+    with tuned(spark):
+        rows.write.parquet(staged.uri)
     _put_note(spark, name, _PENDING_REWRITE, staged.uri)
     recover(spark, name)
     staged.filesystem.delete_dir(staged.path)

@@ -19,7 +19,7 @@ def stream_weekly_deliveries(deliveries: DataFrame, table: str, checkpoint: str,
 
     No week is ever closed, so a delivery that is logged late still counts; the state is one row per week.
     """
-    utc_day = F.expr("date(convert_timezone('UTC', to_timestamp_ntz(arrived_at)))")
+    utc_day = F.expr("date_from_unix_date(int(floor(unix_seconds(arrived_at) / (24 * 60 * 60))))")
     size = F.octet_length("content")
     weeks = deliveries.groupBy(F.trunc(utc_day, "week").alias("week_start")).agg(
         F.count("*").alias("delivery_count"),
