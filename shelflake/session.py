@@ -1,5 +1,6 @@
 """Spark sessions, temporary settings and the shared scratch folder."""
 
+import logging
 import tempfile
 import threading
 import uuid
@@ -11,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 _STARTUP_SETTINGS = {
@@ -39,6 +42,8 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in _missing_tuning(spark, _SQL_DEFAULTS).items():
         spark.conf.set(key, value)
+    if spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
+        log.warning("Java cannot name local folders after Cyrillic chains in this locale; start it with LANG=C.UTF-8.")
     return spark
 
 
