@@ -30,6 +30,7 @@ from shelflake.operators import (
     sql,
     trends,
 )
+from shelflake.operators.landing import landing_keys
 from shelflake.operators.normalize import LoadRules
 from shelflake.plans import (
     corrections,
@@ -47,6 +48,7 @@ from shelflake.schema import DEFAULT_CHAIN, HEADER_ALIASES
 from shelflake.session import build_session
 from shelflake.sources.catalog import table_scan
 from shelflake.sources.csv import CsvFolder
+from shelflake.sources.files import fingerprinted_files, list_files
 from shelflake.sources.jdbc import Database
 from shelflake.sources.tables import materialize_table
 from shelflake.streaming import monitoring
@@ -229,6 +231,26 @@ def run_audit(spark: SparkSession, audit: str, bronze: str, *, aliases: str | No
     return BRONZE_AUDITS[audit](CsvFolder(spark, bronze), _rules(aliases))
 
 
+def run_deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Show what landing would do with each delivered file."""
+    return landing_keys(landing.read_deliveries(spark, landing_dir))
+
+
+def run_copies(spark: SparkSession, bronze: str) -> DataFrame:
+    """Find bronze files that are copies of another."""
+    return bronze_audit.duplicate_objects(fingerprinted_files(spark, bronze))
+
+
+def run_reconcile(spark: SparkSession, bronze: str, table: str) -> DataFrame:
+    """Compare each bronze file's lines with its rows in a silver table."""
+    return bronze_audit.load_reconciliation(CsvFolder(spark, bronze), table_scan(spark, table))
+
+
+def run_missing(spark: SparkSession, bronze: str, table: str) -> DataFrame:
+    """List the months for which a sender has no file."""
+    return silver_audit.missing_deliveries(table_scan(spark, table), list_files(spark, bronze))
+
+
 def run_report(spark: SparkSession, report: str, table: str) -> DataFrame:
     """Compute a report from a silver table."""
     return SALES_REPORTS[report](table_scan(spark, table))
@@ -275,6 +297,10 @@ COMMANDS = (
     run_compact,
     run_quality,
     run_audit,
+    run_deliveries,
+    run_copies,
+    run_reconcile,
+    run_missing,
     run_report,
     run_forecast,
     run_costs,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelflake.functions.keys import delivery_key, is_csv_name
 from shelflake.functions.sales import present
 from shelflake.functions.text import data_lines, first_line
-from shelflake.joins import by_size
+from shelflake.joins import by_size, join_groups
 from shelflake.operators.ranking import with_previous
 from shelflake.schema import LARGE_FILE_BYTES
 from shelflake.session import materialize
@@ -28,15 +28,16 @@ def current_deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:
 
 def landing_keys(deliveries: DataFrame) -> DataFrame:
     """Each delivery's bronze key and status: ignored, rejected, superseded or current."""
-    current = current_deliveries(deliveries).selectExpr("upload_id", "true AS is_current")
+    current = current_deliveries(deliveries).withColumn("is_current", F.lit(True))
     status = (
         F.when(~is_csv_name("file_name"), "ignored")
         .when(F.isnull("object_key"), "rejected")
         .when(F.col("is_current"), "current")
         .otherwise("superseded")
     )
-    keyed = deliveries.select("upload_id", "file_name", delivery_key("file_name").alias("object_key"))
-    return keyed.join(current, "upload_id", "left").select(*keyed.columns, status.alias("status"))
+    keyed = deliveries.withColumn("object_key", delivery_key("file_name"))
+    judged = join_groups(keyed, current, ["object_key", *ARRIVAL_ORDER], "left")
+    return judged.select("upload_id", "file_name", "object_key", status.alias("status"))
 
 
 def classify_file_sizes(manifest: DataFrame, threshold: int = LARGE_FILE_BYTES) -> DataFrame:

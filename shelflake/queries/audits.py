@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.operators import bronze_audit, quality, silver_audit
-from shelflake.queries.file_sql import date, key_month, key_year, loaded_csv, number, parsed_csv
 from shelflake.queries.snapshot import Snapshot
+from shelflake.queries.sql_parts import WEIGHED_SALES, date, key_month, key_year, loaded_csv, number, parsed_csv
 from shelflake.schema import MEASURES, SILVER_COLUMNS
 
 
@@ -182,13 +182,6 @@ def tonnage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_audit.tonnage_check(Snapshot(spark, data_dir).sales)
 
 
-WEIGHED_SALES = r"""
-SELECT *, coalesce(TRY_CAST(p.packs AS INT), 1) * TRY_CAST(replace(p.size, ',', '.') AS DECIMAL(24, 9))
-    * if(p.unit = 'кг', 1000, 1) AS weight
-FROM (
-    SELECT *, regexp_extract(grammage, '^(?:(\d+)x)?(\d+(?:[.,]\d+)?) ?(г|гр|кг)?$', ['packs', 'size', 'unit']) AS p
-    FROM silver_sales)"""
-
 TONNAGE_CHECK_SQL = f"""
 SELECT source_file, count(*) AS rows_checked,
     count(*) FILTER (abs(sales_tons - expected) > 0.05 * expected) AS rows_off,

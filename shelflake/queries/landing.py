@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.operators import landing
 from shelflake.plans import landing as jobs
-from shelflake.queries.file_sql import DELIVERIES, LANDED, parsed_csv
 from shelflake.queries.snapshot import Snapshot
+from shelflake.queries.sql_parts import DELIVERIES, LANDED, parsed_csv
 from shelflake.session import spread
 from shelflake.sources import files
 

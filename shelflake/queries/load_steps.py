@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.operators import normalize
-from shelflake.queries.file_sql import key_month, key_year, loaded_csv, parsed_csv
 from shelflake.queries.loading import JSON_SCAN_SQL, REFRESH_SILVER_SQL
 from shelflake.queries.snapshot import Snapshot
+from shelflake.queries.sql_parts import key_month, key_year, loaded_csv, parsed_csv
 from shelflake.schema import MEASURES
 from shelflake.sources import csv
 from shelflake.sources.jsonl import JsonFolder

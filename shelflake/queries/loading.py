@@ -8,8 +8,8 @@ from shelflake.operators import marts
 from shelflake.operators.normalize import union_layouts
 from shelflake.plans import corrections, incremental, landing, maintenance, raw_parquet, silver, weekly
 from shelflake.plans.warehouse import PRODUCT_MART, STORE_MART
-from shelflake.queries.file_sql import BAD_NUMBER, LANDED, SUMMARY, TOTALS, loaded_csv, parsed_csv, typed_rows
 from shelflake.queries.snapshot import Snapshot
+from shelflake.queries.sql_parts import BAD_NUMBER, LANDED, SUMMARY, TOTALS, loaded_csv, parsed_csv, typed_rows
 from shelflake.schema import PARTITION_COLUMNS, SILVER_SCHEMA
 
 

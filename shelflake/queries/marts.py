@@ -1,11 +1,11 @@
-"""Staging, the marts and the gold tables."""
+"""Extracts, the marts and the gold tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflake.operators import gold, marts
+from shelflake.operators import gold, marts, sampling
 from shelflake.plans import warehouse
-from shelflake.queries.file_sql import SUMMARY, TOTALS
 from shelflake.queries.snapshot import Snapshot
+from shelflake.queries.sql_parts import SUMMARY, TOTALS
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,11 @@ def stage_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.store(marts.stage_sales(snapshot.sales), warehouse.STAGING)
 
 
+def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A better development extract: a weighted 1% sample that represents every chain and month."""
+    return sampling.stratified_sample(Snapshot(spark, data_dir).sales)
+
+
 def mart_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the default chain's units and revenue by brand, pack weight and flavour."""
     snapshot = Snapshot(spark, data_dir)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.operators import master_data
 from shelflake.plans import master_data as jobs
-from shelflake.queries.file_sql import SUMMARY
 from shelflake.queries.snapshot import Snapshot
+from shelflake.queries.sql_parts import SUMMARY
 from shelflake.schema import LOCATION
 
 _LOCATION = ", ".join(LOCATION)

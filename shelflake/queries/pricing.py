@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.operators import price_levels, pricing
-from shelflake.queries.audits import WEIGHED_SALES
-from shelflake.queries.file_sql import TOTALS
 from shelflake.queries.snapshot import Snapshot
+from shelflake.queries.sql_parts import TOTALS, WEIGHED_SALES
 
 
 def pack_weight_sales(spark: SparkSession, data_dir: str) -> DataFrame:

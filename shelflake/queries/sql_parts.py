@@ -1,10 +1,17 @@
-"""Pieces of DuckDB SQL that restate how files are read, shared by the ``*_SQL`` constants."""
+"""Pieces of DuckDB SQL that several ``*_SQL`` constants share; most restate how files are read."""
 
 from shelflake.schema import DERIVED_COLUMNS, MEASURES, MONTH_NUMBERS, SILVER_COLUMNS
 
 TOTALS = "sum(sales_units) AS total_sales_units, sum(sales_rub) AS total_sales_rub"
 SUMMARY = f"count(*) AS row_count, {TOTALS}"
 
+WEIGHED_SALES = r"""
+SELECT *, coalesce(TRY_CAST(p.packs AS INT), 1) * TRY_CAST(replace(p.size, ',', '.') AS DECIMAL(24, 9))
+    * if(p.unit = 'кг', 1000, 1) AS weight
+FROM (
+    SELECT *, regexp_extract(grammage, '^(?:(\d+)x)?(\d+(?:[.,]\d+)?) ?(г|гр|кг)?$', ['packs', 'size', 'unit']) AS p
+    FROM silver_sales)"""
+
 DELIVERIES = """
 deliveries AS (
     SELECT *, ends_with(file_name, '.csv') AS is_csv, string_split(file_name[:-5], '_') AS tokens,

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflake.queries.file_sql import BAD_NUMBER, DELIVERIES, SUMMARY, date, loaded_csv
 from shelflake.queries.snapshot import Snapshot
+from shelflake.queries.sql_parts import BAD_NUMBER, DELIVERIES, SUMMARY, date, loaded_csv
 from shelflake.schema import SILVER_SCHEMA
 from shelflake.streaming import ingest, marts, monitoring
 from shelflake.streaming.inputs import parquet_stream

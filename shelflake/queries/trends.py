@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflake.operators import sampling, trends
+from shelflake.operators import trends
 from shelflake.queries.snapshot import Snapshot
 
 
@@ -89,8 +89,3 @@ SELECT retail_chain, year, month, sum(ago.rub) AS year_ago_rub,
     coalesce(sum(now.rub) FILTER (ago.rub IS NULL), 0) AS new_rub, sum(now.rub) AS current_rub
 FROM now FULL JOIN ago USING (retail_chain, uni_product_name, year, month)
 GROUP BY ALL HAVING count(now.rub) > 0 AND count(ago.rub) > 0"""
-
-
-def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A weighted 1% sample that represents every chain and month, to develop such reports on."""
-    return sampling.stratified_sample(Snapshot(spark, data_dir).sales)

@@ -156,6 +156,13 @@ def fingerprints(folder: Folder, files: DataFrame, block_bytes: int = FINGERPRIN
     return blocks.groupBy("object_key").agg(F.expr(f"sha2(array_join({in_order}, ''), 256) AS fingerprint"))
 
 
+def fingerprinted_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root``: object_key, modified_at, size_bytes and fingerprint."""
+    files = materialize(list_files(spark, root))
+    described = files.selectExpr("object_key", "timestamp_micros(modified_ns DIV 1000) AS modified_at", "size_bytes")
+    return described.join(fingerprints(open_folder(spark, root), files), "object_key")
+
+
 def copy_files(source: Folder, target: Folder, moves: DataFrame) -> int:
     """Copy each ``source_key`` to its ``object_key`` byte for byte, and count the files written.
 

@@ -15,7 +15,7 @@ from shelflake.operators.assortment import outlet_reach, outlet_sketches
 from shelflake.operators.graph import linked_groups
 from shelflake.operators.pricing import exact_median
 from shelflake.operators.ranking import running_total, with_previous
-from shelflake.queries import assortment, pricing, trends
+from shelflake.queries import assortment, marts, pricing
 from shelflake.schema import DEFAULT_CHAIN
 from shelflake.session import settings
 from tests.builders import sale, sales_frame
@@ -153,7 +153,7 @@ def test_price_quantiles_are_close_in_rank(spark, snapshot):
 
 def test_the_sample_takes_its_quota_from_every_stratum(spark, snapshot):
     everything = Counter(duckdb_over(snapshot).sql("FROM silver_sales").fetchall())
-    sample = trends.stratified_sample(spark, snapshot)
+    sample = marts.stratified_sample(spark, snapshot)
     assert Counter(row[:-1] for row in rows_of(sample)) <= everything
     statement = """SELECT retail_chain, year, month, (count(*) + 99) // 100, count(*)::DOUBLE
         FROM silver_sales GROUP BY ALL"""
@@ -174,7 +174,7 @@ def test_the_sample_depends_on_the_seed_alone_and_is_fair_to_copies(spark, many_
 
 @pytest.mark.parametrize(
     "query",
-    [assortment.similar_outlets, assortment.approx_outlet_reach, pricing.chain_price_levels, trends.stratified_sample],
+    [assortment.similar_outlets, assortment.approx_outlet_reach, pricing.chain_price_levels, marts.stratified_sample],
 )
 def test_no_rows_give_no_rows(spark, empty, query):
     assert query(spark, empty).isEmpty()

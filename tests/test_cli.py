@@ -48,6 +48,20 @@ def test_streams_follow_a_landing_folder_into_the_mart(spark, run, tmp_path, nam
     assert_rows(spark.table(f"{namespace}.alerts").select("file_name", "alert"), [("misnamed.csv", "bad_name")])
 
 
+def test_audits_work_on_real_folders(spark, run, tmp_path, empty, namespace):
+    def result(*argv):
+        run(*argv, "--output", f"{namespace}.result")
+        return spark.table(f"{namespace}.result")
+
+    landing = put_files(tmp_path / "in", {"a_may_2024.csv": "", "1@5/a_may_2024.csv": ""})
+    assert_rows(result("deliveries", landing).select("upload_id", "status"), [(None, "current"), (1, "superseded")])
+    bronze = put_files(tmp_path / "bronze", dict.fromkeys(["2024/april/a", "2024/june/a"], export(",A,1")))
+    table = Snapshot(spark, empty).register("silver_sales")
+    assert_rows(result("copies", bronze).select("object_key", "original_key"), [("2024/june/a", "2024/april/a")])
+    assert_rows(result("reconcile", bronze, table).select("bronze_lines", "status"), [(1, "not_loaded")] * 2)
+    assert_rows(result("missing", bronze, table), [("a", 2024, 5)])
+
+
 def test_an_unknown_report_is_refused(run):
     with pytest.raises(SystemExit):
         run("report", "no_such_report", "sales")
