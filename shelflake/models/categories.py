@@ -19,6 +19,8 @@ from shelflake.session import materialize, task_slots
 _SHARPNESS = 4
 # Retailers abbreviate words to about this many letters, so each word also counts in that form.
 _STEM_LETTERS = 4
+# The extra one in the divisor makes a word that was seen once count for less than one seen often.
+_VOTE = f"pow((in_category - int(category <=> known)) / (in_all - int(known IS NOT NULL) + 1), {_SHARPNESS})"
 
 
 def category_classifier(sales: DataFrame) -> DataFrame:
@@ -29,8 +31,7 @@ def category_classifier(sales: DataFrame) -> DataFrame:
     labelled = most_common(
         sales.where(present("product_name")), ["product_name"], ["category"], "if(category IS NULL, 0, 1)"
     )
-    # The empty feature belongs to every name, which gives one without any known word the commonest category.
-    features = f"array_distinct(words || transform(words, word -> left(word, {_STEM_LETTERS}) || '.') || array(''))"
+    features = f"array_distinct(words || transform(words, word -> left(word, {_STEM_LETTERS}) || '.'))"
     names = materialize(
         labelled.repartition(task_slots(sales.sparkSession))
         .withColumn("words", F.filter(name_words("product_name"), lambda word: word.rlike(r"\D\D")))
@@ -43,14 +44,20 @@ def category_classifier(sales: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS in_category"))
         .withColumn("in_all", F.sum("in_category").over(Window.partitionBy("feature")))
     )
-    # The extra one in the divisor makes a word that was seen once count for less than one seen often.
-    share = "(in_category - int(category <=> known)) / (in_all - int(known IS NOT NULL) + 1)"
+    sizes = materialize(names.where(present("known")).groupBy(F.expr("known AS category")).count())
+    labels = sizes.select(F.sum("count")).scalar()
+    # Where no word votes, the commonest category wins. Without a name's own label, that is one of the first two.
+    commonest = [row.category for row in sizes.orderBy(F.desc("count"), "category").take(2)]
+    fallbacks = names.select("id", "known", F.explode(F.lit(commonest).cast("array<string>")), F.lit(0.0))
     best = (
         mentions.join(lookup(counts), "feature")
-        .groupBy("id", "category")
-        .agg(F.expr(f"rint(1e12 * sum(pow({share}, {_SHARPNESS}))) AS votes"))
+        .selectExpr("id", "known", "category", f"{_VOTE} AS vote")
+        .union(fallbacks)
+        .groupBy("id", "known", "category")
+        .agg(F.expr("sum(vote) AS votes"))
+        .join(lookup(sizes.select("category", F.col("count").alias("in_category"), labels.alias("in_all"))), "category")
         .groupBy("id")
-        .agg(F.expr("min(struct(-votes, category)).category AS predicted"))
+        .agg(F.expr(f"min(struct(-rint(1e12 * (votes + {_VOTE})), category)).category AS predicted"))
     )
     any_category = sales.select("category").distinct().select(F.min("category")).scalar()
     return names.join(best, "id", "left").select(

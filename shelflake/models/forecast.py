@@ -1,18 +1,22 @@
 """Monthly demand per chain and category: a level times a seasonal curve.
 
 One chain's series is too short and noisy to show its own season, so the curve and its growth are learned
-per category over all chains. The level is a median, so a missing or doubled file does not move it.
+per category over all chains. The level is a weighted median, so a missing or doubled file does not move it.
+Every month of the history counts, the older ones less.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake.functions.sales import month_index, present, year_and_month
+from shelflake.joins import lookup
 from shelflake.session import materialize
 
 _SERIES = ["retail_chain", "category"]
-_SEASON_MONTHS = 36
-_LEVEL_MONTHS = 6
+# What a month counts for beside the one a year later in the season, and beside the next one in the level.
+_SEASON_DECAY = 0.5
+_LEVEL_DECAY = 0.85
+_CURVE = "coalesce(coalesce(try_element_at(season, pmod(step, 12)), usual) * pow(growth, step / 12), 1)"
 
 
 def _curves(history: DataFrame) -> DataFrame:
@@ -20,22 +24,36 @@ def _curves(history: DataFrame) -> DataFrame:
     category = Window.partitionBy("category")
     year_ago = F.sum("units").over(category.orderBy("step").rangeBetween(-12, -12))
     growth = F.exp(F.zeroifnull(F.median(F.expr("ln(units / year_ago)")).over(category)))
+    weighted_units = F.sum(F.expr(f"pow({_SEASON_DECAY}, -step / 12) * units"))
+    weighted_trend = F.sum(F.expr(f"pow({_SEASON_DECAY} / growth, -step / 12)"))
     return (
-        history.where(f"step > -{_SEASON_MONTHS}")
-        .groupBy("category", "step")
+        history.groupBy("category", "step")
         .agg(F.expr("sum(units) AS units"))
         .where("units > 0")
         .withColumn("year_ago", year_ago)
         .withColumn("growth", F.greatest(F.lit(0.5), F.least(F.lit(2.0), growth)))
         .groupBy("category", "growth", F.expr("pmod(step, 12) AS slot"))
-        .agg(F.expr("avg(units / pow(growth, step / 12)) AS units"))
+        .agg(F.try_divide(weighted_units, weighted_trend).alias("units"))
+        .where("units > 0")
         .groupBy("category", "growth")
         .agg(F.expr("map_from_entries(collect_list(struct(slot, units))) AS season"), F.expr("avg(units) AS usual"))
     )
 
 
-def _curve_at(step: str) -> str:
-    return f"coalesce(coalesce(try_element_at(season, pmod({step}, 12)), usual) * pow(growth, {step} / 12), 1)"
+def _levels(history: DataFrame, curves: DataFrame) -> DataFrame:
+    """Per series, the weighted median of its units over the curve, from its first month on.
+
+    The months without rows all have a ratio of zero, so they enter as one row with the weight that is left over.
+    """
+    months = history.join(curves, "category", "left").selectExpr(
+        *_SERIES, "step", f"ifnull(try_divide(units, {_CURVE}), 0) AS ratio", f"pow({_LEVEL_DECAY}, -step) AS weight"
+    )
+    left_over = f"greatest((1 - pow({_LEVEL_DECAY}, 1 - min(step))) / (1 - {_LEVEL_DECAY}) - sum(weight), 0) AS weight"
+    gaps = months.groupBy(_SERIES).agg(F.expr("0D AS ratio"), F.expr(left_over))
+    series = Window.partitionBy(_SERIES)
+    reaches_middle = 2 * F.sum("weight").over(series.orderBy("ratio")) >= F.sum("weight").over(series)
+    upper_half = months.drop("step").union(gaps).withColumn("reaches_middle", reaches_middle).where("reaches_middle")
+    return upper_half.groupBy(_SERIES).agg(F.expr("greatest(min(ratio), 0) AS level"))
 
 
 def demand_forecast(sales: DataFrame, year: int, month: int, horizon: int = 3) -> DataFrame:
@@ -48,18 +66,12 @@ def demand_forecast(sales: DataFrame, year: int, month: int, horizon: int = 3) -
     monthly = usable.groupBy(*_SERIES, month_index()).agg(F.expr("sum(sales_units) AS units"))
     monthly = materialize(monthly.selectExpr(*_SERIES, f"month_index - {last} AS step", "units"))
     history = monthly.where("step <= 0").withColumn("units", F.expr("if(abs(units) < double('inf'), units, 0)"))
-
-    series = history.groupBy(_SERIES).agg(
-        F.expr(f"greatest(min(step), 1 - {_LEVEL_MONTHS}) AS since"),
-        F.expr(f"map_from_entries(collect_list(if(step > -{_LEVEL_MONTHS}, struct(step, units), NULL))) AS recent"),
-    )
-    ratios = f"sort_array(transform(sequence(since, 0L), t -> ifnull(try_element_at(recent, t), 0) / {_curve_at('t')}))"
-    median = "(ratios[int((array_size(ratios) - 1) / 2)] + ratios[int(array_size(ratios) / 2)]) / 2"
+    curves = lookup(_curves(history))
     return (
-        series.join(_curves(history), "category", "left")
-        .withColumn("ratios", F.expr(ratios))
+        _levels(history, curves)
+        .join(curves, "category", "left")
         .withColumn("step", F.expr(f"explode(sequence(1L, {horizon}L))"))
-        .selectExpr(*_SERIES, "step", f"greatest({median}, 0) * {_curve_at('step')} AS forecast_units")
+        .selectExpr(*_SERIES, "step", f"level * {_CURVE} AS forecast_units")
         .join(monthly.where(f"step BETWEEN 1 AND {horizon}"), [*_SERIES, "step"], "left")
         .withColumn("month_index", F.col("step") + last)
         .select(*_SERIES, *year_and_month(), "forecast_units", F.expr("ifnull(units, 0) AS actual_units"))

@@ -16,8 +16,8 @@ from shelflake.session import materialize, task_slots
 
 _ABBREVIATION_CREDIT = 0.8
 _TYPO_CREDIT = 0.6
-# Numbers, and runs of letters too long to be a word, only ever match exactly.
-_IS_WORD = "length(word) <= 40 AND word NOT RLIKE '[0-9]'"
+# Numbers only ever match exactly.
+_IS_WORD = "word NOT RLIKE '[0-9]'"
 # The word with no or one letter deleted. Two words one typo apart share such a form.
 _TYPO_FORMS = f"""if({_IS_WORD} AND length(word) >= 4,
     transform(sequence(0, length(word)), i -> '~' || left(word, i) || substr(word, i + 2)), array())"""
@@ -39,7 +39,9 @@ def _weighted_words(listed: DataFrame) -> DataFrame:
 
 def _readings(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The listed words (``meant``) that each word of a name may stand for, and the ``credit`` for each."""
-    written = words.selectExpr("word", f"explode(array(word) || {_TYPO_FORMS}) AS form")
+    # A typo adds one letter at most, so a word any longer stands for no listed one.
+    longest = vocabulary.select(F.max(F.length("word"))).scalar() + 1
+    written = words.where(F.length("word") <= longest).selectExpr("word", f"explode(array(word) || {_TYPO_FORMS}) AS form")
     listed = vocabulary.selectExpr("word AS meant", f"explode({_SHORT_FORMS} || {_TYPO_FORMS}) AS form")
     credit = f"CASE WHEN word = meant THEN 1 WHEN word = form THEN {_ABBREVIATION_CREDIT}D ELSE {_TYPO_CREDIT}D END"
     return written.join(listed, "form").groupBy("word", "meant").agg(F.expr(f"max({credit}) AS credit"))

@@ -3,35 +3,31 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelflake.functions.parsing import once
 from shelflake.functions.sales import present, totals
-from shelflake.functions.text import map_literal
 from shelflake.joins import join_groups, lookup
+from shelflake.operators.ranking import numbered
 from shelflake.schema import OUTLET
 from shelflake.session import materialize, side_by_side
 
-# With more categories than this, they are hashed into as many dimensions for clustering. Distances stay exact.
-MAX_DIMENSIONS = 256
-
 
 def _with_features(profiles: DataFrame) -> DataFrame:
-    """Add ``features``, the profile's shares as a dense vector."""
-    categories = profiles.selectExpr("explode(shares.category)").distinct().limit(MAX_DIMENSIONS + 1).collect()
-    numbers = map_literal({name: i for i, (name,) in enumerate(sorted(categories))}, "int")
-    size = min(len(categories), MAX_DIMENSIONS)
-
-    def dimension(category: Column) -> Column:
-        return F.try_element_at(numbers, category) if len(categories) == size else F.pmod(F.hash(category), F.lit(size))
-
-    value = "aggregate(filter(shares.share, (share, j) -> dimensions[j] = i), 0D, (total, share) -> total + share)"
-    return (
-        profiles.withColumn("dimensions", once(F.transform("shares.category", dimension)))
-        .withColumn("features", array_to_vector(F.expr(f"transform(sequence(0, {size - 1}), i -> {value})")))
-        .drop("dimensions")
+    """Add ``features``, the profile's shares as a sparse vector with one dimension for each category there is."""
+    parts = profiles.selectExpr("profile", "outlets", "inline(shares)")
+    dimensions = numbered(parts.select("category").distinct(), [], ["category"])
+    entries = F.expr("sort_array(collect_list(struct(int(position - 1) AS index, category, share))) AS entries")
+    placed = parts.join(lookup(dimensions), "category").groupBy("profile", "outlets", "group_size").agg(entries)
+    # SQL has no constructor for a sparse vector, but can parse one from the fields that it is stored as.
+    stored = F.expr("struct(0 AS type, group_size AS size, entries.index AS indices, entries.share AS values) AS v")
+    return placed.select(
+        "profile",
+        F.expr("transform(entries, entry -> struct(entry.category, entry.share)) AS shares"),
+        "outlets",
+        F.from_json(F.to_json(F.struct(stored)), StructType().add("v", VectorUDT()))["v"].alias("features"),
     )
 
 

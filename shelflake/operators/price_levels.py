@@ -4,96 +4,76 @@ A product's common price is its revenue, deflated by each chain's level, per uni
 revenue over what its units would cost at common prices. Both conditions have to hold at once.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.sales import PRICED, present
 from shelflake.functions.text import map_literal
-from shelflake.joins import by_size, join_groups
-from shelflake.operators.graph import linked_groups
 from shelflake.schema import DEFAULT_CHAIN
-from shelflake.session import materialize, materialize_step
+from shelflake.session import materialize
+
+_PRODUCTS_PER_BLOCK = 512
 
-# Up to this many chains, the equations fit in a 2 MB matrix and are solved directly.
-DIRECT_CHAINS_LIMIT = 500
 
+def chain_price_levels(sales: DataFrame, base: str = DEFAULT_CHAIN, matrix_bytes: int = 256 << 20) -> DataFrame:
+    """The price level, with ``base`` at 1, of every chain that shared products connect to ``base``.
 
-def chain_price_levels(sales: DataFrame, base: str = DEFAULT_CHAIN) -> DataFrame:
-    """The price level, with ``base`` at 1, of every chain that shared products connect to ``base``."""
+    Spark reduces the sales to one linear equation per chain, and those are solved exactly. Their matrix has to fit
+    in ``matrix_bytes``, which by default is enough for 5,792 chains; with more, the job fails and says so.
+    """
     usable = sales.where(present("retail_chain", "uni_product_name")).where(PRICED)
     baskets = materialize(
         usable.groupBy("retail_chain", "uni_product_name").agg(
             F.expr("sum(sales_units) AS units"), F.expr("sum(sales_rub) AS rub")
         )
     )
-    counts = baskets.groupBy("retail_chain").agg(F.expr("count(*) AS product_count"))
-    chains = [row.retail_chain for row in counts.limit(DIRECT_CHAINS_LIMIT + 1).collect()]
-    levels = _solve(baskets, chains, base) if len(chains) <= DIRECT_CHAINS_LIMIT else _iterate(baskets, base)
-    return levels.join(counts, "retail_chain")
+    counts = materialize(baskets.groupBy("retail_chain").agg(F.expr("count(*) AS product_count")))
+    if (needed := 8 * counts.count() ** 2) > matrix_bytes:
+        raise MemoryError(f"The chains' equations need {needed} bytes. Raise matrix_bytes, or merge spellings first.")
+    chains = sorted(row.retail_chain for row in counts.collect())
+    levels = _solve(_revenue_flows(baskets, chains), chains.index(base)) if base in chains else {}
+    named = [(chains[number], level) for number, level in levels.items()]
+    solution = sales.sparkSession.createDataFrame(named, "retail_chain string, price_level double")
+    return solution.join(counts, "retail_chain")
 
 
 def _revenue_flows(baskets: DataFrame, chains: list[str]) -> np.ndarray:
     """Entry (i, j) sums, over products, chain i's share of the units times chain j's revenue."""
     size = len(chains)
 
-    def multiply(batches):
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flows = np.zeros((size, size))
         for batch in batches:
-            products = np.repeat(np.arange(len(batch)), batch["chain"].map(len))
-            cells = products, np.concatenate(batch["chain"].tolist())
-            units, rub = np.zeros((2, len(batch), size))
-            units[cells], rub[cells] = np.concatenate(batch["units"].tolist()), np.concatenate(batch["rub"].tolist())
-            flows += (units / units.sum(axis=1, keepdims=True)).T @ rub
+            for start in range(0, batch.num_rows, _PRODUCTS_PER_BLOCK):
+                block = batch["sellers"].slice(start, _PRODUCTS_PER_BLOCK)
+                chain, *measures = (field.to_numpy() for field in block.flatten().flatten())
+                cells = np.repeat(np.arange(len(block)), block.value_lengths()), chain
+                units, rub = np.zeros((2, len(block), size))
+                units[cells], rub[cells] = measures
+                flows += (units / units.sum(axis=1, keepdims=True)).T @ rub
         filled = np.flatnonzero(flows)
-        yield pd.DataFrame({"cell": filled, "flow": flows.flat[filled]})
+        yield pa.record_batch({"cell": filled, "flow": flows.flat[filled]})
 
     number = F.try_element_at(map_literal({chain: i for i, chain in enumerate(chains)}, "int"), "retail_chain")
     sellers = F.collect_list(F.struct(number.alias("chain"), "units", "rub")).alias("sellers")
-    products = baskets.groupBy("uni_product_name").agg(sellers).select("sellers.chain", "sellers.units", "sellers.rub")
+    products = baskets.groupBy("uni_product_name").agg(sellers).select("sellers")
+    summed = products.mapInArrow(multiply, "cell long, flow double").groupBy("cell").sum("flow").toArrow()
     flows = np.zeros((size, size))
-    for cell, flow in products.mapInPandas(multiply, "cell long, flow double").groupBy("cell").sum("flow").collect():
-        flows.flat[cell] = flow
+    flows.flat[summed[0].to_numpy()] = summed[1].to_numpy()
     return flows
 
 
-def _solve(baskets: DataFrame, chains: list[str], base: str) -> DataFrame:
-    """Eliminate the product prices, which leaves one linear equation per chain in 1 / level."""
-    levels = []
-    if base in chains:
-        flows = _revenue_flows(baskets, chains)
-        np.fill_diagonal(flows, 0)
-        anchor = chains.index(base)
-        connected = np.arange(len(chains)) == anchor
-        for _ in chains:
-            connected |= (flows[connected] != 0).any(axis=0)
-        others = [i for i in np.flatnonzero(connected) if i != anchor]
-        balance = np.diag(flows.sum(axis=0)) - flows
-        inverse = np.linalg.solve(balance[np.ix_(others, others)], flows[others, anchor])
-        levels = [(base, 1.0), *((chains[i], float(1 / value)) for i, value in zip(others, inverse))]
-    return baskets.sparkSession.createDataFrame(levels, "retail_chain string, price_level double")
-
-
-def _iterate(baskets: DataFrame, base: str, tolerance: float = 1e-10, max_steps: int = 2000) -> DataFrame:
-    """Apply the two conditions in turn until the levels settle. Works for any number of chains."""
-    is_base = F.col("retail_chain") == base
-    groups = linked_groups(baskets.withColumnRenamed("retail_chain", "node"), ["uni_product_name"])
-    groups = materialize(groups.withColumnRenamed("node", "retail_chain"))
-    connected = groups.where(F.col("root") == groups.where(is_base).select("root").scalar())
-    levels = materialize(connected.selectExpr("retail_chain", "1D AS price_level"))
-    for _ in range(max_steps):
-        priced = baskets.join(by_size(levels), "retail_chain")
-        common = priced.groupBy("uni_product_name").agg(F.expr("sum(rub / price_level) / sum(units) AS price"))
-        updated = materialize_step(
-            join_groups(priced, common, ["uni_product_name"])
-            .groupBy("retail_chain", F.expr("price_level AS before"))
-            .agg(F.expr("sum(rub) / sum(units * price) AS price_level"))
-        )
-        change, scale = updated.select(
-            F.expr("max(abs(price_level / before - 1))"), F.max(F.when(is_base, F.col("price_level")))
-        ).first()
-        levels = updated.select("retail_chain", (F.col("price_level") / F.lit(scale)).alias("price_level"))
-        if change is None or change < tolerance:
-            return levels
-    raise RuntimeError(f"Price levels did not settle in {max_steps} steps.")
+def _solve(flows: np.ndarray, base: int) -> dict[int, float]:
+    """Eliminate the product prices, which leaves one linear equation per connected chain in 1 / level."""
+    np.fill_diagonal(flows, 0)
+    connected = reached = np.arange(len(flows)) == base
+    while (reached := (flows[reached] != 0).any(axis=0) & ~connected).any():
+        connected = connected | reached
+    others = [int(chain) for chain in np.flatnonzero(connected) if chain != base]
+    balance = -flows[np.ix_(others, others)]
+    np.fill_diagonal(balance, flows.sum(axis=0)[others])
+    return {base: 1.0, **dict(zip(others, (1 / np.linalg.solve(balance, flows[others, base])).tolist()))}

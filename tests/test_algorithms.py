@@ -111,9 +111,20 @@ def test_price_levels_meet_both_conditions(spark, snapshot):
     assert result.price_level[DEFAULT_CHAIN] == 1
 
 
-@pytest.mark.parametrize("direct_limit", [500, 1])
-def test_price_levels_pass_through_shared_products(spark, monkeypatch, direct_limit):
-    monkeypatch.setattr(price_levels, "DIRECT_CHAINS_LIMIT", direct_limit)
+def test_price_levels_pass_along_a_line_of_many_chains(spark):
+    levels = {f"{n}": 1 + n % 7 / 4 for n in range(600)}
+    rows = [
+        sale(retail_chain=chain, uni_product_name=f"{product}", sales_rub=level * (10 + product))
+        for chain, level in levels.items()
+        for product in (int(chain), int(chain) + 1)
+    ]
+    found = price_levels.chain_price_levels(sales_frame(spark, rows), "0")
+    assert dict(found.drop("product_count").collect()) == pytest.approx(levels)
+    with pytest.raises(MemoryError):
+        price_levels.chain_price_levels(sales_frame(spark, rows), "0", matrix_bytes=1 << 20)
+
+
+def test_price_levels_pass_through_shared_products(spark):
     prices = [("A", "x", 10.0), ("B", "x", 20.0), ("B", "y", 6.0), ("C", "y", 9.0), ("alone", "z", 1.0)]
     sales = sales_frame(spark, [sale(retail_chain=c, uni_product_name=p, sales_rub=rub) for c, p, rub in prices])
     assert_rows(price_levels.chain_price_levels(sales, "A"), [("A", 1.0, 1), ("B", 2.0, 2), ("C", 3.0, 1)])

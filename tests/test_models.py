@@ -48,6 +48,16 @@ def test_forecast_ignores_later_months(spark, odd):
     assert_rows(*forecasts)
 
 
+def test_a_month_over_three_years_old_shapes_the_season(spark):
+    def june_forecast(first_june):
+        months = [sale(category="c", year=2021 + n // 12, month=n % 12 + 1, sales_units=100.0) for n in range(6, 53)]
+        sales = sales_frame(spark, [sale(category="c", year=2021, month=6, sales_units=first_june), *months])
+        return demand_forecast(sales, 2025, 5, horizon=1).first().forecast_units
+
+    # The four Junes weigh 1, 2, 4 and 8.
+    assert [june_forecast(100.0), june_forecast(1600.0)] == pytest.approx([100, 200])
+
+
 def test_estimated_costs_beat_one_ratio_for_all(spark, snapshot, given):
     result = models.cost_imputation(spark, snapshot)
     statement = """SELECT source_file, id, year, sales_units, sales_rub, cost_rub FROM silver_sales
@@ -109,11 +119,12 @@ def test_names_are_matched_to_the_product_list(spark, snapshot, given):
 
 def test_matching_reads_abbreviations_latin_and_typos_but_not_the_answer(spark):
     listed = ["Щёлкин чипсы паприка 70 г", "Щёлкин чипсы паприка 140 г", "Щёлкин чипсы сметана 70 г"]
-    listed += ["Хрумка орехи соль 40 г", "Бумка орехи соль 40 г"]
+    listed += ["Хрумка орехи соль 40 г", "Бумка орехи соль 40 г", "суперхрустящиекартофельносметанныеломтики"]
     expected = {
         "ЩЁЛКИН ЧИПС.СМЕТ 70Г": listed[2],
         "Schelkin паприка 140g": listed[1],
         "x" * 5000 + " Хрумкв орехи соль": listed[3],
+        "суперхрустящиекартофельносметанныеломтикии": listed[5],
         "нечто иное": None,
     }
     sales = sales_frame(spark, [sale(product_name=name, uni_product_name=listed[0]) for name in expected])
@@ -136,9 +147,15 @@ def test_segments_are_tight_and_settled(spark, snapshot):
     assert (result.distance**2).sum() < 0.65 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
-@pytest.mark.parametrize("dimensions", [256, 2])
-def test_five_profiles_fill_five_segments(spark, monkeypatch, dimensions):
-    monkeypatch.setattr(segments, "MAX_DIMENSIONS", dimensions)
+def test_hundreds_of_categories_each_keep_their_own_dimension(spark):
+    names = spark.range(5000).selectExpr("'c' || id AS name").where("pmod(hash(name), 256) = 0").take(5)
+    rows = [sale(trade_point=f"{n % 5}.{n}", category=names[n % 5].name, sales_rub=90.0) for n in range(300)]
+    rows += [sale(trade_point=f"{n % 5}.{n}", category=f"rare {n}") for n in range(300)]
+    result = segments.outlet_segments(sales_frame(spark, rows)).collect()
+    assert len({(row.trade_point[0], row.segment) for row in result}) == len({row.segment for row in result}) == 5
+
+
+def test_five_profiles_fill_five_segments(spark):
     rows = [sale(trade_point=f"T{n}", category=f"c{min(n, 4)}") for n in range(60)]
     result = rows_of(segments.outlet_segments(sales_frame(spark, rows)).select("segment", "distance"))
     assert sorted(Counter(segment for segment, _ in result).values()) == [1, 1, 1, 1, 56]
