@@ -5,7 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from shelflake.functions.text import quote_name
 from shelflake.session import materialize
 
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
@@ -18,13 +20,28 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * _BYTE_UNITS[unit]
 
 
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """SQL for the room that a value takes in a row: a slot of eight bytes, and whatever that slot points to."""
+    if isinstance(data_type, StructType):
+        parts = [_bytes_of(f"{value}.{quote_name(field.name)}", field.dataType) for field in data_type]
+    elif isinstance(data_type, ArrayType):
+        parts = [f"ifnull(aggregate({value}, 0L, (sum, item) -> sum + {_bytes_of('item', data_type.elementType)}), 0)"]
+    elif isinstance(data_type, MapType):
+        sides = {"map_keys": data_type.keyType, "map_values": data_type.valueType}
+        parts = [_bytes_of(f"{side}({value})", ArrayType(item_type)) for side, item_type in sides.items()]
+    else:
+        parts = [f"ifnull(octet_length({value}), 0)"] if isinstance(data_type, StringType | BinaryType) else []
+    return " + ".join(["8L", *parts])
+
+
 def by_size(df: DataFrame) -> DataFrame:
     """Measure a join side and mark it for a broadcast join if it fits, else for a sort-merge join.
 
     Spark's own estimate for an aggregate or a file listing can be off by orders of magnitude either
     way, and adaptive execution learns the truth only after shuffling the large side.
     """
-    size = df.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    row_bytes = " + ".join(_bytes_of(quote_name(field.name), field.dataType) for field in df.schema)
+    size = df.selectExpr(f"sum({row_bytes})").first()[0] or 0
     return df.hint("broadcast" if size <= broadcast_limit(df.sparkSession) else "merge")
 
 

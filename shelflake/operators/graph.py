@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelflake.functions.sales import present
 from shelflake.joins import join_groups
-from shelflake.session import materialize, materialize_step
+from shelflake.session import iterate, materialize
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -40,10 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The least node itself gets no row.
     """
-    edges = materialize(edges.distinct())
-    while not _only_stars(edges):
-        edges = materialize_step(_small_star(_large_star(edges)))
-    return edges
+    return iterate(edges.distinct(), lambda current: _small_star(_large_star(current)), _only_stars)
 
 
 def linked_groups(mentions: DataFrame, link: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Spark sessions, temporary settings and the shared scratch folder."""
 
 import logging
+import re
 import tempfile
 import threading
 import uuid
@@ -30,6 +31,7 @@ _TUNING = {
 }
 # Opening a local file is nearly free. At Spark's default cost, the largest files all end up in one task.
 _LOCAL_TUNING = {"spark.sql.files.openCostInBytes": "32k"}
+_ACTIONS_AT_ONCE = 16
 
 _settings_lock = threading.Lock()
 # Per session and key: the original value, then that of each open block.
@@ -89,12 +91,35 @@ def _withdraw(spark: SparkSession, key: str, block: object) -> None:
         spark.conf.set(key, value)
 
 
+@contextmanager
+def in_own_session(rows: DataFrame, values: Mapping[str, object]) -> Iterator[DataFrame]:
+    """The same rows in a copy of their session with further settings, which no other thread sees or changes."""
+    spark = rows.sparkSession
+    session, view = spark.newSession(), f"rows_{uuid.uuid4().hex}"
+    for key, value in [*_own_settings(spark).items() - _own_settings(session).items(), *values.items()]:
+        session.conf.set(key, value)
+    session.catalog.setCurrentCatalog(spark.catalog.currentCatalog())
+    session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    rows.createGlobalTempView(view)
+    try:
+        yield session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def _own_settings(spark: SparkSession) -> dict[str, str]:
+    """A session's SQL and Hadoop settings. ``conf.getAll`` would make several calls into the JVM for each."""
+    entries = spark._jsparkSession.conf().getAll()
+    keys, values = (part.mkString("\0").split("\0") for part in (entries.keysIterator(), entries.valuesIterator()))
+    return {key: value for key, value in zip(keys, values, strict=True) if not re.match(r"spark\.(?!sql\.)", key)}
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions at once, so that one's last few tasks do not leave the cluster idle.
+    """Run independent Spark actions several at a time, so that one's last few tasks do not leave the cluster idle.
 
     Settings belong to the whole session, so the actions must not need different values of one.
     """
-    with ThreadPoolExecutor(len(actions) or 1) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 
@@ -145,13 +170,35 @@ def materialize(df: DataFrame) -> DataFrame:
         return df.checkpoint()
 
 
+class Staged:
+    """Rows written as Parquet to a new ``path`` in the shared scratch folder, and read back as ``rows``."""
+
+    def __init__(self, df: DataFrame, label: str = "step", partition_by: Sequence[str] = ()):
+        self._spark = spark = df.sparkSession
+        self.path = scratch_path(spark, label)
+        with tuned(spark):
+            df.write.parquet(self.path, partitionBy=list(partition_by) or None)
+        self.rows = spark.read.schema(df.schema).parquet(self.path)
+
+    def discard(self) -> None:
+        """Free the space once nothing will read the rows again."""
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
 def materialize_step(df: DataFrame) -> DataFrame:
-    """``materialize`` for the state of a loop, as a written table.
+    """``materialize`` as a written table, for bulky rows and for the state of a loop.
 
-    A checkpoint inherits its plan's size estimate, which every join multiplies. After a dozen steps the
-    number has millions of digits and planning stalls. A table starts afresh from its real size.
+    A checkpoint is not compressed, and inherits its plan's size estimate, which every join multiplies. After a
+    dozen steps the number has millions of digits and planning stalls. A table starts afresh from its real size.
     """
-    path = scratch_path(df.sparkSession, "step")
-    with tuned(df.sparkSession):
-        df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Staged(df).rows
+
+
+def iterate(start: DataFrame, step: Callable[[DataFrame], DataFrame], done: Callable[[DataFrame], bool]) -> DataFrame:
+    """Apply ``step`` until the state is ``done``, keeping only the latest state in the shared scratch folder."""
+    state = Staged(start)
+    while not done(state.rows):
+        previous, state = state, Staged(step(state.rows))
+        previous.discard()
+    return state.rows
