@@ -46,14 +46,16 @@ from shelflake.plans import (
 from shelflake.plans.master_data import product_catalog_upsert, store_directory_upsert
 from shelflake.schema import DEFAULT_CHAIN, HEADER_ALIASES
 from shelflake.session import build_session
-from shelflake.sources.catalog import table_scan
+from shelflake.sources.catalog import format_setting, table_scan
 from shelflake.sources.csv import CsvFolder
 from shelflake.sources.files import fingerprinted_files, list_files
 from shelflake.sources.jdbc import Database
+from shelflake.sources.lakehouse import lakehouse_catalog
 from shelflake.sources.tables import materialize_table
 from shelflake.streaming import monitoring
+from shelflake.streaming.folder import folder_deliveries, stream_folder_to_gold
 from shelflake.streaming.ingest import ingest_on_arrival
-from shelflake.streaming.inputs import folder_deliveries
+from shelflake.streaming.inputs import repeat
 from shelflake.streaming.marts import stream_product_mart
 
 
@@ -80,6 +82,7 @@ SALES_REPORTS = _by_name(
     pricing.price_outliers,
     pricing.approx_price_quantiles,
     pricing.price_elasticity,
+    pricing.promotion_uplift,
     price_levels.chain_price_levels,
     assortment.product_distribution,
     assortment.assortment_changes,
@@ -131,9 +134,9 @@ def run_weekly(
     return warehouse.table_totals(tables, "sales_units", "sales_rub") if tables else None
 
 
-def run_land(spark: SparkSession, landing_dir: str, bronze: str, rejections_table: str) -> DataFrame:
-    """Copy delivered files to their keys in bronze."""
-    return landing.land_bronze(spark, landing_dir, bronze, rejections_table)
+def run_land(spark: SparkSession, landing_dir: str, bronze: str, record_table: str) -> DataFrame:
+    """Copy new deliveries to their keys in bronze, and record what has landed."""
+    return landing.land_bronze(spark, landing_dir, bronze, record_table)
 
 
 def run_load(
@@ -153,14 +156,32 @@ def run_ingest(
     every: str | None = None,
 ) -> None:
     """Load the deliveries that have arrived since the last call, or keep doing so, as with --every "20 seconds"."""
-    ingest_on_arrival(folder_deliveries(spark, landing_dir), table, checkpoint, _rules(aliases), every)
+
+    def catch_up() -> None:
+        deliveries = folder_deliveries(spark, landing_dir, f"{checkpoint}/deliveries")
+        ingest_on_arrival(deliveries, table, f"{checkpoint}/stream", _rules(aliases))
+
+    repeat(spark, catch_up, every)
+
+
+def run_watch(
+    spark: SparkSession,
+    landing_dir: str,
+    bronze: str,
+    namespace: str,
+    *,
+    aliases: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Bring bronze, silver and the monthly totals in step with a landing folder, or keep them so with --every."""
+    return stream_folder_to_gold(spark, landing_dir, bronze, namespace, _rules(aliases), every)
 
 
 def run_monitor(
     spark: SparkSession, landing_dir: str, namespace: str, checkpoint: str, *, aliases: str | None = None
 ) -> DataFrame:
     """Update the weekly volumes, file versions and alerts with the deliveries since the last call."""
-    deliveries = folder_deliveries(spark, landing_dir)
+    deliveries = folder_deliveries(spark, landing_dir, f"{checkpoint}/deliveries")
     monitoring.stream_weekly_deliveries(deliveries, f"{namespace}.weekly_deliveries", f"{checkpoint}/weeks")
     monitoring.stream_delivery_dedup(deliveries, f"{namespace}.file_versions", f"{checkpoint}/versions")
     monitoring.stream_quality_alerts(deliveries, f"{namespace}.alerts", f"{checkpoint}/alerts", _rules(aliases))
@@ -172,9 +193,14 @@ def run_follow(spark: SparkSession, table: str, mart: str, checkpoint: str, *, e
     stream_product_mart(spark.readStream.table(table), mart, checkpoint, every=every)
 
 
-def run_convert(spark: SparkSession, bronze: str, table: str) -> None:
-    """Convert bronze CSV files to Parquet under their own headers."""
-    raw_parquet.csv_to_parquet(spark, bronze, table)
+def run_convert(spark: SparkSession, folder: str, table: str, *, json_lines: bool = False) -> None:
+    """Convert raw CSV or JSON Lines files to Parquet under their own headers."""
+    (raw_parquet.json_to_parquet if json_lines else raw_parquet.csv_to_parquet)(spark, folder, table)
+
+
+def run_conform(spark: SparkSession, table: str, products: str, target: str) -> None:
+    """Rebuild the cleaned sales table for reporting."""
+    warehouse.conform_sales(spark, table, products, target)
 
 
 def run_marts(
@@ -196,11 +222,20 @@ def run_vault(spark: SparkSession, table: str, namespace: str) -> DataFrame:
 
 
 def run_publish(
-    spark: SparkSession, table: str, namespace: str, url: str, *, user: str | None = None, table_options: str = ""
+    spark: SparkSession,
+    table: str,
+    namespace: str,
+    url: str,
+    *,
+    user: str | None = None,
+    table_options: str = "",
+    star: bool = False,
 ) -> DataFrame:
-    """Replace the gold tables in the serving database. The password is read from SHELFLAKE_DB_PASSWORD."""
+    """Replace the gold tables, or the star, in the serving database. The password is in SHELFLAKE_DB_PASSWORD."""
     password = os.environ.get("SHELFLAKE_DB_PASSWORD")
     database = Database(url, user, password, options={"createTableOptions": table_options})
+    if star:
+        return warehouse.publish_star(spark, table, namespace, database)
     return warehouse.table_totals(warehouse.publish_gold(spark, table, namespace, database), "sales_rub")
 
 
@@ -220,6 +255,11 @@ def run_compact(spark: SparkSession, table: str, *, target_bytes: int = maintena
     return maintenance.compact_silver(spark, table, target_bytes)
 
 
+def run_migrate(spark: SparkSession, table: str, provider: str) -> None:
+    """Move a table to another format, such as orc, under the same name."""
+    maintenance.migrate_table_format(spark, table, provider)
+
+
 def run_quality(spark: SparkSession, table: str, products: str, stores: str) -> DataFrame:
     """Run the standard checks on a silver table."""
     checks = quality.silver_checks(table_scan(spark, products), table_scan(spark, stores))
@@ -272,11 +312,17 @@ def run_match(spark: SparkSession, table: str, products: str) -> DataFrame:
 
 
 def run_sql(
-    spark: SparkSession, statement: str, *, sales: str | None = None, bronze: str | None = None, parameters: str = "{}"
+    spark: SparkSession,
+    statement: str,
+    *,
+    sales: str | None = None,
+    bronze: str | None = None,
+    exports: str | None = None,
+    parameters: str = "{}",
 ) -> DataFrame:
-    """Run SQL, with a table shown to it as "sales" or a folder as "bronze". Parameters are a JSON object."""
-    if bronze:
-        return sql.raw_sql(spark, bronze, statement, json.loads(parameters))
+    """Run SQL, with a table shown as "sales", or CSV and JSON folders as "bronze". Parameters are a JSON object."""
+    if folders := {root: file_format for root, file_format in ((bronze, "csv"), (exports, "json")) if root}:
+        return sql.raw_lake_sql(spark, folders, statement, json.loads(parameters))
     return sql.adhoc_sql(spark, statement, {"sales": table_scan(spark, sales)} if sales else {}, json.loads(parameters))
 
 
@@ -285,9 +331,11 @@ COMMANDS = (
     run_land,
     run_load,
     run_ingest,
+    run_watch,
     run_monitor,
     run_follow,
     run_convert,
+    run_conform,
     run_marts,
     run_star,
     run_vault,
@@ -295,6 +343,7 @@ COMMANDS = (
     run_lists,
     run_dedupe,
     run_compact,
+    run_migrate,
     run_quality,
     run_audit,
     run_deliveries,
@@ -332,6 +381,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", metavar="TABLE", help="replace this table with the whole result")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+        command.add_argument("--format", help="the format of new tables outside a lakehouse; parquet by default")
+        command.add_argument("--lakehouse", metavar="NAME=URI", help="attach an Iceberg REST catalog under this name")
+        command.add_argument("--endpoint", metavar="URL", help="the lakehouse's S3 store, if it is self-hosted")
         command.set_defaults(function=function)
     return parser
 
@@ -345,10 +397,19 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
         stored.show(arguments.show, truncate=False)
 
 
+def session_settings(arguments: argparse.Namespace) -> dict[str, str]:
+    """The settings of a command's session. Tables are kept in the Hive metastore, so they outlive it."""
+    values = {"spark.sql.catalogImplementation": "hive"}
+    if arguments.format:
+        values[format_setting("spark_catalog")] = arguments.format
+    if arguments.lakehouse:
+        values |= lakehouse_catalog(*arguments.lakehouse.split("=", 1), arguments.endpoint)
+    return values | dict(setting.split("=", 1) for setting in arguments.conf)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command in a new session. Tables are kept in the Hive metastore, so they outlive it."""
+    """Run one command in a new session."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    overrides = dict(setting.split("=", 1) for setting in arguments.conf)
-    with build_session(overrides={"spark.sql.catalogImplementation": "hive", **overrides}) as spark:
+    with build_session(overrides=session_settings(arguments)) as spark:
         execute(spark, arguments)

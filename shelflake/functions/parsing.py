@@ -7,6 +7,7 @@ _NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _ISO_DATE = r"\A\d{4}-\d{2}-\d{2}\z"
 _DOTTED_DATE = r"\A(\d{2})\.(\d{2})\.(\d{4})\z"
 _PACK_WEIGHT = r"\A(?:(\d+)x)?(\d+(?:[.,]\d+)?) ?(?:г|гр|кг)?\z"
+_HEAVIEST_PACK_GRAMS = 1_000_000
 
 
 def _cast_matching(text: Column, pattern: str, data_type: str) -> Column:
@@ -34,6 +35,13 @@ def pack_grams(grammage: str) -> Column:
     return F.coalesce(count, F.lit(1.0)) * F.replace(number, F.lit(","), F.lit(".")).cast("double") * unit
 
 
+def whole_grams(grammage: str) -> Column:
+    """``pack_grams`` rounded half up, and null above a tonne."""
+    # Nine decimals absorb the binary error that would otherwise tip an exact half gram downwards.
+    weight = F.round(pack_grams(grammage), 9)
+    return F.when(weight <= _HEAVIEST_PACK_GRAMS, F.round(weight).cast("int"))
+
+
 def once(value: Column) -> Column:
     """A costly value, computed a single time per row.
 

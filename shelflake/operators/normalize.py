@@ -4,7 +4,6 @@ Headers are matched once per file, giving the position of each silver column in
 then pick their values by those positions, so one projection serves every layout.
 """
 
-import hashlib
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
@@ -51,9 +50,12 @@ class LoadRules:
         return [name for name in self.input_columns if self.schema[name].dataType == DoubleType()]
 
     @property
-    def header_version(self) -> str:
-        """A label that changes whenever the set of accepted headers may have."""
-        return hashlib.sha256(repr((sorted(self.aliases.items()), self.lenient)).encode()).hexdigest()[:16]
+    def reading(self) -> Column:
+        """For a matched file, a label that changes whenever other rules would make other rows of the same bytes."""
+        types = map_literal({item.name: item.dataType.simpleString() for item in self.schema}, "string")
+        typed = F.transform("columns", lambda name: F.concat_ws(" ", name, F.try_element_at(types, name)))
+        parts = F.concat_ws(",", typed, key_month("object_key", self.months), F.lit(self.lenient))
+        return F.when(F.col("accepted"), F.md5(parts)).otherwise("rejected")
 
     def parse(self, column: str) -> Column:
         """The typed value of ``period`` or a number column that still holds text."""

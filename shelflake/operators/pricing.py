@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelflake.functions.parsing import pack_grams
+from shelflake.functions.parsing import whole_grams
 from shelflake.functions.sales import PRICED, present, row_count, sums, totals
 from shelflake.joins import lookup
 from shelflake.operators.ranking import running_total
 from shelflake.schema import OUTLET
 
-_HEAVIEST_PACK_GRAMS = 1_000_000
 # Histogram bands per factor of e, which makes each about 1.6% wide.
 _BANDS = 64
 
@@ -19,11 +18,8 @@ _BANDS = 64
 def pack_weight_sales(sales: DataFrame) -> DataFrame:
     """Sales and price per kilogram by category and pack weight in whole grams, however it was spelled."""
     spellings = sales.where(PRICED).groupBy("category", "grammage").agg(*totals())
-    # Nine decimals absorb the binary error that would otherwise tip an exact half gram downwards.
-    weighed = spellings.withColumn("weight", F.round(pack_grams("grammage"), 9))
-    grams = F.expr(f"CASE WHEN weight <= {_HEAVIEST_PACK_GRAMS} THEN int(round(weight)) END AS grams")
     return (
-        weighed.groupBy("category", grams)
+        spellings.groupBy("category", whole_grams("grammage").alias("grams"))
         .agg(*sums("total_sales_units", "total_sales_rub"))
         .withColumn("rub_per_kg", F.expr("try_divide(1000 * total_sales_rub, total_sales_units * grams)"))
     )
@@ -92,3 +88,31 @@ def price_elasticity(sales: DataFrame, min_rows: int = 30, min_variation: float
         .where((F.col("row_count") >= min_rows) & (F.col("xx") > min_variation))
         .selectExpr("uni_product_name", "row_count", "xy / xx AS elasticity")
     )
+
+
+def promotion_uplift(sales: DataFrame, below: float = 0.9, min_months: int = 4) -> DataFrame:
+    """Per chain, product and year: what sold in discounted months, against what ordinary months would have sold.
+
+    A product's regular price in an outlet is the median of its monthly prices that year, given ``min_months`` of
+    them. A month is promoted if its price is under ``below`` times that, and its baseline is the mean units of the
+    outlet's other months. Lines are added up to months first, so a window holds the months of one year at most.
+    """
+    series = [*OUTLET, "uni_product_name", "year"]
+    alike = Window.partitionBy(*series)
+    monthly = sales.where(present(*series, "month")).where(PRICED).groupBy(*series, "month").agg(*totals())
+    return (
+        monthly.withColumn("price", F.expr("total_sales_rub / total_sales_units"))
+        .withColumns({"regular": F.median("price").over(alike), "months": F.count("*").over(alike)})
+        .withColumn("promoted", F.round(F.try_divide("price", "regular"), 6) < below)
+        .withColumn("baseline", F.avg(F.when(~F.col("promoted"), F.col("total_sales_units"))).over(alike))
+        .where(F.col("promoted") & (F.col("months") >= min_months))
+        .groupBy("retail_chain", "uni_product_name", "year")
+        .agg(
+            F.expr("count(*) AS promoted_months"),
+            F.expr("sum(total_sales_units) AS promoted_units"),
+            F.expr("sum(total_sales_rub) AS promoted_rub"),
+            F.expr("sum(total_sales_units * regular) AS at_regular_price_rub"),
+            F.expr("sum(baseline) AS baseline_units"),
+        )
+        .withColumn("uplift_ratio", F.try_divide("promoted_units", "baseline_units"))
+    )

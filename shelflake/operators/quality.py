@@ -24,6 +24,7 @@ from shelflake.operators.normalize import (
 )
 from shelflake.schema import OUTLET
 from shelflake.sources.csv import CsvContents, CsvSource, split_lines
+from shelflake.sources.partitions import fits_folder_name
 
 log = logging.getLogger(__name__)
 
@@ -136,14 +137,18 @@ def quality_report(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
 def judge_lines(source: CsvSource, layouts: DataFrame, rules: LoadRules = STRICT) -> DataFrame:
     """Every data line of every file as a silver row, with its raw ``line`` and its ``outcome``.
 
-    The outcome is the first that applies of bad_header, field_count, no_chain, no_month and bad_number,
-    and otherwise loaded.
+    The outcome is the first that applies of bad_header, field_count, no_chain, no_month, bad_number and
+    bad_chain, which no partition can be named after, and otherwise loaded.
     """
     files = locate_columns(layouts, rules).withColumn("width", F.array_size("headers"))
     lines = source.lines(files, *LINE_CONTEXT, "accepted", "width")
     text = name_fields(split_lines(lines, len(rules.input_columns)), rules)
     flagged = text.withColumns(
-        {"field_count": csv_field_count("line"), "bad_number": reduce(or_, map(rules.is_lost, rules.number_columns))}
+        {
+            "field_count": csv_field_count("line"),
+            "bad_number": reduce(or_, map(rules.is_lost, rules.number_columns)),
+            "bad_chain": ~fits_folder_name("retail_chain"),
+        }
     )
     outcome = """CASE
         WHEN NOT accepted THEN 'bad_header'
@@ -151,6 +156,7 @@ def judge_lines(source: CsvSource, layouts: DataFrame, rules: LoadRules = STRICT
         WHEN retail_chain IS NULL THEN 'no_chain'
         WHEN year IS NULL OR month IS NULL THEN 'no_month'
         WHEN bad_number THEN 'bad_number'
+        WHEN bad_chain THEN 'bad_chain'
         ELSE 'loaded' END AS outcome"""
     return type_columns(flagged, rules).selectExpr(*rules.schema.names, "line", outcome)
 

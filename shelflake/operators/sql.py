@@ -1,19 +1,18 @@
 """Analysts' own SQL, over loaded tables or straight over raw files."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelflake.functions.text import quote_name
+from shelflake.functions.text import quote_name, sql_literal
 from shelflake.schema import HEADER_ALIASES
 from shelflake.session import settings
 from shelflake.sources.csv import CsvFolder, widest_header
+from shelflake.sources.jsonl import JsonFolder
 
-# With more header spellings than this in a folder, only those that a statement mentions become columns.
-ALL_HEADERS_LIMIT = 500
-
-_RAW_COLUMNS = ("object_key", "headers", "fields")
+_READERS = {"csv": CsvFolder, "json": JsonFolder}
+_RAW_COLUMNS = ("object_key", "file_format", "headers", "fields")
 
 
 def adhoc_sql(
@@ -41,35 +40,49 @@ def adhoc_sql(
             df.createTempView(name)
 
 
-def raw_sql(
+def _header_column(header: str, all_headers: set[str]) -> str:
+    name = header
+    while name in _RAW_COLUMNS or name != header and name in all_headers:
+        name += "_"
+    return f"get(fields, int(array_position(headers, {sql_literal(header)})) - 1) AS {quote_name(name)}"
+
+
+def raw_lake_sql(
     spark: SparkSession,
-    root: str,
+    folders: Mapping[str, str],
     statement: str,
     parameters: Mapping[str, object] | None = None,
     expected_headers: Iterable[str] = tuple(HEADER_ALIASES),
 ) -> DataFrame:
-    """Run a statement over the CSV files under ``root``, in place and before any load.
+    """Run a statement over raw files, in place and before any load. ``folders`` gives each one's format, csv or json.
 
-    It sees the view ``bronze``, with one row per data line: object_key, the arrays ``headers`` and
-    ``fields``, and a text column per header spelling. Names are case-sensitive here, because headers
-    are. A column is null in files that lack it and takes the first field in files that have it twice.
-    ``expected_headers`` can be named even when no file has them.
+    The statement sees the view ``bronze``, with one row per data line: object_key, file_format, the arrays ``headers``
+    and ``fields``, and a text column for every header spelling of any file. A header spelled like one of those four
+    gets a trailing underscore. Names are case-sensitive here, because headers are. A column is null in files that
+    lack it and takes the first field in files that have it twice. ``expected_headers`` can be named even when no
+    file has them. A column costs nothing per line unless the statement uses it.
     """
-    source = CsvFolder(spark, root)
-    spellings = source.files.selectExpr("explode(headers) AS header").distinct()
-    found = spellings.limit(ALL_HEADERS_LIMIT + 1).collect()
-    if len(found) > ALL_HEADERS_LIMIT:
-        found = spellings.where(F.contains(F.lit(statement), F.expr("replace(header, '`', '``')"))).collect()
-    mentioned = {header for header in expected_headers if header in statement}
-    names = sorted((mentioned | {header for (header,) in found}) - set(_RAW_COLUMNS))
-
-    positions = F.transform(F.lit(names).cast("array<string>"), lambda name: F.array_position("headers", name) - 1)
-    files = source.files.withColumn("positions", positions.cast("array<short>"))
-    view = source.records(files, widest_header(source), "headers", "positions").selectExpr(
-        "object_key",
-        "headers",
-        "slice(fields, 1, array_size(headers)) AS fields",
-        *[f"get(fields, positions[{i}]) AS {quote_name(name)}" for i, name in enumerate(names)],
-    )
+    sources = [(file_format, _READERS[file_format](spark, root)) for root, file_format in folders.items()]
+    lines = [
+        source.records(source.files, widest_header(source), "headers").selectExpr(
+            "object_key", f"'{file_format}' AS file_format", "headers", "fields"
+        )
+        for file_format, source in sources
+    ]
+    spellings = reduce(DataFrame.union, (source.files.selectExpr("explode(headers)") for _, source in sources))
+    headers = {header for (header,) in spellings.distinct().collect()}
+    headers |= {header for header in expected_headers if header in statement}
     with settings(spark, {"spark.sql.caseSensitive": True}):
+        view = reduce(DataFrame.union, lines).selectExpr(
+            "* EXCEPT (fields)",
+            "slice(fields, 1, array_size(headers)) AS fields",
+            *(_header_column(header, headers) for header in sorted(headers)),
+        )
         return adhoc_sql(spark, statement, {"bronze": view}, parameters)
+
+
+def raw_sql(
+    spark: SparkSession, root: str, statement: str, parameters: Mapping[str, object] | None = None
+) -> DataFrame:
+    """``raw_lake_sql`` over one folder of CSV files."""
+    return raw_lake_sql(spark, {root: "csv"}, statement, parameters)

@@ -1,9 +1,8 @@
 """Taking new and corrected files into tables that already hold earlier versions of them."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.functions.sales import sums
@@ -12,14 +11,13 @@ from shelflake.operators.marts import MONTHLY_GRAIN, SUMMARY, monthly_product_ma
 from shelflake.operators.normalize import STRICT, LoadRules, silver_rows
 from shelflake.plans.silver import check_headers, create_silver_table
 from shelflake.schema import PARTITION_COLUMNS
-from shelflake.session import materialize
+from shelflake.session import Staged, materialize
 from shelflake.sources.csv import CsvFolder
+from shelflake.sources.partitions import checked, drop_partitions, in_partitions, partition_batches
 from shelflake.sources.tables import (
     append_new,
-    drop_partitions,
-    in_partitions,
     is_untouched,
-    list_partitions,
+    mark_touched,
     mark_untouched,
     materialize_table,
     overwrite_partitions,
@@ -47,58 +45,64 @@ def read_correction(spark: SparkSession, bronze_root: str, table: str, rules: Lo
     return Correction(files, silver_rows(source, layouts, rules))
 
 
-def delete_file_rows(files: DataFrame, table: str, partitions: Sequence[Row] | None = None) -> None:
-    """Delete the rows of the given source files, looking in ``partitions`` or else everywhere.
+def delete_file_rows(files: DataFrame, table: str, placements: DataFrame) -> None:
+    """Delete the rows of the given source files. ``placements`` says which files have rows in which partition.
 
-    Finding them reads one column. A partition that holds nothing else is dropped without being read.
+    A partition that holds nothing else is dropped without being read.
     """
     spark = files.sparkSession
-    stored = read_for_update(spark, table, partitions)
+    mark_touched(spark, table)
     doomed = by_size(files.withColumn("doomed", F.lit(True)))
     touched = materialize(
-        stored.select(*_PLACEMENT)
-        .distinct()
-        .join(doomed, "source_file", "left")
+        placements.join(doomed, "source_file", "left")
         .groupBy(*PARTITION_COLUMNS)
         .agg(F.expr("count(doomed) AS doomed"), F.expr("count_if(doomed IS NULL) AS others"))
         .where("doomed > 0")
     )
-    if shared := list_partitions(touched.where("others > 0").select(*PARTITION_COLUMNS)):
-        rewrite(in_partitions(stored, shared).join(doomed, "source_file", "left_anti"), table)
-    drop_partitions(spark, table, list_partitions(touched.where("others = 0").select(*PARTITION_COLUMNS)))
+    for batch in partition_batches(touched.where("others > 0").select(*PARTITION_COLUMNS)):
+        rewrite(read_for_update(spark, table, batch).join(doomed, "source_file", "left_anti"), table)
+    drop_partitions(touched.where("others = 0").select(*PARTITION_COLUMNS), table)
 
 
 def apply_correction(correction: Correction, table: str) -> None:
-    """Replace the files' rows in a silver table.
+    """Replace the files' rows in a silver table. Finding the old ones reads one column.
 
-    New rows are appended, so a large partition is not rewritten just because one more file arrives. If the
-    append is stopped, the next attempt finds its rows as earlier rows of the same files and deletes them.
+    The new rows are parsed in full before any old one is deleted. They are then appended, so a large partition is
+    not rewritten just because one more file arrives. If the append is stopped, the next attempt finds its rows as
+    earlier rows of the same files and deletes them.
     """
-    delete_file_rows(correction.files, table)
-    partitioned_append(correction.rows, table)
+    new = Staged(checked(correction.rows, PARTITION_COLUMNS))
+    delete_file_rows(correction.files, table, read_for_update(new.rows.sparkSession, table).select(*_PLACEMENT))
+    partitioned_append(new.rows, table)
+    new.discard()
 
 
 def apply_indexed_correction(correction: Correction, table: str) -> None:
     """``apply_correction`` for a table that is corrected again and again, at a cost that follows the change.
 
-    ``<table>_placements`` records which partitions each file has put rows into, so no other is even listed.
-    It is rebuilt from the table after a stop or a write by another job of this library. After adding rows by
-    any other means, drop it.
+    It keeps ``file_totals`` up to date, which tell it where the old rows are, so no other partition is even listed.
     """
-    spark, index = correction.files.sparkSession, f"{table}_placements"
-    if not (is_untouched(spark, table) and spark.catalog.tableExists(index)):
-        stored = read_for_update(spark, table)
-        if stored.isEmpty():
-            partitioned_append(correction.rows, table)
-            return
-        materialize_table(stored.select(*_PLACEMENT).distinct(), index)
-    rows = materialize(correction.rows)
-    earlier = read_for_update(spark, index).join(correction.files, "source_file", "left_semi")
-    if holders := list_partitions(earlier.select(*PARTITION_COLUMNS)):
-        delete_file_rows(correction.files, table, holders)
-    partitioned_append(rows, table)
-    append_new(rows.select(*_PLACEMENT).distinct(), index, _PLACEMENT)
+    spark = correction.files.sparkSession
+    new, totals = Staged(checked(correction.rows, PARTITION_COLUMNS)), file_totals(spark, table)
+    updated = sales_summary(new.rows, *_PLACEMENT)
+    if not totals.isEmpty():
+        delete_file_rows(correction.files, table, totals)
+        updated = updated.unionByName(totals.join(correction.files, "source_file", "left_anti"))
+    partitioned_append(new.rows, table)
+    materialize_table(updated, f"{table}_files")
     mark_untouched(spark, table)
+    new.discard()
+
+
+def file_totals(spark: SparkSession, table: str) -> DataFrame:
+    """The rows, units and revenue that each source file has in each partition of a silver table.
+
+    They are read from ``<table>_files`` if the last write was an indexed correction that ended well, and otherwise
+    from the table itself. After changing the table by other means than this library, drop ``<table>_files``.
+    """
+    if is_untouched(spark, table) and spark.catalog.tableExists(f"{table}_files"):
+        return read_for_update(spark, f"{table}_files")
+    return materialize(sales_summary(read_for_update(spark, table), *_PLACEMENT))
 
 
 def merge_corrected_files(
@@ -141,9 +145,10 @@ def merge_into_mart(sales: DataFrame, correction: Correction, mart: str) -> None
     append_new(before.unionByName(added.select(*_PLACEMENT)).distinct(), placements, _PLACEMENT)
 
     touched = spark.table(placements).join(files, "source_file").select(*PARTITION_COLUMNS)
-    others = in_partitions(sales, list_partitions(touched)).join(files, "source_file", "left_anti")
-    parts = monthly_product_mart(others).unionByName(added.drop("source_file"))
-    groups = materialize(parts.groupBy(*MONTHLY_GRAIN).agg(*sums(*SUMMARY)))
-    overwrite_partitions(groups, mart)
-    emptied = join_groups(touched, groups.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti")
-    drop_partitions(spark, mart, list_partitions(emptied))
+    for batch in partition_batches(touched):
+        others = in_partitions(sales, batch).join(files, "source_file", "left_anti")
+        parts = monthly_product_mart(others).unionByName(in_partitions(added, batch).drop("source_file"))
+        groups = materialize(parts.groupBy(*MONTHLY_GRAIN).agg(*sums(*SUMMARY)))
+        overwrite_partitions(groups, mart)
+        remaining = groups.select(*PARTITION_COLUMNS).distinct()
+        drop_partitions(join_groups(in_partitions(touched, batch), remaining, PARTITION_COLUMNS, "left_anti"), mart)

@@ -1,14 +1,18 @@
 """Loading only what changed in bronze since the last run.
 
-The ledger ``<table>_ledger`` is an append-only record of file versions; a file's latest entry counts. A file
-is entered as "loading" before silver is touched and as "loaded", "rejected" or "removed" afterwards, so
-whatever a stopped run left half done is done again. The ledger does not know of rows that other jobs remove.
+The ledger ``<table>_ledger`` has one row for every file ever seen: its size and time, fingerprint and header line,
+how the rules read it, and the run and kind of its last change. It is replaced in one step at the end of a run. Before
+a file's rows are touched, an entry ``pending`` is added for it, so whatever a stopped run left half done is done
+again. The ledger does not know of rows that other jobs remove.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelflake.functions.text import csv_headers
 from shelflake.operators.marts import sales_summary
 from shelflake.operators.normalize import STRICT, LoadRules, match_headers, rejected_headers, silver_rows
 from shelflake.plans.corrections import Correction, apply_indexed_correction
@@ -19,41 +23,48 @@ from shelflake.sources.catalog import create_partitioned_table, whole_table
 from shelflake.sources.csv import CsvFolder
 from shelflake.sources.files import fingerprints, list_files
 from shelflake.sources.storage import open_folder
-from shelflake.sources.tables import append_new, partitioned_append
+from shelflake.sources.tables import append_new, materialize_table, partitioned_append, read_for_update
+
+FILES_PER_BATCH = 100_000
 
-_LEDGER = "object_key string, entry long, state string, last_run int, stamp string, fingerprint string, rules string"
+_ENTRY = ("stamp", "fingerprint", "first_line", "reading", "last_run", "change")
+_LEDGER = """object_key string, stamp string, fingerprint string, first_line string, reading string, last_run int,
+    change string, pending boolean"""
 
 
-def _known_files(spark: SparkSession, table: str) -> DataFrame:
-    latest = F.expr("max_by(struct(state, last_run, stamp, fingerprint, rules), entry) AS known")
-    return spark.table(f"{table}_ledger").groupBy("object_key").agg(latest).where("known.state != 'removed'")
+def _with_reading(files: DataFrame, first_line: str, rules: LoadRules) -> DataFrame:
+    layouts = match_headers(files.withColumn("headers", csv_headers(first_line)), rules)
+    return layouts.select(*files.columns, rules.reading.alias("reading"))
 
 
-def _suspects(spark: SparkSession, bronze_root: str, table: str, rules: LoadRules, verify: bool) -> DataFrame:
-    """The files that are new, gone, due for a ``retry``, or differ from the ledger in size or modification time."""
-    listed = materialize(list_files(spark, bronze_root))
-    known = _known_files(spark, table)
-    if listed.isEmpty() and not known.isEmpty():
-        raise NoInputError(f"There are no files under {bronze_root}.")
-    retry = f"known.state = 'loading' OR known.state = 'rejected' AND known.rules != '{rules.header_version}'"
-    files = (
-        listed.selectExpr("object_key", "size_bytes", "concat(size_bytes, '@', modified_ns) AS stamp")
-        .join(known, "object_key", "full")
-        .withColumn("retry", F.expr(retry))
+def _compare(spark: SparkSession, bronze_root: str, ledger: str, rules: LoadRules, verify: bool) -> DataFrame:
+    """Every file listed or in the ledger, whose columns get the prefix ``old_``.
+
+    A file is ``stale`` if its rows may be wrong even for the same bytes, and ``suspect`` if it has to be opened.
+    """
+    entries = read_for_update(spark, ledger).withColumnsRenamed({name: f"old_{name}" for name in _ENTRY})
+    listed = list_files(spark, bronze_root).selectExpr("*", "concat(size_bytes, '@', modified_ns) AS stamp")
+    both = entries.unionByName(listed.drop("modified_ns"), allowMissingColumns=True)
+    files = both.groupBy("object_key").agg(*(F.max(name).alias(name) for name in both.columns[1:]))
+    return _with_reading(files, "old_first_line", rules).selectExpr(
+        "* EXCEPT (pending, reading)",
+        "ifnull(pending OR old_stamp IS NOT NULL AND reading != old_reading, false) AS stale",
+        f"stale OR stamp IS DISTINCT FROM old_stamp OR {verify} AND stamp IS NOT NULL AS suspect",
     )
-    return materialize(files if verify else files.where("retry OR stamp IS DISTINCT FROM known.stamp"))
 
 
-def _reload(changed: DataFrame, bronze_root: str, table: str, rules: LoadRules, run: int) -> DataFrame:
-    """Replace the rows of the changed files, and return the keys of those that were rejected."""
-    source = CsvFolder(changed.sparkSession, bronze_root, only=changed.where("stamp IS NOT NULL"))
-    layouts = match_headers(source.files, rules)
+def _reload(batch: DataFrame, bronze_root: str, table: str, rules: LoadRules) -> None:
+    """Replace the rows of a batch of files."""
+    source = CsvFolder(batch.sparkSession, bronze_root, batch.where("stamp IS NOT NULL AND reading != 'rejected'"))
+    rows = silver_rows(source, match_headers(source.files, rules), rules)
+    apply_indexed_correction(Correction(batch.selectExpr("object_key AS source_file"), rows), table)
+
+
+def _report(rejected: DataFrame, table: str, rules: LoadRules, run: int) -> None:
+    layouts = match_headers(rejected.withColumn("headers", csv_headers("first_line")), rules)
     rejections = rejected_headers(layouts).withColumn("run", F.lit(run))
-    append_new(rejections, f"{table}_ledger_rejections", ["source_file", "run"])
-    log_rejections(rejections, f"{table}_ledger_rejections")
-    replaced = changed.selectExpr("object_key AS source_file")
-    apply_indexed_correction(Correction(replaced, silver_rows(source, layouts, rules)), table)
-    return layouts.where("NOT accepted").select("object_key")
+    append_new(rejections, table, ["source_file", "run"])
+    log_rejections(rejections, table)
 
 
 def incremental_load(
@@ -64,41 +75,62 @@ def incremental_load(
     run: int | None = None,
     verify: bool = False,
 ) -> int:
-    """Make the table equal a full rebuild while parsing only new and changed files; returns their number.
+    """Make the table equal a full rebuild while parsing only the files that need it; returns their number.
 
-    Only files whose size or modification time moved are hashed, unless ``verify`` is set, and only those
-    whose bytes differ are loaded. An empty, rejected or removed file loses its rows. Rejections are added
-    to ``<table>_ledger_rejections``, and are tried again when the aliases change. ``run`` labels the run in
-    the ledger and defaults to the next number.
+    Only files whose size or modification time moved are hashed, unless ``verify`` is set. Those whose bytes differ
+    are loaded, as are those that ``rules`` read otherwise than the rules of their last load. An empty, rejected or
+    removed file loses its rows. Rejections are added to ``<table>_ledger_rejections``. ``run`` labels the run in the
+    ledger and defaults to the next number. If ``bronze_root`` is missing, the job fails and changes nothing.
     """
-    ledger = f"{table}_ledger"
+    folder, ledger = open_folder(spark, bronze_root), f"{table}_ledger"
+    if not folder.exists():
+        raise NoInputError(f"There is no folder {bronze_root}.")
     create_silver_table(spark, table, rules)
     create_partitioned_table(spark, ledger, StructType.fromDDL(_LEDGER))
-    suspects = _suspects(spark, bronze_root, table, rules, verify)
-    if suspects.isEmpty():
+    files = materialize(_compare(spark, bronze_root, ledger, rules, verify))
+    suspects, last_run = files.selectExpr("count_if(suspect)", "ifnull(max(old_last_run), 0)").first()
+    if not suspects:
         return 0
 
-    entry, last_run = spark.table(ledger).selectExpr("ifnull(max(entry), 0)", "ifnull(max(last_run), 0)").first()
     run = last_run + 1 if run is None else run
-    hashed = fingerprints(open_folder(spark, bronze_root), suspects.where("stamp IS NOT NULL"))
-    files = materialize(
-        suspects.join(hashed, "object_key", "left")
-        .withColumn("changed", F.expr("retry OR fingerprint IS DISTINCT FROM known.fingerprint"))
-        .selectExpr("*", f"if(changed, {run}, known.last_run) AS last_run", f"'{rules.header_version}' AS rules")
-    )
-    changed = files.where("changed")
-    rejected = files.select("object_key").limit(0)
-    if count := changed.count():
-        partitioned_append(changed.selectExpr("*", f"{entry + 1} AS entry", "'loading' AS state"), ledger)
-        rejected = _reload(changed, bronze_root, table, rules, run)
-    state = "CASE WHEN stamp IS NULL THEN 'removed' WHEN rejected THEN 'rejected' ELSE 'loaded' END AS state"
-    judged = files.join(rejected.withColumn("rejected", F.lit(True)), "object_key", "left")
-    partitioned_append(judged.selectExpr("*", f"{entry + 2} AS entry", state), ledger)
+    opened = _with_reading(fingerprints(folder, files.where("suspect")), "first_line", rules)
+    opened = materialize(opened.selectExpr("*", "fingerprint IS DISTINCT FROM old_fingerprint AS differs"))
+    due = opened.where("stale OR differs")
+    count, rejected = due.selectExpr("count(*)", "count_if(reading = 'rejected')").first()
+    if rejected:
+        _report(due.where("reading = 'rejected'"), f"{ledger}_rejections", rules, run)
+    if count:
+        blanks = (f"NULL AS {name}" for name in _ENTRY)
+        partitioned_append(due.selectExpr("object_key", *blanks, "true AS pending"), ledger)
+    batches = math.ceil(count / FILES_PER_BATCH)
+    for number in range(batches):
+        _reload(due.where(f"pmod(xxhash64(object_key), {batches}) = {number}"), bronze_root, table, rules)
+
+    change = "CASE WHEN stamp IS NULL THEN 'removed' WHEN old_stamp IS NULL THEN 'new' ELSE 'changed' END"
+    entries = opened.selectExpr(
+        "*", f"if(differs, {run}, old_last_run) AS last_run", f"if(differs, {change}, old_change) AS change"
+    ).select("object_key", *_ENTRY)
+    as_they_were = files.where("NOT suspect").select("object_key", *(f"old_{name}" for name in _ENTRY))
+    materialize_table(entries.union(as_they_were).withColumn("pending", F.lit(False)), ledger)
     return count
 
 
-def load_status(spark: SparkSession, table: str) -> DataFrame:
-    """Per file in the ledger: the last run that found it new or changed, and what the table holds of it."""
-    files = _known_files(spark, table).selectExpr("object_key AS source_file", "known.last_run")
-    stored = sales_summary(whole_table(spark, table), "source_file")
+def _with_stored_rows(files: DataFrame, table: str) -> DataFrame:
+    stored = sales_summary(whole_table(files.sparkSession, table), "source_file")
     return files.join(stored, "source_file", "left").fillna({"row_count": 0})
+
+
+def load_status(spark: SparkSession, table: str) -> DataFrame:
+    """Per file in bronze: the last run that found it new or changed, and what the table holds of it."""
+    files = spark.table(f"{table}_ledger").where("stamp IS NOT NULL")
+    return _with_stored_rows(files.selectExpr("object_key AS source_file", "last_run"), table)
+
+
+def run_changes(spark: SparkSession, table: str, run: int) -> DataFrame:
+    """What the latest run, which had this number, found: per file its ``change`` and what the table now holds of it.
+
+    The change is new, changed, removed or unchanged. Files removed in earlier runs are left out.
+    """
+    files = spark.table(f"{table}_ledger").where(f"stamp IS NOT NULL OR last_run = {run}")
+    found = files.selectExpr("object_key AS source_file", f"if(last_run = {run}, change, 'unchanged') AS change")
+    return _with_stored_rows(found, table)

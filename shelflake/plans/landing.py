@@ -1,7 +1,8 @@
 """From the landing folder to the bronze store.
 
 A delivery lies either directly in the landing folder, or in a subfolder ``<upload id>@<arrival time in epoch
-microseconds>``. The second form lets one name be delivered several times between two runs.
+microseconds>``. The second form lets one name be delivered several times between two runs. Either may in turn lie
+in a folder ``<yyyy-MM-dd>``, so that a long history is listed by many tasks.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,9 +13,12 @@ from shelflake.plans.reporting import name_rejections, report_rejections
 from shelflake.session import materialize
 from shelflake.sources.files import checksums, copy_files, for_each_file, list_files
 from shelflake.sources.storage import open_folder
+from shelflake.sources.tables import materialize_table, read_for_update
 
-_DELIVERY_PATH = r"\A(?:(-?\d+)@(-?\d+)/)?([^/]+)\z"
+_DELIVERY_PATH = r"\A(?:\d{4}-\d\d-\d\d/)?(?:(-?\d+)@(-?\d+)/)?([^/]+)\z"
 _LEAVES_ITS_FOLDER = r"(?<![^/])\.\.?(?![^/])"
+# What tells one version of a delivered file from another without reading it.
+VERSION = ["source_key", "size_bytes", "modified_ns"]
 
 
 def delivery_path() -> Column:
@@ -23,11 +27,13 @@ def delivery_path() -> Column:
 
 
 def read_deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The deliveries in the landing folder: source_key, upload_id, arrived_at and file_name."""
+    """The deliveries in the landing folder: their ``VERSION``, upload_id, arrived_at and file_name."""
     upload_id, arrival, name = (F.regexp_extract("object_key", _DELIVERY_PATH, group) for group in (1, 2, 3))
     arrived_at = F.timestamp_micros(F.coalesce(arrival.try_cast("long"), F.expr("modified_ns DIV 1000")))
     deliveries = list_files(spark, landing_dir, fan_out_levels=1).select(
         F.col("object_key").alias("source_key"),
+        "size_bytes",
+        "modified_ns",
         upload_id.try_cast("long").alias("upload_id"),
         arrived_at.alias("arrived_at"),
         name.alias("file_name"),
@@ -35,33 +41,35 @@ def read_deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
     return materialize(deliveries.where("file_name != ''"))
 
 
-def store_deliveries(deliveries: DataFrame, landing_dir: str, bronze_root: str, rejections_table: str) -> DataFrame:
+def store_deliveries(deliveries: DataFrame, landing_dir: str, bronze_root: str, record: str) -> DataFrame:
     """``land_bronze`` for deliveries that have been listed already."""
     spark = deliveries.sparkSession
     landing, bronze = open_folder(spark, landing_dir), open_folder(spark, bronze_root)
-    current = current_deliveries(deliveries, "source_key", "file_name")
+    current = current_deliveries(deliveries, *VERSION, "file_name")
     unsafe = F.col("object_key").rlike(_LEAVES_ITS_FOLDER)
     rejections = name_rejections(rejected_names(deliveries)).union(name_rejections(current.where(unsafe), "unsafe_key"))
-    report_rejections(rejections, rejections_table)
+    report_rejections(rejections, f"{record}_rejections")
 
     # Decided before any copy, because a retried task would find its own earlier work and call it "replaced".
-    moves = for_each_file(
-        current.where(~unsafe).select("source_key", "object_key", "upload_id"),
-        lambda source, key, upload: [(source, key, upload, "created" if bronze.size(key) is None else "replaced")],
-        "source_key string, object_key string, upload_id long, action string",
-    )
-    moves = materialize(moves)
-    copy_files(landing, bronze, moves)
-    return moves.drop("source_key")
-
-
-def land_bronze(spark: SparkSession, landing_dir: str, bronze_root: str, rejections_table: str) -> DataFrame:
+    winners = current.where(~unsafe).select("object_key", "upload_id", *VERSION)
+    schema = f"{winners.schema.toDDL()}, stored_bytes long"
+    winners = due = materialize(for_each_file(winners, lambda key, *rest: [(key, *rest, bronze.size(key))], schema))
+    if spark.catalog.tableExists(record):
+        landed = read_for_update(spark, record).withColumn("stored_bytes", F.col("size_bytes"))
+        due = winners.join(landed, landed.columns, "left_anti")
+    copy_files(landing, bronze, due)
+    materialize_table(winners.select(VERSION), record)
+    return winners.selectExpr("object_key", "upload_id", "if(stored_bytes IS NULL, 'created', 'replaced') AS action")
+
+
+def land_bronze(spark: SparkSession, landing_dir: str, bronze_root: str, record: str) -> DataFrame:
     """Store the latest delivery of each ``sender_month_year.csv`` unchanged as ``year/month/sender``.
 
-    An object is replaced in one step, so a stop leaves none half written. Other ``.csv`` names go to
-    ``rejections_table``. Returns object_key, upload_id and action (created or replaced) per stored file.
+    An object is replaced in one step, so a stop leaves none half written. The table ``record`` remembers what has
+    landed, and such a delivery is not read again unless its object is gone or has another size. Other ``.csv`` names
+    go to ``<record>_rejections``. Returns object_key, upload_id and action (created or replaced) per stored file.
     """
-    return store_deliveries(read_deliveries(spark, landing_dir), landing_dir, bronze_root, rejections_table)
+    return store_deliveries(read_deliveries(spark, landing_dir), landing_dir, bronze_root, record)
 
 
 def bronze_inventory(spark: SparkSession, bronze_root: str, landed: DataFrame) -> DataFrame:

@@ -1,34 +1,59 @@
-"""Repairs of a partitioned table that rewrite only the partitions in need of it."""
+"""Upkeep of a partitioned table: repairs that rewrite only the partitions in need of it, and changes of format."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.functions.keys import row_digest
+from shelflake.functions.text import quote_name
 from shelflake.joins import by_size, join_groups
-from shelflake.session import materialize, task_slots
-from shelflake.sources.catalog import is_transactional, partition_columns, whole_table
-from shelflake.sources.tables import WRITER, in_partitions, list_partitions, read_for_update, rewrite
+from shelflake.session import Staged, materialize, task_slots
+from shelflake.sources.catalog import is_transactional, partition_columns, successor, table_detail, whole_table
+from shelflake.sources.partitions import in_partitions, partition_batches
+from shelflake.sources.tables import CHANGED, WRITER, partitioned_append, publish, read_for_update, rewrite
 
 TARGET_FILE_BYTES = 128 << 20
 # A partition is worth rewriting once it has this many times the files that its size calls for.
 _FILE_SURPLUS = 1.25
 
 
+class RowsDifferError(RuntimeError):
+    """A copy of a table does not hold the same rows, as when its format cannot tell empty text from null."""
+
+
 def dedupe_silver(spark: SparkSession, table: str) -> DataFrame:
     """Keep one of each set of rows that are equal in every column, as reruns of an appending load leave them.
 
-    Repeats are found by digest, so whole rows are shuffled only in partitions that have some. Returns
-    the repaired table with ``copies``, how often each row stood in it before.
+    The rows are grouped once, and only partitions with repeats are published from the result. Returns the
+    repaired table with ``copies``, how often each row stood in it before.
     """
     stored = read_for_update(spark, table)
-    partition_by = partition_columns(spark, table)
-    digest = row_digest(*stored.columns).alias("digest")
-    repeats = materialize(stored.groupBy(*partition_by, digest).agg(F.expr("count(*) AS copies")).where("copies > 1"))
-    if affected := list_partitions(repeats.select(*partition_by)):
-        rewrite(in_partitions(stored, affected).distinct(), table)
-    repaired = whole_table(spark, table).select("*", digest)
-    counted = repaired.join(by_size(repeats.select("digest", "copies")), "digest", "left")
-    return counted.drop("digest").fillna({"copies": 1})
+    counted = stored.groupBy(*map(quote_name, stored.columns)).agg(F.expr("count(*) AS copies"))
+    staged = Staged(counted.withColumn(CHANGED, F.col("copies") > 1), "rewrite")
+    publish(staged, table)
+    return staged.rows.drop(CHANGED)
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    """The number of rows and the sums of their digests, which tell bags of rows apart without a shuffle."""
+    digests = rows.select(row_digest(*rows.columns).alias("digest")).select("digest.*")
+    return tuple(digests.selectExpr("count(*)", *(f"sum({half}::decimal(28))" for half in digests.columns)).first())
+
+
+def migrate_table_format(spark: SparkSession, table: str, provider: str) -> None:
+    """Move a table to another format, such as ``orc``, under the same name, columns and partitioning.
+
+    The name is switched only after the copy has been read back and found equal, repeats counted. If it is not, or
+    the format is not available, the job fails and the table stays as it was. A table in that format is left alone.
+    """
+    rows = read_for_update(spark, table)
+    if table_detail(spark, table, "Provider").lower() == provider.lower():
+        return
+    with successor(spark, table, rows.schema, partition_columns(spark, table), provider) as new:
+        partitioned_append(rows, new)
+        if _checksum(whole_table(spark, new)) != _checksum(rows):
+            raise RowsDifferError(f"{provider} does not give back the rows of {table} unchanged; see {new}.")
 
 
 def partition_files(spark: SparkSession, table: str) -> DataFrame:
@@ -38,6 +63,17 @@ def partition_files(spark: SparkSession, table: str) -> DataFrame:
     return files.groupBy(*partition_by).agg(F.expr("count(*) AS files"), F.expr("sum(file_size) AS bytes"))
 
 
+def _merge_files(crowded: DataFrame, table: str, batch: Sequence[Row], target_bytes: int) -> None:
+    """Rewrite a batch of partitions, each by as many tasks as ``crowded`` says that it ``wanted`` files."""
+    spark = crowded.sparkSession
+    partition_by = partition_columns(spark, table)
+    writers = max(task_slots(spark), crowded.selectExpr(f"ceil(sum(bytes) / {target_bytes})").first()[0])
+    rows = read_for_update(spark, table, batch).withColumn(WRITER, F.xxhash64(F.monotonically_increasing_id()))
+    writer = F.pmod(F.hash(*partition_by) + F.pmod(WRITER, "wanted"), F.lit(writers)).cast("int")
+    dealt = join_groups(rows, by_size(crowded.select(*partition_by, "wanted")), partition_by)
+    rewrite(dealt.withColumn(WRITER, writer).drop("wanted"), table)
+
+
 def compact_silver(spark: SparkSession, table: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Merge small data files towards ``target_bytes``; returns files_before and files_after per partition.
 
@@ -51,15 +87,10 @@ def compact_silver(spark: SparkSession, table: str, target_bytes: int = TARGET_F
     while True:
         wanted = after.withColumn("wanted", F.expr(f"ceil(bytes / {target_bytes})"))
         crowded = wanted.where(f"files > {_FILE_SURPLUS} * wanted")
-        partitions = list_partitions(crowded.select(*partition_by))
-        if not partitions:
+        if crowded.isEmpty():
             break
-        writers = max(task_slots(spark), crowded.selectExpr(f"ceil(sum(bytes) / {target_bytes})").first()[0])
-        origin = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        rows = in_partitions(spark.table(table).withColumn(WRITER, origin), partitions)
-        writer = F.pmod(F.hash(*partition_by) + F.pmod(WRITER, "wanted"), F.lit(writers)).cast("int")
-        dealt = join_groups(rows, by_size(crowded.select(*partition_by, "wanted")), partition_by)
-        rewrite(dealt.withColumn(WRITER, writer).drop("wanted"), table)
+        for batch in partition_batches(crowded.select(*partition_by)):
+            _merge_files(in_partitions(crowded, batch), table, batch, target_bytes)
         after = materialize(partition_files(spark, table))
     return join_groups(
         before.selectExpr(*partition_by, "files AS files_before"),

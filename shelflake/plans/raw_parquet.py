@@ -1,80 +1,80 @@
-"""Raw CSV files as Parquet, with their own headers as column names and every value as text.
+"""Raw CSV or JSON Lines files as Parquet, with their own headers as column names and every value as text.
 
 Files with the same headers in the same order form a layout. Each layout becomes one Parquet data set, the
-folder ``layout=<id>`` of a catalog table, and ``<table>_layouts`` lists their headers. A Spark write has a
-single schema and there can be thousands of layouts, so the tasks of one scan write the data sets with Arrow.
+folder ``layout=<id>`` of a catalog table, and ``<table>_layouts`` lists the headers of every layout seen so far.
+A Spark write has a single schema, so one scan stages all lines by layout and each is then written on its own.
+The table is replaced only when all of them are complete.
 """
 
-import json
-from collections.abc import Callable, Iterator
-from itertools import groupby, islice
+from collections import Counter
+from collections.abc import Sequence
+from functools import partial
+from itertools import islice
 
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelflake.functions.sales import row_count
 from shelflake.joins import by_size
-from shelflake.session import materialize, settings, tuned
-from shelflake.sources.catalog import create_partitioned_table, table_detail, table_scan
+from shelflake.plans.silver import filled, quarantine_broken_lines
+from shelflake.session import Staged, materialize, settings, side_by_side
+from shelflake.sources.catalog import successor, table_detail, table_scan
 from shelflake.sources.csv import CsvFolder, widest_header
 from shelflake.sources.files import batched_listing
-from shelflake.sources.storage import Folder, open_folder
-from shelflake.sources.tables import materialize_table, overwrite_table
+from shelflake.sources.jsonl import JsonFolder
+from shelflake.sources.tables import append_new
 
-_BATCHES_PER_ROW_GROUP = 25
-# A header that would not be a unique column name gets its position appended, as in Spark's CSV reader.
-_COLUMN_NAMES = """transform(headers, (header, i) -> if(
-    array_size(filter(headers || array('object_key', 'layout'), other -> lower(other) = lower(header))) > 1,
-    header || i,
-    header))"""
+_LAYOUTS_PER_BATCH = 1000
+_FIELD_ID = "parquet.field.id"
 
 
-def _layout_writer(folder: Folder) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task function that writes one file per layout from batches sorted by layout."""
+def _column_names(headers: Sequence[str]) -> list[str]:
+    """The headers, with their position appended, as in Spark's CSV reader, where they would not be unique names."""
+    names = list(headers)
+    while True:
+        uses = Counter(name.lower() for name in [*names, "object_key", "layout", ""])
+        if max(uses.values()) == 1:
+            return names
+        names = [f"{name}{position}" if uses[name.lower()] > 1 else name for position, name in enumerate(names)]
 
-    def runs(batches):
-        for batch in batches:
-            ends = pc.run_end_encode(batch["layout"]).run_ends.to_pylist()
-            yield from (batch[start:end] for start, end in zip([0, *ends], ends))
 
-    def columns(run, schema):
-        values = [pc.list_element(run["fields"], position) for position in range(len(schema) - 1)]
-        return pa.record_batch([run["object_key"], *values], schema=schema)
+def _write_layout(lines: DataFrame, location: str, layout: str, headers: Sequence[str]) -> None:
+    values = [F.col("object_key"), *(F.get("fields", position) for position in range(len(headers)))]
+    named = enumerate(zip(values, ["object_key", *_column_names(headers)]), 1)
+    columns = [value.alias(name, metadata={_FIELD_ID: number}) for number, (value, name) in named]
+    lines.where(F.col("layout") == layout).select(columns).write.parquet(f"{location}/layout={layout}")
 
-    def write(batches):
-        # The name is fixed per task, so a retried task replaces its own earlier file.
-        file_name = f"part-{TaskContext.get().partitionId():05d}.parquet"
-        for (layout, names), group in groupby(runs(batches), lambda run: (run["layout"][0], run["names"][0])):
-            fields = enumerate(["object_key", *json.loads(names.as_py())], 1)
-            schema = pa.schema(pa.field(name, pa.string(), metadata={"PARQUET:field_id": str(i)}) for i, name in fields)
-            with folder.create(f"layout={layout}/{file_name}") as file, pq.ParquetWriter(file, schema) as writer:
-                while row_group := [columns(run, schema) for run in islice(group, _BATCHES_PER_ROW_GROUP)]:
-                    writer.write_table(pa.Table.from_batches(row_group))
-            yield pa.record_batch({"written": [True]})
 
-    return write
+def _convert(source: CsvFolder | JsonFolder, table: str) -> None:
+    spark = source.files.sparkSession
+    files = source.files.where("headers IS NOT NULL").withColumn("layout", F.expr("md5(to_json(headers))"))
+    layouts = materialize(files.select("layout", "headers").distinct())
+    append_new(layouts, f"{table}_layouts", ["layout"])
+    with batched_listing(spark):
+        records = source.records(files, widest_header(source), "layout")
+        staged = Staged(records.hint("rebalance", "layout"), "lines", ["layout"])
+    with successor(spark, table, files.select("object_key", "layout").schema, ["layout"], "parquet") as new:
+        write = partial(_write_layout, staged.rows, table_detail(spark, new, "Location"))
+        remaining = layouts.toLocalIterator()
+        while batch := list(islice(remaining, _LAYOUTS_PER_BATCH)):
+            side_by_side(spark, [partial(write, *layout) for layout in batch])
+    staged.discard()
 
 
 def csv_to_parquet(spark: SparkSession, bronze_root: str, table: str) -> None:
-    """Replace the table's data sets with those of every file under ``bronze_root``, whatever its headers."""
-    source = CsvFolder(spark, bronze_root)
-    files = source.files.where("headers IS NOT NULL").withColumn("layout", F.expr("md5(to_json(headers))"))
-    layouts = materialize_table(files.select("layout", "headers").distinct(), f"{table}_layouts")
-    create_partitioned_table(spark, table, files.select("object_key", "layout").schema, ["layout"])
-    overwrite_table(files.limit(0), table)
+    """Replace the table's data sets with those of every CSV file under ``bronze_root``, whatever its headers."""
+    _convert(filled(CsvFolder(spark, bronze_root)), table)
+
+
+def json_to_parquet(spark: SparkSession, folder: str, table: str) -> None:
+    """The same for JSON Lines. A file's headers are the keys of its good lines, in order of their code points.
 
-    named = files.join(layouts.selectExpr("layout", f"to_json({_COLUMN_NAMES}) AS names"), "layout")
-    records = source.records(named, widest_header(source), "layout", "names").sortWithinPartitions("layout")
-    folder = open_folder(spark, table_detail(spark, table, "Location"))
-    with tuned(spark):
-        records.mapInArrow(_layout_writer(folder), "written boolean").count()
-    with settings(spark, {"spark.sql.hive.gatherFastStats": False}):
-        spark.catalog.recoverPartitions(table)
+    Lines that are not a JSON object go to ``<table>_quarantine``.
+    """
+    source = filled(JsonFolder(spark, folder))
+    _convert(source, table)
+    quarantine_broken_lines(source, table)
 
 
 def read_layout(spark: SparkSession, table: str, layout: str) -> DataFrame:
@@ -90,7 +90,7 @@ def describe_converted(spark: SparkSession, table: str) -> DataFrame:
     headers = table_scan(spark, f"{table}_layouts").selectExpr("layout", "posexplode(headers) AS (position, header)")
     values = [f"_{position}" for position in range((headers.selectExpr("max(position)").first()[0] or 0) + 1)]
     fields = enumerate(["object_key", *values], 1)
-    schema = StructType([StructField(name, StringType(), metadata={"parquet.field.id": i}) for i, name in fields])
+    schema = StructType([StructField(name, StringType(), metadata={_FIELD_ID: i}) for i, name in fields])
     with settings(spark, {"spark.sql.parquet.fieldId.read.enabled": True}), batched_listing(spark):
         rows = spark.read.schema(schema.add("layout", StringType())).parquet(table_detail(spark, table, "Location"))
         figures = ", ".join(f"struct(count({name}), coalesce(sum(length({name})), 0))" for name in values)
@@ -104,3 +104,12 @@ def describe_converted(spark: SparkSession, table: str) -> DataFrame:
         "figures[position].col1 AS filled_count",
         "figures[position].col2 AS total_chars",
     )
+
+
+def describe_converted_json(spark: SparkSession, table: str) -> DataFrame:
+    """``describe_converted`` without positions, which JSON keys do not have, and with each file's broken lines."""
+    quarantined = table_scan(spark, f"{table}_quarantine").withColumnRenamed("source_file", "object_key")
+    broken = quarantined.groupBy("object_key").agg(F.expr("sum(copies) AS broken"))
+    return describe_converted(spark, table).join(broken, "object_key", "left").selectExpr(
+        "object_key", "header", "row_count", "ifnull(broken, 0) AS broken_count", "filled_count", "total_chars"
+    )

@@ -1,26 +1,46 @@
 """Full loads of raw files into the silver table.
 
 Each load checks every header before it writes a row, and lists the files it rejects in ``<table>_rejections``.
+A load that fails leaves the table's rows as they were.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.operators.normalize import STRICT, LoadRules, Source, match_headers, rejected_headers, silver_rows
+from shelflake.operators.normalize import (
+    STRICT,
+    LoadRules,
+    Source,
+    fill_missing_columns,
+    match_headers,
+    rejected_headers,
+    silver_rows,
+)
 from shelflake.operators.quality import judge_lines
 from shelflake.plans.reporting import report_rejections
 from shelflake.schema import PARTITION_COLUMNS
-from shelflake.session import materialize
+from shelflake.session import Staged
 from shelflake.sources.catalog import add_missing_columns, create_partitioned_table
 from shelflake.sources.csv import CsvFolder
 from shelflake.sources.jsonl import JsonFolder
-from shelflake.sources.tables import materialize_table, overwrite_table, partitioned_append
+from shelflake.sources.tables import materialize_table, partitioned_append
+
+log = logging.getLogger(__name__)
 
 
 class NoInputError(RuntimeError):
     """A folder that should hold files holds none. More likely the path is wrong than that all sales are gone."""
 
 
+def filled(source: CsvFolder | JsonFolder) -> CsvFolder | JsonFolder:
+    """The source itself, if it has any file. A job that replaces its output asks this first."""
+    if source.files.isEmpty():
+        raise NoInputError(f"There are no files under {source.folder.uri}.")
+    return source
+
+
 def create_silver_table(spark: SparkSession, table: str, rules: LoadRules = STRICT) -> None:
     """Create the silver table, partitioned by chain, year and month, or add the columns that are new in ``rules``."""
     create_partitioned_table(spark, table, rules.schema, PARTITION_COLUMNS)
@@ -34,46 +54,52 @@ def check_headers(source: Source, table: str, rules: LoadRules) -> DataFrame:
     return layouts
 
 
-def _filled_bronze(spark: SparkSession, bronze_root: str) -> CsvFolder:
-    source = CsvFolder(spark, bronze_root)
-    if source.files.isEmpty():
-        raise NoInputError(f"There are no files under {bronze_root}.")
-    return source
+def quarantine_broken_lines(source: JsonFolder, table: str) -> None:
+    """Replace ``<table>_quarantine`` with the lines that are not a JSON object."""
+    broken = source.broken_lines.selectExpr("object_key AS source_file", "line", "'bad_json' AS outcome", "copies")
+    materialize_table(broken, f"{table}_quarantine")
 
 
 def refresh_silver(spark: SparkSession, bronze_root: str, table: str, rules: LoadRules = STRICT) -> None:
-    """Rebuild the table from every CSV file under ``bronze_root``, in one scan and one write."""
-    source = _filled_bronze(spark, bronze_root)
-    layouts = check_headers(source, table, rules)
-    create_silver_table(spark, table, rules)
-    overwrite_table(silver_rows(source, layouts, rules), table)
+    """Rebuild the table from every CSV file under ``bronze_root``, in one scan and one write.
+
+    A chain too long to name a partition fails the load, with its file named; ``quarantine_load`` sets it aside.
+    """
+    source = filled(CsvFolder(spark, bronze_root))
+    materialize_table(silver_rows(source, check_headers(source, table, rules), rules), table, PARTITION_COLUMNS)
 
 
-def append_silver(spark: SparkSession, bronze_root: str, table: str, rules: LoadRules = STRICT) -> None:
-    """Add the rows of every file to the table. Nothing is deleted, so a second run doubles them."""
+def append_silver(spark: SparkSession, bronze_root: str, table: str, rules: LoadRules = STRICT) -> list[str]:
+    """Add the rows of every file to the table. Nothing is deleted, so a second run doubles them.
+
+    An older, narrower table first gains the columns that an accepted file brings, and these are returned. Its rows
+    are not rewritten, and read as null there.
+    """
     source = CsvFolder(spark, bronze_root)
     layouts = check_headers(source, table, rules)
-    create_silver_table(spark, table, rules)
-    partitioned_append(silver_rows(source, layouts, rules), table)
+    create_partitioned_table(spark, table, rules.schema, PARTITION_COLUMNS)
+    brought = {name for (name,) in layouts.where("accepted").select(F.explode("columns")).distinct().collect()}
+    if added := add_missing_columns(spark, table, (field for field in rules.schema if field.name in brought)):
+        log.warning("%s has gained the columns %s.", table, ", ".join(added))
+    partitioned_append(fill_missing_columns(silver_rows(source, layouts, rules), spark.table(table).schema), table)
+    return added
 
 
 def quarantine_load(spark: SparkSession, bronze_root: str, table: str, rules: LoadRules = STRICT) -> None:
     """Rebuild the table from valid lines only; ``<table>_quarantine`` gets the others, with file and reason."""
-    source = _filled_bronze(spark, bronze_root)
+    source = filled(CsvFolder(spark, bronze_root))
     lines = judge_lines(source, check_headers(source, table, rules), rules)
     # Both tables are cut from one reading, so a line ends up in exactly one even if its file changes meanwhile.
-    lines = materialize(lines.withColumn("line", F.expr("if(outcome = 'loaded', NULL, line)")))
-    invalid = lines.where("outcome != 'loaded'").select("source_file", "line", "outcome")
+    staged = Staged(lines.withColumn("line", F.expr("if(outcome = 'loaded', NULL, line)")), "lines", ["outcome"])
+    invalid = staged.rows.where("outcome != 'loaded'").select("source_file", "line", "outcome")
     materialize_table(invalid.hint("rebalance"), f"{table}_quarantine")
-    create_silver_table(spark, table, rules)
-    overwrite_table(lines.where("outcome = 'loaded'"), table)
+    materialize_table(staged.rows.where("outcome = 'loaded'").drop("line", "outcome"), table, PARTITION_COLUMNS)
+    staged.discard()
 
 
 def load_json(spark: SparkSession, folder: str, table: str, rules: LoadRules = STRICT) -> None:
     """Rebuild the table from JSON Lines exports. Lines that are not a JSON object go to ``<table>_quarantine``."""
-    source = JsonFolder(spark, folder)
+    source = filled(JsonFolder(spark, folder))
     layouts = check_headers(source, table, rules)
-    broken = source.broken_lines.selectExpr("object_key AS source_file", "line", "'bad_json' AS outcome", "copies")
-    materialize_table(broken, f"{table}_quarantine")
-    create_silver_table(spark, table, rules)
-    overwrite_table(silver_rows(source, layouts, rules), table)
+    quarantine_broken_lines(source, table)
+    materialize_table(silver_rows(source, layouts, rules), table, PARTITION_COLUMNS)

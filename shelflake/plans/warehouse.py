@@ -1,20 +1,20 @@
-"""Tables derived from silver: staging and marts, the star, and the gold tables for the serving database.
+"""Tables derived from silver: staging and marts, cleaned sales, the star, and what the serving database gets.
 
 Every table is replaced from its source, so running a stopped job again completes it.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.functions.sales import sums
 from shelflake.functions.text import sql_literal
-from shelflake.operators import gold, marts, star
-from shelflake.schema import DEFAULT_CHAIN
-from shelflake.session import materialize
-from shelflake.sources.catalog import table_scan
-from shelflake.sources.jdbc import Database, jdbc_replace, jdbc_scan
+from shelflake.operators import conform, gold, marts, star
+from shelflake.schema import DEFAULT_CHAIN, PARTITION_COLUMNS
+from shelflake.session import materialize, materialize_step
+from shelflake.sources.catalog import listed, table_scan
+from shelflake.sources.jdbc import Database, jdbc_rename, jdbc_replace, jdbc_scan, jdbc_scan_by_hash
 from shelflake.sources.tables import materialize_table, materialize_tables
 
 STAGING, PRODUCT_MART, STORE_MART = "stg_sales", "mart_1", "mart_2"
@@ -25,6 +25,12 @@ GOLD_TABLES = {
     "chain_comparison": gold.chain_comparison,
 }
 
+_STAR_KEYS = {
+    **{dimension.table: [dimension.key] for dimension in star.DIMENSIONS},
+    FACT: [dimension.key for dimension in star.DIMENSIONS],
+}
+_UNPUBLISHED = "_unpublished"
+
 
 class BrokenStarError(RuntimeError):
     """The stored star has a repeated dimension key, or a fact key without a dimension row."""
@@ -50,6 +56,20 @@ def refresh_marts(
     return {STAGING: staged, **materialize_tables(spark, namespace, built)}
 
 
+def stored_marts(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
+    """The three tables as the last ``refresh_marts`` left them, or nothing if it has never run to its end."""
+    names = {name: f"{namespace}.{name}" for name in (STAGING, PRODUCT_MART, STORE_MART)}
+    if not all(map(spark.catalog.tableExists, names.values())):
+        return {}
+    return {name: table_scan(spark, full_name) for name, full_name in names.items()}
+
+
+def conform_sales(spark: SparkSession, source_table: str, products_table: str, target_table: str) -> DataFrame:
+    """Replace the cleaned sales table, partitioned like silver, and return it as stored. Silver is only read."""
+    cleaned = conform.conform_sales(table_scan(spark, source_table), table_scan(spark, products_table))
+    return listed(materialize_table(cleaned, target_table, PARTITION_COLUMNS))
+
+
 def build_star_schema(spark: SparkSession, source_table: str, namespace: str) -> DataFrame:
     """Replace the fact and its four dimensions, then check them as ``check_star`` does and return its report."""
     store_star(table_scan(spark, source_table), namespace)
@@ -62,25 +82,32 @@ def store_star(sales: DataFrame, namespace: str) -> None:
     materialize_tables(sales.sparkSession, namespace, {FACT: star.fact_sales(sales), **dimensions})
 
 
-def read_star(spark: SparkSession, namespace: str) -> DataFrame:
-    """The stored fact with the attributes of all four dimensions."""
+def summarise_star(spark: SparkSession, namespace: str, by: Sequence[str]) -> DataFrame:
+    """Rows, units and revenue per combination of dimension attributes, answered from the stored star."""
     dimensions = {dimension: spark.table(f"{namespace}.{dimension.table}") for dimension in star.DIMENSIONS}
-    return star.star_join(spark.table(f"{namespace}.{FACT}"), dimensions)
+    return star.star_summary(spark.table(f"{namespace}.{FACT}"), dimensions, by)
+
+
+def _stored_star(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
+    return {name: spark.table(f"{namespace}.{name}") for name in _STAR_KEYS}
 
 
 def check_star(spark: SparkSession, namespace: str) -> DataFrame:
-    """Raise unless dimension keys are unique and cover the fact; else return each table's rows and revenue.
+    """Raise unless dimension keys are unique and cover the fact; else return each table's rows and revenue."""
+    return _check_keys(_stored_star(spark, namespace))
+
+
+def _check_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A dimension's revenue is that of the fact rows matched to it.
 
-    A dimension's revenue is that of the fact rows matched to it. They are matched by grouping rather than
-    joining, so a hot key is summed up before the shuffle.
+    They are matched by grouping rather than joining, so a hot key is summed up before the shuffle.
     """
-    fact = spark.table(f"{namespace}.{FACT}")
+    fact = tables[FACT]
 
     def check(dimension: star.Dimension) -> DataFrame:
-        members = spark.table(f"{namespace}.{dimension.table}").selectExpr(dimension.key, "1", "NULL")
         return (
             fact.selectExpr(dimension.key, "0 AS members", "sales_rub")
-            .union(members)
+            .union(tables[dimension.table].selectExpr(dimension.key, "1", "NULL"))
             .groupBy(dimension.key)
             .agg(*sums("members", "sales_rub"))
             .selectExpr(
@@ -93,10 +120,44 @@ def check_star(spark: SparkSession, namespace: str) -> DataFrame:
 
     report = materialize(reduce(DataFrame.union, map(check, star.DIMENSIONS)))
     if broken := dict(report.where("bad_keys > 0").select("table_name", "bad_keys").collect()):
-        raise BrokenStarError(f"Repeated or missing keys in {namespace}: {broken}")
+        raise BrokenStarError(f"Repeated or missing keys: {broken}")
     return table_totals({FACT: fact}, "sales_rub").union(report.drop("bad_keys"))
 
 
+def _cell_counts(name: str, table: DataFrame) -> DataFrame:
+    nulls = " + ".join(f"int({column} IS NULL)" for column in table.columns)
+    texts = [column for column, kind in table.dtypes if kind == "string" and column not in _STAR_KEYS[name]]
+    characters = " + ".join(["0L", *(f"ifnull(length({column}), 0)" for column in texts)])
+    return table.selectExpr(
+        f"'{name}' AS table_name",
+        f"ifnull(sum({nulls}), 0) AS null_count",
+        f"ifnull(sum({characters}), 0) AS total_chars",
+    )
+
+
+def publish_star(spark: SparkSession, source_table: str, namespace: str, database: Database) -> DataFrame:
+    """Rebuild the star in the lake and replace it in the serving database.
+
+    All five tables are written there under other names, read back and checked before the first takes the place of
+    its earlier version. Returns per published table its rows, null cells, characters of text and revenue.
+    """
+
+    def read_back(suffix: str) -> dict[str, DataFrame]:
+        return {name: jdbc_scan_by_hash(spark, database, name + suffix, keys[0]) for name, keys in _STAR_KEYS.items()}
+
+    store_star(table_scan(spark, source_table), namespace)
+    for name, rows in _stored_star(spark, namespace).items():
+        key_types = ", ".join(f"{key} VARCHAR(32)" for key in _STAR_KEYS[name])
+        jdbc_replace(rows, database, name + _UNPUBLISHED, column_types=key_types)
+    _check_keys(read_back(_UNPUBLISHED))
+    jdbc_rename(spark, database, {name + _UNPUBLISHED: name for name in _STAR_KEYS})
+
+    published = {name: materialize_step(rows) for name, rows in read_back("").items()}
+    cells = reduce(DataFrame.union, (_cell_counts(name, rows) for name, rows in published.items()))
+    report = _check_keys(published).join(cells, "table_name")
+    return report.select("table_name", "row_count", "null_count", "total_chars", "total_sales_rub")
+
+
 def publish_gold(spark: SparkSession, source_table: str, namespace: str, database: Database) -> dict[str, DataFrame]:
     """Rebuild the gold tables in the lake and replace them in the serving database; returns them as read back.
 

@@ -8,7 +8,7 @@ from shelflake.functions.keys import is_csv_name
 from shelflake.operators.normalize import STRICT, LoadRules
 from shelflake.plans.landing import read_deliveries, store_deliveries
 from shelflake.plans.silver import refresh_silver
-from shelflake.plans.warehouse import refresh_marts
+from shelflake.plans.warehouse import refresh_marts, stored_marts
 from shelflake.schema import DEFAULT_CHAIN
 
 log = logging.getLogger(__name__)
@@ -24,14 +24,14 @@ def weekly_refresh(
 ) -> dict[str, DataFrame]:
     """Land the deliveries, rebuild ``<namespace>.sales`` from all of bronze, and rebuild the chain's marts.
 
-    Returns the staging table and the marts by name, or nothing, with nothing changed, if no ``.csv`` file
-    has landed. A stage that fails stops the later ones. Each replaces its output from the stage before, so
-    the way to recover from any stop is to run again.
+    Returns the staging table and the marts by name. If no ``.csv`` file has landed, nothing is changed and these
+    are the ones already stored, if any. A stage that fails stops the later ones. Each replaces its output from the
+    stage before, so the way to recover from any stop is to run again.
     """
     deliveries = read_deliveries(spark, landing_dir)
     if deliveries.where(is_csv_name("file_name")).isEmpty():
         log.warning("No .csv file has landed in %s; nothing was changed.", landing_dir)
-        return {}
-    store_deliveries(deliveries, landing_dir, bronze_root, f"{namespace}.landing_rejections")
+        return stored_marts(spark, namespace)
+    store_deliveries(deliveries, landing_dir, bronze_root, f"{namespace}.landing")
     refresh_silver(spark, bronze_root, f"{namespace}.sales", rules)
     return refresh_marts(spark, f"{namespace}.sales", namespace, chain)

@@ -27,7 +27,7 @@ def land_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """File the deliveries over the bronze objects, and list the store as it is afterwards."""
     snapshot = Snapshot(spark, data_dir)
     bronze = snapshot.restore_files()
-    landed = jobs.land_bronze(spark, snapshot.restore_landing(), bronze, snapshot.name("landing_rejections"))
+    landed = jobs.land_bronze(spark, snapshot.restore_landing(), bronze, snapshot.name("landing"))
     return jobs.bronze_inventory(spark, bronze, landed)
 
 

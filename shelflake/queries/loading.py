@@ -9,8 +9,18 @@ from shelflake.operators.normalize import union_layouts
 from shelflake.plans import corrections, incremental, landing, maintenance, raw_parquet, silver, weekly
 from shelflake.plans.warehouse import PRODUCT_MART, STORE_MART
 from shelflake.queries.snapshot import Snapshot
-from shelflake.queries.sql_parts import BAD_NUMBER, LANDED, SUMMARY, TOTALS, loaded_csv, parsed_csv, typed_rows
+from shelflake.queries.sql_parts import (
+    BAD_NUMBER,
+    LANDED,
+    PARSED_JSON,
+    SUMMARY,
+    TOTALS,
+    loaded_csv,
+    parsed_csv,
+    typed_rows,
+)
 from shelflake.schema import PARTITION_COLUMNS, SILVER_SCHEMA
+from shelflake.sources.catalog import table_detail
 
 
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,16 +111,7 @@ def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JSON_SCAN_SQL = f"""
-WITH lines AS (
-    SELECT object_key, row_number() OVER () AS n, if(json_valid(text), text, NULL) AS line
-    FROM (SELECT object_key, unnest(string_split(ltrim(content, chr(65279)), chr(10))) AS text FROM json_exports)),
-objects AS MATERIALIZED (FROM lines WHERE json_type(line) = 'OBJECT'),
-headers AS (SELECT DISTINCT object_key, unnest(json_keys(line)) AS header FROM objects),
-cells AS (
-    SELECT object_key, n, header, nullif(json_extract_string(line, '/' || header), '') AS value
-    FROM objects LEFT JOIN headers USING (object_key)),
-{typed_rows()}
-SELECT * FROM loaded"""
+WITH {PARSED_JSON}, headers AS (FROM json_headers), cells AS (FROM json_cells), {typed_rows()} SELECT * FROM loaded"""
 
 
 def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,12 +128,27 @@ SELECT object_key, position, header, count(*) AS row_count, count(value) AS fill
 FROM cells GROUP BY ALL"""
 
 
+def json_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the JSON Lines exports to Parquet under their own keys, and describe what was written."""
+    snapshot = Snapshot(spark, data_dir)
+    raw_parquet.json_to_parquet(spark, snapshot.restore_files("json_exports"), snapshot.name("raw"))
+    return raw_parquet.describe_converted_json(spark, snapshot.name("raw"))
+
+
+JSON_TO_PARQUET_SQL = f"""
+WITH {PARSED_JSON},
+sizes AS (SELECT object_key, count(*) AS size FROM json_lines GROUP BY ALL)
+SELECT object_key, header, count(*) AS row_count, size - count(*) AS broken_count, count(value) AS filled_count,
+    coalesce(sum(length(value)), 0)::BIGINT AS total_chars
+FROM json_cells JOIN sizes USING (object_key) WHERE header IS NOT NULL GROUP BY object_key, header, size"""
+
+
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three incremental runs: on bronze as it is, after the deliveries have landed, and with nothing new."""
     snapshot = Snapshot(spark, data_dir)
     bronze, table, rules = snapshot.restore_files(), snapshot.name("sales"), snapshot.rules()
     incremental.incremental_load(spark, bronze, table, rules, run=1)
-    landing.land_bronze(spark, snapshot.restore_landing(), bronze, snapshot.name("landing_rejections"))
+    landing.land_bronze(spark, snapshot.restore_landing(), bronze, snapshot.name("landing"))
     for run in (2, 3):
         incremental.incremental_load(spark, bronze, table, rules, run=run)
     return incremental.load_status(spark, table)
@@ -184,3 +200,15 @@ def dedupe_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DEDUPE_SILVER_SQL = """
 SELECT * REPLACE (nullif(retail_chain, '') AS retail_chain), count(*) AS copies FROM silver_sales GROUP BY ALL"""
+
+
+def migrate_table_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a stored copy of silver from Parquet to ORC; returns it with the format that the catalog then reports."""
+    snapshot = Snapshot(spark, data_dir)
+    table = snapshot.restore_silver()
+    maintenance.migrate_table_format(spark, table, "orc")
+    return snapshot.stored("sales").withColumn("table_format", F.lit(table_detail(spark, table, "Provider").lower()))
+
+
+MIGRATE_TABLE_FORMAT_SQL = """
+SELECT * REPLACE (nullif(retail_chain, '') AS retail_chain), 'orc' AS table_format FROM silver_sales"""

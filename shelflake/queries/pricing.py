@@ -55,3 +55,28 @@ FROM centred GROUP BY ALL HAVING count(*) >= 30 AND sum(x * x) > 0.01"""
 def chain_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chain's price level relative to the default chain."""
     return price_levels.chain_price_levels(Snapshot(spark, data_dir).sales)
+
+
+def promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units that each product sold in its discounted months, against its ordinary months in the same outlets."""
+    return pricing.promotion_uplift(Snapshot(spark, data_dir).sales)
+
+
+PROMOTION_UPLIFT_SQL = """
+WITH months AS (
+    SELECT retail_chain, trade_point, uni_product_name, year, sum(sales_units) AS units, sum(sales_rub) AS rub
+    FROM silver_sales
+    WHERE retail_chain || trade_point || uni_product_name || year || month IS NOT NULL
+        AND sales_units > 0 AND sales_rub > 0
+    GROUP BY retail_chain, trade_point, uni_product_name, year, month),
+series AS (
+    SELECT retail_chain, trade_point, uni_product_name, year, median(rub / units) AS regular
+    FROM months GROUP BY ALL HAVING count(*) >= 4),
+judged AS (SELECT *, round(rub / units / regular, 6) < 0.9 AS promoted FROM months NATURAL JOIN series),
+ordinary AS (
+    SELECT retail_chain, trade_point, uni_product_name, year, avg(units) AS baseline
+    FROM judged WHERE NOT promoted GROUP BY ALL)
+SELECT retail_chain, uni_product_name, year, count(*) AS promoted_months, sum(units) AS promoted_units,
+    sum(rub) AS promoted_rub, sum(units * regular) AS at_regular_price_rub, sum(baseline) AS baseline_units,
+    promoted_units / baseline_units AS uplift_ratio
+FROM judged NATURAL JOIN ordinary WHERE promoted GROUP BY retail_chain, uni_product_name, year"""

@@ -5,6 +5,7 @@ A snapshot is a folder of Parquet tables:
 - ``silver_sales``: the silver table;
 - ``bronze_objects`` and ``json_exports``: raw files as object_key, modified_at and content;
 - ``landing_files``: deliveries as upload_id, file_name, arrived_at and content;
+- ``bronze_deletions``: requests to delete a bronze object, as deletion_id, object_key and deleted_at;
 - ``header_aliases``: accepted headers as header and column_name;
 - ``product_catalog`` and ``store_directory``: the serving database's lists.
 

@@ -23,9 +23,24 @@ winners AS (
     QUALIFY row_number() OVER (PARTITION BY delivery_key ORDER BY arrived_at DESC, upload_id DESC) = 1)"""
 
 LANDED = f"""{DELIVERIES},
+storable AS (FROM winners WHERE NOT list_has_any(string_split(object_key, '/'), ['.', '..'])),
 landed AS (
     SELECT object_key, coalesce(w.content, b.content) AS content, b.content AS old_content, upload_id
-    FROM winners w FULL JOIN bronze_objects b USING (object_key))"""
+    FROM storable w FULL JOIN bronze_objects b USING (object_key))"""
+
+# Defines json_lines (``line`` is null if it is not JSON), json_objects, json_headers and json_cells.
+# Numbers are quoted to keep their written form.
+PARSED_JSON = r"""
+json_lines AS MATERIALIZED (
+    SELECT object_key, row_number() OVER () AS n,
+        if(json_valid(text), regexp_replace(text, '([^\\]": *)(-?\d[\d.eE+-]*)', '\1"\2"', 'g'), NULL) AS line
+    FROM (SELECT object_key, unnest(string_split(ltrim(content, chr(65279)), chr(10))) AS text FROM json_exports)
+    WHERE trim(text, ' ' || chr(13)) != ''),
+json_objects AS MATERIALIZED (FROM json_lines WHERE json_type(line) = 'OBJECT'),
+json_headers AS (SELECT DISTINCT object_key, unnest(json_keys(line)) AS header FROM json_objects),
+json_cells AS (
+    SELECT object_key, n, header, nullif(json_extract_string(line, '/' || header), '') AS value
+    FROM json_objects LEFT JOIN json_headers USING (object_key))"""
 
 
 def key_year(key: str) -> str:

@@ -1,17 +1,28 @@
 """Creating, reading and inspecting catalog tables. Names may be qualified: ``catalog.namespace.table``."""
 
 import json
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from shelflake.functions.text import quote_name, sql_literal
+from shelflake.session import settings
 from shelflake.sources.files import batched_listing
 
 # Spark moves partition columns to the end of a table; this property remembers the declared order.
 _COLUMN_ORDER = "shelflake.column_order"
+# Properties that this library or the catalog keeps about one stored table, and that its successor must not get.
+_OWN_PROPERTY = re.compile(r"shelflake\.|transient_|current-snapshot-id\Z|format\Z")
 _TRANSACTIONAL_PROVIDERS = ("iceberg", "delta")
+# What a table and its successor have after their name during a handover.
+_OLD, _NEW = "__shelflake_old", "__shelflake_new"
+
+
+def _within_catalog(name: str) -> str:
+    return ".".join(name.split(".")[-2:])
 
 
 def _column_list(fields: Iterable[StructField]) -> str:
@@ -24,25 +35,85 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name}{place}")
 
 
+def format_setting(catalog: str) -> str:
+    """The session setting that names the format of a catalog's new tables."""
+    return f"spark.shelflake.format.{catalog}"
+
+
+def default_provider(spark: SparkSession, name: str) -> str:
+    """The format that a new table of this name gets: that set for its catalog, else Parquet."""
+    first, *others = name.split(".")
+    return spark.conf.get(format_setting(first if len(others) > 1 else spark.catalog.currentCatalog()), "parquet")
+
+
 def create_partitioned_table(
-    spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+    provider: str | None = None,
+    properties: Mapping[str, str] | None = None,
 ) -> None:
-    """Create a Parquet table and its namespace unless they exist. An existing table is never altered."""
+    """Create a table in the format ``provider``, and its namespace, unless they exist. It never alters a table."""
     if "." in name:
         create_namespace(spark, name.rpartition(".")[0])
+    finish_swap(spark, name)
     partitions = f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})" if partition_by else ""
-    order = sql_literal(json.dumps(schema.names))
+    stored = {**(properties or {}), _COLUMN_ORDER: json.dumps(schema.names)}
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(schema)}) USING parquet {partitions} "
-        f"TBLPROPERTIES ('{_COLUMN_ORDER}' = {order})"
+        f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(schema)}) "
+        f"USING {quote_name(provider or default_provider(spark, name))} {partitions} "
+        f"TBLPROPERTIES ({', '.join(f'{sql_literal(key)} = {sql_literal(value)}' for key, value in stored.items())})"
     )
 
 
-def add_missing_columns(spark: SparkSession, name: str, schema: StructType) -> None:
-    """Give a table those columns of ``schema`` that it lacks. They are null in its existing rows."""
+@contextmanager
+def successor(
+    spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str] = (), provider: str | None = None
+) -> Iterator[str]:
+    """Give a block an empty table to fill and check, which takes over ``name`` if the block ends well.
+
+    Until then the old table stays as it is and can be read, and it is dropped only once the name points to the new
+    one. That inherits its properties and, unless ``provider`` is given, its format.
+    """
+    finish_swap(spark, name)
+    new, inherited = name + _NEW, {}
+    if exists := spark.catalog.tableExists(name):
+        provider = provider or table_detail(spark, name, "Provider")
+        inherited = {key: value for key, value in table_properties(spark, name).items() if not _OWN_PROPERTY.match(key)}
+    spark.sql(f"DROP TABLE IF EXISTS {new}")
+    create_partitioned_table(spark, new, schema, partition_by, provider, inherited)
+    yield new
+    if exists:
+        spark.sql(f"ALTER TABLE {name} RENAME TO {_within_catalog(name + _OLD)}")
+    else:
+        create_partitioned_table(spark, name + _OLD, schema, provider=provider)
+    finish_swap(spark, name)
+
+
+def finish_swap(spark: SparkSession, name: str) -> None:
+    """Complete the handover to a ``successor`` if one has begun. It begins only when the new table is whole."""
+    if not spark.catalog.tableExists(name + _OLD):
+        return
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name + _NEW} RENAME TO {_within_catalog(name)}")
+    sync_partitions(spark, name)
+    spark.sql(f"DROP TABLE {name + _OLD}")
+
+
+def sync_partitions(spark: SparkSession, name: str) -> None:
+    """Make the catalog list exactly the partition folders of a table in a plain file format."""
+    if partition_columns(spark, name) and not is_transactional(spark, name):
+        with settings(spark, {"spark.sql.hive.gatherFastStats": False}):
+            spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+
+
+def add_missing_columns(spark: SparkSession, name: str, fields: Iterable[StructField]) -> list[str]:
+    """Give a table those of the columns that it lacks, and name them. No row is rewritten; old rows read as null."""
     stored = spark.table(name).columns
-    if missing := [field for field in schema if field.name not in stored]:
+    if missing := [field for field in fields if field.name not in stored]:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(missing)})")
+    return [field.name for field in missing]
 
 
 def register_parquet(spark: SparkSession, name: str, path: str) -> None:

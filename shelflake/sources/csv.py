@@ -67,33 +67,44 @@ class CsvSource(ABC):
 
 
 class CsvFolder(CsvSource):
-    """The CSV files under a folder, with or without an extension; or just the part ``only`` of its listing."""
+    """The CSV files under a folder, with or without an extension.
 
-    def __init__(self, spark: SparkSession, root: str, only: DataFrame | None = None):
+    ``batch`` narrows them to some that have been opened already: object_key and first_line. Its keys are collected,
+    so a caller with many files takes them a bounded batch at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, batch: DataFrame | None = None):
         self.folder = folder = open_folder(spark, root)
-        heads = for_each_file(
-            (list_files(spark, root) if only is None else only).select("object_key", "size_bytes"),
-            lambda key, size: [(key, size, folder.first_line(key))],
-            "object_key string, size_bytes long, line string",
-        )
-        self.files = materialize(heads.withColumn("headers", csv_headers("line")).drop("line"))
+        headers = csv_headers("first_line").alias("headers")
+        if batch is None:
+            heads = for_each_file(
+                list_files(spark, root).select("object_key"),
+                lambda key: [(key, folder.first_line(key))],
+                "object_key string, first_line string",
+            )
+            self.files, self._keys = materialize(heads.select("object_key", headers)), None
+        else:
+            self.files = batch.select("object_key", headers)
+            self._keys = [key for (key,) in batch.select("object_key").collect()]
 
     def lines(self, files: DataFrame, *carry: str) -> DataFrame:
         # With nothing to split on, the CSV reader is a text reader that knows to skip the header.
         options = {"header": True, "sep": "\n", "quote": ""}
-        wanted = files.select("object_key", "size_bytes", *carry)
-        return scan_files(self.folder, wanted, "csv", "line string", options).select("object_key", *carry, "line")
+        wanted = files.select("object_key", *carry)
+        scanned = scan_files(self.folder, wanted, "csv", "line string", options, keys=self._keys)
+        return scanned.select("object_key", *carry, "line")
 
     def records(self, files: DataFrame, width: int, *carry: str) -> DataFrame:
         # One more column is declared than used. That makes the reader pick fields by position instead of
         # handling each shorter or longer line as a malformed record.
         parsed = scan_files(
             self.folder,
-            files.select("object_key", "size_bytes", *carry),
+            files.select("object_key", *carry),
             "csv",
             _text_schema(width + 1),
             {"header": True, **_DIALECT},
             lambda lines: _parse(lines, width + 1).drop("line"),
+            self._keys,
         )
         return _gather(parsed, width).select("object_key", *carry, "fields")
 

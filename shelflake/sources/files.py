@@ -2,7 +2,7 @@
 
 import hashlib
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager
 from itertools import islice
 
@@ -17,8 +17,6 @@ from shelflake.joins import by_size
 from shelflake.session import materialize, settings, task_slots
 from shelflake.sources.storage import Folder, open_folder
 
-# The most files that are handed to Spark's own reader, which keeps them all listed in one process.
-NAMED_FILES_LIMIT = 20_000
 FINGERPRINT_BLOCK_BYTES = 256 << 20
 
 # Spark's readers skip names that start with "_" or ".", and Hadoop cannot open a name with a colon.
@@ -48,21 +46,13 @@ def list_files(spark: SparkSession, root: str, fan_out_levels: int = 2) -> DataF
     """Every file under ``root`` at any depth, empty ones included: object_key, size_bytes, modified_ns.
 
     The first ``fan_out_levels`` of folders (year and month in bronze) are dealt out to tasks, which
-    list everything below them, so no single process holds the whole listing.
+    list everything below them and pass it on in batches, so no single process holds the whole listing.
     """
     folder = open_folder(spark, root)
     schema = "object_key string, size_bytes long, modified_ns long"
 
     def expand(recursive: bool):
-        def visit(key, size, modified):
-            if size is not None:
-                yield key, size, modified
-                return
-            for child, entry in folder.entries(key, recursive):
-                if entry.is_file or not recursive:
-                    yield child, entry.size, entry.mtime_ns
-
-        return visit
+        return lambda key, size, modified: folder.entries(key, recursive) if size is None else [(key, size, modified)]
 
     # Spark takes a frame made this way to be of unknown size, so it never broadcasts a listing unmeasured.
     start = spark.createDataFrame(spark.sparkContext.parallelize([("", None, None)], 1), schema)
@@ -90,30 +80,29 @@ def scan_files(
     schema: str,
     options: dict[str, object],
     from_lines: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    keys: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read ``files``, given by object_key and size_bytes; each row also gets its file's other columns.
+    """The rows of ``files``, each with its file's object_key and other columns.
 
-    The largest files, which in most folders is all of them, go through one splittable scan, so a huge one
-    is shared between tasks. Any others are by then a tiny share of the data each, and are fetched by tasks
-    straight from the listing. That needs no join and no list of them anywhere, so their number has no
-    limit. ``from_lines`` gives their lines the ``schema``.
+    Spark's own reader scans the whole folder, or just the batch of ``keys``, and shares a huge file between tasks.
+    Only files whose names it passes over are fetched apart, and ``from_lines`` gives their lines the ``schema``.
     """
     spark = files.sparkSession
-    files = materialize(files)
-    hidden = F.col("object_key").rlike(_HIDDEN_FROM_SPARK)
-    place = F.struct(hidden, -F.col("size_bytes"), F.col("object_key").alias("col3"))
-    first = [row.place for row in files.select(place.alias("place")).orderBy("place").take(NAMED_FILES_LIMIT + 1)]
-    named = [(size, key) for is_hidden, size, key in first[:NAMED_FILES_LIMIT] if not is_hidden]
-    is_named = place <= F.struct(F.lit(False), *map(F.lit, named[-1])) if named else F.lit(False)
-
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder.uri}/{key}") for _, key in named]
+    files = materialize(files.withColumn("_hidden", F.col("object_key").rlike(_HIDDEN_FROM_SPARK)))
+    if keys is None:
+        paths = [folder.uri] if folder.exists() else []
+    else:
+        paths = [f"{folder.uri}/{key}" for key in keys if not re.search(_HIDDEN_FROM_SPARK, key)]
     with batched_listing(spark):
-        scan = spark.read.load(paths, file_format, schema, recursiveFileLookup=True, **options)
+        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+        scan = spark.read.load(literal_paths, file_format, schema, recursiveFileLookup=True, **options)
     key = f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {len(folder.uri) + 2})"
-    rows = scan.selectExpr(f"{key} AS object_key", "*").join(by_size(files.where(is_named)), "object_key")
-    if len(named) == len(first):
+    keyed = scan.where("NOT contains(_metadata.file_name, ':')").selectExpr(f"{key} AS object_key", "*")
+    rows = keyed.join(by_size(files.where("NOT _hidden").drop("_hidden")), "object_key")
+    hidden = files.where("_hidden").drop("_hidden")
+    if hidden.coalesce(1).isEmpty():
         return rows
-    return rows.unionByName(from_lines(_fetch_lines(folder, files.where(~is_named), bool(options.get("header")))))
+    return rows.unionByName(from_lines(_fetch_lines(folder, hidden, bool(options.get("header")))))
 
 
 def _fetch_lines(folder: Folder, files: DataFrame, skip_header: bool) -> DataFrame:
@@ -142,52 +131,66 @@ def checksums(folder: Folder, files: DataFrame) -> DataFrame:
 
 
 def fingerprints(folder: Folder, files: DataFrame, block_bytes: int = FINGERPRINT_BLOCK_BYTES) -> DataFrame:
-    """object_key and a fingerprint of the bytes. Blocks are hashed apart, so a huge file is shared."""
+    """Add a ``fingerprint`` of the bytes and the ``first_line`` to files with object_key and size_bytes.
+
+    Blocks are hashed apart, so a huge file is shared between tasks. A file without a size gets nulls.
+    """
 
-    def visit(key, start):
+    def visit(start, key, *others):
+        if start is None:
+            yield start, key, *others, None, None
+            return
         digest = hashlib.sha256()
         for chunk in folder.chunks(key, start, block_bytes):
             digest.update(chunk)
-        yield key, start, digest.hexdigest()
+        yield start, key, *others, digest.hexdigest(), None if start else folder.first_line(key)
 
-    starts = files.selectExpr("object_key", f"explode(sequence(0L, greatest(size_bytes - 1, 0L), {block_bytes}L))")
-    blocks = for_each_file(starts, visit, "object_key string, start long, digest string")
+    every_block = f"explode_outer(sequence(0L, size_bytes - sign(size_bytes)::long, {block_bytes}L)) AS start"
+    starts = files.selectExpr(every_block, "object_key", "* EXCEPT (object_key)")
+    blocks = for_each_file(starts, visit, f"{starts.schema.toDDL()}, digest string, line string")
     in_order = "sort_array(collect_list(struct(start, digest))).digest"
-    return blocks.groupBy("object_key").agg(F.expr(f"sha2(array_join({in_order}, ''), 256) AS fingerprint"))
+    return blocks.groupBy(files.columns).agg(
+        F.expr(f"if(size_bytes IS NULL, NULL, sha2(array_join({in_order}, ''), 256)) AS fingerprint"),
+        F.expr("max(line) AS first_line"),
+    )
 
 
 def fingerprinted_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root``: object_key, modified_at, size_bytes and fingerprint."""
-    files = materialize(list_files(spark, root))
-    described = files.selectExpr("object_key", "timestamp_micros(modified_ns DIV 1000) AS modified_at", "size_bytes")
-    return described.join(fingerprints(open_folder(spark, root), files), "object_key")
+    return fingerprints(open_folder(spark, root), list_files(spark, root)).selectExpr(
+        "object_key", "timestamp_micros(modified_ns DIV 1000) AS modified_at", "size_bytes", "fingerprint"
+    )
+
+
+def _visit_all(files: DataFrame, act: Callable[..., None]) -> None:
+    for_each_file(files, lambda *row: act(*row) or (), "done boolean").write.save(format="noop", mode="append")
 
 
-def copy_files(source: Folder, target: Folder, moves: DataFrame) -> int:
-    """Copy each ``source_key`` to its ``object_key`` byte for byte, and count the files written.
+def copy_files(source: Folder, target: Folder, moves: DataFrame) -> None:
+    """Copy each ``source_key`` to its ``object_key`` byte for byte.
 
     A target that already holds the same bytes is left alone, so that it does not look changed.
     """
 
-    def visit(source_key, key):
+    def copy(source_key, key):
         same_size = source.size(source_key) == target.size(key)
         if same_size and all(new == old for new, old in zip(source.chunks(source_key), target.chunks(key))):
             return
         with target.create(key) as file:
             for chunk in source.chunks(source_key):
                 file.write(chunk)
-        yield (key,)
 
-    return for_each_file(moves.select("source_key", "object_key"), visit, "object_key string").count()
+    target.filesystem.create_dir(target.path)
+    _visit_all(moves.select("source_key", "object_key"), copy)
 
 
-def write_files(objects: DataFrame, root: str) -> int:
-    """Store each row's ``content`` as a file under its ``object_key``, and count the files written."""
+def write_files(objects: DataFrame, root: str) -> None:
+    """Store each row's ``content`` as a file under its ``object_key``. The folder is made even without rows."""
     folder = open_folder(objects.sparkSession, root)
+    folder.filesystem.create_dir(folder.path)
 
-    def visit(key, content):
+    def write(key, content):
         with folder.create(key) as file:
             file.write(content)
-        yield (key,)
 
-    return for_each_file(objects.selectExpr("object_key", "binary(content)"), visit, "object_key string").count()
+    _visit_all(objects.selectExpr("object_key", "binary(content)"), write)

@@ -2,9 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelflake.functions.text import quote_name
+
 _JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
 
@@ -48,14 +51,27 @@ def jdbc_scan(spark: SparkSession, database: Database, table: str, split_by: str
     return read(dbtable=table)
 
 
-def jdbc_replace(rows: DataFrame, database: Database, table: str, attempts: int = 3) -> None:
-    """Replace a table of the database with ``rows``.
+def jdbc_scan_by_hash(spark: SparkSession, database: Database, table: str, key: str) -> DataFrame:
+    """Read a table in parallel ranges of ``key``, a column of lower-case hexadecimal hashes. No row is left out."""
+    column, parts = database.name_quote + key + database.name_quote, min(database.connections, 256)
+    borders = [f"'{256 * part // parts:02x}'" for part in range(parts)]
+    ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(borders)]
+    rest = f"{column} >= {borders[-1]} OR {column} < {borders[0]} OR {column} IS NULL"
+    return spark.read.jdbc(database.url, table, predicates=[*ranges, rest], properties=database.jdbc_options())
+
+
+def jdbc_replace(
+    rows: DataFrame, database: Database, table: str, attempts: int = 3, column_types: str | None = None
+) -> None:
+    """Replace a table of the database with ``rows``. ``column_types`` overrides the types of some columns.
 
     Each task commits on its own, so one that is lost just after committing is run again and doubles
     its rows. The table is therefore counted afterwards, and written anew if the count is off.
     """
     expected = rows.count()
     writer = rows.write.format("jdbc").options(**database.jdbc_options(), numPartitions=database.connections)
+    if column_types:
+        writer = writer.option("createTableColumnTypes", column_types)
     for _ in range(attempts):
         writer.save(mode="overwrite", dbtable=table)
         (stored,) = jdbc_scan(rows.sparkSession, database, f"(SELECT COUNT(*) AS n FROM {table}) counted").first()
@@ -64,6 +80,19 @@ def jdbc_replace(rows: DataFrame, database: Database, table: str, attempts: int
     raise RuntimeError(f"{table} does not hold the {expected} rows that were written to it")
 
 
+def jdbc_rename(spark: SparkSession, database: Database, names: Mapping[str, str]) -> None:
+    """Give tables of the database new names, in place of any tables that have those. Spark knows the SQL dialect."""
+    # A catalog cannot be detached again, so it goes into a session of its own.
+    session = spark.newSession()
+    attach_database(session, "served", database)
+    # The catalog quotes names, so they have to be given in the case that the database has folded them to.
+    stored = {row.tableName for row in session.sql("SHOW TABLES IN served").collect()}
+    for pair in names.items():
+        old, new = (quote_name(name if pair[0] in stored else name.upper()) for name in pair)
+        session.sql(f"DROP TABLE IF EXISTS served.{new}")
+        session.sql(f"ALTER TABLE served.{old} RENAME TO {new}")
+
+
 def attach_database(spark: SparkSession, catalog: str, database: Database) -> None:
     """Make the database's tables queryable as ``catalog.schema.table``, next to those of the lake."""
     spark.conf.set(f"spark.sql.catalog.{catalog}", _JDBC_CATALOG)

@@ -1,5 +1,10 @@
 """Session settings for a transactional table catalog on an S3-compatible object store."""
 
+from shelflake.sources.catalog import format_setting
+
+# The setting that names the catalog in which the lake's tables are kept.
+LAKE_CATALOG = "spark.shelflake.catalog"
+
 
 def lakehouse_catalog(
     name: str,
@@ -10,13 +15,15 @@ def lakehouse_catalog(
 ) -> dict[str, str]:
     """Settings that add the Iceberg REST catalog at ``uri`` to a new session under ``name``.
 
-    Jobs then use it when given a table name like ``<name>.silver.sales``, and read bronze from
-    ``s3a://`` folders. ``endpoint`` points both at a self-hosted store. Credentials come from the
-    standard AWS provider chain and are never put into settings. The Iceberg runtime and ``hadoop-aws``
-    must be on the class path.
+    Jobs then use it when given a table name like ``<name>.silver.sales``, create their tables there as
+    Iceberg tables, and read bronze from ``s3a://`` folders. ``endpoint`` points both at a self-hosted store.
+    Credentials come from the standard AWS provider chain and are never put into settings. The Iceberg runtime
+    and ``hadoop-aws`` must be on the class path.
     """
     catalog = f"spark.sql.catalog.{name}"
     values = {
+        LAKE_CATALOG: name,
+        format_setting(name): "iceberg",
         "spark.sql.extensions": "org.apache.iceberg.spark.extensions.IcebergSparkSessionExtensions",
         catalog: "org.apache.iceberg.spark.SparkCatalog",
         f"{catalog}.type": "rest",

@@ -1,13 +1,14 @@
 """Access to single files from inside Spark tasks, on local disk, HDFS or an object store."""
 
 import io
+import os
 import posixpath
 import re
 import sys
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import TextIO
+from typing import NamedTuple, TextIO
 from urllib.parse import quote
 
 from pyarrow import NativeFile, fs
@@ -28,6 +29,14 @@ def _next_line(text: TextIO) -> str | None:
     return next((line.removesuffix("\n") for line in text if line.strip(_BLANK)), None)
 
 
+class Entry(NamedTuple):
+    """A file, or a folder if it has no size."""
+
+    key: str
+    size: int | None
+    modified_ns: int | None
+
+
 class Folder:
     """A folder whose files are addressed by key, their path below it."""
 
@@ -42,12 +51,32 @@ class Folder:
             raise ValueError(f"{key!r} is not a path below {self.uri}")
         return f"{self.path}/{key}"
 
-    def entries(self, key: str, recursive: bool) -> Iterator[tuple[str, fs.FileInfo]]:
-        """The files and folders under a key; the empty key is the folder itself."""
-        selector = fs.FileSelector(self.locate(key) if key else self.path, allow_not_found=True, recursive=recursive)
-        for entry in self.filesystem.get_file_info(selector):
-            if not _NOT_DATA.fullmatch(entry.base_name):
-                yield entry.path[len(self.path) + 1 :], entry
+    def exists(self) -> bool:
+        """Whether the folder itself is there."""
+        return self.filesystem.get_file_info(self.path).type == fs.FileType.Directory
+
+    def entries(self, key: str, recursive: bool) -> Iterator[Entry]:
+        """What lies under a key; the empty key is the folder itself. A ``recursive`` listing has files only."""
+        for entry in self._children(key):
+            if _NOT_DATA.fullmatch(posixpath.basename(entry.key)):
+                continue
+            if recursive and entry.size is None:
+                yield from self.entries(entry.key, recursive)
+            else:
+                yield entry
+
+    def _children(self, key: str) -> Iterator[Entry]:
+        """A mounted folder is read a page at a time. Other stores hand over one folder's entries at once."""
+        path = self.locate(key) if key else self.path
+        if not isinstance(self.filesystem, fs.LocalFileSystem):
+            found = self.filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        elif os.path.exists(path):
+            found = (self.filesystem.get_file_info(child.path) for child in os.scandir(path))
+        else:
+            found = ()
+        for info in found:
+            if info.type in (fs.FileType.File, fs.FileType.Directory):
+                yield Entry(info.path[len(self.path) + 1 :], info.size, info.mtime_ns)
 
     def size(self, key: str) -> int | None:
         """The size of a file, or None if there is none."""

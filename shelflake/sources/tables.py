@@ -1,8 +1,8 @@
-"""Writing catalog tables so that a stopped job can simply be run again.
+"""Writing catalog tables so that a job that fails or is stopped loses no row and can simply be run again.
 
-Writing plain Parquet is not atomic. So before a step that could leave a table in between two states, a note
-is put into the table's properties, and every writer first acts on the notes it finds: see ``recover``. A
-table takes one writer at a time.
+Writing plain Parquet is not atomic. So a table that holds rows is replaced by filling a ``successor``, and before a
+step that could leave some partitions in between two states, a note is put into the table's properties. Every writer
+first acts on the notes it finds: see ``recover``. A table takes one writer at a time.
 """
 
 import secrets
@@ -11,29 +11,32 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from shelflake.functions.keys import stable_key
 from shelflake.functions.text import quote_name, sql_literal
-from shelflake.joins import join_groups
-from shelflake.session import materialize, scratch_path, settings, side_by_side, tuned
+from shelflake.joins import join_groups, lookup
+from shelflake.session import Staged, in_own_session, materialize, settings, side_by_side, tuned
 from shelflake.sources.catalog import (
     create_namespace,
     create_partitioned_table,
+    finish_swap,
     is_transactional,
     listed,
     partition_columns,
+    successor,
+    sync_partitions,
     table_properties,
     table_scan,
     whole_table,
 )
-from shelflake.sources.storage import open_folder
+from shelflake.sources.partitions import checked, in_partitions, partition_batches
 
 # An optional column that names the task, from 0, to write each row. A task writes one file per partition.
 WRITER = "_writer"
+# An optional column of a rewrite. A partition in which it is true of no row is left as it is.
+CHANGED = "_changed"
 
 _PENDING_REWRITE = "shelflake.pending_rewrite"
 _PENDING_APPEND = "shelflake.pending_append"
 _UNTOUCHED = "shelflake.untouched"
-_PARTITIONS_PER_STATEMENT = 200
 
 
 def _put_note(spark: SparkSession, name: str, note: str, value: str) -> None:
@@ -50,6 +53,12 @@ def mark_untouched(spark: SparkSession, name: str) -> None:
     _put_note(spark, name, _UNTOUCHED, "true")
 
 
+def mark_touched(spark: SparkSession, name: str) -> None:
+    """Remove that mark ahead of a change, after completing any write that was stopped."""
+    recover(spark, name)
+    _clear_notes(spark, name)
+
+
 def is_untouched(spark: SparkSession, name: str) -> bool:
     """Whether the table still has that mark, so that what was derived from it then is still true."""
     recover(spark, name)
@@ -60,21 +69,26 @@ def _insert(rows: DataFrame, name: str, overwrite: str | None = None) -> None:
     """Write by column name. ``overwrite`` is "static" for the table or "dynamic" for the rows' partitions."""
     spark = rows.sparkSession
     partition_by = partition_columns(spark, name)
+    rows = checked(rows, partition_by)
     if WRITER in rows.columns:
         rows = rows.repartitionById(rows.selectExpr(f"max({WRITER}) + 1").first()[0], WRITER)
     elif partition_by:
         # One writer per small partition, several for a hot one.
         rows = rows.hint("rebalance", *partition_by)
+    rows = rows.selectExpr(*map(quote_name, spark.table(name).columns))
     # Under the usual attempt id, this write would also commit the task output that a killed job left behind.
     values = {"mapreduce.job.application.attempt.id": secrets.randbits(30)}
     if partition_by:
-        values |= {
-            "spark.sql.sources.partitionOverwriteMode": overwrite or "static",
-            # Small partitions cost per file, not per byte, so they must not all be handed to one task.
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        }
+        # Small partitions cost per file, not per byte, so they must not all be handed to one task.
+        values["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1k"
     with tuned(spark), settings(spark, values):
-        rows.selectExpr(*map(quote_name, spark.table(name).columns)).write.insertInto(name, overwrite is not None)
+        if overwrite and partition_by:
+            # Spark takes this from the session alone, and under another thread's value it would clear the whole table.
+            with in_own_session(rows, {"spark.sql.sources.partitionOverwriteMode": overwrite}) as isolated:
+                isolated.write.insertInto(name, overwrite=True)
+            spark.catalog.refreshTable(name)
+        else:
+            rows.write.insertInto(name, overwrite is not None)
 
 
 def recover(spark: SparkSession, name: str) -> None:
@@ -83,12 +97,12 @@ def recover(spark: SparkSession, name: str) -> None:
     A rewrite is published again from its staged rows. After an append, partitions that got files but never
     reached the catalog are registered, so that a job which replaces those rows can find them.
     """
+    finish_swap(spark, name)
     notes = table_properties(spark, name)
     if _PENDING_REWRITE in notes:
-        _insert(spark.read.parquet(notes[_PENDING_REWRITE]), name, "dynamic")
-    if _PENDING_APPEND in notes and partition_columns(spark, name) and not is_transactional(spark, name):
-        spark.catalog.recoverPartitions(name)
-    if _PENDING_REWRITE in notes or _PENDING_APPEND in notes:
+        _publish(spark.read.parquet(notes[_PENDING_REWRITE]), name)
+    if _PENDING_APPEND in notes:
+        sync_partitions(spark, name)
         _clear_notes(spark, name)
 
 
@@ -101,36 +115,38 @@ def partitioned_append(rows: DataFrame, name: str) -> None:
     _clear_notes(spark, name)
 
 
-def overwrite_table(rows: DataFrame, name: str) -> None:
-    """Replace all rows of an existing table."""
-    _clear_notes(rows.sparkSession, name)
-    _insert(rows, name, "static")
-
-
 def overwrite_partitions(rows: DataFrame, name: str) -> None:
     """Replace the partitions that ``rows`` fall into, and no others."""
-    recover(rows.sparkSession, name)
-    _clear_notes(rows.sparkSession, name)
+    mark_touched(rows.sparkSession, name)
     _insert(rows, name, "dynamic")
 
 
 def truncate_table(spark: SparkSession, name: str) -> None:
     """Remove every row and keep the table."""
-    recover(spark, name)
-    _clear_notes(spark, name)
+    mark_touched(spark, name)
     spark.sql(f"TRUNCATE TABLE {name}")
 
 
+def _has_shape(spark: SparkSession, name: str, rows: DataFrame, partition_by: Sequence[str]) -> bool:
+    return dict(spark.table(name).dtypes) == dict(rows.dtypes) and partition_columns(spark, name) == list(partition_by)
+
+
 def materialize_table(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make the table hold exactly ``rows``, whatever it held before, and return it as stored."""
+    """Make the table hold exactly ``rows``, and return it as stored.
+
+    The old rows stay until the new ones are complete, so ``rows`` may be computed from the table itself.
+    """
     spark = rows.sparkSession
-    if spark.catalog.tableExists(name):
+    finish_swap(spark, name)
+    if not spark.catalog.tableExists(name):
+        create_partitioned_table(spark, name, rows.schema, partition_by)
+        _insert(rows, name)
+    elif is_transactional(spark, name) and _has_shape(spark, name, rows, partition_by):
         _clear_notes(spark, name)
-        same_columns = dict(spark.table(name).dtypes) == dict(rows.dtypes)
-        if not same_columns or partition_columns(spark, name) != list(partition_by):
-            spark.sql(f"DROP TABLE {name}")
-    create_partitioned_table(spark, name, rows.schema, partition_by)
-    _insert(rows, name, "static")
+        _insert(rows, name, "static")
+    else:
+        with successor(spark, name, rows.schema, partition_by) as new:
+            _insert(rows, new)
     return spark.table(name).selectExpr(*map(quote_name, rows.columns))
 
 
@@ -141,87 +157,63 @@ def materialize_tables(spark: SparkSession, namespace: str, tables: Mapping[str,
     return dict(zip(tables, side_by_side(spark, writes)))
 
 
-def read_for_update(spark: SparkSession, name: str, partitions: Sequence[Row] | None = None) -> DataFrame:
-    """The current rows of a table or of some partitions, after completing a write that was stopped halfway."""
+def read_for_update(spark: SparkSession, name: str, batch: Sequence[Row] | None = None) -> DataFrame:
+    """The current rows of a table or of a batch of its partitions, after completing a write that was stopped."""
     recover(spark, name)
     spark.catalog.refreshTable(name)
-    if partitions is None:
-        return whole_table(spark, name)
-    return listed(in_partitions(table_scan(spark, name), partitions))
+    return whole_table(spark, name) if batch is None else listed(in_partitions(table_scan(spark, name), batch))
 
 
-def rewrite(rows: DataFrame, name: str) -> None:
-    """Replace the partitions that ``rows`` fall into, where ``rows`` come from ``read_for_update``.
+def _publish(rows: DataFrame, name: str) -> None:
+    spark = rows.sparkSession
+    if CHANGED in rows.columns and (partition_by := partition_columns(spark, name)):
+        changed = lookup(rows.where(CHANGED).select(*partition_by).distinct())
+        rows = join_groups(rows, changed, partition_by, "left_semi")
+    _insert(rows, name, "dynamic")
+    _clear_notes(spark, name)
+
+
+def publish(staged: Staged, name: str) -> None:
+    """Replace the partitions that staged rows fall into. An unpartitioned table is replaced whole.
 
-    The rows are first written to the shared scratch folder and their place is noted on the table. If
-    the job stops while partitions are being swapped, the next writer finds the note and finishes. An
-    unpartitioned table is replaced whole.
+    Their place is noted on the table first. If the job stops while partitions are being swapped, the next writer
+    finds the note and finishes.
     """
-    spark = rows.sparkSession
-    if is_transactional(spark, name):
+    _put_note(staged.rows.sparkSession, name, _PENDING_REWRITE, staged.path)
+    _publish(staged.rows, name)
+
+
+def rewrite(rows: DataFrame, name: str) -> None:
+    """Replace the partitions that ``rows`` fall into, where ``rows`` come from ``read_for_update``."""
+    if is_transactional(rows.sparkSession, name):
         overwrite_partitions(rows, name)
         return
-    staged = open_folder(spark, scratch_path(spark, "rewrite"))
-    with tuned(spark):
-        rows.write.parquet(staged.uri)
-    _put_note(spark, name, _PENDING_REWRITE, staged.uri)
-    recover(spark, name)
-    staged.filesystem.delete_dir(staged.path)
+    staged = Staged(rows, "rewrite")
+    publish(staged, name)
+    staged.discard()
 
 
 def append_new(rows: DataFrame, name: str, keys: Sequence[str]) -> None:
     """Append the rows whose keys the table lacks, creating it if need be. A repeat adds nothing."""
     spark = rows.sparkSession
-    create_partitioned_table(spark, name, rows.schema)
-    unseen = join_groups(rows, read_for_update(spark, name).select(*keys), keys, "left_anti")
-    _clear_notes(spark, name)
-    _insert(unseen, name)
+    finish_swap(spark, name)
+    if spark.catalog.tableExists(name):
+        rows = join_groups(rows, read_for_update(spark, name).select(*keys), keys, "left_anti")
+        _clear_notes(spark, name)
+    else:
+        create_partitioned_table(spark, name, rows.schema)
+    _insert(rows, name)
 
 
 def upsert_rows(rows: DataFrame, name: str, keys: Sequence[str]) -> None:
     """Insert rows, replacing those with the same keys. A key must always fall into the same partition."""
-    spark = rows.sparkSession
-    rows = materialize(rows)
-    partition_by = partition_columns(spark, name)
-    stored = read_for_update(spark, name, list_partitions(rows.select(*partition_by)) if partition_by else None)
-    rewrite(join_groups(stored, rows.select(*keys), keys, "left_anti").unionByName(rows), name)
-
 
-def list_partitions(partitions: DataFrame) -> list[Row]:
-    """Fetch distinct partition values for ``in_partitions`` and ``drop_partitions``.
+    def merge(new: DataFrame, stored: DataFrame) -> None:
+        rewrite(join_groups(stored, new.select(*keys), keys, "left_anti").unionByName(new), name)
 
-    There are at most as many as the catalog already holds for the table.
-    """
-    return partitions.distinct().withColumn("_partition", stable_key(*partitions.columns)).collect()
-
-
-def _values(partition: Row) -> dict[str, object]:
-    return {column: value for column, value in partition.asDict().items() if column != "_partition"}
-
-
-def in_partitions(table: DataFrame, partitions: Sequence[Row]) -> DataFrame:
-    """The rows of the listed partitions. The filters are literal, so no other partition is read."""
-    if not partitions:
-        return table.limit(0)
-    columns = list(_values(partitions[0]))
-    for column in columns:
-        values = {partition[column] for partition in partitions}
-        or_null = f" OR {quote_name(column)} IS NULL" if None in values else ""
-        table = table.where(f"{quote_name(column)} IN ({', '.join(map(sql_literal, values))}){or_null}")
-    keys = ", ".join(sql_literal(partition["_partition"]) for partition in partitions)
-    return table.withColumn("_partition", stable_key(*columns)).where(f"_partition IN ({keys})").drop("_partition")
-
-
-def drop_partitions(spark: SparkSession, name: str, partitions: Sequence[Row]) -> None:
-    """Remove whole partitions from a table."""
-    for start in range(0, len(partitions), _PARTITIONS_PER_STATEMENT):
-        specs = [
-            [(quote_name(column), sql_literal(value)) for column, value in _values(partition).items()]
-            for partition in partitions[start : start + _PARTITIONS_PER_STATEMENT]
-        ]
-        if is_transactional(spark, name):
-            matches = [" AND ".join(map(" <=> ".join, spec)) for spec in specs]
-            spark.sql(f"DELETE FROM {name} WHERE {' OR '.join(matches)}")
-        else:
-            listed = [f"PARTITION ({', '.join(map(' = '.join, spec))})" for spec in specs]
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(listed)}")
+    spark, rows = rows.sparkSession, materialize(rows)
+    if partition_by := partition_columns(spark, name):
+        for batch in partition_batches(rows.select(*partition_by)):
+            merge(in_partitions(rows, batch), read_for_update(spark, name, batch))
+    else:
+        merge(rows, read_for_update(spark, name))

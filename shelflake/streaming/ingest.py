@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelflake.joins import by_size
 from shelflake.operators.landing import ARRIVAL_ORDER, current_deliveries, rejected_names
 from shelflake.operators.normalize import STRICT, LoadRules, match_headers, silver_rows
 from shelflake.plans.corrections import Correction, apply_indexed_correction
 from shelflake.plans.reporting import log_rejections, name_rejections
 from shelflake.plans.silver import create_silver_table
-from shelflake.session import materialize
+from shelflake.session import Staged, materialize
 from shelflake.sources.catalog import create_partitioned_table
 from shelflake.sources.csv import CsvContents
 from shelflake.sources.tables import append_new, read_for_update
@@ -24,23 +25,25 @@ def load_deliveries(deliveries: DataFrame, table: str, rules: LoadRules = STRICT
     ``<table>_deliveries`` remembers those, so an older one that is read late is skipped. It is written last,
     so a batch that was stopped is loaded again in full, replacing whatever rows it had left.
     """
-    versions = f"{table}_deliveries"
-    order = F.struct(*ARRIVAL_ORDER)
+    versions, order = f"{table}_deliveries", F.struct(*ARRIVAL_ORDER)
+    batch = Staged(deliveries.where("content IS NOT NULL").withColumn("row", F.monotonically_increasing_id()))
     loaded = read_for_update(deliveries.sparkSession, versions).groupBy("object_key").agg(F.max(order).alias("loaded"))
-    candidates = current_deliveries(deliveries, "file_name", "content").join(loaded, "object_key", "left")
-    newer = materialize(candidates.where(F.isnull("loaded") | (order > F.col("loaded"))).drop("loaded"))
-    source = CsvContents(newer)
+    # The winners are chosen without their content, which only they then fetch.
+    candidates = current_deliveries(batch.rows, "row").join(loaded, "object_key", "left")
+    newer = materialize(candidates.where(F.isnull("loaded") | (order > F.col("loaded"))))
+    source = CsvContents(batch.rows.join(by_size(newer.select("row", "object_key")), "row"))
     layouts = match_headers(source.files, rules)
 
     bad_headers = layouts.selectExpr("upload_id", "file_name", "inline_outer(problems)").where("reason IS NOT NULL")
-    rejections = materialize(name_rejections(rejected_names(deliveries)).union(bad_headers).hint("rebalance"))
+    rejections = materialize(name_rejections(rejected_names(batch.rows)).union(bad_headers).hint("rebalance"))
     append_new(rejections, f"{versions}_rejections", rejections.columns)
     log_rejections(rejections, f"{versions}_rejections")
 
     if not newer.isEmpty():
-        replaced = materialize(newer.selectExpr("object_key AS source_file"))
+        replaced = newer.selectExpr("object_key AS source_file")
         apply_indexed_correction(Correction(replaced, silver_rows(source, layouts, rules)), table)
         append_new(newer.select("object_key", *ARRIVAL_ORDER), versions, ["object_key", *ARRIVAL_ORDER])
+    batch.discard()
 
 
 def ingest_on_arrival(

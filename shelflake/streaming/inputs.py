@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from shelflake.session import settings
+from shelflake.session import scratch_path, settings
 from shelflake.sources.storage import open_folder
 
 DELIVERY_SCHEMA = "upload_id long, file_name string, arrived_at timestamp, content string"
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def parquet_stream(
@@ -27,30 +26,6 @@ def parquet_stream(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
-def folder_deliveries(spark: SparkSession, landing_dir: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files that appear in a landing folder, as deliveries.
-
-    Spark reads each path once, so a name that is delivered again must come in a subfolder of its own, as
-    described in ``shelflake.plans.landing``. Spark passes over files of zero bytes and names that start
-    with "_" or ".". A file has to fit in a row; load larger ones from bronze.
-    """
-    files = spark.readStream.load(
-        str(landing_dir),
-        "binaryFile",
-        _BINARY_FILE_SCHEMA,
-        recursiveFileLookup=True,
-        maxFilesPerTrigger=files_per_batch,
-        maxFileAge="36500d",
-    )
-    stamp = "try_cast(regexp_extract(path, '/(-?[0-9]+)@(-?[0-9]+)/[^/]+$', {}) AS long)"
-    return files.selectExpr(
-        f"{stamp.format(1)} AS upload_id",
-        "substring_index(path, '/', -1) AS file_name",
-        f"coalesce(timestamp_micros({stamp.format(2)}), modificationTime) AS arrived_at",
-        "string(content) AS content",
-    )
-
-
 def stream_writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     """A writer that resumes from ``checkpoint``."""
     writer = stream.writeStream.option("checkpointLocation", str(checkpoint))
@@ -66,3 +41,12 @@ def run_batches(writer: DataStreamWriter, handle: Callable[[DataFrame], None]) -
             handle(batch)
 
     writer.foreachBatch(on_batch).start().awaitTermination()
+
+
+def repeat(spark: SparkSession, action: Callable[[], object], every: str | None) -> None:
+    """Call ``action`` once, or at each trigger of a stream that can be watched and stopped like any other."""
+    if every is None:
+        action()
+        return
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    run_batches(stream_writer(ticks, scratch_path(spark, "ticks"), every), lambda _: action())

@@ -1,5 +1,6 @@
 """Small inputs for tests. All chains, products, addresses and figures here are made up."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -15,6 +16,7 @@ from shelflake.operators.master_data import PRODUCT_ATTRIBUTES
 from shelflake.schema import HEADER_ALIASES, LOCATION, SILVER_SCHEMA
 from shelflake.sources import tables
 from shelflake.sources.catalog import partition_columns
+from shelflake.sources.partitions import drop_partitions
 
 _TIME = pa.timestamp("us", "UTC")
 
@@ -31,6 +33,7 @@ SCHEMAS = {
     "landing_files": pa.schema(
         [("upload_id", pa.int64()), *_texts("file_name"), ("arrived_at", _TIME), *_texts("content")]
     ),
+    "bronze_deletions": pa.schema([("deletion_id", pa.int64()), *_texts("object_key"), ("deleted_at", _TIME)]),
     "header_aliases": pa.schema(_texts("header", "column_name")),
     "product_catalog": pa.schema([("product_id", pa.int64()), *_texts("uni_product_name", *PRODUCT_ATTRIBUTES)]),
     "store_directory": pa.schema([("store_id", pa.int64()), *_texts("retail_chain", *LOCATION, "trade_point")]),
@@ -112,10 +115,24 @@ def stopped_while_swapping(table: str) -> Iterator[None]:
             return insert(rows, name, overwrite)
         spark = rows.sparkSession
         if partition_by := partition_columns(spark, name):
-            tables.drop_partitions(spark, name, tables.list_partitions(rows.select(*partition_by)))
+            drop_partitions(rows.select(*partition_by), name)
         else:
             spark.sql(f"TRUNCATE TABLE {name}")
         raise Stopped("stopped by the test")
 
     with mock.patch.object(tables, "_insert", half_insert), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+@contextmanager
+def stopped_at_statement(spark: SparkSession, pattern: str) -> Iterator[None]:
+    """Expect the block to die just before the first SQL statement that matches."""
+    run = spark.sql
+
+    def run_or_stop(statement, *args, **kwargs):
+        if re.search(pattern, statement):
+            raise Stopped("stopped by the test")
+        return run(statement, *args, **kwargs)
+
+    with mock.patch.object(spark, "sql", run_or_stop), pytest.raises(Stopped):
+        yield

@@ -102,7 +102,10 @@ _DELIVERIES = [
     (15, ".csv", 0, ""),
     (-16, ".d_05_26.csv", 0, _UNDATED),
     (17, "e_may_2026.csv", 0, "Sales RUB\nx\n" + "1\n" * 9),
+    (18, "f_.._2026.csv", 0, _DATED),
 ]
+_DELETED = ["2025/november/dated", "top", "top", "2025/may/_hidden", "2025/october/unknown", "2025/october/empty"]
+_DELETED += [None, "2025/october", "2025/october/*", "2025/december/dated"]
 
 
 def _sales(pick) -> list[dict]:
@@ -176,6 +179,9 @@ def tables() -> dict[str, list[dict]]:
             {"upload_id": upload, "file_name": name, "arrived_at": START + timedelta(days=days), "content": content}
             for upload, name, days, content in _DELIVERIES
         ],
+        "bronze_deletions": [
+            {"deletion_id": number, "object_key": key, "deleted_at": START} for number, key in enumerate(_DELETED)
+        ],
         "product_catalog": [
             {"product_id": 20 - 3 * i, "uni_product_name": name, "category": [f"К{i}", None][i % 2], "flavor": "Лук"}
             for i, name in enumerate(names)

@@ -5,8 +5,10 @@ import uuid
 
 import pytest
 
-from shelflake.cli import build_parser, execute
+from shelflake.cli import build_parser, execute, session_settings
 from shelflake.queries.snapshot import Snapshot
+from shelflake.session import settings
+from shelflake.sources.catalog import default_provider
 from tests.builders import export, put_files
 from tests.compare import assert_rows
 
@@ -20,7 +22,7 @@ def test_from_a_delivery_to_an_answer(spark, run, tmp_path, namespace, table, ca
     landing = put_files(tmp_path / "in", {"a_may_2024.csv": 'Chain,Sales RUB\nA,"1,5"\nB,2\n'})
     aliases = tmp_path / "aliases.json"
     aliases.write_text(json.dumps({"Chain": "retail_chain"}))
-    run("land", landing, tmp_path / "bronze", f"{namespace}.rejections")
+    run("land", landing, tmp_path / "bronze", f"{namespace}.landing")
     run("audit", "header_audit", tmp_path / "bronze")
     assert "|Chain " in capsys.readouterr().out
     run("load", "refresh", tmp_path / "bronze", table, "--aliases", aliases, "--lenient")
@@ -62,6 +64,14 @@ def test_audits_work_on_real_folders(spark, run, tmp_path, empty, namespace):
     assert_rows(result("missing", bronze, table), [("a", 2024, 5)])
 
 
+def test_each_catalog_gets_tables_in_its_own_format(spark):
+    argv = ["dedupe", "sales", "--format", "orc", "--lakehouse", "lake=http://catalog.invalid"]
+    values = session_settings(build_parser().parse_args(argv))
+    assert values["spark.sql.catalog.lake.uri"] == "http://catalog.invalid"
+    with settings(spark, {key: value for key, value in values.items() if key.startswith("spark.shelflake.")}):
+        assert [default_provider(spark, name) for name in ("lake.silver.sales", "lake.sales")] == ["iceberg", "orc"]
+
+
 def test_an_unknown_report_is_refused(run):
     with pytest.raises(SystemExit):
         run("report", "no_such_report", "sales")

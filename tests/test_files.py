@@ -7,15 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelflake.operators.landing import classify_file_sizes
+from shelflake.plans import raw_parquet
 from shelflake.plans.landing import land_bronze
-from shelflake.plans.raw_parquet import csv_to_parquet, describe_converted, read_layout
+from shelflake.plans.raw_parquet import csv_to_parquet, describe_converted, json_to_parquet, read_layout
 from shelflake.queries.snapshot import Snapshot
 from shelflake.session import settings
 from shelflake.sources import files
 from shelflake.sources.csv import CsvFolder, csv_scan
 from shelflake.sources.jsonl import parse_objects
 from shelflake.sources.storage import open_folder
-from tests.builders import Stopped, put_files
+from tests.builders import Stopped, put_files, stopped_at
 from tests.compare import assert_rows, rows_of
 
 
@@ -29,11 +30,12 @@ def test_listing_finds_every_file_but_no_bookkeeping(spark, tmp_path):
     assert files.bronze_manifest(spark, f"file://{root}/").where("size_bytes = 0").first().uri == f"file:{root}/top"
 
 
-@pytest.mark.parametrize("named_files_limit", [2, 1000])
-def test_files_read_the_same_from_a_folder_as_from_a_table(spark, odd, monkeypatch, named_files_limit):
-    monkeypatch.setattr(files, "NAMED_FILES_LIMIT", named_files_limit)
+@pytest.mark.parametrize("as_batch", [False, True])
+def test_files_read_the_same_from_a_folder_as_from_a_table(spark, odd, as_batch):
     snapshot = Snapshot(spark, odd)
-    folder, contents = CsvFolder(spark, snapshot.restore_files()), snapshot.bronze()
+    root = snapshot.restore_files()
+    batch = files.fingerprints(open_folder(spark, root), files.list_files(spark, root)) if as_batch else None
+    folder, contents = CsvFolder(spark, root, batch), snapshot.bronze()
     assert_rows(csv_scan(folder), csv_scan(contents))
     assert_rows(folder.lines(folder.files), contents.lines(contents.files))
 
@@ -62,7 +64,8 @@ def test_json_numbers_keep_their_written_form(spark):
 def test_fingerprints_cover_every_block_in_order(spark, tmp_path):
     contents = {"a": "aaaabbbbc", "copy": "aaaabbbbc", "tail": "aaaabbbbd", "swap": "bbbbaaaac", "empty": ""}
     root = put_files(tmp_path, contents)
-    found = dict(files.fingerprints(open_folder(spark, root), files.list_files(spark, root), block_bytes=4).collect())
+    hashed = files.fingerprints(open_folder(spark, root), files.list_files(spark, root), block_bytes=4)
+    found = dict(hashed.select("object_key", "fingerprint").collect())
     assert found["a"] == found["copy"]
     assert len(set(found.values())) == 4
 
@@ -80,12 +83,12 @@ def test_landing_keeps_bytes_and_reports_bad_names(spark, tmp_path, namespace):
     misnamed = dict.fromkeys(["a_2024.csv", "x_.._...csv", "notes.txt"], "")
     deliveries = {"a_may_2024.csv": raw, "1@5/a_may_2024.csv": "older", **misnamed}
     landing, bronze = put_files(tmp_path / "in", deliveries), tmp_path / "store" / "bronze"
-    report = f"{namespace}.rejections"
+    report = f"{namespace}.landing"
 
     assert_rows(land_bronze(spark, landing, str(bronze), report), [("2024/may/a", None, "created")])
     assert [path for path in bronze.parent.rglob("*") if path.is_file()] == [bronze / "2024/may/a"]
     assert (bronze / "2024/may/a").read_bytes() == raw
-    reasons = spark.table(report).select("file_name", "reason")
+    reasons = spark.table(f"{report}_rejections").select("file_name", "reason")
     assert_rows(reasons, [("a_2024.csv", "bad_name"), ("x_.._...csv", "unsafe_key")])
 
     os.utime(bronze / "2024/may/a", (1, 1))
@@ -93,6 +96,33 @@ def test_landing_keeps_bytes_and_reports_bad_names(spark, tmp_path, namespace):
     assert (bronze / "2024/may/a").stat().st_mtime == 1
 
 
+def test_landing_again_reads_only_what_is_new_or_missing(spark, tmp_path, namespace):
+    old = {"2026-01-05/a_may_2024.csv": "aaa", "2026-01-05/7@5/b_may_2024.csv": "bbb"}
+    landing, bronze = put_files(tmp_path / "in", old), tmp_path / "bronze"
+    land_bronze(spark, landing, str(bronze), f"{namespace}.landing")
+    # Deliberately corrupted without a trace in size or time: a landing that read it would copy it.
+    landed = tmp_path / "in" / "2026-01-05/a_may_2024.csv"
+    times = landed.stat().st_atime_ns, landed.stat().st_mtime_ns
+    landed.write_text("???")
+    os.utime(landed, ns=times)
+    (bronze / "2024/may/b").unlink()
+    put_files(tmp_path / "in", {"2026-01-12/c_may_2024.csv": "ccc"})
+    land_bronze(spark, landing, str(bronze), f"{namespace}.landing")
+    assert [(bronze / "2024/may" / sender).read_text() for sender in "abc"] == ["aaa", "bbb", "ccc"]
+
+
+def test_a_stopped_conversion_leaves_the_earlier_output(spark, tmp_path, table):
+    exports = put_files(tmp_path / "json", {"a": '{"x": 1.50, "": true}\n{"x": ""}\n{"x\n{"x\n', "b": '{"y": "я"}'})
+    with stopped_at(raw_parquet, "_write_layout", raw_parquet._write_layout):
+        json_to_parquet(spark, exports, table)
+    assert not spark.catalog.tableExists(table)
+    json_to_parquet(spark, exports, table)
+    with stopped_at(raw_parquet, "_write_layout", raw_parquet._write_layout):
+        json_to_parquet(spark, put_files(tmp_path / "later", {"c": '{"z": 1}'}), table)
+    expected = [("a", "x", 2, 2, 1, 4), ("a", "", 2, 2, 1, 4), ("b", "y", 1, 0, 1, 1)]
+    assert_rows(raw_parquet.describe_converted_json(spark, table), expected)
+
+
 def test_raw_parquet_keeps_headers_and_is_replaced_by_a_rerun(spark, tmp_path, table):
     first = {"a": 'Сеть ,"Себест., руб"\nБ, 1\n', "b": 'Сеть ,"Себест., руб"\nВ,\n', "c": "Вкус,вкус,\nx,y,z\n"}
     csv_to_parquet(spark, put_files(tmp_path / "first", first), table)

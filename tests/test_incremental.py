@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from shelflake.operators.marts import monthly_product_mart
 from shelflake.operators.normalize import LoadRules, match_headers, silver_rows
-from shelflake.plans import corrections
+from shelflake.plans import corrections, incremental
 from shelflake.plans.corrections import build_monthly_mart, merge_corrected_files
 from shelflake.plans.incremental import incremental_load, load_status
 from shelflake.plans.maintenance import compact_silver, dedupe_silver, partition_files
@@ -17,7 +17,7 @@ from shelflake.plans.master_data import product_catalog_upsert
 from shelflake.plans.silver import NoInputError, create_silver_table
 from shelflake.schema import HEADER_ALIASES, PARTITION_COLUMNS, SILVER_SCHEMA
 from shelflake.session import settings
-from shelflake.sources import tables
+from shelflake.sources import partitions, tables
 from shelflake.sources.catalog import table_scan
 from shelflake.sources.csv import CsvFolder
 from shelflake.sources.tables import materialize_table, partitioned_append
@@ -34,9 +34,9 @@ STOPS = {
 }
 
 
-def rebuilt(spark, bronze):
+def rebuilt(spark, bronze, rules=LoadRules()):
     source = CsvFolder(spark, bronze)
-    return silver_rows(source, match_headers(source.files))
+    return silver_rows(source, match_headers(source.files, rules), rules)
 
 
 @pytest.mark.parametrize("stop", STOPS)
@@ -70,7 +70,10 @@ def test_corrections_reach_silver_and_the_mart(spark, tmp_path, table, stop):
     assert spark.sql(f"SHOW PARTITIONS {table}").count() == spark.sql(f"SHOW PARTITIONS {mart}").count() == 3
 
 
-def test_incremental_load_equals_a_full_rebuild(spark, tmp_path, table):
+@pytest.mark.parametrize("batch_size", [2, 1000])
+def test_incremental_load_equals_a_full_rebuild(spark, tmp_path, table, monkeypatch, batch_size):
+    monkeypatch.setattr(incremental, "FILES_PER_BATCH", batch_size)
+    monkeypatch.setattr(partitions, "PARTITIONS_PER_BATCH", batch_size - 1)
     files = {name: export("2024-01-01,A,1", "2024-02-01,B,2") for name in ("changed", "touched", "removed", "broken")}
     root = tmp_path / "bronze"
     bronze = put_files(root, files)
@@ -85,6 +88,10 @@ def test_incremental_load_equals_a_full_rebuild(spark, tmp_path, table):
         load_status(spark, table).select("source_file", "last_run", "row_count"),
         [("changed", 2, 1), ("touched", 1, 2), ("broken", 2, 0), ("new", 2, 0)],
     )
+    assert_rows(
+        incremental.run_changes(spark, table, 2).select("source_file", "change"),
+        [("changed", "changed"), ("touched", "unchanged"), ("broken", "changed"), ("new", "new"), ("removed",) * 2],
+    )
     assert_rows(spark.table(f"{table}_ledger_rejections"), [("broken", "what", "unknown_header", 2)])
 
     written = data_files(spark, table) | data_files(spark, f"{table}_ledger")
@@ -192,6 +199,26 @@ def test_a_rejected_file_is_tried_again_once_the_rules_take_its_new_column(spark
     assert_rows(spark.table(table).select("source_file", "discount"), [("old", None), ("new", 5.0)])
 
 
+def test_new_rules_reload_just_the_files_that_they_read_otherwise(spark, tmp_path, table):
+    bronze = put_files(tmp_path / "bronze", {"comma": export(',A,"1,5"'), "unknown": "Марка\nx\n"})
+    assert incremental_load(spark, bronze, table) == 2
+    os.utime(f"{bronze}/unknown", (1, 1))
+    assert incremental_load(spark, bronze, table) == 0
+    for column, lenient, reloaded in [("brand", False, 1), ("flavor", False, 1), ("flavor", True, 2)]:
+        rules = LoadRules({**HEADER_ALIASES, "Марка": column}, lenient=lenient)
+        assert incremental_load(spark, bronze, table, rules) == reloaded
+        assert_rows(table_scan(spark, table), rebuilt(spark, bronze, rules))
+
+
+def test_an_emptied_folder_empties_the_table_and_a_returning_file_is_loaded_again(spark, tmp_path, table):
+    for _ in range(2):
+        bronze = put_files(tmp_path / "bronze", {"a": export("2024-01-01,A,1")})
+        assert incremental_load(spark, bronze, table) == spark.table(table).count() == 1
+        Path(bronze, "a").unlink()
+        assert incremental_load(spark, bronze, table) == 1
+        assert spark.sql(f"SHOW PARTITIONS {table}").isEmpty()
+
+
 def test_the_index_spares_other_partitions_and_notices_other_writers(spark, tmp_path, table):
     def correct(**values):
         rows = sales_frame(spark, [sale(**values)])

@@ -5,12 +5,13 @@ import pytest
 from pyspark.sql.types import StructType
 
 from shelflake.operators.normalize import LoadRules, fill_missing_columns
-from shelflake.plans import weekly
+from shelflake.plans import silver, weekly
 from shelflake.plans.silver import NoInputError, append_silver, load_json, quarantine_load, refresh_silver
 from shelflake.plans.weekly import weekly_refresh
-from shelflake.schema import HEADER_ALIASES, SILVER_SCHEMA
+from shelflake.schema import HEADER_ALIASES, LOCATION, PARTITION_COLUMNS, SILVER_SCHEMA
 from shelflake.sources.catalog import partition_columns, show_tables, table_scan
-from tests.builders import export, put_files, stopped_at, stopped_while_swapping
+from shelflake.sources.tables import materialize_table
+from tests.builders import data_files, export, put_files, sale, sales_frame, stopped_at
 from tests.compare import assert_rows
 
 # Made-up exports: a late row, a bad date, a decimal comma, swapped measures, a misspelled month and a return.
@@ -35,7 +36,7 @@ DELIVERIES = {
 
 def test_weekly_run_completes_after_stops(spark, tmp_path, namespace, table):
     folders = put_files(tmp_path / "in", DELIVERIES), str(tmp_path / "bronze")
-    with stopped_while_swapping(table):
+    with stopped_at(silver, "materialize_table", lambda rows, *where: materialize_table(rows.limit(1), *where)):
         weekly_refresh(spark, *folders, namespace)
     assert not spark.catalog.tableExists(f"{namespace}.mart_1")
     with stopped_at(weekly, "refresh_marts"):
@@ -69,6 +70,8 @@ def test_weekly_run_completes_after_stops(spark, tmp_path, namespace, table):
         marts["mart_2"],
         [(None, None, None, None, 15.0, 1700.0), ("Центр", "Тульская", "Тула", "ул. Мира, 1", 3.0, 300.0)],
     )
+    quiet_week = weekly_refresh(spark, put_files(tmp_path / "quiet", {}), folders[1], namespace)
+    assert_rows(quiet_week["mart_1"], marts["mart_1"])
 
 
 def test_weekly_run_changes_nothing_without_a_csv_delivery(spark, tmp_path, namespace):
@@ -99,6 +102,15 @@ def test_schema_aliases_and_months_can_be_extended(spark, tmp_path, table):
     assert_rows(spark.table(table).select("month", "discount", "shelves"), [(5, 0.5, 3), (5, None, None)])
 
 
+def test_an_append_adds_just_the_columns_that_accepted_files_bring(spark, tmp_path, table):
+    materialize_table(sales_frame(spark, [sale()]).drop(*LOCATION), table, PARTITION_COLUMNS)
+    old_files = data_files(spark, table)
+    bronze = put_files(tmp_path / "bronze", {"a": "Регион,Sales RUB\nЮг,2\n", "b": "РЦ\n", "c": "Адрес,what\nx,y\n"})
+    assert append_silver(spark, bronze, table) == ["region", "distribution_center"]
+    assert_rows(spark.table(table).select("sales_rub", "region"), [(10.0, None), (2.0, "Юг")])
+    assert old_files < data_files(spark, table) and "address" not in spark.table(table).columns
+
+
 def test_a_lenient_load_rejects_a_header_that_could_mean_two_columns(spark, tmp_path, table):
     rules = LoadRules({"Name": "brand", "name ": "flavor", "Сеть": "retail_chain"}, lenient=True)
     refresh_silver(spark, put_files(tmp_path / "bronze", {"a": "Name\nx\n", "b": " СЕТЬ\nБ\n"}), table, rules)

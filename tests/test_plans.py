@@ -12,8 +12,9 @@ from shelflake.queries.snapshot import Snapshot
 from shelflake.schema import PARTITION_COLUMNS
 from shelflake.session import settings, side_by_side
 from shelflake.sources.csv import CsvFolder
-from shelflake.sources.tables import in_partitions, list_partitions, materialize_table, materialize_tables
-from tests.builders import data_files, sale, sales_frame
+from shelflake.sources.partitions import in_partitions, partition_batches
+from shelflake.sources.tables import materialize_table, materialize_tables
+from tests.builders import data_files, put_files, sale, sales_frame
 
 # Thresholds scaled down, so that a few megabytes behave like terabytes.
 MINIATURE = {
@@ -43,6 +44,14 @@ def test_all_layouts_load_in_one_scan_without_python_or_a_shuffle(spark, given):
     assert not re.search("Python|MapInArrow|Exchange (hash|range|Round)", plan)
 
 
+def test_tens_of_thousands_of_files_load_by_the_same_plan(spark, tmp_path):
+    files = {f"2024/{number % 12}/{number}": f"Sales RUB\n{number}\n" for number in range(20_500)}
+    source = CsvFolder(spark, put_files(tmp_path, files))
+    totals = silver_rows(source, match_headers(source.files)).selectExpr("count(*)", "sum(sales_rub)")
+    assert not re.search("Python|MapInArrow", final_plan(totals))
+    assert tuple(totals.collect()[0]) == (len(files), sum(range(len(files))))
+
+
 def test_a_mart_reads_one_chain_and_five_columns(spark, table):
     stored = materialize_table(sales_frame(spark, [sale(), sale(retail_chain="B")]), table, PARTITION_COLUMNS)
     plan = final_plan(marts.mart_product_sales(marts.filter_chain(stored, "A")))
@@ -53,7 +62,7 @@ def test_a_mart_reads_one_chain_and_five_columns(spark, table):
 def test_listed_partitions_are_pruned_exactly(spark, table):
     rows = [sale(retail_chain=chain, month=month) for chain in ("A", None) for month in (1, 2)]
     stored = materialize_table(sales_frame(spark, rows), table, PARTITION_COLUMNS)
-    wanted = list_partitions(sales_frame(spark, [rows[0], rows[3]]).select(*PARTITION_COLUMNS))
+    (wanted,) = partition_batches(sales_frame(spark, [rows[0], rows[3]]).select(*PARTITION_COLUMNS))
     assert "(2 paths)" in final_plan(in_partitions(stored, wanted))
 
 

@@ -18,7 +18,14 @@ STATED = [
     for name, query in vars(module).items()
     if hasattr(module, f"{name.upper()}_SQL") and callable(query)
 ]
-FULL_REBUILDS = (loading.refresh_silver, loading.lenient_load, loading.quarantine_load)
+FULL_REBUILDS = (
+    loading.refresh_silver,
+    loading.lenient_load,
+    loading.quarantine_load,
+    loading.json_scan,
+    loading.csv_to_parquet,
+    loading.json_to_parquet,
+)
 
 
 def check(spark, query, statement, data_dir, is_empty):

@@ -1,19 +1,33 @@
 """Streams give the same tables whatever the batch boundaries, the order, and the stops in between."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
+from unittest import mock
+
+import pytest
 
 from shelflake.operators.marts import PRODUCT_GRAIN, sales_summary
 from shelflake.queries import streams
 from shelflake.schema import SILVER_SCHEMA
 from shelflake.session import settings
 from shelflake.sources import tables
-from shelflake.streaming import ingest, marts, monitoring
-from shelflake.streaming.inputs import DELIVERY_SCHEMA, folder_deliveries, parquet_stream
-from tests.builders import export, put_files, sale, sales_frame, stopped_at, stopped_while_swapping, write_table
+from shelflake.streaming import folder, ingest, marts, monitoring
+from shelflake.streaming.folder import folder_deliveries
+from shelflake.streaming.inputs import DELIVERY_SCHEMA, parquet_stream, repeat
+from tests.builders import (
+    Stopped,
+    export,
+    put_files,
+    sale,
+    sales_frame,
+    stopped_at,
+    stopped_while_swapping,
+    write_table,
+)
 from tests.compare import assert_rows, duckdb_over, rows_of
 from tests.odd_data import START
 
@@ -62,11 +76,37 @@ def test_the_latest_delivery_wins_across_batches_and_a_replay(spark, tmp_path, t
     assert_rows(rejections, [(6, "c_may_2024.csv", "what", "unknown_header"), (7, "misnamed.csv", None, "bad_name")])
 
 
-def test_files_are_loaded_as_they_appear_in_a_folder(spark, tmp_path, table):
-    for files in ({"1@10/a b_may_2024.csv": "Sales RUB\n1\n"}, {"2@20/a b_may_2024.csv": "Sales RUB\n2\n"}):
-        landing = put_files(tmp_path / "in", {**files, "c_june_2024.csv": "Sales RUB\n3\n"})
-        ingest.ingest_on_arrival(folder_deliveries(spark, landing), table, str(tmp_path / "checkpoint"))
-    assert_rows(spark.table(table).select("source_file", "sales_rub"), [("2024/may/a b", 2.0), ("2024/june/c", 3.0)])
+def test_files_are_loaded_as_they_appear_or_are_overwritten_in_a_folder(spark, tmp_path, table):
+    first = {"1@10/a b_may_2024.csv": 1, "c_june_2024.csv": 3, "d_june_2024.csv": 4, "e_june_2024.csv": 5}
+    then = {"2@20/a b_may_2024.csv": 2, "d_june_2024.csv": 9, "e_june_2024.csv": None}
+    for revenues in (first, then):
+        files = {name: f"Sales RUB\n{revenue}\n" if revenue else "" for name, revenue in revenues.items()}
+        landing = put_files(tmp_path / "in", files)
+        # As after copying a file with its times, the correction looks older than what it replaces.
+        os.utime(f"{landing}/d_june_2024.csv", (len(revenues),) * 2)
+        deliveries = folder_deliveries(spark, landing, str(tmp_path / "log"))
+        ingest.ingest_on_arrival(deliveries, table, str(tmp_path / "checkpoint"))
+    expected = [("2024/may/a b", 2.0), ("2024/june/c", 3.0), ("2024/june/d", 9.0)]
+    assert_rows(spark.table(table).select("source_file", "sales_rub"), expected)
+
+
+def test_gold_follows_overwrites_and_catches_up_after_a_stop(spark, tmp_path, namespace):
+    def watch(**files):
+        landing = put_files(tmp_path / "in", {f"{sender}_may_2024.csv": text for sender, text in files.items()})
+        return folder.stream_folder_to_gold(spark, landing, str(tmp_path / "bronze"), namespace)
+
+    gold = watch(a=export("2024-05-01,A,1", "2024-05-01,A,1"), b=export("2024-05-01,A,4"), c=export(",B,8"))
+    assert_rows(gold, [("A", 2024, 5, 3, 2, None, 6.0), ("B", None, None, 1, 1, None, 8.0)])
+    with stopped_at(folder, "materialize_table"):
+        watch(b=export("2024-05-01,A,5"), c="")
+    assert_rows(watch(), [("A", 2024, 5, 3, 2, None, 7.0)])
+
+
+def test_a_repeated_job_runs_until_it_is_stopped(spark):
+    action = mock.Mock(side_effect=[None, None, Stopped("stopped by the test")])
+    with pytest.raises(Exception, match="stopped by the test"):
+        repeat(spark, action, "100 milliseconds")
+    assert action.call_count == 3
 
 
 def test_the_mart_counts_each_row_once(spark, tmp_path, table):

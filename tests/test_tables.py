@@ -19,8 +19,9 @@ from shelflake.session import scratch_root, settings
 from shelflake.sources import catalog, tables
 from shelflake.sources.jdbc import Database, jdbc_replace, jdbc_scan
 from shelflake.sources.lakehouse import lakehouse_catalog
+from shelflake.sources.partitions import drop_statement, partition_batches
 from shelflake.sources.tables import materialize_table, partitioned_append, truncate_table
-from tests.builders import put_files, sale, sales_frame
+from tests.builders import put_files, sale, sales_frame, stopped_at
 from tests.compare import assert_rows, duckdb_over, rows_of
 
 
@@ -60,15 +61,13 @@ def test_a_transactional_table_is_changed_without_staging(spark, table, monkeypa
     rows = sales_frame(spark, [sale(), sale(), sale(retail_chain=None), sale(retail_chain="it's")])
     materialize_table(rows, table, ["retail_chain", "year"])
     monkeypatch.setattr(tables, "is_transactional", lambda *_: True)
-    monkeypatch.setattr(tables, "scratch_path", None)
+    monkeypatch.setattr(tables, "Staged", None)
     tables.rewrite(tables.read_for_update(spark, table).where("retail_chain = 'A'").distinct(), table)
     assert spark.table(table).count() == 3
 
     # Parquet cannot run the DELETE that such a table is sent, so its condition is applied as a filter.
-    session = mock.Mock()
-    others = rows.where("retail_chain IS DISTINCT FROM 'A'").select("retail_chain", "year")
-    tables.drop_partitions(session, table, tables.list_partitions(others))
-    condition = session.sql.call_args.args[0].removeprefix(f"DELETE FROM {table} WHERE ")
+    (others,) = partition_batches(rows.where("retail_chain IS DISTINCT FROM 'A'").select("retail_chain", "year"))
+    condition = drop_statement(table, others, transactional=True).removeprefix(f"DELETE FROM {table} WHERE ")
     assert_rows(spark.table(table).where(condition).select("retail_chain"), [(None,), ("it's",)])
 
 
@@ -109,9 +108,19 @@ def test_sql_leaves_the_callers_own_view(spark):
     assert spark.table("mine").count() == 3
 
 
-@pytest.mark.parametrize("limit", [1, 100])
-def test_raw_sql_tells_headers_apart_by_case_and_spaces(spark, tmp_path, monkeypatch, limit):
-    monkeypatch.setattr(sql, "ALL_HEADERS_LIMIT", limit)
+def test_raw_sql_shows_every_header_of_both_formats(spark, tmp_path):
+    csv_files = {f"{n}": ",".join(f"h{n}.{i}" for i in range(100)) + "\n" + "x," * 100 for n in range(6)}
+    csv_root = put_files(tmp_path / "csv", {**csv_files, "own": "fields,fields_\n1,2\n"})
+    json_root = put_files(tmp_path / "json", {"own": '{"h5.99": 70.0, "file_format": true}\n{"cut'})
+    everything = sql.raw_lake_sql(spark, {csv_root: "csv", json_root: "json"}, "SELECT * FROM bronze")
+    assert len(everything.columns) == 4 + 600 + 3
+    assert_rows(
+        everything.where("object_key >= '5'").select("file_format", "`h5.99`", "fields__", "fields_", "file_format_"),
+        [("csv", "x", None, None, None), ("csv", None, "1", "2", None), ("json", "70.0", None, None, "true")],
+    )
+
+
+def test_raw_sql_tells_headers_apart_by_case_and_spaces(spark, tmp_path):
     root = put_files(tmp_path, {"a": "x,X,x.y \n1,2,3\n", "b": "X\n4\n"})
     result = sql.raw_sql(spark, root, "SELECT x AS a, X AS b, `x.y ` AS c, Brand FROM bronze")
     assert_rows(result, [("1", "2", "3", None), (None, "4", None, None)])
@@ -131,6 +140,30 @@ def test_a_broken_star_is_noticed(spark, namespace):
         warehouse.check_star(spark, namespace)
 
 
+def test_the_published_star_stays_until_the_next_is_complete(spark, namespace, table):
+    def published_revenue():
+        return rows_of(jdbc_scan(spark, database, "fact_sales").select("sales_rub"))
+
+    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+    materialize_table(sales_frame(spark, [sale(sales_rub=1.0)]), table)
+    warehouse.publish_star(spark, table, namespace, database)
+    materialize_table(sales_frame(spark, [sale(supplier="Ёж ", id=""), sale(supplier="Ёж ", id=""), sale()]), table)
+    with stopped_at(warehouse, "jdbc_rename"):
+        warehouse.publish_star(spark, table, namespace, database)
+    assert published_revenue() == [(1.0,)]
+    assert_rows(
+        warehouse.publish_star(spark, table, namespace, database),
+        [
+            ("fact_sales", 3, 10, 3 * len("2024/january/a"), 30.0),
+            ("dim_product", 1, 7, 0, 30.0),
+            ("dim_retail", 1, 6, 1, 30.0),
+            ("dim_date", 1, 0, 0, 30.0),
+            ("dim_supplier", 2, 1, 3, 30.0),
+        ],
+    )
+    assert published_revenue() == [(10.0,)] * 3
+
+
 def test_the_vault_accounts_for_every_sale(spark, odd, namespace):
     sales = Snapshot(spark, odd).sales
     vault = data_vault_load(sales, namespace)
