@@ -18,18 +18,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelflake.llm.corpus import batch_of, chunked, rows_of
 from shelflake.llm.html_tokens import page_tokens, tag_kind
 
-# The share of each kind of token that is expected inside the article before any page is seen.
+# The share of the tokens with each feature that is expected inside the article before any page is seen.
 _PRIORS = {
     "word": {"paragraph": 0.9, "heading": 0.8, "item": 0.7, "layout": 0.4, "link": 0.1},
-    "tag": {
-        "paragraph": 0.9,
-        "heading": 0.8,
-        "item": 0.8,
-        "inline": 0.8,
-        "layout": 0.3,
-        "furniture": 0.6,
-        "frame": 0.002,
-    },
+    "tag": {"paragraph": 0.9, "heading": 0.8, "item": 0.8, "inline": 0.8, "layout": 0.3, "furniture": 0.6},
+    "place": {"inside": 0.95, "unknown": 0.5, "outside": 0.05},
 }
 # The prior counts as this many tokens, and never for less than this share, since new sites differ from labelled ones.
 _PRIOR_TOKENS = 20
@@ -39,22 +32,28 @@ _ARTICLES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.str
 
 
 class Weights(dict):
-    """The score of each feature, given ``counts`` of its tokens (inside, outside) the articles of labelled pages.
+    """The score of each kind and place, given ``counts`` of each feature (inside, outside) labelled articles.
 
-    A word scores its probability of being inside. A tag scores minus the odds of its being outside.
+    The odds of the two features multiply. A word scores its probability of being inside the article, and a tag
+    scores minus the odds of its being outside.
     """
 
     def __init__(self, counts: Mapping[str, tuple[int, int]] | None = None):
         self.counts = counts or {}
 
-    def __missing__(self, feature: str) -> float:
+    def _odds(self, feature: str) -> float:
         sort, _, name = feature.partition(":")
         prior = _PRIORS[sort].get(name) or _PRIORS[sort][tag_kind(name)]
         inside, outside = self.counts.get(feature, (0, 0))
         observed = (inside + prior * _PRIOR_TOKENS) / (inside + outside + _PRIOR_TOKENS)
         share = _PRIOR_SHARE * prior + (1 - _PRIOR_SHARE) * observed
-        self[feature] = share if sort == "word" else -(1 - share) / share
-        return self[feature]
+        return share / (1 - share)
+
+    def __missing__(self, features: tuple[str, str]) -> float:
+        kind, place = features
+        odds = self._odds(kind) * self._odds(place)
+        self[features] = odds / (1 + odds) if kind.startswith("word:") else -1 / odds
+        return self[features]
 
 
 def _html() -> Column:
@@ -74,7 +73,8 @@ def learn_weights(pages: DataFrame) -> Weights:
             tokens = page_tokens(page.decode(errors="replace")) if b"<article" in page.lower() else []
             if any(token.marked for token in tokens):
                 for token in tokens:
-                    counts[token.feature, token.marked] += token.size
+                    counts[token.kind, token.marked] += token.size
+                    counts[token.place, token.marked] += token.size
         if counts:
             yield batch_of([(*key, count) for key, count in counts.items()], _COUNTS)
 
@@ -98,13 +98,13 @@ def best_stretch(scores: Iterable[float]) -> range:
 def main_text(page: str, weights: Weights) -> str:
     """The blocks that the best stretch touches, whole and one to a line, except those that are nothing but links."""
     tokens = page_tokens(page)
-    stretch = best_stretch(weights[token.feature] * token.size for token in tokens)
+    stretch = best_stretch(weights[token.kind, token.place] * token.size for token in tokens)
     numbers = list(accumulate(token.breaks for token in tokens))
     lines = []
     for number, members in groupby(zip(numbers, tokens), itemgetter(0)):
         if stretch and numbers[stretch[0]] <= number <= numbers[stretch[-1]]:
             block = [token for _, token in members if token.text]
-            if any(token.size and token.feature != "word:link" for token in block):
+            if any(token.size and token.kind != "word:link" for token in block):
                 lines.append(" ".join("".join(token.text for token in block).split()))
     return "\n".join(filter(None, lines))
 

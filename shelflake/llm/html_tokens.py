@@ -1,4 +1,4 @@
-"""A web page as a flat list of tags and runs of words, each with the feature that decides its score."""
+"""A web page as a flat list of tags and runs of words, each with the two features that decide its score."""
 
 import html
 import re
@@ -16,6 +16,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # Elements by their part in HTML.
@@ -38,16 +40,19 @@ _FURNITURE_NAMES = frozenset(
     signup login search cookie cookies consent gdpr notice popup modal dialog comment comments reply replies""".split()
 )
 _QUALIFIERS = frozenset("has with without no tag category".split())
+# Words that make a header the article's own.
+_ARTICLE_NAMES = frozenset("article entry post story".split())
 
 
 class Token(NamedTuple):
     """A tag, or the text between two tags.
 
-    ``size`` is 1 for a tag and the number of words for a text. ``breaks`` says that a block of text ends here, and
-    ``marked`` that the token is inside the element that the page itself marks as its article.
+    ``kind`` and ``place`` are its features. ``size`` is 1 for a tag and the number of words for a text. ``breaks``
+    says that a block of text ends here, and ``marked`` that the page itself marks the token as part of its article.
     """
 
-    feature: str
+    kind: str
+    place: str
     size: int
     text: str
     breaks: bool
@@ -83,6 +88,7 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
             for each in value.split():
                 parts = {part.lower() for part in _NAME_PART.findall(each)}
                 names |= set() if parts & _QUALIFIERS else parts & _FURNITURE_NAMES
+                in_article |= bool(parts & _ARTICLE_NAMES)
     return name not in ("html", "body", "main") and bool(names - {"header"} if in_article else names)
 
 
@@ -144,23 +150,31 @@ def _settle_furniture(elements: list[_Element]) -> None:
 
 
 def _frame(elements: list[_Element]) -> _Element:
-    """The element that most likely encloses the article: one marked so, or the least with a title and most prose."""
-    root = elements[0]
+    """The element that most likely encloses the article: one marked so, or the least around the title with a body.
+
+    An article's paragraphs stand side by side, while comments and teasers each have a box of their own. So a body is
+    measured against the fullest box as well as against the page.
+    """
+    root, boxes = elements[0], Counter()
+    for element in elements[1:]:
+        boxes[element.parent] += element.prose if tag_kind(element.name) == "paragraph" else 0
     headings = [element for element in elements if tag_kind(element.name) == "heading" and element.prose]
-    title = min(headings, key=lambda heading: (heading.name, -heading.parent.prose), default=root)
+    title = outer = min(headings, key=lambda heading: (heading.name, -heading.parent.prose), default=root)
     ancestors = []
-    while title := title.parent:
-        ancestors.append(title)
+    while outer := outer.parent:
+        ancestors.append(outer)
+    least_body = max(max(boxes.values(), default=0) / 2, root.prose / 5)
     articles = [element for element in elements if element.name == "article" and 2 * element.prose > root.prose]
     titled = [element for element in ancestors if element.name == "article" and element.has_title]
-    return [*titled, *articles, *(element for element in ancestors if 2 * element.prose > root.prose), root][0]
+    return [*titled, *articles, *(each for each in ancestors if each.prose - title.prose >= least_body), root][0]
 
 
 def page_tokens(page: str) -> list[Token]:
     """The tokens of any text, however broken its markup, in time proportional to its length.
 
     Comments, scripts and styles give none. A menu, advert or other piece of *furniture* is a single tag, so that
-    one in the middle of an article does not split it. Any other tag is known by its name, except for the frame's.
+    one in the middle of an article does not split it. Any other tag's kind is its name, and a word's is that of
+    its block. A token's place is inside or outside the likely frame, or unknown if nothing suggests one.
     """
     root = _Element("")
     events = list(_events(page, root))
@@ -170,20 +184,21 @@ def page_tokens(page: str) -> list[Token]:
         element.prose = element.words = element.words + size
     _settle_furniture(elements)
     frame = _frame(elements)
+    frame.in_frame = True
     for element in elements[1:]:
-        element.in_frame = element is frame or element.parent.in_frame
+        element.in_frame |= element.parent.in_frame
 
     tokens = []
     for (event, element, text), size in zip(events, sizes):
-        breaks, marked = element.name in _BLOCK_KINDS, element.in_frame and frame.name == "article"
-        if element.is_furniture:
-            if event == "open" and not element.parent.is_furniture:
-                tokens.append(Token("tag:furniture", 1, "", breaks, marked))
-        elif event == "text":
-            kind = "link" if element.in_link and element.kind in ("item", "layout") else element.kind
-            tokens.append(Token(f"word:{kind}", size, html.unescape(text), False, marked))
-        elif element is frame:
-            tokens.append(Token("tag:frame", 1, "", breaks, False))
+        if element.is_furniture and (event != "open" or element.parent.is_furniture):
+            continue
+        inside = element.in_frame and (event == "text" or element is not frame)
+        place = "unknown" if frame.name in ("", "html", "body") else "inside" if inside else "outside"
+        breaks = event != "text" and element.name in _BLOCK_KINDS
+        if event == "text":
+            kind = "word:link" if element.in_link and element.kind in ("item", "layout") else f"word:{element.kind}"
+            text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
         else:
-            tokens.append(Token(f"tag:{element.name if breaks else 'inline'}", 1, "", breaks, marked))
+            size, kind = 1, "tag:furniture" if element.is_furniture else f"tag:{element.name if breaks else 'inline'}"
+        tokens.append(Token(kind, f"place:{place}", size, text, breaks, inside and frame.name == "article"))
     return tokens
