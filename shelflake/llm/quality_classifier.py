@@ -9,82 +9,35 @@ of trusted and of all documents per cell are all that the risk depends on. So it
 sampling, after one aggregation, and minimising it takes no further pass.
 """
 
-import string
-from bisect import bisect_right
-from collections.abc import Iterator
 from dataclasses import dataclass
-from operator import eq
+from math import prod
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.joins import join_groups
-from shelflake.llm.corpus import text_bytes, texts
+from shelflake.llm.corpus import texts
+from shelflake.llm.quality_measures import GRID, shunned_triples, text_cell
 from shelflake.session import materialize_step
 
-# Where each measure passes from one level to the next. The grid has 6 ** 8 cells, about 1.7 million.
-LEVEL_EDGES = {
-    "words": (5, 20, 100, 500, 2500),
-    "symbols_per_byte": (0.01, 0.03, 0.06, 0.1, 0.2),
-    "capitals_per_byte": (0.01, 0.1, 0.2, 0.35, 0.5),
-    "digits_per_byte": (0.01, 0.05, 0.1, 0.2, 0.4),
-    "stops_per_word": (0.01, 0.03, 0.3, 0.6, 1.0),
-    "short_word_share": (0.03, 0.08, 0.15, 0.6, 0.8),
-    "stutter_share": (0.05, 0.1, 0.2, 0.35, 0.5),
-    "repeated_triple_share": (0.05, 0.15, 0.3, 0.45, 0.6),
-}
-_LEVELS = 6
-_ORDINARY = (string.ascii_letters + string.digits + string.whitespace + """.,;:!?'"()-""").encode()
-_NOT_SYMBOLS = _ORDINARY + bytes(range(0x80, 0x100))
+# The most trusted documents that the shunned byte triples are learnt from. The weights are learnt from all of them.
+TRUSTED_SAMPLE = 20_000
+
 _STEPS = 600
 _LEARNING_RATE = 0.05
 # The variance of the weights' normal prior.
 _WEIGHT_VARIANCE = 4.0
 
 
-def _cell_of(text: bytes) -> int:
-    def count(characters: str) -> int:
-        return len(text) - len(text.translate(None, characters.encode()))
-
-    words = text.split()
-    n_bytes, n_words = max(len(text), 1), max(len(words), 1)
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    measures = {
-        "words": len(words),
-        "symbols_per_byte": len(text.translate(None, _NOT_SYMBOLS)) / n_bytes,
-        "capitals_per_byte": count(string.ascii_uppercase) / n_bytes,
-        "digits_per_byte": count(string.digits) / n_bytes,
-        "stops_per_word": count(".!?") / n_words,
-        "short_word_share": np.count_nonzero(lengths <= 3) / n_words,
-        "stutter_share": sum(map(eq, words, words[1:])) / n_words,
-        "repeated_triple_share": (max(len(words) - 2, 0) - len(set(zip(words, words[1:], words[2:])))) / n_words,
-    }
-    levels = (bisect_right(edges, measures[name]) for name, edges in LEVEL_EDGES.items())
-    return sum(level * _LEVELS**place for place, level in enumerate(levels))
-
-
-def text_cell() -> Column:
-    """The cell of a document's text."""
-
-    @F.arrow_udf("int")
-    def cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([_cell_of(text.as_py()) for text in batch], pa.int32())
-
-    return cells(text_bytes())
-
-
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
 def _design(cells: np.ndarray) -> np.ndarray:
     """A constant, and for each edge whether the cell lies above it, so that neighbouring levels share evidence."""
-    levels = cells[:, None] // _LEVELS ** np.arange(len(LEVEL_EDGES)) % _LEVELS
-    above = (levels[:, :, None] > np.arange(_LEVELS - 1)).reshape(len(cells), -1)
-    return np.column_stack([np.ones(len(cells), bool), above]).astype(np.float32)
+    above = [level[:, None] > np.arange(levels - 1) for level, levels in zip(np.unravel_index(cells, GRID), GRID)]
+    return np.column_stack([np.ones(len(cells), bool), *above]).astype(np.float32)
 
 
 def minimise_risk(design: np.ndarray, trusted: np.ndarray, corpus: np.ndarray, prior: float) -> np.ndarray:
@@ -121,53 +74,57 @@ def estimate_prior(margins: np.ndarray, trusted: np.ndarray, corpus: np.ndarray)
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The estimated share of good text, and the weights: a constant, then one for each edge of each measure."""
+    """The estimated share of good text, the shunned triples, and the weights: a constant, then one for each edge."""
 
     prior: float
-    weights: tuple[float, ...]
-
-    def score(self, cell: Column) -> Column:
-        """The probability that a text in this cell is good."""
-        margin = F.lit(self.weights[0])
-        for place, steps in enumerate(np.reshape(self.weights[1:], (-1, _LEVELS - 1))):
-            level = F.floor(cell / _LEVELS**place) % _LEVELS
-            margin += F.lit([0.0, *np.cumsum(steps).tolist()])[level]
+    shunned: np.ndarray
+    weights: np.ndarray
+
+    def score(self, cell: Column | None = None) -> Column:
+        """The probability that a row's text is good. Given the text's ``cell``, it need not be read again."""
+        cell = text_cell(self.shunned) if cell is None else cell
+        constant, *steps = np.split(self.weights, np.cumsum([1, *(levels - 1 for levels in GRID[:-1])]))
+        margin = F.lit(constant.item())
+        for place, levels in enumerate(GRID):
+            margin += F.lit([0.0, *np.cumsum(steps[place]).tolist()])[F.floor(cell / prod(GRID[place + 1 :])) % levels]
         return 1 / (1 + F.exp(-margin))
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """The doc_id and cell of every row, stored, so that learning and scoring read the texts only once between them."""
-    return materialize_step(texts(docs).select("doc_id", text_cell().alias("cell")))
-
-
-def learn_quality(measured: DataFrame, trusted: DataFrame) -> QualityModel:
-    """Learn from a corpus as ``measure`` gives it, and the doc_ids of some of its documents known to be good.
-
-    A doc_id in ``trusted`` counts once, and not at all if it is null or unknown. Without any trusted document there
-    is nothing to learn, and every text scores 0.5. At most one row per cell of the grid is collected.
-    """
+def _learn(docs: DataFrame, trusted: DataFrame, sample_size: int) -> tuple[QualityModel, DataFrame]:
+    """The model, and the doc_id and cell of every row."""
     known = trusted.selectExpr("cast(doc_id AS long)", "true AS trusted").where("doc_id IS NOT NULL").distinct()
+    shunned = shunned_triples(docs, known, sample_size)
+    measured = materialize_step(texts(docs).select("doc_id", text_cell(shunned).alias("cell")))
     counted = join_groups(measured, known, ["doc_id"], "left").groupBy("cell").agg(F.count("trusted"), F.count("*"))
     cells, n_trusted, n_corpus = (column.to_numpy() for column in counted.toArrow().sort_by("cell").columns)
-    if not n_trusted.any():
-        return QualityModel(0.5, (0.0,) * (1 + len(LEVEL_EDGES) * (_LEVELS - 1)))
     design = _design(cells)
+    if not n_trusted.any():
+        return QualityModel(0.5, shunned, np.zeros(design.shape[1])), measured
     # With too low a prior the margins still rank the cells rightly, which is all that estimating it needs.
     prior = estimate_prior(design @ minimise_risk(design, n_trusted, n_corpus, 0.5), n_trusted, n_corpus)
-    return QualityModel(prior, tuple(minimise_risk(design, n_trusted, n_corpus, prior).tolist()))
+    return QualityModel(prior, shunned, minimise_risk(design, n_trusted, n_corpus, prior)), measured
+
+
+def learn_quality(docs: DataFrame, trusted: DataFrame, sample_size: int = TRUSTED_SAMPLE) -> QualityModel:
+    """Learn from a corpus and the doc_ids of some of its documents known to be good, in two passes over the texts.
+
+    A doc_id in ``trusted`` counts once, and not at all if it is null or unknown. Without any trusted document there
+    is nothing to learn, and every text scores 0.5. At most one row per cell of the grid is collected.
+    """
+    return _learn(docs, trusted, sample_size)[0]
 
 
-def score_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, trusted: DataFrame, sample_size: int = TRUSTED_SAMPLE) -> DataFrame:
     """Learn from ``docs`` and score them: doc_id, score (0 to 1) and predicted (1 from a score of 0.5, else 0).
 
-    There is one row per input row. A score depends on the text alone, so equal texts tie and a null text scores as
-    an empty one.
+    There is one row per input row, also a repeated one. A score depends on the whole text and nothing else, so equal
+    texts tie and a null text scores as an empty one.
     """
-    measured = measure(docs)
-    scored = measured.select("doc_id", learn_quality(measured, trusted).score(F.col("cell")).alias("score"))
+    model, measured = _learn(docs, trusted, sample_size)
+    scored = measured.select("doc_id", model.score(F.col("cell")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows that score at least 0.5, with all their columns unchanged. Nothing is shuffled."""
-    return docs.where(model.score(text_cell()) >= 0.5)
+    return docs.where(model.score() >= 0.5)
