@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.llm.exact_dedup import drop_copies
 from shelflake.llm.near_dedup import drop_near_copies
-from shelflake.llm.quality_classifier import drop_low_quality, learn_quality, measure
+from shelflake.llm.quality_classifier import drop_low_quality, learn_quality
 from shelflake.llm.queries import production_mix, production_packing, read_table, trusted_documents
 from shelflake.session import materialize_step
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the trusted documents what good text is like, and drop the documents that are not."""
-    return drop_low_quality(docs, learn_quality(measure(docs), trusted_documents(spark, sf_dir)))
+    return drop_low_quality(docs, learn_quality(docs, trusted_documents(spark, sf_dir)))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
