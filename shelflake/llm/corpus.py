@@ -12,6 +12,8 @@ T = TypeVar("T")
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SIEVE_BITS = 20
+
 
 def whole_text() -> Column:
     """A document's text, with null as empty."""
@@ -41,6 +43,18 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
+def sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every row whose doc_id is in ``wanted``, and few others, so that an exact join need not shuffle all the texts.
+
+    The sieve is a blocked Bloom filter kept as a table of at most ``2 ** 20`` numbers, whatever the corpus, and is
+    broadcast. With four million wanted doc_ids it lets through one other row in 200, and with a hundred million all.
+    """
+    block = f"xxhash64(doc_id) & {(1 << _SIEVE_BITS) - 1}"
+    bits = " | ".join(f"shiftleft(1L, int(xxhash64(doc_id) >> {_SIEVE_BITS + 6 * n} & 63))" for n in range(4))
+    sieve = wanted.groupBy(F.expr(f"{block} AS block")).agg(F.expr(f"bit_or({bits}) AS bits"))
+    return rows.join(F.broadcast(sieve), F.expr(f"block = ({block}) AND (bits | {bits}) = bits"), "left_semi")
+
+
 def row_key(*others: Column) -> Column:
     """A struct of doc_id and text_hash. As a join key, it matches where doc_id is null too."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("text_hash"), *others)

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.joins import by_size, join_groups
-from shelflake.llm.corpus import SPACE, chunked, keep_rows, rows_of, texts
+from shelflake.joins import join_groups
+from shelflake.llm.corpus import SPACE, chunked, keep_rows, rows_of, sieved, texts
 from shelflake.llm.quotient_filter import QuotientFilter
 from shelflake.session import materialize_step, task_slots
 
@@ -78,13 +78,14 @@ def find_copies(docs: DataFrame, fingerprint_bits: int = 60) -> DataFrame:
     leading_bits = F.conv(F.substring(F.hex("digest"), 1, 15), 16, 10).cast("long")
     prints = digests.select("doc_id", F.shiftright(leading_bits, 60 - fingerprint_bits).alias("fingerprint"))
     repeated = prints.join(repeated_fingerprints(prints, fingerprint_bits), "fingerprint", "left_semi")
-    suspect_ids = by_size(materialize_step(repeated.selectExpr("doc_id AS suspect")))
+    repeated = materialize_step(repeated.select("doc_id"))
+    suspect_ids = repeated.selectExpr("doc_id AS suspect")
     is_suspect = F.col("doc_id").eqNullSafe(F.col("suspect"))
 
     unique = digests.join(suspect_ids, is_suspect, "left_anti").selectExpr(
         "doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "digest", "text_hash"
     )
-    suspects = documents.join(suspect_ids, is_suspect, "left_semi").select(
+    suspects = sieved(documents, repeated).join(suspect_ids, is_suspect, "left_semi").select(
         "doc_id", "text_hash", F.length("text").alias("n_chars"), compact.alias("compact")
     )
     return unique.unionByName(_verify(suspects)).selectExpr(

@@ -10,6 +10,7 @@ from hypothesis import given as for_all
 from hypothesis import settings, strategies
 
 from shelflake.llm import queries
+from shelflake.llm.corpus import sieved
 from shelflake.llm.exact_dedup import drop_copies, find_copies, repeated_fingerprints
 from shelflake.llm.quotient_filter import QuotientFilter
 from tests.llm.corpora import ODD_ROWS, documents, in_order, with_clashes
@@ -36,6 +37,12 @@ def test_only_repeated_fingerprints_are_reported(spark):
     assert found == sorted(value for value, count in counts.items() if count > 1)
 
 
+def test_the_sieve_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(-50_000, 50_000).selectExpr("nullif(id, 0) AS doc_id", "id % 10 = 0 AS is_wanted")
+    passed = Counter(row.is_wanted for row in sieved(rows, rows.where("is_wanted")).collect())
+    assert passed[True] == 10_000 and passed[False] < 100
+
+
 @pytest.mark.parametrize("bits", [2, 60])
 def test_the_longest_then_the_first_stays_even_if_fingerprints_collide(spark, bits):
     rows = [(5, "a b"), (3, "ab"), (9, " a\tb"), (8, "a\r\nb"), (1, "a b"), (2, "AB"), (4, None), (6, "\x0b")]
