@@ -136,7 +136,7 @@ def pack_documents(
 
     def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool, rows in groupby(rows_of(batches), itemgetter(0)):
-            encoded = ((doc_id, encoder.get().encode(text, end_id)) for _, doc_id, text in rows)
+            encoded = encoder.encode((row[1:] for row in rows), end_id)
             pieces = _pack_pool(encoded, count(pool, pools), packing)
             for chunk in chunked(pieces, lambda piece: len(piece[-1]) + _DOCUMENT_OVERHEAD, 4 << 20):
                 yield batch_of(chunk, _PIECES)

@@ -114,7 +114,7 @@ def write_token_files(
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = 2 if max(encoder.get().largest_id, end_id) < 1 << 16 else 4
-        documents = ((doc_id, encoder.get().encode(text, end_id)) for doc_id, text in rows_of(batches))
+        documents = encoder.encode(rows_of(batches), end_id)
         for number, first in enumerate(documents):
             name = f"{TaskContext.get().partitionId():08d}-{number:06d}"
             yield batch_of([_write_shard(folder, name, chain([first], documents), width, shard_tokens)], _MANIFEST)

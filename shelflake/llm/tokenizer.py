@@ -3,53 +3,88 @@
 import json
 import os
 import re
+import struct
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from shelflake.llm.corpus import chunked
+
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # How token ids are laid out in a binary column.
 ID_TYPE = np.dtype("<u4")
 
 _MAX_VOCABULARY_BYTES = 256 << 20
+_CHUNK_BYTES = 4 << 20
 _MEMO_PARTS = 680_000
-_MEMO_PART_LENGTH = 32
-# A part ends before a blank or line feed that follows no white space, or between a letter and a full stop or comma.
-_PART = re.compile(r"\s*+[^\s.,]++(?:(?=[ \n])|(?<=[A-Za-z])(?=[.,]))|\s*+\S*+(?:[^\S \n]\s*+\S*+)*+")
+_MEMO_PART_BYTES = 32
+# Latin or Cyrillic letters in UTF-8 after at most a blank, which a byte-level vocabulary never splits before merging.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|[\xC4-\xC8\xD0\xD1][\x80-\xBF])++")
+
+
+def _byte_alphabet() -> str:
+    """How a byte-level vocabulary spells each byte: a visible one as itself, the others from U+0100 on."""
+    spare = map(chr, count(0x100))
+    return "".join(char if char.isprintable() and char != " " else next(spare) for char in map(chr, range(256)))
 
 
-def _ends_tokens_between_parts(definition: dict) -> bool:
-    """Whether this is a plain byte-level vocabulary, none of whose tokens can span two parts."""
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether the vocabulary splits text the usual way, and has no special token that could span two parts."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(token["rstrip"] or set(" \n.,") & set(token["content"]) for token in definition["added_tokens"])
+        and all(re.fullmatch(r"<[^\s.,]*>", own["content"]) and not own["rstrip"] for own in definition["added_tokens"])
     )
 
 
+def _token_ends(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """Add to the ``borders`` between texts the places where such a vocabulary is sure to end a token.
+
+    They lie before the last blank and around the last line feed ahead of a word, and between a letter and a full
+    stop or comma. A character that begins like Unicode white space or a special token is not taken for a word.
+    """
+    this, following = data[:-1], data[1:]
+    unsure = (following == ord("<")) | (following == 0xC2) | (following - 0xE1 < 3)
+    before_word = (following > ord(" ")) & ~unsure & ~borders[1:-1]
+    line_feed = before_word & (this == ord("\n"))
+    before_stop = ((this | 0x20) - ord("a") < 26) & ((following == ord(".")) | (following == ord(",")))
+    ends = borders.copy()
+    ends[:-2] |= line_feed | before_word & (this == ord(" "))
+    ends[1:-1] |= line_feed | before_stop
+    return ends
+
+
 class _PartIds(dict):
     """The packed ids of parts of texts, asked of the library when first needed. It holds about 120 MB at most."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._encode = tokenizer.encode
+    def __init__(self, tokenizer: Tokenizer, byte_level: bool):
+        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
+        self._alphabet = _byte_alphabet() if byte_level else None
 
-    def __missing__(self, part: str) -> bytes:
-        ids = np.array(self._encode(part, add_special_tokens=False).ids, ID_TYPE).tobytes()
-        if len(self) < _MEMO_PARTS and len(part) <= _MEMO_PART_LENGTH:
-            self[part] = ids
-        return ids
+    def __missing__(self, part: bytes) -> bytes:
+        if self._alphabet and _PLAIN_WORD.fullmatch(part):
+            ids = [token.id for token in self._merge(part.decode("latin-1").translate(self._alphabet))]
+        else:
+            ids = self._encode(part.decode(errors="replace"), add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) < _MEMO_PARTS and len(part) <= _MEMO_PART_BYTES:
+            self[part] = packed
+        return packed
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    A text is cut where the vocabulary always ends a token, and the ids of each part are remembered. With a
-    vocabulary that has no such places, the only part is the whole text.
+    Texts are cut where the vocabulary always ends a token, and the ids of each distinct part are looked up once.
+    With a vocabulary that has no such places, the only part is the whole text.
     """
 
     def __init__(self, definition: str):
@@ -57,15 +92,22 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.largest_id = max(tokenizer.get_vocab().values())
-        self._can_cut = _ends_tokens_between_parts(json.loads(definition))
-        self._ids = _PartIds(tokenizer)
-
-    def encode(self, text: bytes, end_id: int) -> np.ndarray:
-        """The ids of a UTF-8 text, followed by ``end_id``."""
-        whole = text.decode(errors="replace")
-        packed = list(map(self._ids.__getitem__, _PART.findall(whole) if self._can_cut else [whole]))
-        packed.append(end_id.to_bytes(ID_TYPE.itemsize, "little"))
-        return np.frombuffer(b"".join(packed), ID_TYPE)
+        self._can_cut = _is_plain_byte_level(json.loads(definition))
+        self._ids = _PartIds(tokenizer, self._can_cut)
+
+    def encode(self, texts: Sequence[bytes], end_id: int) -> list[np.ndarray]:
+        """The ids of each UTF-8 text, followed by ``end_id``."""
+        data, starts = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+        borders = np.zeros(len(data) + 1, bool)
+        borders[starts] = True
+        cuts = np.flatnonzero(_token_ends(data, borders) if self._can_cut else borders)
+        parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        numbered = parts.dictionary_encode()
+        distinct = [self._ids[part] for part in numbered.dictionary.to_numpy(zero_copy_only=False)]
+        _, offsets, values = pa.array(distinct, pa.large_binary()).take(numbered.indices).buffers()
+        firsts = np.frombuffer(offsets, np.int64)[cuts.searchsorted(starts)] // ID_TYPE.itemsize
+        ids, end = np.frombuffer(values, ID_TYPE), np.array([end_id], ID_TYPE)
+        return [np.concatenate((ids[first:last], end)) for first, last in pairwise(firsts)]
 
 
 class SharedEncoder:
@@ -86,3 +128,9 @@ class SharedEncoder:
         if "encoder" not in held:
             held["encoder"] = Encoder(held["definition"])
         return held["encoder"]
+
+    def encode(self, rows: Iterable[tuple], end_id: int) -> Iterator[tuple]:
+        """The rows with their last value, a UTF-8 text, replaced by its ids. A few megabytes are held at a time."""
+        for chunk in chunked(rows, lambda row: len(row[-1]) + 64, _CHUNK_BYTES):
+            encoded = self.get().encode([row[-1] for row in chunk], end_id)
+            yield from ((*row[:-1], ids) for row, ids in zip(chunk, encoded))

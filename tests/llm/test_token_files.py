@@ -23,6 +23,7 @@ from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, rows_in, wit
 DEFINITION = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
 LIBRARY, ENCODER = Tokenizer.from_str(DEFINITION), Encoder(DEFINITION)
 AWKWARD = [*"aZ7.,'s!é😀 \n\t\r\x1c\x85\xa0 　\x00", "  ", "\n\n", "'ll", "...", "<|endoftext|>", " the"]
+AWKWARD_TEXTS = strategies.lists(strategies.sampled_from(AWKWARD), max_size=14).map("".join)
 
 
 def library_ids(text, end_id):
@@ -30,15 +31,22 @@ def library_ids(text, end_id):
 
 
 @settings(max_examples=3000, deadline=None, database=None)
-@for_all(strategies.lists(strategies.sampled_from(AWKWARD), max_size=14).map("".join) | strategies.text())
-def test_encoding_by_parts_equals_encoding_whole(text):
-    assert ENCODER.encode(text.encode(), 7).tolist() == library_ids(text, 7)
+@for_all(strategies.lists(AWKWARD_TEXTS | strategies.text(), max_size=4))
+def test_encoding_by_parts_equals_encoding_whole(texts):
+    encoded = ENCODER.encode([text.encode() for text in texts], 7)
+    assert [ids.tolist() for ids in encoded] == [library_ids(text, 7) for text in texts]
+
+
+def test_every_character_is_encoded_rightly_beside_letters_and_white_space():
+    texts = [f"a\n\n{char}b  {char}c{char}. d{char}'s" for char in map(chr, [*range(0x3100), 0xFEFF, 0x1F600])]
+    encoded = ENCODER.encode([text.encode() for text in texts], 7)
+    assert [ids.tolist() for ids in encoded] == [library_ids(text, 7) for text in texts]
 
 
 def test_a_vocabulary_of_another_kind_is_given_whole_texts():
     definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
     expected = Tokenizer.from_str(definition).encode(prose(1, 50), add_special_tokens=False).ids
-    assert Encoder(definition).encode(prose(1, 50).encode(), 0).tolist() == [*expected, 0]
+    assert Encoder(definition).encode([prose(1, 50).encode()], 0)[0].tolist() == [*expected, 0]
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 255, 256, 257, 1500])
