@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelflake.joins import by_size, join_groups
 from shelflake.llm.corpus import SPACE, WORD, let, row_key, texts
 from shelflake.operators.ranking import running_total
-from shelflake.session import materialize_step
+from shelflake.session import materialize_step, task_slots
 
 _SHUFFLE_ROUNDS = 40
 _TICKETS_PER_ROW = 4096
@@ -102,12 +102,17 @@ def _with_quotas(targets: DataFrame, mixing: Mixing) -> DataFrame:
     return quotas.withColumns({"first_ticket": before, "tickets": F.sum("quota").over(Window.partitionBy())})
 
 
+def _dealt(df: DataFrame, key: str) -> DataFrame:
+    """Spread rows that each stand for thousands. Going by their bytes, Spark would give them all to one task."""
+    return df.repartition(task_slots(df.sparkSession), key)
+
+
 def _shard_counts(sources: DataFrame, mixing: Mixing) -> DataFrame:
     """The blocks that each shard draws from each source, out of an urn with one ticket per block of each quota."""
     stretches = sources.where("quota > 0").selectExpr(
         "*", f"explode(sequence(first_ticket, first_ticket + quota - 1, {_TICKETS_PER_ROW})) AS low"
     )
-    tickets = stretches.repartition("low").selectExpr(
+    tickets = _dealt(stretches, "low").selectExpr(
         "*", f"explode(sequence(low, least(low + {_TICKETS_PER_ROW}, first_ticket + quota) - 1)) AS ticket"
     )
     drawn = tickets.withColumn("turn", permuted(F.col("ticket"), F.col("tickets"), F.lit(mixing.seed)))
@@ -119,7 +124,8 @@ def _slots(counts: DataFrame, mixing: Mixing) -> DataFrame:
     """One row per block of the mix. A source's short block ends each epoch, and its last draw ends at its target."""
     length = mixing.block_words
     last = F.sum("draws").over(Window.partitionBy("source").orderBy("shard")) - 1
-    draws = counts.withColumn("last", last).selectExpr("*", "explode(sequence(last - draws + 1, last)) AS draw")
+    shards = _dealt(counts.withColumn("last", last), "shard")
+    draws = shards.selectExpr("*", "explode(sequence(last - draws + 1, last)) AS draw")
     turns = draws.selectExpr(
         "*", "draw div blocks AS epoch", "draw % blocks AS turn", f"source_size div {length} AS full_blocks"
     )
@@ -140,7 +146,8 @@ def _pieces(documents: DataFrame, slots: DataFrame, mixing: Mixing) -> DataFrame
     blocks = documents.where("size > 0").selectExpr(
         "*", f"explode(sequence(position div {length}, (position + size - 1) div {length})) AS block"
     )
-    joined = join_groups(blocks, slots, ["source", "block"]).selectExpr(
+    # The slots grow with the corpus, but Spark sizes them as the few counts they come from and would broadcast them.
+    joined = join_groups(blocks, slots.hint("merge"), ["source", "block"]).selectExpr(
         "*",
         f"greatest(position - block * {length}, 0) AS offset",
         f"greatest(block * {length} - position, 0) AS start",
