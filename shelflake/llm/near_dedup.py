@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from shelflake.joins import by_size, join_groups
-from shelflake.llm.corpus import batch_of, chunked, keep_rows, rows_of, text_bytes, texts
+from shelflake.llm.corpus import batch_of, chunked, keep_rows, rows_of, sieved, text_bytes, texts
 from shelflake.llm.minmax_hash import MinMaxHash
 from shelflake.operators.graph import connected_components
 from shelflake.session import materialize_step
@@ -155,8 +155,8 @@ def _links(compared: DataFrame) -> DataFrame:
 
 def _confirmed_links(documents: DataFrame, distinct: DataFrame, hashing: MinMaxHash, block_bytes: int) -> DataFrame:
     members = materialize_step(_neighbourhoods(distinct).join(distinct.select(*_ROW, "weight"), "doc_id"))
-    blocks = by_size(materialize_step(_blocks(members, block_bytes)))
-    compared = materialize_step(_compare(documents.join(blocks, _ROW), hashing))
+    blocks = sieved(documents, members).join(_blocks(members, block_bytes), _ROW)
+    compared = materialize_step(_compare(blocks, hashing))
     crowded = compared.where("text IS NOT NULL")
     if crowded.where("NOT anchored").isEmpty():
         return _links(compared)
