@@ -8,7 +8,8 @@ Pairs never become rows. The steps are:
 3. A task compares a neighbourhood and returns one link per document. A large neighbourhood is dealt into blocks,
    each with a copy of its most typical member, the *anchor*, through which a mass of near copies joins up.
 4. The members of a large neighbourhood that did not reach the anchor, the *strays*, are compared with the other
-   blocks, two blocks to a task, unless too many of their shingles occur nowhere else in it for any link.
+   blocks, two blocks to a task. A shingle that occurs once in the neighbourhood is in no intersection, which limits
+   the size of a member's partners, so it travels only to blocks that can hold one. That rules out no link.
 5. The links are closed into components.
 """
 
@@ -113,7 +114,10 @@ def _compare(tiles: DataFrame, hashing: MinMaxHash) -> DataFrame:
 
 
 def _able_to_link(members: DataFrame, hashing: MinMaxHash) -> DataFrame:
-    """The members that share enough shingles with the rest of their neighbourhood to reach the threshold at all."""
+    """The members that share enough shingles with the rest of their neighbourhood to reach the threshold at all.
+
+    Each gets ``largest_partner``, the greatest size of a set with which it could.
+    """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunked(rows_of(batches), _weight, _CHUNK_BYTES):
@@ -127,24 +131,26 @@ def _able_to_link(members: DataFrame, hashing: MinMaxHash) -> DataFrame:
     )
     private = uses.where("uses = 1").groupBy(*_MEMBER).agg(F.count("*").alias("private"))
     part, whole = hashing.threshold.as_integer_ratio()
-    counted = members.join(private, list(_MEMBER), "left")
-    return counted.where(f"{whole} * (n_shingles - coalesce(private, 0)) >= {part} * n_shingles").drop("private")
+    counted = members.join(private, list(_MEMBER), "left").selectExpr(
+        "* EXCEPT (private)",
+        f"{part + whole} * (n_shingles - coalesce(private, 0)) div {part} - n_shingles AS largest_partner",
+    )
+    return counted.where(f"{whole} * largest_partner >= {part} * n_shingles")
 
 
 def _stray_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Pair each block of strays with every later block. The anchored blocks come last, so no two of them meet."""
+    """Send each member to meet every block that may hold a partner for it. Two anchored blocks never meet."""
     weight = F.greatest(F.length("text"), F.lit(_LEAST_WEIGHT))
-    plans = members.groupBy("neighbourhood").agg(
-        F.ceil(F.sum(F.when(~F.col("anchored"), weight)) / block_bytes).alias("stray_blocks"),
-        F.ceil(F.sum(F.when(F.col("anchored"), weight).otherwise(0)) / block_bytes).alias("anchored_blocks"),
+    side = ["neighbourhood", "anchored"]
+    plans = members.groupBy(side).agg(F.ceil(F.sum(weight) / block_bytes).alias("blocks"))
+    dealt = join_groups(members, plans, side).withColumn("own", F.struct("anchored", _block("blocks").alias("number")))
+    partners = dealt.groupBy("neighbourhood", F.col("own").alias("partner")).agg(
+        F.min("n_shingles").alias("smallest"), F.max("largest_partner").alias("largest_wanted")
     )
-    own = F.when(F.col("anchored"), F.col("stray_blocks") + _block("anchored_blocks")).otherwise(_block("stray_blocks"))
-    partners = F.expr("sequence(0, stray_blocks + if(anchored, 0, anchored_blocks) - 1)")
     return (
-        join_groups(members, plans.where("stray_blocks > 0"), ["neighbourhood"])
-        .select("*", own.alias("own"), F.explode(partners).alias("partner"))
-        .where("partner != own OR stray_blocks + anchored_blocks = 1")
-        .withColumns({"tile": F.expr("concat(least(own, partner), ':', greatest(own, partner))")})
+        join_groups(dealt, partners, ["neighbourhood"])
+        .where("NOT (anchored AND partner.anchored) AND smallest <= largest_partner AND n_shingles <= largest_wanted")
+        .withColumn("tile", F.expr("string(sort_array(array(own, partner)))"))
         .select(*_MEMBER, "tile", "anchored", F.lit(False).alias("needed_again"), "text")
     )
 

@@ -3,11 +3,12 @@
 import random
 import re
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from shelflake.llm import queries
+from shelflake.llm import near_dedup, queries
 from shelflake.llm.minmax_hash import MinMaxHash
 from shelflake.llm.near_dedup import drop_near_copies, find_near_copies
 from tests.llm.corpora import ODD_ROWS, documents, edited, in_order, prose, rows_in, with_clashes, words_of
@@ -64,6 +65,14 @@ def test_a_crowded_neighbourhood_loses_no_link(spark, block_bytes):
     assert found_in(spark, rows, block_bytes=block_bytes) == brute_force(rows)
 
 
+def test_a_crowd_just_below_the_threshold_is_not_compared_block_by_block(spark):
+    base = prose(1, 204).split()
+    rows = [(n, " ".join(f"own{n}.{at}" if at % 25 == 20 else w for at, w in enumerate(base))) for n in range(300)]
+    with mock.patch.object(near_dedup, "_compare", wraps=near_dedup._compare) as compare:
+        assert all(kept for *_, kept in found_in(spark, rows, block_bytes=20_000))
+    assert sum(call.args[0].count() for call in compare.call_args_list) < 2 * len(rows)
+
+
 def test_odd_and_empty_corpora(spark):
     rows = [*ODD_ROWS, (20, edited(ODD_ROWS[3][1], 500, 1), "a"), (None, prose(6, 80), "b")]
     docs = with_clashes(documents(spark, rows))
