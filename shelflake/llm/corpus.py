@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelflake.session import materialize_step
+
 T = TypeVar("T")
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -36,23 +38,30 @@ def text_bytes() -> Column:
     return whole_text().cast("binary").alias("text")
 
 
-def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``verdicts`` (doc_id, text_hash, kept) keeps. A repeated row comes back once."""
-    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
-    kept = verdicts.where("kept").select(F.struct("doc_id", "text_hash").alias("key"))
-    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
-
-
-def sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def sieved(rows: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
     """Every row whose doc_id is in ``wanted``, and few others, so that an exact join need not shuffle all the texts.
 
-    The sieve is a blocked Bloom filter kept as a table of at most ``2 ** 20`` numbers, whatever the corpus, and is
-    broadcast. With four million wanted doc_ids it lets through one other row in 200, and with a hundred million all.
+    With ``how`` "left_anti", the remaining rows. The sieve is a blocked Bloom filter kept as a table of at most
+    ``2 ** 20`` numbers, whatever the corpus, and is broadcast. With four million wanted doc_ids it lets through one
+    other row in 200, and with a hundred million nearly all.
     """
     block = f"xxhash64(doc_id) & {(1 << _SIEVE_BITS) - 1}"
     bits = " | ".join(f"shiftleft(1L, int(xxhash64(doc_id) >> {_SIEVE_BITS + 6 * n} & 63))" for n in range(4))
     sieve = wanted.groupBy(F.expr(f"{block} AS block")).agg(F.expr(f"bit_or({bits}) AS bits"))
-    return rows.join(F.broadcast(sieve), F.expr(f"block = ({block}) AND (bits | {bits}) = bits"), "left_semi")
+    return rows.join(F.broadcast(sieve), F.expr(f"block = ({block}) AND (bits | {bits}) = bits"), how)
+
+
+def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``verdicts`` (doc_id, text_hash, kept) keeps. A repeated row comes back once.
+
+    Only rows that may be dropped or repeated are shuffled. The others pass straight through.
+    """
+    keyed = docs.select(F.col("doc_id").cast("long"), row_key().alias("key"), F.struct("*").alias("row"))
+    counted = verdicts.groupBy("doc_id", "text_hash").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    doubtful = materialize_step(counted.where("NOT kept OR rows > 1"))
+    dropped = doubtful.where("NOT kept").select(F.struct("doc_id", "text_hash").alias("key"))
+    examined = sieved(keyed, doubtful).dropDuplicates(["key"]).join(dropped, "key", "left_anti")
+    return sieved(keyed, doubtful, "left_anti").select("row.*").union(examined.select("row.*"))
 
 
 def row_key(*others: Column) -> Column:
