@@ -20,7 +20,7 @@ from shelflake.llm.corpus import rows_of, text_bytes, texts
 LEVEL_EDGES = {
     "words": (5, 20, 100, 1000),
     "symbols_per_byte": (0.01, 0.03, 0.06, 0.1, 0.2),
-    "capitals_per_byte": (0.01, 0.15, 0.35),
+    "capitals_per_byte": (0.002, 0.15, 0.35),
     "digits_per_byte": (0.05, 0.2),
     "stops_per_word": (0.01, 0.03, 0.3, 0.6),
     "short_word_share": (0.03, 0.08, 0.15, 0.7),

@@ -70,6 +70,13 @@ def test_odd_and_empty_corpora(spark):
     assert score_documents(documents(spark, []), ids_of(spark, [1])).isEmpty()
 
 
+def test_a_few_dozen_trusted_documents_are_enough(spark, given):
+    smallest = given.with_name("sf0.001")
+    predicted = dict(queries.quality_scores(spark, str(smallest)).select("doc_id", "predicted").collect())
+    labels = rows_in(smallest, "labels", "doc_id", "quality")
+    assert np.mean([predicted[doc_id] == label for doc_id, label in labels]) >= 0.95
+
+
 def test_query_is_accurate_without_seeing_the_held_out_labels(spark, given, tmp_path):
     scored = {row.doc_id: row for row in queries.quality_scores(spark, str(given)).collect()}
     assert all(row.held_out == (zlib.crc32(b"%d" % doc_id) % 3 == 1) for doc_id, row in scored.items())
