@@ -40,8 +40,8 @@ def _weighted_words(listed: DataFrame) -> DataFrame:
 def _readings(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The listed words (``meant``) that each word of a name may stand for, and the ``credit`` for each."""
     # A typo adds one letter at most, so a word any longer stands for no listed one.
-    longest = vocabulary.select(F.max(F.length("word"))).scalar() + 1
-    written = words.where(F.length("word") <= longest).selectExpr("word", f"explode(array(word) || {_TYPO_FORMS}) AS form")
+    readable = words.where(F.length("word") <= vocabulary.select(F.max(F.length("word"))).scalar() + 1)
+    written = readable.selectExpr("word", f"explode(array(word) || {_TYPO_FORMS}) AS form")
     listed = vocabulary.selectExpr("word AS meant", f"explode({_SHORT_FORMS} || {_TYPO_FORMS}) AS form")
     credit = f"CASE WHEN word = meant THEN 1 WHEN word = form THEN {_ABBREVIATION_CREDIT}D ELSE {_TYPO_CREDIT}D END"
     return written.join(listed, "form").groupBy("word", "meant").agg(F.expr(f"max({credit}) AS credit"))

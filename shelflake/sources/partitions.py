@@ -33,7 +33,7 @@ def checked(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
     def guard(column: str) -> Column:
         value = F.col(quote_name(column))
-        message = F.concat_ws(" ", F.lit(f"No folder can be named after the {column}"), F.left(value, F.lit(40)), origin)
+        message = F.concat_ws(" ", F.lit(f"No folder can be named after the {column}"), value.substr(1, 40), origin)
         return F.when(fits_folder_name(column), value).otherwise(F.raise_error(message))
 
     return rows.withColumns({column: guard(column) for column in partition_by if dict(rows.dtypes)[column] == "string"})
