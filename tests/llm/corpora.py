@@ -40,7 +40,7 @@ def edited(text: str, edits: int, seed: int) -> str:
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """A corpus from rows of doc_id, text and perhaps a source."""
-    full = [(doc_id, text, "en", *(rest or ["web"]), None if text is None else len(text)) for doc_id, text, *rest in rows]
+    full = [(n, text, "en", *(rest or ["web"]), None if text is None else len(text)) for n, text, *rest in rows]
     return spark.createDataFrame(full, DOCUMENTS)
 
 

@@ -47,6 +47,7 @@ def test_stages(spark, given, tmp_path):
 @pytest.mark.parametrize("rows", [ODD_ROWS, []])
 def test_odd_and_empty_corpora(spark, tmp_path, rows):
     with_clashes(documents(spark, rows)).write.parquet(str(tmp_path / "documents.parquet"))
-    spark.createDataFrame([(None, 1), (4, None)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.createDataFrame([(None, 1), (4, None)], "doc_id long, quality int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
     packed = {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert packed == {doc_id for doc_id, text, _ in rows if words_of(text)}
