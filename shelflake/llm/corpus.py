@@ -56,7 +56,10 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Only rows that may be dropped or repeated are shuffled. The others pass straight through.
     """
-    keyed = docs.select(F.col("doc_id").cast("long"), row_key().alias("key"), F.struct("*").alias("row"))
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    # As a join key, a struct matches where doc_id is null too.
+    keyed = docs.select(doc_id, F.struct(doc_id, text_hash().alias("text_hash")), F.struct("*"))
+    keyed = keyed.toDF("doc_id", "key", "row")
     counted = verdicts.groupBy("doc_id", "text_hash").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     doubtful = materialize_step(counted.where("NOT kept OR rows > 1"))
     dropped = doubtful.where("NOT kept").select(F.struct("doc_id", "text_hash").alias("key"))
@@ -64,11 +67,6 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return sieved(keyed, doubtful, "left_anti").select("row.*").union(examined.select("row.*"))
 
 
-def row_key(*others: Column) -> Column:
-    """A struct of doc_id and text_hash. As a join key, it matches where doc_id is null too."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("text_hash"), *others)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for use in ``body``.
 

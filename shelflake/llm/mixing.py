@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake.joins import by_size, join_groups
-from shelflake.llm.corpus import SPACE, WORD, let, row_key, texts
+from shelflake.llm.corpus import SPACE, WORD, let, text_hash, texts
 from shelflake.operators.ranking import running_total
 from shelflake.session import materialize_step, task_slots
 
@@ -43,6 +43,11 @@ def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
+def _identity(hashed_text: Column | str) -> Column:
+    """What tells rows apart, as text. A struct would be cast for the join, which would shuffle the texts again."""
+    return F.concat_ws(":", hashed_text, F.col("doc_id").cast("long"), F.lit(""), _source()).alias("key")
+
+
 def _by_name() -> Column:
     return F.col("source").asc_nulls_last()
 
@@ -184,13 +189,11 @@ class Mixture:
         Where an epoch takes only some of a document's words, ``text`` is those words with the white space after
         each, and ``n_chars``, if there is such a column, is its new length. Other columns are unchanged.
         """
-        visits = self.pieces.groupBy(
-            F.struct("doc_id", "text_hash", "source").alias("key"), "position", "epoch", "size"
-        ).agg(
+        visits = self.pieces.groupBy(_identity("text_hash"), "position", "epoch", "size").agg(
             (F.sum("length") < F.col("size")).alias("partial"),
             F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans"),
         )
-        keyed = docs.select(row_key(_source()).alias("key"), F.struct("*").alias("row"))
+        keyed = docs.select(_identity(text_hash()), F.struct("*").alias("row"))
         rows = keyed.repartition("key").dropDuplicates(["key"]).join(visits, "key")
 
         def excerpt(words: Column) -> Column:

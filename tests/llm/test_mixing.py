@@ -1,5 +1,6 @@
 """Mixing against targets worked out step by step."""
 
+import re
 from collections import Counter, defaultdict
 from statistics import pvariance
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelflake.llm import queries
 from shelflake.llm.mixing import Mixing, mix_sources, named_weights, permuted, repeating_weights
+from shelflake.session import settings
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, rows_in, with_clashes, words_of
 
 
@@ -73,6 +75,15 @@ def test_the_texts_are_the_words_of_the_pieces_in_any_layout(spark):
     assert all(row.text == rows[row.doc_id][1] for row in mixed if words_of(row.text) == words_of(rows[row.doc_id][1]))
 
 
+def test_the_texts_are_shuffled_once_and_without_python(spark, given):
+    docs = queries.read_table(spark, str(given), "documents")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = queries.production_mix(docs).texts(docs)._jdf.queryExecution()
+        described = spark._jvm.PythonSQLUtils.explainString(plan, "formatted")
+    assert len(re.findall(r"\) Exchange\nInput.*(row|first)#", described)) == 1
+    assert not re.search("Python|Arrow", described)
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, ODD_ROWS[:3], []])
 def test_odd_wordless_and_empty_corpora(spark, rows):
     docs = with_clashes(documents(spark, rows))
