@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelflake.llm.corpus import batch_of, chunked, rows_of, text_bytes, texts
 from shelflake.llm.tokenizer import ID_TYPE, SharedEncoder
+from shelflake.session import task_slots
 
 # What a document counts for in the size of a pool besides its text, so that empty ones fill a pool too.
 _DOCUMENT_OVERHEAD = 64
@@ -142,8 +143,9 @@ def pack_documents(
                 yield batch_of(chunk, _PIECES)
 
     pooled = documents.select(F.pmod(F.xxhash64("doc_id", "text_hash"), pools).alias("pool"), "doc_id", text_bytes())
-    ordered = pooled.repartition("pool").sortWithinPartitions("pool", "doc_id", "text")
-    return ordered.mapInArrow(pack_pools, from_arrow_schema(_PIECES))
+    tasks = min(pools, task_slots(docs.sparkSession))
+    dealt = pooled.repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
+    return dealt.sortWithinPartitions("pool", "doc_id", "text").mapInArrow(pack_pools, from_arrow_schema(_PIECES))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, packing: Packing = Packing()) -> DataFrame:
