@@ -20,8 +20,8 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 _MAX_VOCABULARY_BYTES = 256 << 20
-_CHUNK_BYTES = 4 << 20
-_MEMO_PARTS = 680_000
+_CHUNK_BYTES = 2 << 20
+_MEMO_PARTS = 340_000
 _MEMO_PART_BYTES = 32
 # Latin or Cyrillic letters in UTF-8 after at most a blank, which a byte-level vocabulary never splits before merging.
 _PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|[\xC4-\xC8\xD0\xD1][\x80-\xBF])++")
@@ -63,7 +63,7 @@ def _token_ends(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
 
 
 class _PartIds(dict):
-    """The packed ids of parts of texts, asked of the library when first needed. It holds about 120 MB at most."""
+    """The packed ids of parts of texts, asked of the library when first needed. It holds about 60 MB at most."""
 
     def __init__(self, tokenizer: Tokenizer, byte_level: bool):
         self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
