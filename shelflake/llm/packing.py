@@ -22,6 +22,8 @@ from shelflake.session import task_slots
 
 # What a document counts for in the size of a pool besides its text, so that empty ones fill a pool too.
 _DOCUMENT_OVERHEAD = 64
+# This bounds what a task sorts, and what has to be done again when its executor is lost.
+_POOLS_PER_TASK = 128
 _PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -143,7 +145,7 @@ def pack_documents(
                 yield batch_of(chunk, _PIECES)
 
     pooled = documents.select(F.pmod(F.xxhash64("doc_id", "text_hash"), pools).alias("pool"), "doc_id", text_bytes())
-    tasks = min(pools, task_slots(docs.sparkSession))
+    tasks = max(min(pools, task_slots(docs.sparkSession)), -(-pools // _POOLS_PER_TASK))
     dealt = pooled.repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
     return dealt.sortWithinPartitions("pool", "doc_id", "text").mapInArrow(pack_pools, from_arrow_schema(_PIECES))
 

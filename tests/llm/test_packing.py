@@ -80,6 +80,13 @@ def test_many_pools_and_a_repeated_row_give_the_same_sequences_in_any_layout(spa
     assert_packed(many.selectExpr("*", "crc32(ids) AS ids_crc32").collect(), rows, 128)
 
 
+def test_a_corpus_of_more_pools_gets_more_tasks_not_larger_ones(spark):
+    rows = [(n, prose(n, 12)) for n in range(300)]
+    few, many = (pack_documents(documents(spark, rows), 1, Packing(pool_bytes=size)) for size in (10_000, 10))
+    assert few.rdd.getNumPartitions() < 8 and many.rdd.getNumPartitions() > 30
+    assert_packed(many.selectExpr("*", "crc32(ids) AS ids_crc32").collect(), rows)
+
+
 @pytest.mark.parametrize(("text", "padding"), [("a b c d", 9), ("a b c d e", 0)])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, text, padding):
     packing = Packing(sequence_length=16)
