@@ -24,7 +24,6 @@ from shelflake.llm.corpus import batch_of, rows_of, text_bytes, texts
 from shelflake.llm.elias_fano import EliasFano
 from shelflake.llm.tokenizer import ID_TYPE, SharedEncoder
 from shelflake.operators.ranking import running_total
-from shelflake.session import task_slots
 from shelflake.sources.storage import Folder, open_folder
 
 _MAGIC = b"TOKEF001"
@@ -104,10 +103,11 @@ def write_token_files(
     """Tokenise the documents, append ``end_id`` to each, and write them to a folder that holds no data set yet.
 
     A null or empty text becomes ``end_id`` alone. Every row is written: those without a doc_id first, and those
-    that share one in the order of their texts. A document never spans shards, however long it is.
+    that share one in the order of their texts' hashes. A document never spans shards, however long it is.
 
-    One shuffle sorts the texts into ranges of doc_id. A task that is run again writes the same bytes under the
-    same names, and a file appears only once it is complete, so a lost executor leaves nothing to repair.
+    One shuffle sorts the texts into ranges of that order, so even texts that all lack a doc_id are shared between
+    tasks. A task that is run again writes the same bytes under the same names, and a file appears only once it is
+    complete, so a lost executor leaves nothing to repair.
     """
     folder = open_folder(docs.sparkSession, location)
     encoder = SharedEncoder(docs.sparkSession, vocabulary)
@@ -119,15 +119,15 @@ def write_token_files(
             name = f"{TaskContext.get().partitionId():08d}-{number:06d}"
             yield batch_of([_write_shard(folder, name, chain([first], documents), width, shard_tokens)], _MANIFEST)
 
-    ranges = texts(docs).select("doc_id", text_bytes()).repartitionByRange("doc_id")
-    shards = ranges.sortWithinPartitions("doc_id", "text").mapInArrow(write_shards, from_arrow_schema(_MANIFEST))
+    ranges = texts(docs).repartitionByRange("doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash", "text")
+    shards = ranges.select("doc_id", text_bytes()).mapInArrow(write_shards, from_arrow_schema(_MANIFEST))
     shards.write.parquet(f"{folder.uri}/manifest")
 
 
 def read_token_files(spark: SparkSession, location: str) -> DataFrame:
     """Every document of a data set: doc_id, start (the ids before it in the whole set), n_tokens and ids.
 
-    ``ids`` is binary, little-endian unsigned 32-bit integers, and includes the end id.
+    ``ids`` is binary, little-endian unsigned 32-bit integers, and includes the end id. A task reads about one shard.
     """
     folder = open_folder(spark, location)
 
@@ -142,4 +142,5 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
 
     manifest = spark.read.parquet(f"{folder.uri}/manifest")
     shards = running_total(manifest, [], ["shard"], "n_tokens").select("shard", "total_before")
-    return shards.repartition(task_slots(spark)).mapInArrow(read_shards, from_arrow_schema(_DOCUMENTS))
+    dealt = shards.repartitionByRange(max(manifest.count(), 1), "shard")
+    return dealt.mapInArrow(read_shards, from_arrow_schema(_DOCUMENTS))

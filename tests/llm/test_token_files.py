@@ -12,11 +12,13 @@ from hypothesis import given as for_all
 from hypothesis import settings, strategies
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
+from xxhash import xxh64_digest
 
 from shelflake.llm import queries
 from shelflake.llm.elias_fano import EliasFano
 from shelflake.llm.token_files import Shard, read_token_files, write_token_files
 from shelflake.llm.tokenizer import Encoder
+from shelflake.session import settings as session_settings
 from shelflake.sources.storage import open_folder
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, rows_in, with_clashes
 
@@ -30,6 +32,10 @@ def library_ids(text, end_id):
     return LIBRARY.encode(text or "", add_special_tokens=False).ids + [end_id]
 
 
+def spark_hash(text):
+    return int.from_bytes(xxh64_digest((text or "").encode(), seed=42), signed=True)
+
+
 @settings(max_examples=3000, deadline=None, database=None)
 @for_all(strategies.lists(AWKWARD_TEXTS | strategies.text(), max_size=4))
 def test_encoding_by_parts_equals_encoding_whole(texts):
@@ -69,7 +75,7 @@ def test_elias_fano_is_near_the_least_possible_size():
 def test_odd_rows_come_back_in_order(spark, tmp_path, end_id):
     rows = ODD_ROWS + [(n, prose(n, n % 30), "a") for n in range(700, 100, -1)]
     write_token_files(with_clashes(documents(spark, rows)), str(tmp_path), end_id, shard_tokens=3000)
-    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1]))
+    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0], spark_hash(row[1])))
     ids = [library_ids(text, end_id) for _, text, _ in ordered]
     expected = list(zip((row[0] for row in ordered), accumulate(map(len, ids), initial=0), map(len, ids), ids))
     read = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
@@ -92,6 +98,16 @@ def test_one_document_can_be_fetched_and_damage_is_noticed(spark, tmp_path):
         Shard(folder, files[0].stem)
 
 
+def test_texts_without_doc_ids_are_written_and_read_by_many_tasks(spark, tmp_path):
+    docs = documents(spark, [(None, f"The same opening. {prose(n, 9)}") for n in range(800)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(docs, str(tmp_path), 0)
+    written = [shard.n_documents for shard in spark.read.parquet(str(tmp_path / "manifest")).collect()]
+    assert sum(written) == 800 and max(written) < 200
+    read = read_token_files(spark, str(tmp_path)).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert sorted(count for _, count in read.collect()) == sorted(written)
+
+
 def test_empty_corpus(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), 0)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
