@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from shelflake.functions.text import quote_name
-from shelflake.session import materialize
+from shelflake.session import materialize_counting
 
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
 
@@ -34,20 +34,29 @@ def _bytes_of(value: str, data_type: DataType) -> str:
     return " + ".join(["8L", *parts])
 
 
+def total_bytes(df: DataFrame) -> str:
+    """An SQL aggregate for the room that all the rows take."""
+    return f"sum({' + '.join(_bytes_of(quote_name(field.name), field.dataType) for field in df.schema)})"
+
+
+def sized(df: DataFrame, size: int) -> DataFrame:
+    """Mark a join side of at most ``size`` bytes for a broadcast join if that fits, else for a sort-merge join."""
+    return df.hint("broadcast" if size <= broadcast_limit(df.sparkSession) else "merge")
+
+
 def by_size(df: DataFrame) -> DataFrame:
     """Measure a join side and mark it for a broadcast join if it fits, else for a sort-merge join.
 
     Spark's own estimate for an aggregate or a file listing can be off by orders of magnitude either
     way, and adaptive execution learns the truth only after shuffling the large side.
     """
-    row_bytes = " + ".join(_bytes_of(quote_name(field.name), field.dataType) for field in df.schema)
-    size = df.selectExpr(f"sum({row_bytes})").first()[0] or 0
-    return df.hint("broadcast" if size <= broadcast_limit(df.sparkSession) else "merge")
+    return sized(df, df.selectExpr(total_bytes(df)).first()[0] or 0)
 
 
 def lookup(df: DataFrame) -> DataFrame:
     """Compute the smaller side of a join once, and choose the join from its measured size."""
-    return by_size(materialize(df))
+    rows, (size,) = materialize_counting(df, total_bytes(df))
+    return sized(rows, size)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.functions.sales import sums
-from shelflake.joins import by_size, join_groups
+from shelflake.joins import by_size, join_groups, lookup
 from shelflake.operators.marts import MONTHLY_GRAIN, SUMMARY, monthly_product_mart, sales_summary
 from shelflake.operators.normalize import STRICT, LoadRules, silver_rows
 from shelflake.plans.silver import check_headers, create_silver_table
 from shelflake.schema import PARTITION_COLUMNS
-from shelflake.session import Staged, materialize
+from shelflake.session import Staged, materialize, materialize_counting
 from shelflake.sources.csv import CsvFolder
 from shelflake.sources.partitions import checked, drop_partitions, in_partitions, partition_batches
 from shelflake.sources.tables import (
@@ -52,16 +52,19 @@ def delete_file_rows(files: DataFrame, table: str, placements: DataFrame) -> Non
     """
     spark = files.sparkSession
     mark_touched(spark, table)
-    doomed = by_size(files.withColumn("doomed", F.lit(True)))
-    touched = materialize(
+    doomed = lookup(files.withColumn("doomed", F.lit(True)))
+    touched = (
         placements.join(doomed, "source_file", "left")
         .groupBy(*PARTITION_COLUMNS)
         .agg(F.expr("count(doomed) AS doomed"), F.expr("count_if(doomed IS NULL) AS others"))
         .where("doomed > 0")
     )
-    for batch in partition_batches(touched.where("others > 0").select(*PARTITION_COLUMNS)):
-        rewrite(read_for_update(spark, table, batch).join(doomed, "source_file", "left_anti"), table)
-    drop_partitions(touched.where("others = 0").select(*PARTITION_COLUMNS), table)
+    touched, (shared, emptied) = materialize_counting(touched, "count_if(others > 0)", "count_if(others = 0)")
+    if shared:
+        for batch in partition_batches(touched.where("others > 0").select(*PARTITION_COLUMNS)):
+            rewrite(read_for_update(spark, table, batch).join(doomed, "source_file", "left_anti"), table)
+    if emptied:
+        drop_partitions(touched.where("others = 0").select(*PARTITION_COLUMNS), table)
 
 
 def apply_correction(correction: Correction, table: str) -> None:
@@ -81,19 +84,27 @@ def apply_indexed_correction(correction: Correction, table: str) -> None:
     """``apply_correction`` for a table that is corrected again and again, at a cost that follows the change.
 
     It keeps ``file_totals`` up to date, which tell it where the old rows are, so no other partition is even listed.
+    An empty table has no row to lose, so the first and largest load is written to it without being staged.
     """
     spark = correction.files.sparkSession
-    new, totals = Staged(checked(correction.rows, PARTITION_COLUMNS)), file_totals(spark, table)
-    updated = sales_summary(new.rows, *_PLACEMENT)
-    if not totals.isEmpty():
-        delete_file_rows(correction.files, table, totals)
-        updated = updated.unionByName(totals.join(correction.files, "source_file", "left_anti"))
+    totals = file_totals(spark, table)
+    if totals.isEmpty():
+        partitioned_append(correction.rows, table)
+        _store_totals(sales_summary(read_for_update(spark, table), *_PLACEMENT), table)
+        return
+    new = Staged(checked(correction.rows, PARTITION_COLUMNS))
+    delete_file_rows(correction.files, table, totals)
     partitioned_append(new.rows, table)
-    materialize_table(updated, f"{table}_files")
-    mark_untouched(spark, table)
+    others = totals.join(correction.files, "source_file", "left_anti")
+    _store_totals(sales_summary(new.rows, *_PLACEMENT).unionByName(others), table)
     new.discard()
 
 
+def _store_totals(totals: DataFrame, table: str) -> None:
+    materialize_table(totals, f"{table}_files")
+    mark_untouched(totals.sparkSession, table)
+
+
 def file_totals(spark: SparkSession, table: str) -> DataFrame:
     """The rows, units and revenue that each source file has in each partition of a silver table.
 

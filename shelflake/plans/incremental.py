@@ -18,7 +18,7 @@ from shelflake.operators.normalize import STRICT, LoadRules, match_headers, reje
 from shelflake.plans.corrections import Correction, apply_indexed_correction
 from shelflake.plans.reporting import log_rejections
 from shelflake.plans.silver import NoInputError, create_silver_table
-from shelflake.session import materialize
+from shelflake.session import materialize_counting
 from shelflake.sources.catalog import create_partitioned_table, whole_table
 from shelflake.sources.csv import CsvFolder
 from shelflake.sources.files import fingerprints, list_files
@@ -87,16 +87,16 @@ def incremental_load(
         raise NoInputError(f"There is no folder {bronze_root}.")
     create_silver_table(spark, table, rules)
     create_partitioned_table(spark, ledger, StructType.fromDDL(_LEDGER))
-    files = materialize(_compare(spark, bronze_root, ledger, rules, verify))
-    suspects, last_run = files.selectExpr("count_if(suspect)", "ifnull(max(old_last_run), 0)").first()
+    files = _compare(spark, bronze_root, ledger, rules, verify)
+    files, (suspects, last_run) = materialize_counting(files, "count_if(suspect)", "max(old_last_run)")
     if not suspects:
         return 0
 
     run = last_run + 1 if run is None else run
     opened = _with_reading(fingerprints(folder, files.where("suspect")), "first_line", rules)
-    opened = materialize(opened.selectExpr("*", "fingerprint IS DISTINCT FROM old_fingerprint AS differs"))
-    due = opened.where("stale OR differs")
-    count, rejected = due.selectExpr("count(*)", "count_if(reading = 'rejected')").first()
+    opened = opened.selectExpr("*", "NOT fingerprint <=> old_fingerprint AS differs", "stale OR differs AS due")
+    opened, (count, rejected) = materialize_counting(opened, "count_if(due)", "count_if(due AND reading = 'rejected')")
+    due = opened.where("due")
     if rejected:
         _report(due.where("reading = 'rejected'"), f"{ledger}_rejections", rules, run)
     if count:

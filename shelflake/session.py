@@ -12,6 +12,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -170,6 +171,18 @@ def materialize(df: DataFrame) -> DataFrame:
         return df.checkpoint()
 
 
+def materialize_counting(df: DataFrame, *totals: str) -> tuple[DataFrame, list[int]]:
+    """``materialize``, and in the same pass work out SQL aggregates that are whole numbers. A null one is given as 0.
+
+    They are taken in the last stage, where Spark counts each partition once however often its task is run.
+    """
+    observed = df.observe("totals", *(F.expr(f"{total} AS total_{place}") for place, total in enumerate(totals)))
+    rows = materialize(observed)
+    # An ``Observation`` would wait for a listener event, which a busy application may drop.
+    found = observed._jdf.queryExecution().observedMetrics().apply("totals")
+    return rows, [found.get(place) or 0 for place in range(len(totals))]
+
+
 class Staged:
     """Rows written as Parquet to a new ``path`` in the shared scratch folder, and read back as ``rows``."""
 

@@ -13,8 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelflake.functions.text import not_blank
-from shelflake.joins import by_size
-from shelflake.session import materialize, settings, task_slots
+from shelflake.joins import sized, total_bytes
+from shelflake.session import materialize_counting, settings, task_slots
 from shelflake.sources.storage import Folder, open_folder
 
 FINGERPRINT_BLOCK_BYTES = 256 << 20
@@ -88,7 +88,8 @@ def scan_files(
     Only files whose names it passes over are fetched apart, and ``from_lines`` gives their lines the ``schema``.
     """
     spark = files.sparkSession
-    files = materialize(files.withColumn("_hidden", F.col("object_key").rlike(_HIDDEN_FROM_SPARK)))
+    marked = files.withColumn("_hidden", F.col("object_key").rlike(_HIDDEN_FROM_SPARK))
+    files, (size, n_hidden) = materialize_counting(marked, total_bytes(files), "count_if(_hidden)")
     if keys is None:
         paths = [folder.uri] if folder.exists() else []
     else:
@@ -98,10 +99,10 @@ def scan_files(
         scan = spark.read.load(literal_paths, file_format, schema, recursiveFileLookup=True, **options)
     key = f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {len(folder.uri) + 2})"
     keyed = scan.where("NOT contains(_metadata.file_name, ':')").selectExpr(f"{key} AS object_key", "*")
-    rows = keyed.join(by_size(files.where("NOT _hidden").drop("_hidden")), "object_key")
-    hidden = files.where("_hidden").drop("_hidden")
-    if hidden.coalesce(1).isEmpty():
+    rows = keyed.join(sized(files.where("NOT _hidden").drop("_hidden"), size), "object_key")
+    if not n_hidden:
         return rows
+    hidden = files.where("_hidden").drop("_hidden")
     return rows.unionByName(from_lines(_fetch_lines(folder, hidden, bool(options.get("header")))))
 
 

@@ -10,7 +10,7 @@ from shelflake.operators import gold, marts, star, trends
 from shelflake.operators.normalize import match_headers, silver_rows
 from shelflake.queries.snapshot import Snapshot
 from shelflake.schema import PARTITION_COLUMNS
-from shelflake.session import settings, side_by_side
+from shelflake.session import materialize_counting, settings, side_by_side
 from shelflake.sources.csv import CsvFolder
 from shelflake.sources.partitions import in_partitions, partition_batches
 from shelflake.sources.tables import materialize_table, materialize_tables
@@ -91,6 +91,20 @@ def test_a_lookup_is_broadcast_only_while_it_fits_and_hot_keys_are_split_beyond(
         assert "SortMergeJoin(skew=true)" in final_plan(joined())
 
 
+def test_totals_come_from_the_one_job_that_stores_the_rows(spark):
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    rows, totals = materialize_counting(spark.range(1000), "count(*)", "count_if(id < 10)", "max(int(id))")
+    assert scheduler.numTotalJobs() == before + 1
+    assert totals == [1000, 10, 999] and rows.count() == 1000
+
+
+def test_totals_of_no_rows_are_zero_however_early_spark_knows_there_are_none(spark):
+    found_empty = spark.range(10).where("id > 10").groupBy("id").count()
+    for nothing in (spark.range(0), spark.range(10).limit(0), found_empty, spark.range(10).join(found_empty, "id")):
+        assert materialize_counting(nothing, "count(*)", "max(id)")[1] == [0, 0]
+
+
 def test_a_hot_group_is_split_when_joined_to_its_own_aggregate(spark):
     with settings(spark, MINIATURE):
         joined = join_groups(skewed(spark), skewed(spark).groupBy("key").count(), ["key"])
