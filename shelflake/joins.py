@@ -1,23 +1,20 @@
 """Joins that stay safe when a side outgrows memory or one key holds much of the data."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from shelflake.functions.text import quote_name
-from shelflake.session import materialize_counting
+from shelflake.session import byte_setting, materialize, materialize_counting
 
-_BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+_SIEVE_BITS = 20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasting is off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
-    return int(number) * _BYTE_UNITS[unit]
+    return byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def _bytes_of(value: str, data_type: DataType) -> str:
@@ -68,3 +65,17 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     key = F.struct(*keys)
     packed = groups.withColumn("_key", key).drop(*keys)
     return rows.withColumn("_key", key).join(packed, "_key", how).drop("_key")
+
+
+def sieve(rows: DataFrame, digest: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose 64-bit ``digest`` may be ``wanted`` and those where it is not.
+
+    The one column of ``wanted`` becomes a blocked Bloom filter of at most ``2 ** 20`` numbers, which is broadcast.
+    Four million digests put one other row in 200 into the first part, so an exact step has to follow there.
+    """
+    block = F.expr(f"_digest & {(1 << _SIEVE_BITS) - 1} AS _block")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_digest, {_SIEVE_BITS + 6 * n}) & 63))" for n in range(4))
+    blocks = materialize(wanted.toDF("_digest").groupBy(block).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    marked = rows.withColumn("_digest", digest).select("*", block).join(F.broadcast(blocks), "_block", "left")
+    caught, columns = F.expr(f"ifnull((_bits | {bits}) = _bits, false)"), list(map(quote_name, rows.columns))
+    return marked.where(caught).select(columns), marked.where(~caught).select(columns)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from shelflake.functions.keys import row_digest
 from shelflake.functions.text import quote_name
 from shelflake.joins import by_size, join_groups
-from shelflake.session import Staged, materialize, task_slots
+from shelflake.operators.repeats import counted_rows
+from shelflake.session import Staged, materialize, small_splits, task_slots
 from shelflake.sources.catalog import is_transactional, partition_columns, successor, table_detail, whole_table
 from shelflake.sources.partitions import in_partitions, partition_batches
-from shelflake.sources.tables import CHANGED, WRITER, partitioned_append, publish, read_for_update, rewrite
+from shelflake.sources.tables import ARRANGED, CHANGED, WRITER, partitioned_append, publish, read_for_update, rewrite
 
 TARGET_FILE_BYTES = 128 << 20
 # A partition is worth rewriting once it has this many times the files that its size calls for.
@@ -25,14 +26,14 @@ class RowsDifferError(RuntimeError):
 def dedupe_silver(spark: SparkSession, table: str) -> DataFrame:
     """Keep one of each set of rows that are equal in every column, as reruns of an appending load leave them.
 
-    The rows are grouped once, and only partitions with repeats are published from the result. Returns the
+    Only rows that may have a twin are shuffled, and only partitions with repeats are published. Returns the
     repaired table with ``copies``, how often each row stood in it before.
     """
-    stored = read_for_update(spark, table)
-    counted = stored.groupBy(*map(quote_name, stored.columns)).agg(F.expr("count(*) AS copies"))
-    staged = Staged(counted.withColumn(CHANGED, F.col("copies") > 1), "rewrite")
+    counted = counted_rows(read_for_update(spark, table), partition_columns(spark, table))
+    with small_splits(spark):
+        staged = Staged(counted.withColumns({CHANGED: F.col("copies") > 1, ARRANGED: F.lit(True)}), "rewrite")
     publish(staged, table)
-    return staged.rows.drop(CHANGED)
+    return staged.rows.drop(CHANGED, ARRANGED)
 
 
 def _checksum(rows: DataFrame) -> tuple:

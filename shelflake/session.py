@@ -1,6 +1,7 @@
 """Spark sessions, temporary settings and the shared scratch folder."""
 
 import logging
+import math
 import re
 import tempfile
 import threading
@@ -33,6 +34,12 @@ _TUNING = {
 # Opening a local file is nearly free. At Spark's default cost, the largest files all end up in one task.
 _LOCAL_TUNING = {"spark.sql.files.openCostInBytes": "32k"}
 _ACTIONS_AT_ONCE = 16
+_BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+
+# A task's share where it holds its rows in memory. They take up to thirty times their compressed size there.
+TASK_BYTES = 16 << 20
+TASK_ROWS = 250_000
+_FILES_PER_TASK = 512
 
 _settings_lock = threading.Lock()
 # Per session and key: the original value, then that of each open block.
@@ -60,6 +67,39 @@ def tuned(spark: SparkSession) -> AbstractContextManager:
     return settings(spark, _missing_tuning(spark, {}))
 
 
+def byte_setting(spark: SparkSession, key: str) -> int:
+    """A session setting such as ``64m``, in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(number) * _BYTE_UNITS[unit]
+
+
+def _at_most(spark: SparkSession, limits: Mapping[str, int]) -> AbstractContextManager:
+    return settings(spark, {key: min(limit, byte_setting(spark, key)) for key, limit in limits.items()})
+
+
+def small_splits(spark: SparkSession) -> AbstractContextManager:
+    """Have a block's scans read even shares of ``TASK_BYTES``, be they cut from large files or made of small ones."""
+    shares = {"maxPartitionBytes": TASK_BYTES, "openCostInBytes": TASK_BYTES // _FILES_PER_TASK}
+    return _at_most(spark, {f"spark.sql.files.{name}": size for name, size in shares.items()})
+
+
+def tasks_for(rows: int = 0, size_bytes: int = 0) -> int:
+    """How many tasks it takes for none to get more than its share of so many rows or bytes."""
+    return math.ceil(max(rows / TASK_ROWS, size_bytes / TASK_BYTES, 1))
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """``small_splits`` for a block's shuffles too: they have ``tasks`` parts or more, merged only up to that share.
+
+    Left to itself, Spark answers more data with larger tasks, whose hash tables and sorts then spill.
+    """
+    parts = {"spark.sql.shuffle.partitions": max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))}
+    merged = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES}
+    with small_splits(spark), settings(spark, parts), _at_most(spark, merged):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put back what was there.

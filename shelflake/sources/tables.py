@@ -33,6 +33,15 @@ from shelflake.sources.partitions import checked, in_partitions, partition_batch
 WRITER = "_writer"
 # An optional column of a rewrite. A partition in which it is true of no row is left as it is.
 CHANGED = "_changed"
+# An optional column of a rewrite, which says that the rows of a partition lie together already and need no shuffle.
+ARRANGED = "_arranged"
+
+# One task per staged file, which sorts its rows only if they belong to many partitions.
+_FILE_BY_FILE = {
+    "spark.sql.files.maxPartitionBytes": 1 << 40,
+    "spark.sql.files.openCostInBytes": 1 << 40,
+    "spark.sql.maxConcurrentOutputFileWriters": 4,
+}
 
 _PENDING_REWRITE = "shelflake.pending_rewrite"
 _PENDING_APPEND = "shelflake.pending_append"
@@ -69,15 +78,15 @@ def _insert(rows: DataFrame, name: str, overwrite: str | None = None) -> None:
     """Write by column name. ``overwrite`` is "static" for the table or "dynamic" for the rows' partitions."""
     spark = rows.sparkSession
     partition_by = partition_columns(spark, name)
-    rows = checked(rows, partition_by)
+    rows, arranged = checked(rows, partition_by), ARRANGED in rows.columns
     if WRITER in rows.columns:
         rows = rows.repartitionById(rows.selectExpr(f"max({WRITER}) + 1").first()[0], WRITER)
-    elif partition_by:
+    elif partition_by and not arranged:
         # One writer per small partition, several for a hot one.
         rows = rows.hint("rebalance", *partition_by)
     rows = rows.selectExpr(*map(quote_name, spark.table(name).columns))
     # Under the usual attempt id, this write would also commit the task output that a killed job left behind.
-    values = {"mapreduce.job.application.attempt.id": secrets.randbits(30)}
+    values = {"mapreduce.job.application.attempt.id": secrets.randbits(30), **(_FILE_BY_FILE if arranged else {})}
     if partition_by:
         # Small partitions cost per file, not per byte, so they must not all be handed to one task.
         values["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "1k"
