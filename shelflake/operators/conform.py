@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelflake.functions.parsing import whole_grams
 from shelflake.functions.sales import present
 from shelflake.joins import by_size, lookup
+from shelflake.operators.repeats import counted_rows
 from shelflake.operators.silver_audit import spelling_variants
 from shelflake.session import materialize
 
@@ -20,7 +21,7 @@ def conform_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     missing category comes from the first entry of the product list with the same unified name. Rows that become
     equal only through the repairs all stay, so the measures add up as before.
     """
-    rows = sales.distinct()
+    rows = counted_rows(sales).drop("copies")
     variants = materialize(spelling_variants(sales, _RESPELLED).where("spelling != usual_spelling"))
     for column in _RESPELLED:
         own = variants.where(F.col("column_name") == column)

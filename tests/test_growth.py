@@ -7,7 +7,7 @@ from pathlib import Path
 from shelflake import joins
 from shelflake.operators.normalize import fill_missing_columns
 from shelflake.operators.repeats import counted_rows
-from shelflake.plans import maintenance
+from shelflake.plans import maintenance, warehouse
 from shelflake.schema import PARTITION_COLUMNS
 from shelflake.sources.catalog import table_scan
 from shelflake.sources.tables import materialize_table
@@ -52,3 +52,12 @@ def test_repeats_are_counted_exactly_with_equal_hashes_and_a_full_sieve(spark, m
     odd = [("x", None, 1.0), (None, "x", 1.0), ("z", "z", 0.0), ("z", "z", -0.0), *[(None, None, None)] * 3]
     rows = spark.createDataFrame(odd + [(str(n % 150), "", 2.0) for n in range(200)], "a string, b string, c double")
     assert_rows(counted_rows(rows), rows.groupBy(rows.columns).count().withColumnRenamed("count", "copies"))
+
+
+def test_cleaned_sales_are_shuffled_only_to_be_written(spark, table):
+    materialize_table(bulky_sales(spark).union(bulky_sales(spark, 10)), table)
+    products = spark.createDataFrame([], "product_id long, uni_product_name string, category string, category_2 string")
+    materialize_table(products, f"{table}_products")
+    size = shuffled_bytes(spark, lambda: warehouse.conform_sales(spark, table, f"{table}_products", f"{table}_clean"))
+    assert size < ROWS * 1024 * 1.5
+    assert_rows(table_scan(spark, f"{table}_clean"), bulky_sales(spark).selectExpr("*", "0 AS changed_count"))
