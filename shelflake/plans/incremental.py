@@ -18,7 +18,7 @@ from shelflake.operators.normalize import STRICT, LoadRules, match_headers, reje
 from shelflake.plans.corrections import Correction, apply_indexed_correction
 from shelflake.plans.reporting import log_rejections
 from shelflake.plans.silver import NoInputError, create_silver_table
-from shelflake.session import materialize_counting
+from shelflake.session import materialize_counting, small_splits
 from shelflake.sources.catalog import create_partitioned_table, whole_table
 from shelflake.sources.csv import CsvFolder
 from shelflake.sources.files import fingerprints, list_files
@@ -57,7 +57,8 @@ def _reload(batch: DataFrame, bronze_root: str, table: str, rules: LoadRules) ->
     """Replace the rows of a batch of files."""
     source = CsvFolder(batch.sparkSession, bronze_root, batch.where("stamp IS NOT NULL AND reading != 'rejected'"))
     rows = silver_rows(source, match_headers(source.files, rules), rules)
-    apply_indexed_correction(Correction(batch.selectExpr("object_key AS source_file"), rows), table)
+    with small_splits(batch.sparkSession):
+        apply_indexed_correction(Correction(batch.selectExpr("object_key AS source_file"), rows), table)
 
 
 def _report(rejected: DataFrame, table: str, rules: LoadRules, run: int) -> None:

@@ -7,13 +7,13 @@ from contextlib import AbstractContextManager
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelflake.functions.text import not_blank
-from shelflake.joins import sized, total_bytes
+from shelflake.joins import broadcast_limit, join_groups, sized, total_bytes
 from shelflake.session import materialize_counting, settings, task_slots
 from shelflake.sources.storage import Folder, open_folder
 
@@ -96,16 +96,42 @@ def scan_files(
         paths = [f"{folder.uri}/{key}" for key in keys if not re.search(_HIDDEN_FROM_SPARK, key)]
     with batched_listing(spark):
         literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-        scan = spark.read.load(literal_paths, file_format, schema, recursiveFileLookup=True, **options)
+        reader = spark.read.format(file_format).schema(schema).options(recursiveFileLookup=True, **options)
+        scan = _load(spark, reader, literal_paths)
     key = f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {len(folder.uri) + 2})"
     keyed = scan.where("NOT contains(_metadata.file_name, ':')").selectExpr(f"{key} AS object_key", "*")
-    rows = keyed.join(sized(files.where("NOT _hidden").drop("_hidden"), size), "object_key")
+    rows = _join_files(keyed, files.where("NOT _hidden").drop("_hidden"), size)
     if not n_hidden:
         return rows
     hidden = files.where("_hidden").drop("_hidden")
     return rows.unionByName(from_lines(_fetch_lines(folder, hidden, bool(options.get("header")))))
 
 
+def _load(spark: SparkSession, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+    """Like ``reader.load``, which would make a call into the JVM for each path."""
+    if not paths:
+        return reader.load(paths)
+    array = spark._jvm.java.util.regex.Pattern.compile("\0").split("\0".join(paths))
+    return DataFrame(reader._jreader.load(array), spark)
+
+
+def _join_files(rows: DataFrame, files: DataFrame, size: int) -> DataFrame:
+    """Give rows the columns of their file. All ``files`` together take ``size`` bytes.
+
+    Many files agree in everything but their key. Where they are too large to broadcast, each such layout is sent
+    once and the files carry just its number, which often still spares the rows a shuffle and a sort.
+    """
+    limit, others = broadcast_limit(rows.sparkSession), files.drop("object_key").columns
+    if others and size > limit > 0:
+        layouts = files.select(others).distinct().withColumn("_layout", F.monotonically_increasing_id())
+        layouts, (layouts_size,) = materialize_counting(layouts, total_bytes(layouts))
+        numbers = join_groups(files, sized(layouts, layouts_size), others).select("object_key", "_layout")
+        numbers, (numbers_size,) = materialize_counting(numbers, total_bytes(numbers))
+        if max(layouts_size, numbers_size) <= limit:
+            return rows.join(F.broadcast(numbers), "object_key").join(F.broadcast(layouts), "_layout").drop("_layout")
+    return rows.join(sized(files, size), "object_key")
+
+
 def _fetch_lines(folder: Folder, files: DataFrame, skip_header: bool) -> DataFrame:
     """The non-blank lines of the files. Python only fetches blocks of text; Spark takes them apart."""
     files = files.selectExpr("object_key", "* EXCEPT (object_key)")

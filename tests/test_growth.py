@@ -5,13 +5,17 @@ from contextlib import suppress
 from pathlib import Path
 
 from shelflake import joins
-from shelflake.operators.normalize import fill_missing_columns
+from shelflake.operators.normalize import fill_missing_columns, match_headers, silver_rows
 from shelflake.operators.repeats import counted_rows
 from shelflake.plans import maintenance, warehouse
 from shelflake.schema import PARTITION_COLUMNS
+from shelflake.session import settings
 from shelflake.sources.catalog import table_scan
+from shelflake.sources.csv import CsvFolder
 from shelflake.sources.tables import materialize_table
+from tests.builders import put_files
 from tests.compare import assert_rows
+from tests.test_plans import final_plan
 
 ROWS = 3000
 # A quarter of what one shuffle of ``bulky_sales`` takes.
@@ -61,3 +65,12 @@ def test_cleaned_sales_are_shuffled_only_to_be_written(spark, table):
     size = shuffled_bytes(spark, lambda: warehouse.conform_sales(spark, table, f"{table}_products", f"{table}_clean"))
     assert size < ROWS * 1024 * 1.5
     assert_rows(table_scan(spark, f"{table}_clean"), bulky_sales(spark).selectExpr("*", "0 AS changed_count"))
+
+
+def test_lines_are_not_shuffled_when_only_the_layouts_of_their_files_fit_a_broadcast(spark, tmp_path):
+    files = {f"f{n}": f"Sales RUB,Retail\n{n},A\n" if n % 2 else f"Retail,Sales RUB\nA,{n}\n" for n in range(200)}
+    source = CsvFolder(spark, put_files(tmp_path, {**files, "rejected": "what\n1\n"}))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        rows = silver_rows(source, match_headers(source.files)).select("source_file", "retail_chain", "sales_rub")
+        assert "Exchange hashpartitioning" not in final_plan(rows)
+    assert_rows(rows, [(f"f{n}", "A", float(n)) for n in range(200)])
