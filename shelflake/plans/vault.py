@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelflake.functions.keys import stable_key
 from shelflake.joins import join_groups
 from shelflake.operators import vault
-from shelflake.session import materialize, side_by_side
+from shelflake.session import materialize, side_by_side, small_tasks, tasks_for
 from shelflake.sources.catalog import create_namespace, create_partitioned_table
 from shelflake.sources.tables import append_new, partitioned_append, read_for_update
 
@@ -46,6 +46,11 @@ def _load_satellite(rows: DataFrame, table: str, keys: Sequence[str]) -> None:
 
 def data_vault_load(sales: DataFrame, namespace: str) -> dict[str, DataFrame]:
     """Take the present state of silver into the vault and return its tables. Loading again adds nothing."""
+    with small_tasks(sales.sparkSession, tasks_for(sales.count())):
+        return _load_tables(sales, namespace)
+
+
+def _load_tables(sales: DataFrame, namespace: str) -> dict[str, DataFrame]:
     figures = materialize(vault.sale_figures(sales))
     registers = {f"hub_{hub.name}": (vault.hub_rows(figures, hub), hub.key) for hub in vault.HUBS}
     registers["link_sale"] = (vault.link_rows(figures), vault.SALE.key)

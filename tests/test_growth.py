@@ -4,10 +4,12 @@ from collections.abc import Callable
 from contextlib import suppress
 from pathlib import Path
 
-from shelflake import joins
+import pytest
+
+from shelflake import joins, session
 from shelflake.operators.normalize import fill_missing_columns, match_headers, silver_rows
 from shelflake.operators.repeats import counted_rows
-from shelflake.plans import maintenance, warehouse
+from shelflake.plans import maintenance, vault, warehouse
 from shelflake.schema import PARTITION_COLUMNS
 from shelflake.session import settings
 from shelflake.sources.catalog import table_scan
@@ -44,6 +46,19 @@ def shuffled_bytes(spark, job: Callable[[], object]) -> int:
     return total
 
 
+@pytest.fixture
+def tiny_tasks(spark, monkeypatch):
+    """A task's share scaled down, so that a few thousand rows behave like many millions."""
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    monkeypatch.setattr(session, "TASK_BYTES", 1024)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": 1}):
+        yield
+
+
+def most_rows_in_a_file(stored) -> int:
+    return stored.groupBy("_metadata.file_path").count().selectExpr("max(count)").first()[0]
+
+
 def test_dedupe_does_not_shuffle_rows_without_a_twin(spark, table):
     materialize_table(bulky_sales(spark).union(bulky_sales(spark, 10)), table, PARTITION_COLUMNS)
     assert shuffled_bytes(spark, lambda: maintenance.dedupe_silver(spark, table)) < FEW_BYTES
@@ -74,3 +89,9 @@ def test_lines_are_not_shuffled_when_only_the_layouts_of_their_files_fit_a_broad
         rows = silver_rows(source, match_headers(source.files)).select("source_file", "retail_chain", "sales_rub")
         assert "Exchange hashpartitioning" not in final_plan(rows)
     assert_rows(rows, [(f"f{n}", "A", float(n)) for n in range(200)])
+
+
+def test_the_vault_answers_more_sales_with_more_tasks(spark, namespace, tiny_tasks):
+    figures = vault.data_vault_load(bulky_sales(spark), namespace)["sat_sale"]
+    assert figures.count() == ROWS
+    assert most_rows_in_a_file(figures) < 200
