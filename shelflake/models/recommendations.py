@@ -13,17 +13,21 @@ from shelflake.operators.normalize import union_layouts
 from shelflake.operators.ranking import numbered
 from shelflake.operators.similarity import minhash_buckets, outlet_products, outlet_ranges
 from shelflake.schema import OUTLET
-from shelflake.session import materialize
+from shelflake.session import materialize, materialize_counting, small_tasks, tasks_for
 
 _BANDS = 64
 _ROWS_PER_BAND = 3
 # A product is typical of a cluster if this share of its members sells it.
 _TYPICAL_SHARE = 0.1
+# A vote is a few numbers, so this many take the room of one row of sales.
+_VOTES_PER_ROW = 4
+# Offering a cluster's products to each of its members multiplies what a task has read about this many times.
+_OFFERS_GROWTH = 4
 
 
-def _peer_votes(ranges: DataFrame) -> DataFrame:
+def _peer_votes(ranges: DataFrame, tasks: int) -> DataFrame:
     """Per outlet, cluster and typical item that the outlet lacks: the share of the cluster that sells it."""
-    members = materialize(minhash_buckets(ranges, _BANDS, _ROWS_PER_BAND))
+    members = materialize(minhash_buckets(ranges, _BANDS, _ROWS_PER_BAND, tasks))
     sizes = members.groupBy("bucket").agg(F.expr("count(*) AS size")).where("size > 1")
     members = materialize(join_groups(members, sizes, ["bucket"]))
     typical = (
@@ -53,20 +57,29 @@ def _best_sellers(ranges: DataFrame, count: int) -> DataFrame:
     )
 
 
-def assortment_recommendations(sales: DataFrame, count: int = 5) -> DataFrame:
-    """``count`` products per outlet that others sell and it does not, ranked from 1; fewer only if none are left.
-
-    Peers decide first, then what sells widely in the outlet's chain, then what sells widely anywhere.
-    """
-    products = materialize(outlet_products(sales))
-    ranges = materialize(outlet_ranges(products))
+def _choose(ranges: DataFrame, count: int, tasks: int) -> DataFrame:
+    """The ``count`` best items of each outlet, with their rank."""
     order = [F.round("votes", 9).desc_nulls_last(), F.asc_nulls_last("chain_rank"), F.asc_nulls_last("any_rank")]
-    chosen = (
-        union_layouts([_peer_votes(ranges), _best_sellers(ranges, count)])
+    return (
+        union_layouts([_peer_votes(ranges, tasks), _best_sellers(ranges, count)])
         .groupBy(*OUTLET, "item")
         .agg(F.expr("sum(votes) AS votes"), *[F.min(rank).alias(rank) for rank in ("chain_rank", "any_rank")])
         .withColumn("rank", F.row_number().over(Window.partitionBy(*OUTLET).orderBy(*order, "item")))
         .where(F.col("rank") <= count)
     )
+
+
+def assortment_recommendations(sales: DataFrame, count: int = 5) -> DataFrame:
+    """``count`` products per outlet that others sell and it does not, ranked from 1; fewer only if none are left.
+
+    Peers decide first, then what sells widely in the outlet's chain, then what sells widely anywhere.
+    """
+    spark = sales.sparkSession
+    with small_tasks(spark, tasks_for(sales.count())):
+        products, (pairs,) = materialize_counting(outlet_products(sales), "count(*)")
+    # Each product of an outlet casts a vote in every band, so the work is divided by votes, not by the input's size.
+    tasks = tasks_for(pairs * _BANDS // _VOTES_PER_ROW)
+    with small_tasks(spark, tasks, _OFFERS_GROWTH):
+        chosen = materialize(_choose(materialize(outlet_ranges(products)), count, tasks))
     names = products.select("uni_product_name").distinct().withColumn("item", F.xxhash64("uni_product_name"))
     return join_groups(chosen, names, ["item"]).select(*OUTLET, "rank", "uni_product_name")

@@ -25,11 +25,11 @@ def outlet_ranges(products: DataFrame) -> DataFrame:
     return products.groupBy(*OUTLET).agg(F.expr("sort_array(collect_list(xxhash64(uni_product_name))) AS items"))
 
 
-def minhash_buckets(ranges: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
+def minhash_buckets(ranges: DataFrame, bands: int, rows_per_band: int, min_tasks: int = 1) -> DataFrame:
     """One ``bucket`` per range and band. Ranges of Jaccard similarity s share it with chance s ** rows_per_band."""
     minima = [f"array_min(transform(items, item -> xxhash64(item, band, {row})))" for row in range(rows_per_band)]
     return (
-        ranges.repartition(task_slots(ranges.sparkSession))
+        ranges.repartition(max(min_tasks, task_slots(ranges.sparkSession)))
         .withColumn("band", F.expr(f"explode(sequence(1, {bands}))"))
         .withColumn("bucket", F.expr(f"xxhash64(band, {', '.join(minima)})"))
         .drop("band")

@@ -89,13 +89,14 @@ def tasks_for(rows: int = 0, size_bytes: int = 0) -> int:
 
 
 @contextmanager
-def small_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+def small_tasks(spark: SparkSession, tasks: int, growth: int = 1) -> Iterator[None]:
     """``small_splits`` for a block's shuffles too: they have ``tasks`` parts or more, merged only up to that share.
 
-    Left to itself, Spark answers more data with larger tasks, whose hash tables and sorts then spill.
+    Left to itself, Spark answers more data with larger tasks, whose hash tables and sorts then spill. Where tasks
+    multiply the rows that they fetch, their share is divided by that ``growth``.
     """
     parts = {"spark.sql.shuffle.partitions": max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))}
-    merged = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES}
+    merged = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_BYTES // growth}
     with small_splits(spark), settings(spark, parts), _at_most(spark, merged):
         yield
 

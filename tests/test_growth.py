@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from shelflake import joins, session
+from shelflake.models import recommendations
 from shelflake.operators.normalize import fill_missing_columns, match_headers, silver_rows
 from shelflake.operators.repeats import counted_rows
 from shelflake.plans import maintenance, vault, warehouse
@@ -15,7 +16,7 @@ from shelflake.session import settings
 from shelflake.sources.catalog import table_scan
 from shelflake.sources.csv import CsvFolder
 from shelflake.sources.tables import materialize_table
-from tests.builders import put_files
+from tests.builders import put_files, sale, sales_frame
 from tests.compare import assert_rows
 from tests.test_plans import final_plan
 
@@ -95,3 +96,19 @@ def test_the_vault_answers_more_sales_with_more_tasks(spark, namespace, tiny_tas
     figures = vault.data_vault_load(bulky_sales(spark), namespace)["sat_sale"]
     assert figures.count() == ROWS
     assert most_rows_in_a_file(figures) < 200
+
+
+def test_recommendations_are_the_same_from_as_many_tasks_as_the_votes_call_for(spark, monkeypatch):
+    pairs = [(outlet, item) for outlet in range(20) for item in range(outlet, outlet + 8)]
+    sales = sales_frame(spark, [sale(trade_point=str(outlet), uni_product_name=str(item)) for outlet, item in pairs])
+    expected, tasks = recommendations.assortment_recommendations(sales), []
+
+    def counting_tasks(rows):
+        stored = session.materialize(rows)
+        tasks.append(stored.rdd.getNumPartitions())
+        return stored
+
+    monkeypatch.setattr(session, "TASK_ROWS", 64)
+    monkeypatch.setattr(recommendations, "materialize", counting_tasks)
+    assert_rows(recommendations.assortment_recommendations(sales), expected)
+    assert max(tasks) >= 40
