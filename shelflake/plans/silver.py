@@ -21,7 +21,7 @@ from shelflake.operators.normalize import (
 from shelflake.operators.quality import judge_lines
 from shelflake.plans.reporting import report_rejections
 from shelflake.schema import PARTITION_COLUMNS
-from shelflake.session import Staged
+from shelflake.session import Staged, small_tasks, tasks_for
 from shelflake.sources.catalog import add_missing_columns, create_partitioned_table
 from shelflake.sources.csv import CsvFolder
 from shelflake.sources.jsonl import JsonFolder
@@ -90,7 +90,8 @@ def quarantine_load(spark: SparkSession, bronze_root: str, table: str, rules: Lo
     source = filled(CsvFolder(spark, bronze_root))
     lines = judge_lines(source, check_headers(source, table, rules), rules)
     # Both tables are cut from one reading, so a line ends up in exactly one even if its file changes meanwhile.
-    staged = Staged(lines.withColumn("line", F.expr("if(outcome = 'loaded', NULL, line)")), "lines", ["outcome"])
+    with small_tasks(spark, tasks_for(size_bytes=source.size_bytes)):
+        staged = Staged(lines.withColumn("line", F.expr("if(outcome = 'loaded', NULL, line)")), "lines")
     invalid = staged.rows.where("outcome != 'loaded'").select("source_file", "line", "outcome")
     materialize_table(invalid.hint("rebalance"), f"{table}_quarantine")
     materialize_table(staged.rows.where("outcome = 'loaded'").drop("line", "outcome"), table, PARTITION_COLUMNS)

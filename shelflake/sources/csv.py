@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelflake.functions.parsing import once
 from shelflake.functions.text import csv_headers, data_lines, first_line
-from shelflake.session import has_few_splits, materialize, task_slots
+from shelflake.session import has_few_splits, materialize_counting, task_slots
 from shelflake.sources.files import for_each_file, list_files, scan_files
 from shelflake.sources.storage import open_folder
 
@@ -70,7 +70,7 @@ class CsvFolder(CsvSource):
     """The CSV files under a folder, with or without an extension.
 
     ``batch`` narrows them to some that have been opened already: object_key and first_line. Its keys are collected,
-    so a caller with many files takes them a bounded batch at a time.
+    so a caller with many files takes them a bounded batch at a time. Without one, ``size_bytes`` is the folder's size.
     """
 
     def __init__(self, spark: SparkSession, root: str, batch: DataFrame | None = None):
@@ -78,13 +78,14 @@ class CsvFolder(CsvSource):
         headers = csv_headers("first_line").alias("headers")
         if batch is None:
             heads = for_each_file(
-                list_files(spark, root).select("object_key"),
-                lambda key: [(key, folder.first_line(key))],
-                "object_key string, first_line string",
+                list_files(spark, root).select("object_key", "size_bytes"),
+                lambda key, size: [(key, size, folder.first_line(key))],
+                "object_key string, size_bytes long, first_line string",
             )
-            self.files, self._keys = materialize(heads.select("object_key", headers)), None
+            files, (size,) = materialize_counting(heads.select("object_key", "size_bytes", headers), "sum(size_bytes)")
+            self.files, self.size_bytes, self._keys = files.drop("size_bytes"), size, None
         else:
-            self.files = batch.select("object_key", headers)
+            self.files, self.size_bytes = batch.select("object_key", headers), None
             self._keys = [key for (key,) in batch.select("object_key").collect()]
 
     def lines(self, files: DataFrame, *carry: str) -> DataFrame:

@@ -10,13 +10,13 @@ from shelflake import joins, session
 from shelflake.models import recommendations
 from shelflake.operators.normalize import fill_missing_columns, match_headers, silver_rows
 from shelflake.operators.repeats import counted_rows
-from shelflake.plans import maintenance, vault, warehouse
+from shelflake.plans import maintenance, silver, vault, warehouse
 from shelflake.schema import PARTITION_COLUMNS
 from shelflake.session import settings
 from shelflake.sources.catalog import table_scan
 from shelflake.sources.csv import CsvFolder
 from shelflake.sources.tables import materialize_table
-from tests.builders import put_files, sale, sales_frame
+from tests.builders import export, put_files, sale, sales_frame
 from tests.compare import assert_rows
 from tests.test_plans import final_plan
 
@@ -112,3 +112,15 @@ def test_recommendations_are_the_same_from_as_many_tasks_as_the_votes_call_for(s
     monkeypatch.setattr(recommendations, "materialize", counting_tasks)
     assert_rows(recommendations.assortment_recommendations(sales), expected)
     assert max(tasks) >= 40
+
+
+def test_lines_are_judged_in_small_tasks_when_their_files_cannot_be_broadcast(
+    spark, tmp_path, table, tiny_tasks, monkeypatch
+):
+    files = {f"f{n}": export(*(f"2024-01-01,A,{n}.{line}" for line in range(10))) for n in range(ROWS // 10)}
+    largest = []
+    monkeypatch.setattr(session.Staged, "discard", lambda staged: largest.append(most_rows_in_a_file(staged.rows)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        silver.quarantine_load(spark, put_files(tmp_path / "bronze", files), table)
+    assert spark.table(table).count() == ROWS
+    assert max(largest) < 200
