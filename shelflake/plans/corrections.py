@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.functions.sales import sums
-from shelflake.joins import by_size, join_groups, lookup
+from shelflake.joins import by_size, join_groups, lookup, sieve
 from shelflake.operators.marts import MONTHLY_GRAIN, SUMMARY, monthly_product_mart, sales_summary
 from shelflake.operators.normalize import STRICT, LoadRules, silver_rows
 from shelflake.plans.silver import check_headers, create_silver_table
 from shelflake.schema import PARTITION_COLUMNS
-from shelflake.session import Staged, materialize, materialize_counting
+from shelflake.session import Staged, materialize, materialize_counting, small_splits
 from shelflake.sources.csv import CsvFolder
 from shelflake.sources.partitions import checked, drop_partitions, in_partitions, partition_batches
 from shelflake.sources.tables import (
+    ARRANGED,
     append_new,
     is_untouched,
     mark_touched,
@@ -45,16 +46,27 @@ def read_correction(spark: SparkSession, bronze_root: str, table: str, rules: Lo
     return Correction(files, silver_rows(source, layouts, rules))
 
 
+def _without_files(scan: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of other source files, still arranged by partition. Only those that may be of ``files`` are joined."""
+    digest = F.xxhash64("source_file")
+    suspects, others = sieve(scan, digest, files.select(digest))
+    cleared = suspects.join(files, "source_file", "left_anti").hint("rebalance", *PARTITION_COLUMNS)
+    return others.unionByName(cleared).withColumn(ARRANGED, F.lit(True))
+
+
 def delete_file_rows(files: DataFrame, table: str, placements: DataFrame) -> None:
     """Delete the rows of the given source files. ``placements`` says which files have rows in which partition.
 
-    A partition that holds nothing else is dropped without being read.
+    A partition that holds nothing else is dropped without being read. In the others, the rows that stay are written
+    back as they lie, without a shuffle.
     """
     spark = files.sparkSession
     mark_touched(spark, table)
     doomed = lookup(files.withColumn("doomed", F.lit(True)))
     touched = (
-        placements.join(doomed, "source_file", "left")
+        placements.select(*_PLACEMENT)
+        .distinct()
+        .join(doomed, "source_file", "left")
         .groupBy(*PARTITION_COLUMNS)
         .agg(F.expr("count(doomed) AS doomed"), F.expr("count_if(doomed IS NULL) AS others"))
         .where("doomed > 0")
@@ -62,7 +74,8 @@ def delete_file_rows(files: DataFrame, table: str, placements: DataFrame) -> Non
     touched, (shared, emptied) = materialize_counting(touched, "count_if(others > 0)", "count_if(others = 0)")
     if shared:
         for batch in partition_batches(touched.where("others > 0").select(*PARTITION_COLUMNS)):
-            rewrite(read_for_update(spark, table, batch).join(doomed, "source_file", "left_anti"), table)
+            with small_splits(spark):
+                rewrite(_without_files(read_for_update(spark, table, batch), doomed), table)
     if emptied:
         drop_partitions(touched.where("others = 0").select(*PARTITION_COLUMNS), table)
 

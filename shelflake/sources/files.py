@@ -22,6 +22,9 @@ FINGERPRINT_BLOCK_BYTES = 256 << 20
 # Spark's readers skip names that start with "_" or ".", and Hadoop cannot open a name with a colon.
 _HIDDEN_FROM_SPARK = r"(?:^|/)[_.]|:"
 
+# Where a row is a whole file, the 4,096 rows that Spark reads at a time can outgrow a task's memory.
+_FEW_ROWS_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": 32}
+
 Visit = Callable[..., Iterable[tuple]]
 
 
@@ -190,7 +193,7 @@ def fingerprinted_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _visit_all(files: DataFrame, act: Callable[..., None]) -> None:
-    for_each_file(files, lambda *row: act(*row) or (), "done boolean").write.save(format="noop", mode="append")
+    _flat_map(files, lambda *row: act(*row) or (), "done boolean").write.save(format="noop", mode="append")
 
 
 def copy_files(source: Folder, target: Folder, moves: DataFrame) -> None:
@@ -208,16 +211,20 @@ def copy_files(source: Folder, target: Folder, moves: DataFrame) -> None:
                 file.write(chunk)
 
     target.filesystem.create_dir(target.path)
-    _visit_all(moves.select("source_key", "object_key"), copy)
+    _visit_all(moves.select("source_key", "object_key").repartition(task_slots(moves.sparkSession)), copy)
 
 
 def write_files(objects: DataFrame, root: str) -> None:
     """Store each row's ``content`` as a file under its ``object_key``. The folder is made even without rows."""
-    folder = open_folder(objects.sparkSession, root)
+    spark = objects.sparkSession
+    folder = open_folder(spark, root)
     folder.filesystem.create_dir(folder.path)
 
     def write(key, content):
         with folder.create(key) as file:
             file.write(content)
 
-    _visit_all(objects.selectExpr("object_key", "binary(content)"), write)
+    # They are dealt out by key, since Spark would sort all the contents before dealing them out in turn.
+    dealt = objects.selectExpr("object_key", "binary(content)").repartition(task_slots(spark), "object_key")
+    with settings(spark, _FEW_ROWS_AT_A_TIME):
+        _visit_all(dealt, write)

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from contextlib import suppress
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -10,11 +11,12 @@ from shelflake import joins, session
 from shelflake.models import recommendations
 from shelflake.operators.normalize import fill_missing_columns, match_headers, silver_rows
 from shelflake.operators.repeats import counted_rows
-from shelflake.plans import maintenance, silver, vault, warehouse
+from shelflake.plans import corrections, maintenance, silver, vault, warehouse
 from shelflake.schema import PARTITION_COLUMNS
 from shelflake.session import settings
 from shelflake.sources.catalog import table_scan
 from shelflake.sources.csv import CsvFolder
+from shelflake.sources.files import write_files
 from shelflake.sources.tables import materialize_table
 from tests.builders import export, put_files, sale, sales_frame
 from tests.compare import assert_rows
@@ -124,3 +126,35 @@ def test_lines_are_judged_in_small_tasks_when_their_files_cannot_be_broadcast(
         silver.quarantine_load(spark, put_files(tmp_path / "bronze", files), table)
     assert spark.table(table).count() == ROWS
     assert max(largest) < 200
+
+
+@pytest.mark.parametrize("broadcast_limit", ["64m", -1])
+def test_a_correction_does_not_shuffle_the_rows_that_stay(spark, table, broadcast_limit):
+    materialize_table(bulky_sales(spark), table, PARTITION_COLUMNS)
+    fixed = sales_frame(spark, [sale(source_file="f1"), sale(source_file="f2")])
+    correction = corrections.Correction(fixed.select("source_file"), fixed)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert shuffled_bytes(spark, lambda: corrections.apply_correction(correction, table)) < FEW_BYTES
+    assert_rows(table_scan(spark, table), bulky_sales(spark).where("source_file NOT IN ('f1', 'f2')").union(fixed))
+
+
+def test_only_the_named_files_are_deleted_with_a_full_sieve(spark, table, monkeypatch):
+    monkeypatch.setattr(joins, "_SIEVE_BITS", 0)
+    kept = [sale(source_file="kept")] * 2 + [sale(source_file=None)]
+    stored = materialize_table(sales_frame(spark, [*kept, sale(source_file="7")]), table, PARTITION_COLUMNS)
+    corrections.delete_file_rows(spark.range(500).selectExpr("string(id) AS source_file"), table, stored)
+    assert_rows(table_scan(spark, table), sales_frame(spark, kept))
+
+
+def test_contents_are_not_sorted_on_their_way_into_files(spark, tmp_path):
+    objects = session.materialize_step(spark.range(50).selectExpr("string(id) AS object_key", "hex(id) AS content"))
+    plans, save = [], type(objects.write).save
+
+    def recording_save(writer, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        save(writer, **options)
+
+    with mock.patch.object(type(objects.write), "save", recording_save):
+        write_files(objects, str(tmp_path))
+    assert plans and not any("RoundRobinPartitioning" in plan for plan in plans)
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {str(n): f"{n:X}" for n in range(50)}
