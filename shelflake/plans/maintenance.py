@@ -1,22 +1,34 @@
 """Upkeep of a partitioned table: repairs that rewrite only the partitions in need of it, and changes of format."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.functions.keys import row_digest
 from shelflake.functions.text import quote_name
-from shelflake.joins import by_size, join_groups
+from shelflake.joins import join_groups
 from shelflake.operators.repeats import counted_rows
-from shelflake.session import Staged, materialize, small_splits, task_slots
-from shelflake.sources.catalog import is_transactional, partition_columns, successor, table_detail, whole_table
-from shelflake.sources.partitions import in_partitions, partition_batches
-from shelflake.sources.tables import ARRANGED, CHANGED, WRITER, partitioned_append, publish, read_for_update, rewrite
+from shelflake.session import TASK_BYTES, Staged, materialize, settings, small_splits
+from shelflake.sources.catalog import (
+    is_transactional,
+    listed,
+    partition_columns,
+    successor,
+    table_detail,
+    table_scan,
+    whole_table,
+)
+from shelflake.sources.partitions import in_partitions, partition_batches, partition_values
+from shelflake.sources.tables import ARRANGED, CHANGED, partitioned_append, publish, read_for_update, rewrite
 
 TARGET_FILE_BYTES = 128 << 20
 # A partition is worth rewriting once it has this many times the files that its size calls for.
 _FILE_SURPLUS = 1.25
+# Each group of partitions is a scan of its own, and this many make one plan.
+_SCANS_PER_REWRITE = 100
 
 
 class RowsDifferError(RuntimeError):
@@ -64,15 +76,45 @@ def partition_files(spark: SparkSession, table: str) -> DataFrame:
     return files.groupBy(*partition_by).agg(F.expr("count(*) AS files"), F.expr("sum(file_size) AS bytes"))
 
 
+def _merge_groups(batch: Sequence[Row], sizes: Mapping[tuple, Row], share: float) -> list[tuple[list[Row], int]]:
+    """Partitions and their number of tasks: small ones share a task up to ``share`` bytes, others get one per file."""
+    groups, small, filled = [], [], 0
+    for partition in batch:
+        size = sizes[tuple(partition_values(partition).values())]
+        if size.bytes > share:
+            groups.append(([partition], size.wanted))
+            continue
+        if not small or filled + size.bytes > share:
+            small, filled = [], 0
+            groups.append((small, 1))
+        small.append(partition)
+        filled += size.bytes
+    return groups
+
+
 def _merge_files(crowded: DataFrame, table: str, batch: Sequence[Row], target_bytes: int) -> None:
-    """Rewrite a batch of partitions, each by as many tasks as ``crowded`` says that it ``wanted`` files."""
+    """Rewrite a batch of partitions, each by as many tasks as ``crowded`` says that it ``wanted`` files.
+
+    The task that writes a file reads the files that go into it, so no row is shuffled.
+    """
     spark = crowded.sparkSession
     partition_by = partition_columns(spark, table)
-    writers = max(task_slots(spark), crowded.selectExpr(f"ceil(sum(bytes) / {target_bytes})").first()[0])
-    rows = read_for_update(spark, table, batch).withColumn(WRITER, F.xxhash64(F.monotonically_increasing_id()))
-    writer = F.pmod(F.hash(*partition_by) + F.pmod(WRITER, "wanted"), F.lit(writers)).cast("int")
-    dealt = join_groups(rows, by_size(crowded.select(*partition_by, "wanted")), partition_by)
-    rewrite(dealt.withColumn(WRITER, writer).drop("wanted"), table)
+    sizes = {row[:-2]: row for row in crowded.select(*partition_by, "bytes", "wanted").collect()}
+    per_core = sum(size.bytes for size in sizes.values()) / spark.sparkContext.defaultParallelism
+    groups = _merge_groups(batch, sizes, min(per_core, target_bytes, TASK_BYTES))
+    values = {
+        # Several splits to a file, so that the files of a large partition come out about even.
+        "spark.sql.files.maxPartitionBytes": math.ceil(target_bytes / 8),
+        # Spark would otherwise run a union of single tasks as one task.
+        "spark.sql.unionOutputPartitioning": False,
+    }
+    for start in range(0, len(groups), _SCANS_PER_REWRITE):
+        some = groups[start : start + _SCANS_PER_REWRITE]
+        stored = table_scan(spark, table)
+        listed(in_partitions(stored, [partition for group, _ in some for partition in group]))
+        merged = reduce(DataFrame.union, (in_partitions(stored, group).coalesce(tasks) for group, tasks in some))
+        with settings(spark, values):
+            rewrite(merged.withColumn(ARRANGED, F.lit(True)), table)
 
 
 def compact_silver(spark: SparkSession, table: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

@@ -51,13 +51,14 @@ def partition_batches(partitions: DataFrame, size: int | None = None) -> Iterato
         yield batch
 
 
-def _values(partition: Row) -> dict[str, object]:
+def partition_values(partition: Row) -> dict[str, object]:
+    """The columns and values of one partition of a batch."""
     return {column: value for column, value in partition.asDict().items() if column != "_partition"}
 
 
 def in_partitions(table: DataFrame, batch: Sequence[Row]) -> DataFrame:
     """The rows of a batch of partitions. Unlike a join, these filters keep Spark from even listing the others."""
-    columns = list(_values(batch[0]))
+    columns = list(partition_values(batch[0]))
     for column in columns:
         values = {partition[column] for partition in batch}
         or_null = f" OR {quote_name(column)} IS NULL" if None in values else ""
@@ -75,7 +76,8 @@ def drop_partitions(partitions: DataFrame, name: str) -> None:
 
 def drop_statement(name: str, batch: Sequence[Row], transactional: bool) -> str:
     """The SQL that removes a batch of partitions."""
-    specs = [[(quote_name(column), sql_literal(value)) for column, value in _values(row).items()] for row in batch]
+    partitions = map(partition_values, batch)
+    specs = [[(quote_name(column), sql_literal(value)) for column, value in values.items()] for values in partitions]
     if transactional:
         return f"DELETE FROM {name} WHERE " + " OR ".join(" AND ".join(map(" <=> ".join, spec)) for spec in specs)
     listed = (f"PARTITION ({', '.join(map(' = '.join, spec))})" for spec in specs)

@@ -29,8 +29,6 @@ from shelflake.sources.catalog import (
 )
 from shelflake.sources.partitions import checked, in_partitions, partition_batches
 
-# An optional column that names the task, from 0, to write each row. A task writes one file per partition.
-WRITER = "_writer"
 # An optional column of a rewrite. A partition in which it is true of no row is left as it is.
 CHANGED = "_changed"
 # An optional column of a rewrite, which says that the rows of a partition lie together already and need no shuffle.
@@ -79,9 +77,7 @@ def _insert(rows: DataFrame, name: str, overwrite: str | None = None) -> None:
     spark = rows.sparkSession
     partition_by = partition_columns(spark, name)
     rows, arranged = checked(rows, partition_by), ARRANGED in rows.columns
-    if WRITER in rows.columns:
-        rows = rows.repartitionById(rows.selectExpr(f"max({WRITER}) + 1").first()[0], WRITER)
-    elif partition_by and not arranged:
+    if partition_by and not arranged:
         # One writer per small partition, several for a hot one.
         rows = rows.hint("rebalance", *partition_by)
     rows = rows.selectExpr(*map(quote_name, spark.table(name).columns))

@@ -17,7 +17,7 @@ from shelflake.session import settings
 from shelflake.sources.catalog import table_scan
 from shelflake.sources.csv import CsvFolder
 from shelflake.sources.files import write_files
-from shelflake.sources.tables import materialize_table
+from shelflake.sources.tables import materialize_table, partitioned_append
 from tests.builders import export, put_files, sale, sales_frame
 from tests.compare import assert_rows
 from tests.test_plans import final_plan
@@ -158,3 +158,27 @@ def test_contents_are_not_sorted_on_their_way_into_files(spark, tmp_path):
         write_files(objects, str(tmp_path))
     assert plans and not any("RoundRobinPartitioning" in plan for plan in plans)
     assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {str(n): f"{n:X}" for n in range(50)}
+
+
+def test_compaction_does_not_shuffle_rows(spark, table):
+    materialize_table(bulky_sales(spark), table, PARTITION_COLUMNS)
+    partitioned_append(bulky_sales(spark, 10), table)
+    assert shuffled_bytes(spark, lambda: maintenance.compact_silver(spark, table)) < FEW_BYTES
+    assert_rows(maintenance.partition_files(spark, table).select("month", "files"), [(1, 1), (2, 1)])
+    assert_rows(table_scan(spark, table), bulky_sales(spark).union(bulky_sales(spark, 10)))
+
+
+def test_compaction_shares_small_partitions_between_tasks_and_plans(spark, table, monkeypatch):
+    chains, months = (None, "it's 24/7", "Ёж ", "007"), (None, *range(1, 10))
+    rows = sales_frame(spark, [sale(retail_chain=chain, month=month) for chain in chains for month in months])
+    materialize_table(rows, table, PARTITION_COLUMNS)
+    partitioned_append(rows, table)
+    (size,) = maintenance.partition_files(spark, table).selectExpr("max(bytes)").first()
+    largest = []
+    monkeypatch.setattr(maintenance, "TASK_BYTES", 4 * size)
+    monkeypatch.setattr(maintenance, "_SCANS_PER_REWRITE", 6)
+    monkeypatch.setattr(session.Staged, "discard", lambda staged: largest.append(most_rows_in_a_file(staged.rows)))
+    assert_rows(maintenance.compact_silver(spark, table).select("files_before", "files_after"), [(2, 1)] * 40)
+    # Ten tasks in two plans, each with four partitions of two rows.
+    assert largest == [8, 8]
+    assert_rows(table_scan(spark, table), rows.union(rows))
